@@ -1,0 +1,70 @@
+"""Running aggregates and step series over groups too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
+Fold = Callable[[str], Column]
+
+
+def accumulate(
+    rows: DataFrame,
+    key: str,
+    piece: str,
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    *,
+    inclusive: bool = True,
+    split_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Replace each column in ``folds`` by its running aggregate per key, in ``order``.
+
+    The column ``piece`` cuts a key's rows into consecutive runs, such as days, and each run is
+    sorted on its own. What came before a run is folded into one opening row for it, so only one
+    row per run is ever gathered by key. The ``order`` columns must not be null.
+
+    Args:
+        inclusive: whether a row counts towards its own aggregate.
+        split_rows: the rows of keys with several pieces, if the caller can tell them cheaply.
+    """
+    earlier = Window.partitionBy(key).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        (rows if split_rows is None else split_rows)
+        .groupBy(key, piece)
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
+    )
+    # An opening row has no position, and nulls sort first.
+    so_far = (
+        Window.partitionBy(key, piece)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    )
+    return (
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+        .where(F.col(order[0]).isNotNull())
+    )
+
+
+def levels_from_steps(
+    steps: DataFrame, keys: Sequence[str], day: str, last_day: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Turn rises and falls into the level on every day from a group's first step to its last day.
+
+    ``day`` and ``last_day`` are dates or whole numbers; ``last_day`` is the same within a group.
+    Steps are added up per day first, so a group never holds more rows than there are days.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    return (
+        steps.where(F.col(day) <= F.col(last_day))
+        .groupBy(*keys, day, last_day)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .withColumns({amount: F.sum(amount).over(in_order) for amount in amounts})
+        .withColumn("held_until", F.coalesce(F.lead(day).over(in_order) - 1, last_day))
+        .select(*keys, F.explode(F.sequence(day, "held_until")).alias(day), *amounts)
+    )
