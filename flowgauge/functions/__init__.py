@@ -9,3 +9,12 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """A column given as an expression or by name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a new column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place
+    that names it. It cannot do so through a generator, even one of a single element.
+    """
+    return F.explode(F.array(value))

@@ -57,7 +57,7 @@ class Cadence:
 
 @dataclass(frozen=True)
 class WorkingWeek:
-    """Working time in UTC: the weekdays (0 is Monday) and the hours at which work opens and closes."""
+    """Working time in UTC: the weekdays (0 is Monday) and the opening and closing hour."""
 
     weekdays: frozenset[int] = frozenset(range(5))
     opens: float = 9

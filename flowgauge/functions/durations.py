@@ -22,24 +22,24 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def _seconds_between(start: Column | str, end: Column | str) -> Column:
-    # timestamp_diff would pass through the session's zone and misplace daylight-saving gaps.
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact length in microseconds."""
-    return (_seconds_between(start, end) * SECOND).cast("long")
+    # timestamp_diff would pass through the session's zone and misplace daylight-saving gaps.
+    return F.call_function("div", as_column(end) - as_column(start), _microsecond())
 
 
 def plus_micros(time: Column | str, micros: Column | int) -> Column:
     """The time moved by a number of microseconds."""
-    return as_column(time) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return as_column(time) + _microsecond() * micros
 
 
 def exact_hours(start: Column | str, end: Column | str) -> Column:
     """Unrounded hours."""
-    return _seconds_between(start, end).cast("double") / 3600
+    return micros_between(start, end) / SECOND / 3600
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:

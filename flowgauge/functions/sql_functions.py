@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 DEFINITIONS = (
     """nearest_tenth(x DOUBLE) RETURNS DOUBLE
        COMMENT 'The tenth nearest the exact binary value of x, true ties to even'
-       RETURN CAST(rint(floor(x * 10) + 0.5D
-                        + signum((x * 16 - (floor(x * 10) * 2 + 1)) + x * 4) / 4) AS BIGINT) / 10""",
+       RETURN CAST(rint(
+           floor(x * 10) + 0.5D + signum((x * 16 - (floor(x * 10) * 2 + 1)) + x * 4) / 4
+       ) AS BIGINT) / 10""",
     """hours_between(a TIMESTAMP_NTZ, b TIMESTAMP_NTZ) RETURNS DOUBLE
        COMMENT 'Signed elapsed hours from a to b, to one decimal'
        RETURN nearest_tenth(CAST(CAST(b - a AS DECIMAL(18, 6)) AS DOUBLE) / 3600)""",

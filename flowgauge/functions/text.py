@@ -37,6 +37,15 @@ def loose_label(label: Column | str) -> Column:
     return F.translate(ascii_lower(label), " \N{NO-BREAK SPACE}", "")
 
 
+def resembles(name: Column | str, text: Column | str, width: int) -> Column:
+    """Whether a name contains the first ``width`` characters of a text, ignoring ASCII case.
+
+    Among those characters ``_`` stands for any one character and ``%`` for any run.
+    """
+    pattern = F.replace(ascii_lower(F.substring(text, 1, width)), F.lit("\\"), F.lit("\\\\"))
+    return F.like(ascii_lower(name), F.concat(F.lit("%"), pattern, F.lit("%")))
+
+
 def parse_time(text: Column | str) -> Column:
     """A source time as ``timestamp_ntz``; null if it is malformed or no real moment."""
     well_formed = as_column(text).rlike(TIME_PATTERN)

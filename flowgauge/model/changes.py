@@ -15,7 +15,7 @@ SIDES = ("from_status", "to_status")
 
 def status_changes(changelog: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
     """The log's status rows, repeats included, with canonical labels on both sides."""
-    rows = changelog.where(F.col("field") == workflow.status_field).drop("field")
+    rows = field_changes(changelog, workflow.status_field)
     return rows.withColumns({side: workflow.canonical(side) for side in SIDES})
 
 
@@ -41,6 +41,11 @@ def relabel(changelog: DataFrame, status_labels: DataFrame) -> DataFrame:
     return changelog
 
 
+def field_changes(changelog: DataFrame, field: str) -> DataFrame:
+    """The log's rows for one field; whatever the field, ``to_status`` is its new value."""
+    return changelog.where(F.col("field") == field).drop("field")
+
+
 def log_clock(changelog: DataFrame) -> Column:
     """The time of the log's latest change, of any field: "now" for work that is still open."""
     return changelog.agg(F.max("changed_at")).scalar()

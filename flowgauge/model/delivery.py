@@ -10,8 +10,16 @@ from flowgauge.functions.text import project_key
 from flowgauge.model.changes import milestones
 from flowgauge.workflow import STANDARD, Workflow
 
-TICKET_COLUMNS = ("issue_key", "squad", "sprint", "issue_type", "assignee_id")
-MODEL_COLUMNS = (*TICKET_COLUMNS, "cycle_time_hours", "is_rework", "is_priority")
+MODEL_COLUMNS = {
+    "issue_key": "string",
+    "squad": "string",
+    "sprint": "string",
+    "issue_type": "string",
+    "assignee_id": "string",
+    "cycle_time_hours": "double",
+    "is_rework": "int",
+    "is_priority": "string",
+}
 
 
 def is_completed() -> Column:
@@ -50,6 +58,11 @@ def with_priority(tickets: DataFrame, projects: DataFrame) -> DataFrame:
     return tickets.withColumn("project_key", project_key()).join(flags, "project_key", "left")
 
 
+def priority_crosswalk(issues: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each ticket's project and its priority flag; see ``with_priority``."""
+    return with_priority(issues, projects).select("issue_key", "project_key", "is_priority")
+
+
 def with_any_priority(tickets: DataFrame, projects: DataFrame) -> DataFrame:
     """Add ``on_priority``: whether any listing of the project is flagged. Doubles no ticket."""
     flagged = projects.where(is_priority()).select("project_key", "is_priority").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.sql_functions import register_functions
-from flowgauge.model import changes, delivery, visits
+from flowgauge.model import changes, delivery, versions, visits
 from flowgauge.sources.tables import Tables
 from flowgauge.workflow import STANDARD, Workflow
 
@@ -41,15 +41,19 @@ def rework_flag(spark: SparkSession, data_dir: str, workflow: Workflow = STANDAR
 def priority_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's project, by key prefix, and the portfolio's priority flag."""
     tables = Tables(spark, data_dir)
-    matched = delivery.with_priority(tables.issues, tables.projects)
-    return matched.select("issue_key", "project_key", "is_priority")
+    return delivery.priority_crosswalk(tables.issues, tables.projects)
+
+
+def ticket_facts(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:
+    """Each ticket's record beside the milestones in its history, exactly one row per ticket."""
+    tables = Tables(spark, data_dir)
+    return delivery.ticket_facts(tables.issues, tables.changelog, workflow)
 
 
 def delivery_model(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:
     """Cycle time, rework and priority for every ticket."""
-    tables = Tables(spark, data_dir)
-    tickets = delivery.ticket_facts(tables.issues, tables.changelog, workflow)
-    return delivery.delivery_model(tickets, tables.projects)
+    tickets = ticket_facts(spark, data_dir, workflow)
+    return delivery.delivery_model(tickets, Tables(spark, data_dir).projects)
 
 
 def configured_workflow(
@@ -81,6 +85,11 @@ def sprint_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.sprint_calendar(Tables(spark, data_dir).issues)
 
 
+def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each ticket in the update feed."""
+    return versions.latest_records(Tables(spark, data_dir).issue_updates)
+
+
 def sql_function_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each ticket was open, from SQL that calls hours_between by name."""
     register_functions(spark)

@@ -11,16 +11,16 @@ Looking one row ahead therefore takes the single shuffle that a plain window tak
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from flowgauge.functions import evaluated_once
 from flowgauge.operators.running import Fold, accumulate
-from flowgauge.sources.scratch import local_frame
+from flowgauge.session import shuffle_partitions
 
 SLICE = "slice_no"
 
@@ -32,15 +32,81 @@ DRAWS_PER_SLICE = 8
 COPIES_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where the long histories are cut.
+
+    Attributes:
+        table: one row per long history: its key and ``cuts``, the rows that open its later slices.
+        most: the greatest number of cuts in one history.
+        hit_copies: whether two cuts are copies of one row, whose copies must then fill a slice.
+    """
+
+    table: DataFrame
+    most: int
+    hit_copies: bool
+
+    @classmethod
+    def pick(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
+        """Cut at every eighth row of a sample; ``None`` if no history is long enough for a cut.
+
+        About ``DRAWS_PER_SLICE * MAX_SLICES`` rows are drawn at most, whatever the input's size.
+        """
+        spark = rows.sparkSession
+        total = rows.count()
+        slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+        least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        slice_rows = max(total / slices, least, DRAWS_PER_SLICE)
+        if total <= slice_rows:
+            return None
+
+        whole_row = F.struct(*order, *(name for name in rows.columns if name not in (key, *order)))
+        cuts = F.filter("draws", lambda _, index: (index > 0) & (index % DRAWS_PER_SLICE == 0))
+        picked = (
+            rows.sample(DRAWS_PER_SLICE / slice_rows, seed=0)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(whole_row)).alias("draws"))
+            .where(F.array_size("draws") > DRAWS_PER_SLICE)
+            .select(key, cuts.alias("cuts"))
+            .withColumn("hit_copies", _has_equal_neighbours("cuts"))
+            .toArrow()
+        )
+        if not picked.num_rows:
+            return None
+        schema = rows.select(key, F.array(whole_row).alias("cuts")).schema.toNullable()
+        return cls(
+            spark.createDataFrame(picked.select([key, "cuts"]), schema),
+            pc.max(pc.list_value_length(picked["cuts"])).as_py(),
+            pc.any(picked["hit_copies"]).as_py(),
+        )
+
+    def attach(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add each row's ``cuts``, null for a short history."""
+        # The table holds about MAX_SLICES rows of the input at most, so it is safe to broadcast.
+        return rows.join(F.broadcast(self.table), key, "left")
+
+    def locate(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """Add each row's slice, which is the number of cuts at or before it, and ``next_cut``.
+
+        The binary search is written out as projections so that it stays in generated code.
+        """
+        located = self.attach(rows, key).withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(self.most.bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            reached = _is_at_or_before(F.get("cuts", further - 1), order)
+            located = located.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+        place = F.struct(SLICE, F.get("cuts", F.col(SLICE)).alias("next_cut"))
+        return located.withColumn("place", evaluated_once(place)).select(*rows.columns, "place.*")
+
+
 @dataclass(frozen=True)
 class Histories:
-    """Rows in order per key, each with the number of its slice. Build one with ``Histories.of``."""
+    """Rows in order per key. Start with ``Histories.of``, chain steps, and end with ``rows``."""
 
-    rows: DataFrame
+    sliced: DataFrame
     key: str
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    collapsed: bool = False
+    cuts: Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Histories:
@@ -50,124 +116,90 @@ class Histories:
         copies. No cut can divide the copies of one row; where they alone would fill a slice, all
         copies are first collapsed by a partial aggregate.
         """
-        fields = [*order, *(name for name in rows.columns if name not in (key, *order))]
-        cuts = _pick_cuts(rows.select(key, *fields), len(order))
-        if not cuts:
-            return cls(rows.withColumn(SLICE, F.lit(0)), key, order)
-
-        cut_type = StructType([rows.schema[name] for name in fields]).toNullable()
-        schema = StructType([rows.schema[key]]).add("cuts", ArrayType(cut_type))
-        cut_table = local_frame(rows.sparkSession, list(cuts.items()), schema)
-        collapsed = any(len(set(of_key)) < len(of_key) for of_key in cuts.values())
-        if collapsed:
+        cuts = Cuts.pick(rows, key, order)
+        if cuts is None:
+            return cls(rows.withColumn(SLICE, F.lit(0)), key, order, None)
+        if cuts.hit_copies:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        sliced = _locate(rows, key, order, cut_table, max(map(len, cuts.values())))
-        return cls(sliced, key, order, cut_table, collapsed)
+        return cls(cuts.locate(rows, key, order), key, order, cuts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns that the steps have added."""
+        return self.sliced.drop(SLICE, "next_cut", "copies")
 
     def join(self, facts: DataFrame) -> Histories:
         """Inner-join a table with one row per key, slice by slice, on the window's own shuffle."""
         if self.cuts is None:
-            return replace(self, rows=self.rows.join(facts, self.key))
+            return replace(self, sliced=self.sliced.join(facts, self.key))
         slices = F.sequence(F.lit(0), F.coalesce(F.array_size("cuts"), F.lit(0)))
-        per_slice = _with_cuts(facts, self.key, self.cuts).withColumn(SLICE, F.explode(slices))
-        return replace(self, rows=self.rows.join(per_slice.drop("cuts"), [self.key, SLICE]))
+        per_slice = self.cuts.attach(facts, self.key).withColumn(SLICE, F.explode(slices))
+        return replace(self, sliced=self.sliced.join(per_slice.drop("cuts"), [self.key, SLICE]))
 
     def accumulate(
         self, totals: Mapping[str, tuple[Fold, Column]], *, inclusive: bool = True
     ) -> Histories:
         """Add running aggregates, each given as ``name: (F.sum | F.min | F.max, value)``.
 
-        Remove copies beforehand if they would change a total.
+        Remove copies beforehand, as ``with_next`` does, if they would change a total.
         """
-        rows = self.rows.withColumns({name: value for name, (_, value) in totals.items()})
+        rows = self.sliced.withColumns({name: value for name, (_, value) in totals.items()})
         is_split = F.lit(False)
         if self.cuts is not None:
             is_split = (F.col(SLICE) > 0) | F.col("next_cut").isNotNull()
         folds = {name: fold for name, (fold, _) in totals.items()}
         running = accumulate(
-            rows,
-            self.key,
-            SLICE,
-            self.order,
-            folds,
-            inclusive=inclusive,
-            split_rows=rows.where(is_split),
+            rows, self.key, SLICE, self.order, folds, inclusive=inclusive, is_split=is_split
         )
-        return replace(self, rows=running)
+        return replace(self, sliced=running)
 
-    def with_next(self, *columns: str, keep_copies: bool = False) -> DataFrame:
+    def with_next(self, *columns: str, keep_copies: bool = False) -> Histories:
         """Add ``next_<name>`` for the order columns and ``columns``; null on a key's last row.
 
-        Copies count as one row, unless ``keep_copies`` lets each be followed by the next copy.
+        The columns must be among those the histories were made of. Copies count as one row,
+        unless ``keep_copies`` lets each be followed by the next copy.
         """
-        names = [*self.order, *columns]
+        names = {f"next_{name}": name for name in (*self.order, *columns)}
         window = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
-        linked = self.rows.withColumns({f"next_{n}": F.lead(n).over(window) for n in names})
-        if self.cuts is not None:
-            ends_slice = F.col(f"next_{names[0]}").isNull()
-            linked = linked.withColumns(
-                {
-                    f"next_{n}": F.when(ends_slice, F.col("next_cut")[n]).otherwise(F.col(f"next_{n}"))
-                    for n in names
-                }
-            )
+
+        def following(name: str) -> Column:
+            in_slice = F.lead(name).over(window)
+            if self.cuts is None:
+                return in_slice
+            ends_slice = F.lead(self.order[0]).over(window).isNull()
+            return F.when(ends_slice, F.col("next_cut")[name]).otherwise(in_slice)
+
+        linked = self.sliced.withColumns({new: following(old) for new, old in names.items()})
         if not keep_copies:
             moves_on = F.lit(False)
             for name in self.order:
                 moves_on |= ~F.col(name).eqNullSafe(F.col(f"next_{name}"))
             linked = linked.where(moves_on)
-        elif self.collapsed:
-            surplus = _repeat(self.rows.where(F.col("copies") > 1), F.col("copies") - 1)
-            linked = linked.unionByName(surplus.withColumns({f"next_{n}": F.col(n) for n in names}))
-        return linked.drop(SLICE, "next_cut", "copies")
-
-
-def _pick_cuts(rows: DataFrame, order_width: int) -> dict[object, list[tuple]]:
-    """The rows, in order, at which each long history is cut. Columns are key, order, the rest.
+        elif self.cuts is not None and self.cuts.hit_copies:
+            surplus = _repeat(self.sliced.where(F.col("copies") > 1), F.col("copies") - 1)
+            own_values = {new: F.col(old) for new, old in names.items()}
+            linked = linked.unionByName(surplus.withColumns(own_values))
+        return replace(self, sliced=linked)
 
-    About ``DRAWS_PER_SLICE * MAX_SLICES`` rows are drawn at most, whatever the input's size.
-    """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
-    slice_rows = max(
-        total / min(partitions * SLICES_PER_PARTITION, MAX_SLICES),
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        DRAWS_PER_SLICE,
-    )
-    if total <= slice_rows:
-        return {}
-    drawn = defaultdict(list)
-    for row in rows.sample(DRAWS_PER_SLICE / slice_rows, seed=0).collect():
-        drawn[row[0]].append(row[1:])
-    return {
-        key: sorted(history, key=lambda row: row[:order_width])[DRAWS_PER_SLICE::DRAWS_PER_SLICE]
-        for key, history in drawn.items()
-        if len(history) > DRAWS_PER_SLICE
-    }
 
+def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Only add ``SLICE``, which cuts each key's rows into consecutive runs of bounded size."""
+    cuts = Cuts.pick(rows.select(key, *order), key, order)
+    if cuts is None:
+        return rows.withColumn(SLICE, F.lit(0))
+    return cuts.locate(rows, key, order).drop("next_cut")
 
-def _with_cuts(rows: DataFrame, key: str, cuts: DataFrame) -> DataFrame:
-    # The cut table holds about MAX_SLICES rows of the input at most, so it is safe to broadcast.
-    return rows.join(F.broadcast(cuts), key, "left")
 
+def _has_equal_neighbours(array: str) -> Column:
+    repeats = F.filter(array, lambda item, index: item == F.get(array, index + 1))
+    return F.array_size(repeats) > 0
 
-def _locate(
-    rows: DataFrame, key: str, order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add each row's slice, the number of cuts at or before it, and the cut that comes next.
 
-    The binary search is written out as projections so that it stays in generated code.
-    """
-    rows = _with_cuts(rows, key, cuts).withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        cut = F.get("cuts", further - 1)
-        reached = cut[order[-1]] <= F.col(order[-1])
-        for name in reversed(order[:-1]):
-            reached = (cut[name] < F.col(name)) | ((cut[name] == F.col(name)) & reached)
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return rows.withColumn("next_cut", F.get("cuts", F.col(SLICE))).drop("cuts")
+def _is_at_or_before(cut: Column, order: Sequence[str]) -> Column:
+    reached = cut[order[-1]] <= F.col(order[-1])
+    for name in reversed(order[:-1]):
+        reached = (cut[name] < F.col(name)) | ((cut[name] == F.col(name)) & reached)
+    return reached
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
@@ -176,7 +208,7 @@ def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     share = F.least("left", F.lit(COPIES_PER_TASK)).cast("int")
     return (
         rows.withColumn("left", F.explode(left))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "left")
         .withColumn("left", F.explode(F.array_repeat(F.lit(0), share)))
         .drop("left")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.calendar import day_of
-from flowgauge.functions.text import ascii_lower
+from flowgauge.functions.calendar import day_of, period_of
+from flowgauge.functions.durations import micros_between
+from flowgauge.functions.text import ascii_lower, resembles
 from flowgauge.operators.ranking import numbered
 
 
@@ -50,21 +51,45 @@ def for_every_sprint(groups: DataFrame, sprints: DataFrame) -> DataFrame:
     )
 
 
-def left_join_containing(
-    rows: DataFrame, text: str, width: int, names: DataFrame, name: str
+def join_within(
+    earlier: DataFrame, start: str, later: DataFrame, end: str, key: str, span: int
 ) -> DataFrame:
-    """Pair each row with the ``names`` rows whose ``name`` contains the start of its ``text``.
+    """Pair rows of one key whose ``end`` lies 0 to ``span`` microseconds after the ``start``.
 
-    The first ``width`` characters are the pattern. ASCII case is ignored, ``_`` stands for one
-    character and ``%`` for any run. Names are indexed by their fragments of up to ``width``
-    characters, and the pattern is tested only where its first literal run is such a fragment.
+    Time is cut into periods of one span, so a row meets only those of two periods.
     """
-    pattern = ascii_lower(F.substring(text, 1, width))
-    anchor = F.regexp_extract(pattern, "[^%_]+", 0)
-    escaped = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
-    matches = F.like(ascii_lower(name), F.concat(F.lit("%"), escaped, F.lit("%")))
+    length = max(span, 1)
+    own = period_of(end, length)
+    reaching = later.withColumn("period", F.explode(F.array(own - 1, own)))
+    return (
+        earlier.withColumn("period", period_of(start, length))
+        .join(reaching, [key, "period"])
+        .where(micros_between(start, end).between(0, span))
+        .drop("period")
+    )
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows among which one key may dominate.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate
+    on the join key would not be shuffled again.
+    """
+    return summary.hint("rebalance")
+
+
+def left_join_resembling(
+    rows: DataFrame, text: str, names: DataFrame, name: str, width: int
+) -> DataFrame:
+    """Pair each row with the ``names`` rows whose ``name`` ``resembles`` its ``text``.
+
+    Names are indexed by their fragments of up to ``width`` characters, and a pattern is tested
+    only where its first literal run is such a fragment.
+    """
+    anchor = F.regexp_extract(ascii_lower(F.substring(text, 1, width)), "[^%_]+", 0)
     indexed = names.withColumn("fragment", F.explode(_fragments(ascii_lower(name), width)))
-    return rows.join(indexed, (anchor == F.col("fragment")) & matches, "left").drop("fragment")
+    matches = (anchor == F.col("fragment")) & resembles(name, text, width)
+    return rows.join(indexed, matches, "left").drop("fragment")
 
 
 def _fragments(text: Column, width: int) -> Column:

@@ -50,10 +50,10 @@ def percentiles_of_counts(
     ranked = counts.withColumns(
         {"reached": F.sum(count).over(group.orderBy(value)), "size": F.sum(count).over(group)}
     )
+
+    def at(percent: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("size") * percent, F.col(value)))
+
     return ranked.groupBy(*keys).agg(
-        F.sum(count).alias(count),
-        *(
-            F.min(F.when(F.col("reached") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
+        F.sum(count).alias(count), *(at(percent).alias(name) for name, percent in percents.items())
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgauge.operators.frames import sums
+
 # An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
@@ -19,7 +21,7 @@ def accumulate(
     folds: Mapping[str, Fold],
     *,
     inclusive: bool = True,
-    split_rows: DataFrame | None = None,
+    is_split: Column | None = None,
 ) -> DataFrame:
     """Replace each column in ``folds`` by its running aggregate per key, in ``order``.
 
@@ -29,11 +31,11 @@ def accumulate(
 
     Args:
         inclusive: whether a row counts towards its own aggregate.
-        split_rows: the rows of keys with several pieces, if the caller can tell them cheaply.
+        is_split: which rows belong to keys with several pieces, if the caller can tell.
     """
     earlier = Window.partitionBy(key).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        (rows if split_rows is None else split_rows)
+        (rows if is_split is None else rows.where(is_split))
         .groupBy(key, piece)
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
@@ -63,7 +65,7 @@ def levels_from_steps(
     return (
         steps.where(F.col(day) <= F.col(last_day))
         .groupBy(*keys, day, last_day)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .agg(*sums(*amounts))
         .withColumns({amount: F.sum(amount).over(in_order) for amount in amounts})
         .withColumn("held_until", F.coalesce(F.lead(day).over(in_order) - 1, last_day))
         .select(*keys, F.explode(F.sequence(day, "held_until")).alias(day), *amounts)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path, resolved the way Spark's readers and writers resolve it."""
+    """A path or glob pattern, resolved the way Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
@@ -21,15 +21,14 @@ class Location:
         """Whether a regular file lies here."""
         return self._fs.isFile(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether the path, read as a glob pattern, matches anything."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The names that the pattern matches, in order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path) or ()]
 
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+    def last_match(self) -> str | None:
+        """The greatest name that the pattern matches, if any."""
+        entries = self._fs.globStatus(self._path)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.sources.files import TemporaryFolder
 
@@ -23,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flowgauge-"))
     return context.getCheckpointDir()
@@ -37,6 +32,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
         self.path = self._folder.path
 
@@ -46,41 +42,21 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once and read them back from Parquet, which cuts their lineage.
 
         The planner then also knows their true size when it chooses how to join them.
         """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by or None)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-        """``keep``, and the value of an aggregate taken during the same write."""
-        observation = Observation()
-        kept = self.keep(rows.observe(observation, measure.alias("measure")))
-        return kept, observation.get["measure"]
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path at which nothing lies yet, for output that is needed until the application ends."""
+    return f"{Scratch(spark).path}/output"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Keep one result for the rest of the application."""
     return Scratch(rows.sparkSession).keep(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows that several actions in the block read. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few computed values as a DataFrame; going through Arrow starts no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,11 @@ SCHEMAS = {
     },
 }
 
+# File streams take batches of bounded size, and skip no file for the age of its time stamp.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
-def ddl(columns: dict[str, str]) -> str:
+
+def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
@@ -92,14 +96,14 @@ class Tables:
         """The table as it stands."""
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
 
-    def stream(self, name: str, max_bytes_per_batch: str = "64g") -> DataFrame:
-        """The table's files as a stream, taken in batches of bounded size."""
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream, each taken once."""
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream needs a folder or a pattern; this pattern matches only the one file.
             path = f"{self.folder}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+        return reader.options(**STREAM_OPTIONS).parquet(path)
 
     def register(self, *names: str) -> None:
         """Make the tables queryable by name from SQL."""
