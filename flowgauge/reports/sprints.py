@@ -59,7 +59,8 @@ def sprint_burndown(
     """Tickets and points left in each squad's sprint, at its start and every 24 hours after.
 
     A ticket raises the level at the first checkpoint after its creation and lowers it at the
-    first after it closes; it is not repeated for the days between.
+    first after it closes; it is not repeated for the days between. A step of zero starts every
+    series on day 0.
     """
 
     def checkpoint_after(time: str) -> Column:
@@ -73,12 +74,13 @@ def sprint_burndown(
         )
 
     opens = F.greatest(checkpoint_after("created"), F.lit(0))
-    closes = F.when(F.col("closed_at").isNotNull(), F.greatest(checkpoint_after("closed_at"), opens))
+    closes = F.when(F.isnotnull("closed_at"), F.greatest(checkpoint_after("closed_at"), opens))
+    moves = F.array(step(F.lit(0), 0), step(opens, 1), step(closes, -1))
     last_day = floor_div(micros_between("starts_at", "ends_at"), DAY).cast("int").alias("last_day")
     steps = (
         ticket_facts(issues, changelog, workflow, closed_at=first_entry(*workflow.closed))
         .join(sprints, "sprint")
-        .select("sprint", "squad", last_day, F.inline(F.array(step(opens, 1), step(closes, -1))))
+        .select("sprint", "squad", last_day, F.inline(moves))
     )
     amounts = ["remaining_tickets", "remaining_points"]
     return levels_from_steps(steps, ["sprint", "squad"], "day_no", "last_day", amounts)

@@ -77,6 +77,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files read under the declared schema of the named table."""
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder with one ``<table>.parquet`` file or folder per table.
@@ -94,7 +99,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands."""
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
+        return read_landed(self.spark, self._path(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, each taken once."""

@@ -1,16 +1,81 @@
-"""Comparing results, and DuckDB over a folder of landed tables."""
+"""Building small tables, comparing results, and DuckDB over a folder of landed tables."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.definitions import definition
-from flowgauge.sources.tables import SCHEMAS
+from flowgauge.operators.frames import local_frame
+from flowgauge.sources.tables import SCHEMAS, ddl
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+MONDAY = datetime(2024, 3, 4)
+
+
+def at(hours: float) -> datetime:
+    """So many hours after a Monday's midnight."""
+    return MONDAY + timedelta(hours=hours)
+
+
+def history(issue_key: str, *steps: tuple[str | None, float], first_id: int = 0) -> list[tuple]:
+    """Log rows in which a ticket leaves ``To Do`` and enters each (status, hour) in turn."""
+    left = ["To Do", *(status for status, _ in steps)]
+    return [
+        (first_id + n, issue_key, "status", left[n], status, at(hour), at(hour))
+        for n, (status, hour) in enumerate(steps)
+    ]
+
+
+def log_of(**tickets: Sequence[tuple[str | None, float]]) -> list[tuple]:
+    """The ``history`` of several tickets; ``A_1`` stands for the key ``A-1``."""
+    return [
+        row
+        for n, (key, steps) in enumerate(tickets.items())
+        for row in history(key.replace("_", "-"), *steps, first_id=1000 * n)
+    ]
+
+
+def ticket(issue_key: str, **values: object) -> tuple:
+    """A row of ``issues``; what is not given is null if it may be."""
+    needed = {"issue_key": issue_key, "issue_type": "Story", "current_status": "To Do"}
+    record = {**needed, "created": MONDAY, **values}
+    return tuple(record.get(name) for name in SCHEMAS["issues"])
+
+
+def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    """Rows under the declared schema of a landed table."""
+    return local_frame(spark, rows, ddl(SCHEMAS[name]))
+
+
+def land(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Add one Parquet file to each of the given tables in a folder, and return the folder."""
+    for name, rows in tables.items():
+        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
+def land_all(folder: Path, **tables: Sequence[tuple]) -> str:
+    """``land`` every table; those not given are empty."""
+    return land(folder, {name: tables.get(name, []) for name in SCHEMAS})
 
 
 def landed_database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,7 +84,8 @@ def landed_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
     return database
 
 
@@ -49,3 +115,9 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)
     return got == wanted
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been fetched, the plan as it really ran."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("+- == Initial Plan ==")[0] if "Subquery" not in plan else plan
