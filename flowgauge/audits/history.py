@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.text import loose_label
-from flowgauge.model.changes import completions, field_changes, milestones, status_changes
+from flowgauge.model.changes import (
+    completions,
+    field_changes,
+    milestones,
+    spellings,
+    status_changes,
+)
 from flowgauge.model.visits import ticket_histories
 from flowgauge.operators.frames import sums
 from flowgauge.operators.joins import join_running_sprints
@@ -73,9 +79,6 @@ def status_label_drift(
             F.max("changed_at").alias("last_used"),
         )
     )
-    spellings = status_labels.groupBy(loose_label("raw_label").alias("spelling")).agg(
-        F.min("canon_label").alias("suggested_label")
-    )
     is_slip = F.col("canon_label").isNull() & (loose_label("raw_label") == F.col("spelling"))
     return (
         per_ticket.join(issues.select("issue_key", "squad"), "issue_key", "left")
@@ -86,7 +89,7 @@ def status_label_drift(
             F.max("last_used").alias("last_used"),
         )
         .join(status_labels, "raw_label", "left")
-        .join(spellings, is_slip, "left")
+        .join(spellings(status_labels), is_slip, "left")
         .select("squad", *per_ticket.columns[1:], "canon_label", "suggested_label")
     )
 
@@ -108,11 +111,11 @@ def late_row_restatement(
         .accumulate({"displaced_at": (F.min, F.col("loaded_at"))}, inclusive=False)
         .rows
     )
-    then, now = F.col("counted_then"), F.col("counted_now")
+    then, now = F.col("in_then"), F.col("in_now")
     counts = (
         join_running_sprints(candidates, "changed_at", sprints)
         .groupBy("sprint", "issue_key")
-        .agg(F.bool_or(stood_then).alias("counted_then"), F.bool_or(stands_now).alias("counted_now"))
+        .agg(F.bool_or(stood_then).alias("in_then"), F.bool_or(stands_now).alias("in_now"))
         .groupBy("sprint")
         .agg(
             F.count_if(then).alias("finished_then"),

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
-from flowgauge.functions.calendar import A_MONDAY
-from flowgauge.functions.durations import micros_between, moment
-from flowgauge.operators.frames import union_all
+from flowgauge.operators.frames import local_frame, sums, union_all
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,41 +20,27 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, from a single scan that counts every value of every column."""
-    cells = F.array(*(_cell(index, field) for index, field in enumerate(rows.schema)))
-    counts = rows.select(F.inline(cells)).groupBy("column_no", "text", "number").count()
-    # A count of zero for each column gives an empty table its rows too.
-    zeros = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+    names = rows.columns
+    own_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    values = rows.groupingSets([[name] for name in names], *names).agg(
+        own_column.alias("column_name"),
+        F.coalesce(*(F.when(F.isnotnull(name), F.count("*")) for name in names)).alias("n_filled"),
+        F.length(F.coalesce(*texts, F.lit(None))).alias("n_chars"),
+        F.count("*").alias("n_rows"),
     )
-    is_null = F.col("text").isNull() & F.col("number").isNull()
-    is_text = F.lit([isinstance(field.dataType, StringType) for field in rows.schema])
+    # A count of zero for each column gives an empty table its rows too.
+    no_rows = [(name, 0) for name in names]
+    zeros = local_frame(rows.sparkSession, no_rows, "column_name string, n_rows bigint")
     return (
-        union_all([counts, zeros])
-        .groupBy("column_no")
+        union_all([values.drop(*names), zeros])
+        .groupBy("column_name")
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("count"))).alias("n_nulls"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.max(F.when(is_null, 0).otherwise(F.col("count"))).alias("top_count"),
-            (F.count_if(~is_null) == F.sum("count")).alias("is_unique"),
-            F.when(is_text[F.col("column_no")], F.max(F.length("text"))).alias("max_length"),
+            *sums("n_rows"),
+            F.sum(F.when(F.isnull("n_filled"), F.col("n_rows"))).alias("n_nulls"),
+            F.count("n_filled").alias("n_distinct"),
+            F.coalesce(F.max("n_filled"), F.lit(0)).alias("top_count"),
+            (F.count("n_filled") == F.sum("n_rows")).alias("is_unique"),
+            F.max("n_chars").alias("max_length"),
         )
-        .select(F.lit(rows.columns)[F.col("column_no")].alias("column_name"), "*")
-        .drop("column_no")
-    )
-
-
-def _cell(index: int, field: StructField) -> Column:
-    """A value in one of two slots: whole numbers and times as a number, all else as text."""
-    value, text, number = F.col(field.name), F.lit(None), F.lit(None)
-    if isinstance(field.dataType, IntegralType):
-        number = value
-    elif isinstance(field.dataType, TimestampNTZType):
-        number = micros_between(moment(A_MONDAY), value)
-    else:
-        text = value
-    return F.struct(
-        F.lit(index).alias("column_no"),
-        text.cast("string").alias("text"),
-        number.cast("long").alias("number"),
     )

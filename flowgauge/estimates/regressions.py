@@ -57,11 +57,12 @@ def cycle_time_drivers(tickets: DataFrame, projects: DataFrame) -> DataFrame:
     fit = _solve(moments[:-1, :-1], moments[:-1, -1])
     coefficients = [None] * len(terms) if fit is None else fit.tolist()
     rows = [(term, value, n_tickets) for term, value in zip(terms, coefficients)]
-    return local_frame(tickets.sparkSession, rows, "term string, coefficient double, tickets bigint")
+    schema = "term string, coefficient double, tickets bigint"
+    return local_frame(tickets.sparkSession, rows, schema)
 
 
 def incident_rate_model(tickets: DataFrame, incidents: DataFrame, sprints: DataFrame) -> DataFrame:
-    """Each project's incidents per sprint, beside the number its volume and rework would predict."""
+    """Each project's incidents per sprint, beside the number its volume and rework predict."""
     keys = ["project_key", "sprint"]
     observed = materialize(
         tally(tickets, project_key().alias("project_key"), "sprint")

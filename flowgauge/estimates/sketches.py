@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.calendar import day_of, month_of
-from flowgauge.functions.durations import HOUR
+from flowgauge.functions.durations import exact_hours
 from flowgauge.functions.text import project_key
 from flowgauge.model.visits import is_closed, visits
+from flowgauge.operators.frames import sums
 from flowgauge.sources.store import Store, Table
 from flowgauge.workflow import STANDARD, Workflow
 
@@ -28,7 +29,8 @@ def dwell_percentiles(
 ) -> DataFrame:
     """Median and tail lengths of closed visits per status and month, to within ``rank_error``."""
     fractions = list(DWELL_PERCENTILES.values())
-    estimates = F.percentile_approx(F.col("micros") / HOUR, fractions, round(1 / rank_error))
+    hours = exact_hours("entered_at", "left_at")
+    estimates = F.percentile_approx(hours, fractions, round(1 / rank_error))
     return (
         visits(changelog, workflow)
         .where(is_closed())
@@ -45,8 +47,8 @@ def record_activity(store: Store, load: DataFrame, label: str) -> bool:
 
     Sketches merge, so a later load may add to the same days. Says whether the label was new.
     """
-    days = load.groupBy(project_key().alias("project_key"), day_of("changed_at").alias("activity_date"))
-    summaries = days.agg(
+    keys = project_key().alias("project_key"), day_of("changed_at").alias("activity_date")
+    summaries = load.groupBy(*keys).agg(
         F.count("*").alias("day_rows"), F.hll_sketch_agg("issue_key", SKETCH_BITS).alias("tickets")
     )
     return store.apply_once(label, lambda batch: batch.add(DAILY_ACTIVITY, summaries))
@@ -54,15 +56,14 @@ def record_activity(store: Store, load: DataFrame, label: str) -> bool:
 
 def active_tickets(store: Store, days: int = 14) -> DataFrame:
     """For each project and day with activity, the distinct tickets of the ``days`` up to then."""
+    in_time = Window.partitionBy("project_key").orderBy(F.unix_date("activity_date"))
+    recent = in_time.rangeBetween(1 - days, 0)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("tickets").over(recent))
     return (
         store.read(DAILY_ACTIVITY)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy("project_key", (F.col("activity_date") + F.col("age")).alias("activity_date"))
-        .agg(
-            F.sum(F.when(F.col("age") == 0, F.col("day_rows"))).alias("day_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("active_tickets"),
-        )
-        .where(F.col("day_rows").isNotNull())
+        .groupBy("project_key", "activity_date")
+        .agg(*sums("day_rows"), F.hll_union_agg("tickets").alias("tickets"))
+        .select("project_key", "activity_date", "day_rows", estimate.alias("active_tickets"))
     )
 
 

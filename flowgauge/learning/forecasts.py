@@ -1,37 +1,40 @@
 """Predictions for new tickets, from what is known about them on the day they are created.
 
-Both models are linear in hashed categories, so null and unseen values need no special care and a
-model's size is fixed. Tickets that look alike are merged into one weighted row before training,
-which gives the same fit and keeps the solver's many passes off the ticket-level data.
+Both models add up one effect per category of the ticket; an unseen category has none. Tickets that
+look alike are merged into one weighted row before training, so the solver's passes never touch
+ticket-level data.
 
 ``tickets`` are rows of ``ticket_facts``.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.durations import moment
 from flowgauge.functions.text import project_key
-from flowgauge.operators.frames import local_frame, union_all
+from flowgauge.operators.frames import local_frame
 from flowgauge.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 TRAIN_BEFORE = datetime(2024, 10, 1)
 
-TRAITS = ("squad", "issue_type", "priority", "size", "project_key")
-HASHED_FEATURES = 2**15
+# With the key prefix, all that a prediction may know about a ticket.
+TRAITS = ("squad", "issue_type", "priority", "story_points")
+
+# The most that Spark's exact solvers take. Any rarer category is treated like an unseen one.
+MAX_CATEGORIES = 4096
 
 # How many tickets' worth of evidence pulls each category's effect towards zero.
-REWORK_SHRINKAGE = 8.0
-HOURS_SHRINKAGE = 8.0
+SHRINKAGE = 30.0
 
 # Digits beyond these vary with the order in which partial sums happen to be added.
 STABLE_DIGITS = 6
@@ -41,15 +44,14 @@ def train_rework_risk(
     tickets: DataFrame, model_folder: str, before: datetime = TRAIN_BEFORE
 ) -> None:
     """Fit a logistic regression on the tickets created ``before``, and save it in a new folder."""
-    older = _with_traits(tickets.where(F.col("created") < moment(before)))
-    examples = older.groupBy(*TRAITS, F.col("is_rework").alias("label")).count()
-    learner = LogisticRegression(family="binomial")
-    _train(learner, examples, REWORK_SHRINKAGE, model_folder)
+    older = tickets.where(F.col("created") < moment(before))
+    examples = older.groupBy(_traits().alias("traits"), F.col("is_rework").alias("label")).count()
+    _train(GeneralizedLinearRegression(family="binomial"), examples, model_folder)
 
 
 def score_rework_risk(tickets: DataFrame, model_folder: str) -> DataFrame:
     """Add ``risk``, the chance of being sent back from review, by the saved model."""
-    return _score(tickets, model_folder, "risk", vector_to_array("probability")[1])
+    return _score(tickets, model_folder, "risk", F.col("prediction"))
 
 
 def train_cycle_time(
@@ -63,9 +65,10 @@ def train_cycle_time(
     finished = tickets.where(
         (F.col("cycle_time_hours") > 0) & (F.greatest("created", "done_at") < moment(before))
     )
-    label = F.avg(F.ln("cycle_time_hours").cast("decimal(8,6)")).cast("double").alias("label")
-    examples = _with_traits(finished).groupBy(*TRAITS).agg(label, F.count("*").alias("count"))
-    _train(LinearRegression(solver="l-bfgs"), examples, HOURS_SHRINKAGE, model_folder)
+    examples = finished.groupBy(_traits().alias("traits")).agg(
+        F.avg(F.ln("cycle_time_hours")).alias("label"), F.count("*").alias("count")
+    )
+    _train(LinearRegression(solver="normal", standardization=False), examples, model_folder)
 
 
 def score_cycle_time(tickets: DataFrame, model_folder: str) -> DataFrame:
@@ -78,25 +81,26 @@ def created_since(tickets: DataFrame, since: datetime = TRAIN_BEFORE) -> DataFra
     return tickets.where(F.col("created") >= moment(since))
 
 
-def _with_traits(tickets: DataFrame) -> DataFrame:
-    size = F.coalesce(F.col("story_points").cast("string"), F.lit("unestimated"))
-    return tickets.withColumns({"size": size, "project_key": project_key()})
+def _traits() -> Column:
+    """A ticket's categories, such as ``squad=Ops``; a null value gives the bare name."""
+    values = {name: F.col(name) for name in TRAITS} | {"project_key": project_key()}
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def _train(learner: Estimator, examples: DataFrame, shrinkage: float, model_folder: str) -> None:
+def _train(learner: Estimator, examples: DataFrame, model_folder: str) -> None:
     spark = examples.sparkSession
-    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_CATEGORIES)
     with Scratch(spark) as scratch:
-        examples = scratch.keep(examples.orderBy(*TRAITS, "label"))
+        examples = scratch.keep(examples)
         n_tickets = examples.agg(F.sum("count")).first()[0]
         if not n_tickets:
-            # With nothing to learn from, two blank examples give one neutral answer for all.
-            blank = local_frame(spark, [(0, 1), (1, 1)], "label int, count bigint")
-            examples, n_tickets = union_all([examples, blank]), 2
-        learner.setParams(weightCol="count", regParam=shrinkage / n_tickets, standardization=False)
-        Pipeline(stages=[hasher, learner]).fit(examples).save(model_folder)
+            log.warning("no tickets to learn from: the model gives every ticket the same answer")
+            blank = [(["none"], 0, 1), (["none"], 1, 1)]
+            examples, n_tickets = local_frame(spark, blank, examples.schema), len(blank)
+        learner.setParams(weightCol="count", regParam=SHRINKAGE / n_tickets)
+        Pipeline(stages=[encoder, learner]).fit(examples).save(model_folder)
 
 
 def _score(tickets: DataFrame, model_folder: str, name: str, value: Column) -> DataFrame:
-    scored = PipelineModel.load(model_folder).transform(_with_traits(tickets))
+    scored = PipelineModel.load(model_folder).transform(tickets.withColumn("traits", _traits()))
     return scored.select(*tickets.columns, F.round(value, STABLE_DIGITS).alias(name))

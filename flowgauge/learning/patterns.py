@@ -18,6 +18,7 @@ SCORES = ("work_score", "review_score", "bounce_score")
 # Centres are learned from the number of tickets in each cell of this width. Scores are
 # logarithms, so the cells stay few however many tickets there are.
 CELL_WIDTH = 0.05
+CELL_PARTITIONS = 2
 
 # K-means can settle in a poor arrangement; the best of these starts is kept.
 SEEDS = (1, 2, 3, 4)
@@ -50,19 +51,29 @@ def delivery_patterns(
         return sum((F.col(name) - value) ** 2 for name, value in zip(SCORES, centre))
 
     distances = F.array(*map(distance, _centres(scores, patterns)))
-    return scores.withColumn("pattern", F.array_position(distances, F.array_min(distances)).cast("int"))
+    nearest = F.array_position(distances, F.array_min(distances))
+    return scores.withColumn("pattern", nearest.cast("int"))
 
 
 def _centres(scores: DataFrame, patterns: int) -> list[list[float]]:
-    if scores.isEmpty():
-        return [[0.0] * len(SCORES)]
     spark = scores.sparkSession
     cell = [(F.rint(F.col(name) / CELL_WIDTH) * CELL_WIDTH).alias(name) for name in SCORES]
+    kmeans = KMeans(k=patterns, weightCol="count", maxIter=100, tol=CELL_WIDTH / 50)
     with Scratch(spark) as scratch:
-        # One sorted file of cells makes the random starts independent of the log's partitioning.
-        cells = scratch.keep(scores.groupBy(*cell).count().repartition(1).sortWithinPartitions(*SCORES))
-        points = cells.withColumn("features", array_to_vector(F.array(*SCORES)))
-        starts = [KMeans(k=patterns, weightCol="count", maxIter=100, tol=1e-3, seed=s) for s in SEEDS]
-        models = side_by_side(spark, lambda start: start.fit(points), starts)
+        cells = scratch.keep(scores.groupBy(*cell).count())
+        first_cells = cells.select(*SCORES).head(patterns + 1)
+        if len(first_cells) <= patterns:
+            return sorted(map(list, first_cells), key=_lightness) or [[0.0] * len(SCORES)]
+        # A fixed layout makes the random starts independent of how the log was partitioned.
+        points = (
+            cells.repartition(CELL_PARTITIONS, *SCORES)
+            .sortWithinPartitions(*SCORES)
+            .withColumn("features", array_to_vector(F.array(*SCORES)))
+        )
+        models = side_by_side(spark, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), SEEDS)
         best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=_lightness)
+
+
+def _lightness(centre: list[float]) -> tuple:
+    return sum(centre), centre

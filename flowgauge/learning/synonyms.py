@@ -1,22 +1,25 @@
 """Which stage an unlisted status label means, judged by the company it keeps.
 
 A label that stands for review is entered from work and left for done or back to work, however it
-is spelled. Each label and each known stage is described by how its tickets divide over such
-(stage before, stage after) settings, and the two are compared by their Bhattacharyya overlap.
+is spelled. Each label and each known stage is described by two distributions: of the stages just
+before it and of those just after, where the start and the end of a history count as well. Their
+similarity is the product of the two Bhattacharyya overlaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions import as_column
-from flowgauge.model.changes import LOG_ORDER, SIDES, field_changes, relabel
+from flowgauge.functions.text import loose_label
+from flowgauge.model.changes import LOG_ORDER, field_changes, spellings
 from flowgauge.model.visits import ticket_histories
 from flowgauge.operators.frames import sums, union_all
 from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
+NEIGHBOURS = ["before", "after"]
+
 
 def label_synonym_suggestions(
     changelog: DataFrame,
@@ -29,74 +32,94 @@ def label_synonym_suggestions(
     """One row per unlisted label, with the stage whose place in the histories is most like its own.
 
     ``similarity`` runs from 0 to 1, and ``lead`` is its margin over the next best stage. A
-    sighting is one ticket showing the label in one setting, so a machine-driven ticket weighs no
-    more than any other. ``canon_label`` is the proposed addition to the synonym table. It is null
-    where the evidence is thin or the label seems to be a stage of its own.
+    sighting is one ticket showing the label between one pair of neighbours, so a machine-driven
+    ticket weighs no more than any other.
+
+    ``canon_label`` is the proposed addition to the synonym table, and ``evidence`` its ground: a
+    ``spelling`` that is a listed one's but for case and spaces, or else the label's ``position``.
+    Both are null where the evidence is thin or the label seems to be a stage of its own.
     """
-    settings = materialize(_settings(changelog, status_labels, workflow))
-    unlisted = settings.where(F.col("canon_label").isNull())
-    stages = _shares(settings.where(F.col("canon_label").isNotNull()), "canon_label", "stage_share")
-    best_first = Window.partitionBy("raw_label").orderBy(F.desc("similarity"), "canon_label")
-    nearest = (
-        _shares(unlisted, "raw_label", "label_share")
-        .join(stages, "setting")
-        .groupBy("raw_label", "canon_label")
-        .agg(F.round(F.sum(F.sqrt(F.col("label_share") * F.col("stage_share"))), 6).alias("similarity"))
-        .withColumn("lead", F.col("similarity") - F.lead("similarity", 1, 0.0).over(best_first))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-    )
+    seen = materialize(_sightings(changelog, workflow).join(status_labels, "raw_label", "left"))
     is_convincing = (
         (F.col("similarity") >= min_similarity)
         & (F.col("lead") >= min_lead)
         & (F.col("sightings") >= min_sightings)
     )
-    return (
-        unlisted.groupBy("raw_label")
+    proposal = F.coalesce("suggested_label", F.when(is_convincing, F.col("nearest_stage")))
+    evidence = F.when(F.isnotnull("suggested_label"), "spelling").when(is_convincing, "position")
+    unlisted = (
+        seen.where(F.isnull("canon_label"))
+        .groupBy("raw_label")
         .agg(*sums("sightings"))
-        .join(nearest, "raw_label", "left")
-        .select(
+        .join(spellings(status_labels), loose_label("raw_label") == F.col("spelling"), "left")
+    )
+
+    def suggest(meanings: DataFrame) -> DataFrame:
+        nearest = _nearest_stage(_neighbours(seen, meanings))
+        return unlisted.join(nearest, "raw_label", "left").select(
             "raw_label",
-            F.when(is_convincing, F.col("canon_label")).alias("canon_label"),
-            F.col("canon_label").alias("nearest_stage"),
+            proposal.alias("canon_label"),
+            evidence.alias("evidence"),
+            "nearest_stage",
             "similarity",
-            F.round("lead", 6).alias("lead"),
+            "lead",
             "sightings",
         )
-    )
 
+    # A label whose usual neighbours are unlisted too can be placed once those are understood.
+    understood = suggest(status_labels).select(*status_labels.columns).dropna()
+    return suggest(materialize(status_labels.union(understood)))
 
-def _settings(changelog: DataFrame, status_labels: DataFrame, workflow: Workflow) -> DataFrame:
-    """``sightings`` per raw label and ``setting``, with the label's stage if it is listed."""
-
-    def between(before: Column | str, label: str, after: str) -> list[Column]:
-        names = ("from_status", "label", "to_status")
-        return [as_column(value).alias(name) for value, name in zip((before, label, after), names)]
 
+def _sightings(changelog: DataFrame, workflow: Workflow) -> DataFrame:
+    """``sightings`` per ``raw_label`` and the labels ``before`` and ``after`` it."""
     changes = field_changes(changelog, workflow.status_field)
-    entries = ticket_histories(changes, "from_status").with_next("to_status").rows
-    # The status in which a ticket was created is never entered; it shows only on its first row.
-    first_moves = changes.groupBy("issue_key").agg(
-        F.min_by(F.struct(*SIDES), F.struct(*LOG_ORDER)).alias("move")
-    )
-    seen = union_all(
-        [
-            entries.select("issue_key", *between("from_status", "to_status", "next_to_status")),
-            first_moves.select("issue_key", *between(F.lit(None), "move.from_status", "move.to_status")),
-        ]
-    )
-    counted = seen.dropna(subset="label").groupBy("label", *SIDES).agg(
-        F.count_distinct("issue_key").alias("sightings")
+    roles = {"from_status": "before", "to_status": "raw_label", "next_to_status": "after"}
+    entered = ticket_histories(changes, "from_status").with_next("to_status").rows
+    # The status in which a ticket is created is never entered; its first change only leaves it.
+    move = F.struct(F.col("from_status").alias("raw_label"), F.col("to_status").alias("after"))
+    initial = changes.groupBy("issue_key").agg(F.min_by(move, F.struct(*LOG_ORDER)).alias("move"))
+    return (
+        union_all([entered.withColumnsRenamed(roles), initial.select("issue_key", "move.*")])
+        .dropna(subset="raw_label")
+        .groupBy("raw_label", *NEIGHBOURS)
+        .agg(F.count_distinct("issue_key").alias("sightings"))
     )
+
+
+def _neighbours(seen: DataFrame, meanings: DataFrame) -> DataFrame:
+    """The sightings once per ``side``, with the neighbour's ``stage``: null at a history's edge.
+
+    A neighbour that is unlisted itself tells nothing, and would only set squads' dialects apart.
+    """
     return (
-        relabel(counted, status_labels)
-        .select(F.col("label").alias("raw_label"), F.struct(*SIDES).alias("setting"), "sightings")
-        .join(status_labels, "raw_label", "left")
+        seen.unpivot(["raw_label", "canon_label", "sightings"], NEIGHBOURS, "side", "neighbour")
+        .join(meanings.toDF("neighbour", "stage"), "neighbour", "left")
+        .where(F.isnull("neighbour") | F.isnotnull("stage"))
     )
 
 
-def _shares(settings: DataFrame, owner: str, share: str) -> DataFrame:
-    """How each label's, or each stage's, sightings divide over the settings."""
-    total = F.sum("sightings").over(Window.partitionBy(owner))
-    summed = settings.groupBy(owner, "setting").agg(*sums("sightings"))
-    return summed.select(owner, "setting", (F.col("sightings") / total).alias(share))
+def _nearest_stage(neighbours: DataFrame) -> DataFrame:
+    """``nearest_stage``, ``similarity`` and ``lead`` of labels that overlap one on both sides."""
+
+    def shares(rows: DataFrame, owner: str, name: str) -> DataFrame:
+        neighbour = F.struct("stage").alias("neighbour")
+        summed = rows.groupBy(owner, "side", neighbour).agg(*sums("sightings"))
+        total = F.sum("sightings").over(Window.partitionBy(owner, "side"))
+        return summed.withColumn(name, F.col("sightings") / total)
+
+    labels = shares(neighbours.where(F.isnull("canon_label")), "raw_label", "label_share")
+    stages = shares(neighbours.where(F.isnotnull("canon_label")), "canon_label", "stage_share")
+    best_first = Window.partitionBy("raw_label").orderBy(F.desc("similarity"), "nearest_stage")
+    runner_up = F.lead("similarity", 1, 0.0).over(best_first)
+    return (
+        labels.join(stages, ["side", "neighbour"])
+        .groupBy("raw_label", F.col("canon_label").alias("nearest_stage"))
+        .pivot("side", NEIGHBOURS)
+        .agg(F.sum(F.sqrt(F.col("label_share") * F.col("stage_share"))))
+        .dropna()
+        .withColumn("similarity", F.round(F.col("before") * F.col("after"), 6))
+        .withColumn("lead", F.round(F.col("similarity") - runner_up, 6))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == 1)
+    )

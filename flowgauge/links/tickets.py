@@ -19,7 +19,9 @@ def _links(changelog: DataFrame, field: str) -> DataFrame:
     return rows.dropna().toDF("node", "target")
 
 
-def epic_rollup(issues: DataFrame, changelog: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
+def epic_rollup(
+    issues: DataFrame, changelog: DataFrame, workflow: Workflow = STANDARD
+) -> DataFrame:
     """Tickets, completions and points below each top-level key, by every ticket's latest parent.
 
     Tickets whose chain of parents runs into a loop share the null ``root_key``.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.text import loose_label
 from flowgauge.workflow import STANDARD, Workflow
 
 # The order of a ticket's history. The tracker's sequence number breaks ties in time.
@@ -41,6 +42,12 @@ def relabel(changelog: DataFrame, status_labels: DataFrame) -> DataFrame:
     return changelog
 
 
+def spellings(status_labels: DataFrame) -> DataFrame:
+    """The ``suggested_label`` for each listed label's ``spelling`` without case and spaces."""
+    alike = status_labels.groupBy(loose_label("raw_label").alias("spelling"))
+    return alike.agg(F.min("canon_label").alias("suggested_label"))
+
+
 def field_changes(changelog: DataFrame, field: str) -> DataFrame:
     """The log's rows for one field; whatever the field, ``to_status`` is its new value."""
     return changelog.where(F.col("field") == field).drop("field")

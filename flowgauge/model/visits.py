@@ -17,20 +17,15 @@ def ticket_histories(changes: DataFrame, *columns: Column | str) -> Histories:
     return Histories.of(rows, "issue_key", LOG_ORDER)
 
 
-def visits_of(histories: Histories, *ahead: str, keep_copies: bool = False) -> DataFrame:
+def visits_of(histories: Histories, *, keep_copies: bool = False) -> DataFrame:
     """The visits in status histories: ``status``, ``entered_at``, ``left_at`` and ``micros``.
 
-    The last two are null for a ticket's last visit, which is still open. The columns ``ahead`` are
-    also given for the closing row, as ``next_<name>``. With ``keep_copies``, a row delivered again
-    opens a visit of no length.
+    The last two are null for a ticket's last visit, which is still open. With ``keep_copies``, a
+    row delivered again opens a visit of no length.
     """
     names = {"to_status": "status", "changed_at": "entered_at", "next_changed_at": "left_at"}
-    return (
-        histories.with_next(*ahead, keep_copies=keep_copies)
-        .rows.drop("next_change_id")
-        .withColumnsRenamed(names)
-        .withColumn("micros", micros_between("entered_at", "left_at"))
-    )
+    linked = histories.with_next(keep_copies=keep_copies).rows.withColumnsRenamed(names)
+    return linked.withColumn("micros", micros_between("entered_at", "left_at"))
 
 
 def visits(

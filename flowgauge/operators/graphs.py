@@ -10,6 +10,7 @@ Links are rows of ``node`` and ``target``, neither null.
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,13 +60,13 @@ def longest_paths(links: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession)
     start = {"length": F.lit(1).cast("long"), "is_open": F.lit(True)}
     paths = links.select("node", "target").withColumns(start)
-    n_links, unsettled = _count_open(paths)
-    open_paths, before = n_links, None
-    while unsettled not in (0, before):
-        fan_out = max(max(2 * n_links, MIN_SHORTCUT_BUDGET) // open_paths, 1)
-        paths = scratch.keep(_extend(paths, fan_out, longest=n_links))
-        before = unsettled
-        open_paths, unsettled = _count_open(paths)
+    before, now = None, _Backlog.of(paths)
+    n_links = now.paths
+    while now.nodes not in (0, before):
+        fan_out = max(max(2 * n_links, MIN_SHORTCUT_BUDGET) // now.paths, 1)
+        onward = paths if now.widest <= fan_out else _without_wide_nodes(paths, fan_out)
+        paths = scratch.keep(_extend(paths, onward, longest=n_links))
+        before, now = now.nodes, _Backlog.of(paths)
     looping = paths.where("is_open").select("node").distinct()
     settled = paths.where(~F.col("is_open")).join(looping, "node", "left_anti")
     return settled.select("node", "length", F.col("target").alias("end"))
@@ -101,21 +102,37 @@ def _as_next(paths: DataFrame) -> DataFrame:
     return paths.toDF(*("target" if name == "node" else f"next_{name}" for name in paths.columns))
 
 
-def _count_open(paths: DataFrame) -> tuple[int, int]:
-    """The number of open paths, and of nodes that have any."""
-    return tuple(paths.where("is_open").agg(F.count("*"), F.count_distinct("node")).first())
+def _widths(paths: DataFrame) -> DataFrame:
+    return paths.where("is_open").groupBy("node").agg(F.count("*").alias("width"))
 
 
-def _extend(paths: DataFrame, fan_out: int, longest: int) -> DataFrame:
-    """Continue every open path with its target's paths.
+class _Backlog(NamedTuple):
+    """The nodes with open paths, all their open paths, and the most that one node has."""
 
-    A target with more than ``fan_out`` open paths would multiply the rows, so paths to it wait
-    for a later pass, by which it has fewer. Lengths stop at ``longest``, which only loops exceed.
+    nodes: int
+    paths: int
+    widest: int
+
+    @classmethod
+    def of(cls, paths: DataFrame) -> _Backlog:
+        return cls(*_widths(paths).agg(F.count("*"), F.sum("width"), F.max("width")).first())
+
+
+def _without_wide_nodes(paths: DataFrame, fan_out: int) -> DataFrame:
+    """The paths, except that a node with over ``fan_out`` open ones offers only one to itself.
+
+    Looking past such a node would multiply the rows, so paths to it wait until it has fewer.
     """
-    widths = paths.groupBy("node").agg(F.count_if("is_open").alias("width"))
-    wide = widths.where(F.col("width") > fan_out).select("node")
+    wide = _widths(paths).where(F.col("width") > fan_out).select("node")
     stay = {"target": F.col("node"), "length": F.lit(0), "is_open": F.lit(True)}
-    onward = union_all([paths.join(splittable(wide), "node", "left_anti"), wide.withColumns(stay)])
+    return union_all([paths.join(splittable(wide), "node", "left_anti"), wide.withColumns(stay)])
+
+
+def _extend(paths: DataFrame, onward: DataFrame, longest: int) -> DataFrame:
+    """Continue every open path with the ``onward`` paths of its target, and keep the best.
+
+    Lengths stop at ``longest``, which only loops exceed.
+    """
     length = F.col("length") + F.coalesce("next_length", F.lit(0))
     extended = (
         paths.where("is_open")
@@ -144,7 +161,8 @@ def _undirected(links: DataFrame) -> DataFrame:
 def _least_nearby(links: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with, as its ``component``, the node of least hash within two links."""
     both_ways = links.union(links.select("target", "node"))
-    lots = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("key")) for end in links.columns]
+    ends = map(F.col, ("node", "target"))
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)), end.alias("key")) for end in ends]
     adjacent = both_ways.groupBy("target").agg(F.min(F.least(*lots)).alias("lot"))
     nearby = both_ways.join(splittable(adjacent), "target")
     return nearby.groupBy("node").agg(F.min("lot")["key"].alias("component"))

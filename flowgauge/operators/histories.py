@@ -34,7 +34,7 @@ COPIES_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the long histories are cut.
+    """Where the long histories are cut: about ``MAX_SLICES`` rows at most, so safe to broadcast.
 
     Attributes:
         table: one row per long history: its key and ``cuts``, the rows that open its later slices.
@@ -80,23 +80,25 @@ class Cuts:
             pc.any(picked["hit_copies"]).as_py(),
         )
 
-    def attach(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add each row's ``cuts``, null for a short history."""
-        # The table holds about MAX_SLICES rows of the input at most, so it is safe to broadcast.
-        return rows.join(F.broadcast(self.table), key, "left")
-
     def locate(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        """Add each row's slice, which is the number of cuts at or before it, and ``next_cut``.
+        """Add each row's slice: 0 in a short history, else 1 plus the cuts at or before the row.
 
         The binary search is written out as projections so that it stays in generated code.
         """
-        located = self.attach(rows, key).withColumn(SLICE, F.lit(0))
+        located = rows.join(F.broadcast(self.table), key, "left")
+        located = located.withColumn(SLICE, F.isnotnull("cuts").cast("int"))
         for bit in reversed(range(self.most.bit_length())):
             further = F.col(SLICE) + (1 << bit)
-            reached = _is_at_or_before(F.get("cuts", further - 1), order)
+            reached = _is_at_or_before(F.get("cuts", further - 2), order)
             located = located.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        place = F.struct(SLICE, F.get("cuts", F.col(SLICE)).alias("next_cut"))
-        return located.withColumn("place", evaluated_once(place)).select(*rows.columns, "place.*")
+        return located.select(*rows.columns, evaluated_once(F.col(SLICE)).alias(SLICE))
+
+    def slices(self, key: str) -> DataFrame:
+        """One row per slice of a long history, with the ``next_cut`` that ends it, if any."""
+        numbers = F.explode(F.sequence(F.lit(1), F.array_size("cuts") + 1))
+        numbered = self.table.withColumn(SLICE, numbers)
+        next_cut = F.get("cuts", F.col(SLICE) - 1).alias("next_cut")
+        return F.broadcast(numbered.select(key, SLICE, next_cut))
 
 
 @dataclass(frozen=True)
@@ -126,15 +128,14 @@ class Histories:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that the steps have added."""
-        return self.sliced.drop(SLICE, "next_cut", "copies")
+        return self.sliced.drop(SLICE, "copies")
 
     def join(self, facts: DataFrame) -> Histories:
         """Inner-join a table with one row per key, slice by slice, on the window's own shuffle."""
         if self.cuts is None:
             return replace(self, sliced=self.sliced.join(facts, self.key))
-        slices = F.sequence(F.lit(0), F.coalesce(F.array_size("cuts"), F.lit(0)))
-        per_slice = self.cuts.attach(facts, self.key).withColumn(SLICE, F.explode(slices))
-        return replace(self, sliced=self.sliced.join(per_slice.drop("cuts"), [self.key, SLICE]))
+        per_slice = facts.join(self.cuts.slices(self.key), self.key, "left").fillna({SLICE: 0})
+        return replace(self, sliced=self.sliced.join(per_slice.drop("next_cut"), [self.key, SLICE]))
 
     def accumulate(
         self, totals: Mapping[str, tuple[Fold, Column]], *, inclusive: bool = True
@@ -144,12 +145,9 @@ class Histories:
         Remove copies beforehand, as ``with_next`` does, if they would change a total.
         """
         rows = self.sliced.withColumns({name: value for name, (_, value) in totals.items()})
-        is_split = F.lit(False)
-        if self.cuts is not None:
-            is_split = (F.col(SLICE) > 0) | F.col("next_cut").isNotNull()
         folds = {name: fold for name, (fold, _) in totals.items()}
         running = accumulate(
-            rows, self.key, SLICE, self.order, folds, inclusive=inclusive, is_split=is_split
+            rows, self.key, SLICE, self.order, folds, inclusive=inclusive, is_split=F.col(SLICE) > 0
         )
         return replace(self, sliced=running)
 
@@ -161,15 +159,15 @@ class Histories:
         """
         names = {f"next_{name}": name for name in (*self.order, *columns)}
         window = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
-
-        def following(name: str) -> Column:
-            in_slice = F.lead(name).over(window)
-            if self.cuts is None:
-                return in_slice
-            ends_slice = F.lead(self.order[0]).over(window).isNull()
-            return F.when(ends_slice, F.col("next_cut")[name]).otherwise(in_slice)
-
-        linked = self.sliced.withColumns({new: following(old) for new, old in names.items()})
+        leads = {new: F.lead(old).over(window) for new, old in names.items()}
+        linked = self.sliced.withColumns(leads)
+        if self.cuts is not None:
+            cut = F.when(F.isnull(f"next_{self.order[0]}"), F.col("next_cut"))
+            linked = (
+                linked.join(self.cuts.slices(self.key), [self.key, SLICE], "left")
+                .withColumns({new: F.coalesce(new, cut[old]) for new, old in names.items()})
+                .drop("next_cut")
+            )
         if not keep_copies:
             moves_on = F.lit(False)
             for name in self.order:
@@ -187,7 +185,7 @@ def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     cuts = Cuts.pick(rows.select(key, *order), key, order)
     if cuts is None:
         return rows.withColumn(SLICE, F.lit(0))
-    return cuts.locate(rows, key, order).drop("next_cut")
+    return cuts.locate(rows, key, order)
 
 
 def _has_equal_neighbours(array: str) -> Column:

@@ -44,11 +44,8 @@ def for_every_sprint(groups: DataFrame, sprints: DataFrame) -> DataFrame:
     ``sprint_no`` counts the calendar from 1, by start and then by name.
     """
     calendar = numbered(sprints, "starts_at", "sprint").withColumnRenamed("row_no", "sprint_no")
-    return (
-        groups.withColumn("sprint_no", sprints.agg(F.count("*")).scalar())
-        .withColumn("sprint_no", F.explode(F.sequence(F.lit(1).cast("long"), "sprint_no")))
-        .join(calendar, "sprint_no")
-    )
+    numbers = F.sequence(F.lit(1), F.lit(sprints.count()).cast("long"))
+    return groups.withColumn("sprint_no", F.explode(numbers)).join(calendar, "sprint_no")
 
 
 def join_within(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowgauge.operators.frames import sums, union_all
 from flowgauge.session import side_by_side
 from flowgauge.sources.exports import read_lines
-from flowgauge.sources.records import SOURCES, Source, headers, rejected_lines
+from flowgauge.sources.records import SOURCES, Source, accepted, headers, rejected
 from flowgauge.sources.store import Snapshot, Store, Table
 from flowgauge.sources.tables import SCHEMAS
 
@@ -33,8 +33,9 @@ def load_sources(spark: SparkSession, input_folder: str, output_folder: str) ->
     position, so a file whose header differs from the declared one is loaded, but reported.
     """
     lines = read_lines(spark, input_folder)
-    contents = [(LOADED[source.name], source.accepted(lines)) for source in SOURCES]
-    contents += [(QUARANTINE, rejected_lines(lines)), (HEADERS, headers(lines))]
+    parsed = {source.name: source.parse(lines) for source in SOURCES}
+    contents = [(LOADED[name], accepted(rows)) for name, rows in parsed.items()]
+    contents += [(QUARANTINE, rejected(*parsed.values())), (HEADERS, headers(lines))]
     store = Store(spark, output_folder)
     with store.batch("load") as batch:
         side_by_side(spark, lambda content: batch.replace(*content), contents)

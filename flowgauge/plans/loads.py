@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.calendar import day_of
-from flowgauge.sources.files import Location
-from flowgauge.sources.scratch import Scratch
 
 
 def arrival_period(unit: str) -> Column:
@@ -17,14 +15,13 @@ def arrival_period(unit: str) -> Column:
     return F.trunc(day_of("loaded_at"), unit)
 
 
-def replay(feed: DataFrame, unit: str, apply: Callable[[DataFrame, str], object]) -> None:
-    """Call ``apply(rows, label)`` for each ``arrival_period`` with rows, oldest first.
+def loads_by(unit: str, feed: DataFrame, row_id: str) -> Iterator[tuple[DataFrame, str]]:
+    """The rows and a label for each ``arrival_period`` that has any, oldest first.
 
-    The feed is divided in one pass, so that each call reads only its own rows.
+    Parquet scans cannot skip by a time without a zone. Sequence numbers rise roughly with arrival,
+    so each load also states the range of its ``row_id``, by which they can.
     """
-    spark = feed.sparkSession
-    with Scratch(spark) as scratch:
-        folder = f"{scratch.path}/loads"
-        feed.withColumn("load", arrival_period(unit)).write.parquet(folder, partitionBy="load")
-        for name in Location(spark, f"{folder}/load=*").matches():
-            apply(spark.read.schema(feed.schema).parquet(f"{folder}/{name}"), name.replace("=", "-"))
+    period = arrival_period(unit)
+    ranges = feed.groupBy(period).agg(F.min(row_id), F.max(row_id))
+    for start, first, last in sorted(ranges.collect()):
+        yield feed.where((period == start) & F.col(row_id).between(first, last)), f"{unit}-{start}"

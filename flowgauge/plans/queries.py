@@ -15,10 +15,10 @@ from flowgauge.model.layers import Layers
 from flowgauge.model.queries import cycle_time, delivery_model
 from flowgauge.operators.frames import local_frame
 from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upsert, warehouse
-from flowgauge.plans.loads import replay
+from flowgauge.plans.loads import loads_by
 from flowgauge.sources.exports import unpack
 from flowgauge.sources.positions import in_file_order, with_origin
-from flowgauge.sources.records import rejected_lines
+from flowgauge.sources.records import SOURCES, rejected
 from flowgauge.sources.scratch import Scratch, scratch_folder
 from flowgauge.sources.store import Snapshot, Store
 from flowgauge.sources.tables import Tables, ddl
@@ -56,9 +56,10 @@ def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the archived lines that break their source's schema, each with its reason."""
-    rejected = rejected_lines(Tables(spark, data_dir).export_lines)
+    lines = Tables(spark, data_dir).export_lines
+    bad_lines = rejected(*(source.parse(lines) for source in SOURCES))
     with Store(spark, scratch_folder(spark)).batch("validation") as batch:
-        stored = batch.replace(catalog.QUARANTINE, rejected)
+        stored = batch.replace(catalog.QUARANTINE, bad_lines)
     return stored.drop("line_text").withColumn("line_no", F.col("line_no").cast("int"))
 
 
@@ -126,8 +127,8 @@ def scheduled_refresh(
     """Bring a stored delivery table up to date in one run for each quarter's arrivals."""
     tables, store = Tables(spark, data_dir), Store(spark, scratch_folder(spark))
     refresh.seed(store, tables.issues, tables.projects)
-    feed = tables.changelog.where(F.col("field") == workflow.status_field)
-    replay(feed, "quarter", lambda load, label: refresh.refresh(store, load, label, workflow))
+    for load, label in loads_by("quarter", tables.changelog, "change_id"):
+        refresh.refresh(store, load, label, workflow)
     return refresh.read(store)
 
 
@@ -135,7 +136,8 @@ def issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the update feed into a stored copy of the tickets, in one batch for each week."""
     tables, store = Tables(spark, data_dir), Store(spark, scratch_folder(spark))
     upsert.seed(store, tables.issues)
-    replay(tables.issue_updates, "week", lambda load, label: upsert.upsert(store, load, label))
+    for load, label in loads_by("week", tables.issue_updates, "update_id"):
+        upsert.upsert(store, load, label)
     return upsert.read(store)
 
 

@@ -1,5 +1,5 @@
 -- The loaded exports take the names of the landed tables, and so feed the same definitions.
-WITH loaded AS (SELECT * FROM {{judged_lines}} WHERE reason IS NULL),
+WITH loaded AS (SELECT * FROM {{validated_lines}} WHERE reason IS NULL),
      issues AS (
          SELECT v[1] AS issue_key, v[2] AS issue_type, v[8] AS assignee_id, v[9] AS sprint,
                 v[10] AS squad

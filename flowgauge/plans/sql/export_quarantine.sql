@@ -1,3 +1,3 @@
 SELECT line_id, source_name, file_name, line_no, reason
-FROM {{judged_lines}}
+FROM {{validated_lines}}
 WHERE reason IS NOT NULL

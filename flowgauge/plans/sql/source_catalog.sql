@@ -10,5 +10,5 @@ SELECT source_name, n_files,
        coalesce(sum(len(v) - list_count(v)) FILTER (reason IS NULL), 0)::BIGINT AS n_nulls,
        min(list_min(times)) FILTER (reason IS NULL) AS first_time,
        max(list_max(times)) FILTER (reason IS NULL) AS last_time
-FROM files LEFT JOIN {{judged_lines}} USING (source_name)
+FROM files LEFT JOIN {{validated_lines}} USING (source_name)
 GROUP BY source_name, n_files

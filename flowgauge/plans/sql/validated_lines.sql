@@ -17,7 +17,8 @@ WITH layouts(source_name, width) AS (
 SELECT line_id, source_name, file_name, line_no, v, times,
        CASE WHEN len(f) IS DISTINCT FROM width THEN 'shape'
             WHEN v[1] IS NULL THEN 'key'
-            WHEN [strftime(t, '%Y-%m-%dT%H:%M:%S') FOR t IN times IF year(t) > 0] <> bare THEN 'time'
+            WHEN [strftime(t, '%Y-%m-%dT%H:%M:%S') FOR t IN times IF year(t) > 0] <> bare
+                 THEN 'time'
             WHEN source_name = 'issues' AND v[5] IS NOT NULL
                  AND (NOT regexp_full_match(v[5], '-?[0-9]+') OR TRY_CAST(v[5] AS INT) IS NULL)
                  THEN 'points' END AS reason

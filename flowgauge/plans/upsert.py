@@ -42,7 +42,7 @@ def merge(batch: Batch, updates: DataFrame) -> DataFrame:
         F.struct(*UPDATE_ORDER).alias("stored_version"),
         (F.col("outcome") != "inserted").alias("was_seeded"),
     )
-    is_newer = F.col("stored_version").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored_version"))
+    is_newer = F.isnull("stored_version") | (F.struct(*UPDATE_ORDER) > F.col("stored_version"))
     winners = (
         latest_per_key(updates, ["issue_key"], UPDATE_ORDER)
         .join(stored, "issue_key", "left")

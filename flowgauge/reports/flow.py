@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from flowgauge.functions.calendar import day_of
 from flowgauge.functions.durations import HOUR, micros_between, total_hours
 from flowgauge.functions.rounding import mean_of_tenths, percentage, tenths
-from flowgauge.model.changes import LOG_ORDER, SIDES, log_clock, milestones, status_changes
+from flowgauge.model.changes import LOG_ORDER, SIDES, log_clock, status_changes
 from flowgauge.model.visits import is_closed, visits
-from flowgauge.operators.frames import sums, union_all
+from flowgauge.operators.frames import sums
+from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import splittable
-from flowgauge.operators.running import accumulate, levels_from_steps
+from flowgauge.operators.running import levels_from_steps
 from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
-# Visit lengths are ranked in bands that each span 1% of a length, from a microsecond upwards.
-LENGTH_BAND_RATIO = 1.01
-
 
 def _time_per_status(time_in_status: DataFrame) -> DataFrame:
+    hours = F.col("hours_in_status")
     return (
         time_in_status.groupBy("status")
-        .agg(F.sum(tenths("hours_in_status")).alias("tenths"), F.count("hours_in_status").alias("n"))
+        .agg(F.sum(tenths(hours)).alias("tenths"), F.count(hours).alias("n"))
         .where(F.col("n") > 0)
         .withColumn("avg_hours_in_status", mean_of_tenths("tenths", "n"))
     )
@@ -56,44 +55,31 @@ def aging_work(issues: DataFrame, changelog: DataFrame, workflow: Workflow = STA
     """Unfinished tickets with the age of their open visit, as of the log's latest change.
 
     ``shorter_share`` is the exact fraction of closed visits to that status that took less time.
+    Open and closed visits are lined up together by length, where a running count ranks them.
     """
-    waiting = (
-        milestones(changelog, workflow)
-        .where(~F.col("last_status").isin(workflow.closed))
-        .select(
-            "issue_key",
-            F.col("last_status").alias("status"),
-            F.col("last_changed_at").alias("entered_at"),
-            micros_between("last_changed_at", log_clock(changelog)).alias("micros"),
+    is_open = ~is_closed()
+    lengths = materialize(
+        visits(changelog, workflow)
+        .where(~F.col("status").isin(workflow.closed))
+        .groupBy(
+            "status",
+            micros_between("entered_at", F.coalesce("left_at", log_clock(changelog))).alias("age"),
+            is_closed().alias("is_closed"),
+            F.when(is_open, F.col("issue_key")).otherwise("").alias("issue_key"),
+            F.when(is_open, F.col("entered_at")).alias("entered_at"),
         )
+        .agg(F.count("left_at").alias("closed_visits"))
     )
-    shares = _shorter_shares(waiting, visits(changelog, workflow).where(is_closed()))
+    totals = lengths.groupBy("status").agg(F.sum("closed_visits").alias("total"))
+    share = F.try_divide("shorter", "total")
     return (
-        waiting.join(issues.select("issue_key", "squad"), "issue_key")
-        .join(shares, ["status", "micros"], "left")
-        .withColumn("age_hours", F.col("micros") / HOUR)
-        .select("issue_key", "squad", "status", "entered_at", "age_hours", "shorter_share")
-    )
-
-
-def _shorter_shares(waiting: DataFrame, closed: DataFrame) -> DataFrame:
-    """Rank each waiting length among the closed ones, by a running count over both together."""
-    lengths = union_all(
-        [
-            closed.select("status", "micros", F.lit(1).alias("visits")),
-            waiting.select("status", "micros", F.lit(1).alias("waiting")),
-        ]
-    )
-    band = F.floor(F.log(LENGTH_BAND_RATIO, F.col("micros") + 1))
-    counts = lengths.groupBy("status", "micros").agg(*sums("visits", "waiting"))
-    counts = materialize(counts).withColumn("band", band)
-    totals = counts.groupBy("status").agg(F.sum("visits").alias("total"))
-    share = F.coalesce("visits", F.lit(0)) / F.col("total")
-    return (
-        accumulate(counts, "status", "band", ["micros"], {"visits": F.sum}, inclusive=False)
-        .where(F.col("waiting") > 0)
+        Histories.of(lengths, "status", ["age", "is_closed", "issue_key"])
+        .accumulate({"shorter": (F.sum, F.col("closed_visits"))})
+        .rows.where(~F.col("is_closed"))
         .join(splittable(totals), "status")
-        .select("status", "micros", share.alias("shorter_share"))
+        .join(issues.select("issue_key", "squad"), "issue_key")
+        .withColumns({"age_hours": F.col("age") / HOUR, "shorter_share": share})
+        .select("issue_key", "squad", "status", "entered_at", "age_hours", "shorter_share")
     )
 
 

@@ -65,8 +65,9 @@ def incident_spikes(
         for_every_sprint(incidents.select("project_key").dropna().distinct(), sprints)
         .join(counts, ["project_key", "sprint"], "left")
         .fillna({"incidents": 0})
-        .select("project_key", "sprint", "incidents", F.avg("incidents").over(before).alias("baseline"))
+        .withColumn("baseline", F.avg("incidents").over(before))
         .withColumn("is_spike", F.coalesce(jumps, F.lit(False)))
+        .select("project_key", "sprint", "incidents", "baseline", "is_spike")
     )
 
 

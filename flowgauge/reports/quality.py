@@ -56,7 +56,8 @@ def throughput_quality_mapped(
     throughput: DataFrame, incidents: DataFrame, squad_projects: DataFrame
 ) -> DataFrame:
     """Throughput beside the distinct incidents of all projects listed for the squad."""
-    joined = throughput.join(squad_incidents(incidents, squad_projects), ["sprint", "squad"], "left")
+    counts = squad_incidents(incidents, squad_projects)
+    joined = throughput.join(counts, ["sprint", "squad"], "left")
     return joined.select(*throughput.columns, _post_release_incidents())
 
 
@@ -118,11 +119,11 @@ def rework_cost(
     tickets = tickets.join(blamed_tickets(incidents), "issue_key", "left")
     mean = tenths("avg_cycle_hours")
     smooth_mean = F.max(F.when(F.col("bounce_band") == "0", mean)).over(Window.partitionBy("squad"))
-    return (
-        tally(tickets, "squad", band.alias("bounce_band"), escaped_tickets=F.count("incidents"))
-        .select("squad", "bounce_band", "tickets", "completed", "escaped_tickets", avg_cycle_hours())
-        .withColumn("extra_hours", (mean - smooth_mean) / 10)
+    bands = tally(tickets, "squad", band.alias("bounce_band"), escaped_tickets=F.count("incidents"))
+    report = bands.select(
+        "squad", "bounce_band", "tickets", "completed", "escaped_tickets", avg_cycle_hours()
     )
+    return report.withColumn("extra_hours", (mean - smooth_mean) / 10)
 
 
 def reopened_tickets(changelog: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:

@@ -97,7 +97,8 @@ def reviewer_load(
     """
     is_handover = F.col("is_handover")
     changes = changelog.where(F.col("field").isin(workflow.status_field, "assignee"))
-    entry = F.struct(*LOG_ORDER, (workflow.canonical("to_status") == workflow.review).alias("review"))
+    enters_review = workflow.canonical("to_status") == workflow.review
+    entry = F.struct(*LOG_ORDER, enters_review.alias("review"))
     in_force = {
         "visit": (F.max, F.when(~is_handover, entry)),
         "holder": (F.max, F.when(is_handover, F.struct(*LOG_ORDER, "to_status"))),

@@ -45,11 +45,12 @@ def cycle_time_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 85
     Cycle times come in tenths of an hour, so counting tickets per value leaves a histogram whose
     size depends on the calendar and not on the number of tickets.
     """
+    per_squad = ["squad", "cycle_time_hours"]
     histogram = (
         tickets.where(is_completed())
-        .groupBy("squad", "cycle_time_hours")
+        .groupBy(*per_squad)
         .count()
-        .groupingSets([["squad", "cycle_time_hours"], ["cycle_time_hours"]], "squad", "cycle_time_hours")
+        .groupingSets([per_squad, ["cycle_time_hours"]], *per_squad)
         .agg((F.grouping("squad") == 1).alias("is_total"), F.sum("count").alias("completed"))
     )
     names = {f"p{percent}_hours": percent for percent in percents}
@@ -120,4 +121,5 @@ def business_hours_cycle_time(
 ) -> DataFrame:
     """Each completed ticket's cycle time in working hours only."""
     hours = week.hours_between("started_at", "done_at").alias("business_hours")
-    return ticket_milestones.select("issue_key", "started_at", "done_at").dropna().select("*", hours)
+    completed = ticket_milestones.dropna(subset=["started_at", "done_at"])
+    return completed.select("issue_key", "started_at", "done_at", hours)

@@ -1,4 +1,4 @@
-"""The five raw CSV sources: their declared fields, and how a line is split, judged and typed.
+"""The five raw CSV sources: their declared fields, and how a line is split, checked and typed.
 
 Spark's CSV reader skips empty lines and repairs stray quotes. An export has to account for every
 line, so lines are read as text and held to the grammar here.
@@ -13,14 +13,16 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions import as_column, evaluated_once
+from flowgauge.functions import evaluated_once
 from flowgauge.functions.text import parse_integer, parse_time
 from flowgauge.operators.frames import union_all
 from flowgauge.sources.tables import SCHEMAS
 
-# A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma.
-FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",]*+'
-RECORD_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+# A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma. Both
+# patterns expect a comma after every field; the second captures a field without its outer quotes.
+QUOTED, PLAIN = r'(?:[^"]++|"")*+', r'[^",]*+'
+RECORD_PATTERN = rf'\A(?:(?:"{QUOTED}"|{PLAIN}),)++\z'
+FIELD_PATTERN = rf'"?((?<="){QUOTED}|{PLAIN})"?,'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -28,22 +30,20 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PARSERS = {"timestamp_ntz": (parse_time, "time"), "int": (parse_integer, "points")}
 
 
-def split_record(line: Column | str) -> Column:
-    """A line's fields, still in their quotes; null if it is no well-formed record."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(RECORD_PATTERN), quoted)
+def _split(line: Column) -> Column:
+    """A line's fields, inner quotes still doubled; null if it is no well-formed record."""
+    ended = F.concat(line, F.lit(","))
+    quoted = F.when(ended.rlike(RECORD_PATTERN), F.regexp_extract_all(ended, F.lit(FIELD_PATTERN)))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def unquote(text: Column) -> Column:
-    """The value of one field of ``split_record``."""
-    inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"'), inner).otherwise(text)
+def _undouble(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
 
 
-def header_names(line: Column | str) -> Column:
+def header_names(line: str) -> Column:
     """The column names in a header line, ignoring a byte order mark."""
-    return F.transform(split_record(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")), unquote)
+    return F.transform(_split(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")), _undouble)
 
 
 def is_header() -> Column:
@@ -53,12 +53,13 @@ def is_header() -> Column:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """The lines below the headers, each with the ``fields`` that ``field_text`` reads."""
-    return lines.where(~is_header()).withColumn("fields", evaluated_once(split_record("line_text")))
+    fields = _split(F.col("line_text"))
+    return lines.where(~is_header()).withColumn("fields", evaluated_once(fields))
 
 
 def field_text(index: int) -> Column:
     """The text of a line's field, counting from 0."""
-    return unquote(F.get("fields", index))
+    return _undouble(F.get("fields", index))
 
 
 def has_fields(count: int) -> Column:
@@ -90,26 +91,33 @@ class Source:
         """This source's lines."""
         return lines.where(F.col("source_name") == self.name)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """Each data line with its typed columns and the ``reason``, if any, to reject it."""
-        texts = {name: field_text(index) for index, name in enumerate(self.columns)}
-        values = {name: F.when(text != "", text) for name, text in texts.items()}
-        reason = F.when(~has_fields(len(texts)), "shape").when(field_text(0) == "", "key")
-        for kind, (parse, fault) in PARSERS.items():
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Each data line with its typed columns and the first ``reason``, if any, to reject it.
+
+        An empty field, quoted or not, becomes null. Nothing is trimmed.
+        """
+        texts = {name: F.nullif(field_text(n), F.lit("")) for n, name in enumerate(self.columns)}
+        typed = dict(texts)
+        key = next(iter(texts))
+        reason = F.when(~has_fields(len(texts)), "shape").when(F.isnull(key), "key")
+        for kind, (convert, fault) in PARSERS.items():
             for name in (name for name in texts if self.columns[name] == kind):
-                values[name] = parse(texts[name])
-                excused = (texts[name] == "") & F.lit(name in self.optional)
-                reason = reason.when(F.col(name).isNull() & ~excused, fault)
-        typed = with_fields(self.own(lines)).withColumns(values)
-        return typed.withColumn("reason", evaluated_once(reason)).drop("fields")
+                typed[name] = convert(texts[name])
+                is_needed = texts[name].isNotNull() if name in self.optional else F.lit(True)
+                reason = reason.when(F.isnull(name) & is_needed, fault)
+        parsed = with_fields(self.own(lines)).withColumns(typed)
+        return parsed.withColumn("reason", evaluated_once(reason)).drop("fields")
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The good lines among those of ``Source.parse``, repeats included."""
+    return parsed.where(F.col("reason").isNull())
 
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """The typed rows of the good lines, repeats included, each with its ``line_id``."""
-        return self.judge(lines).where(F.col("reason").isNull()).select("line_id", *self.columns)
 
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """The bad lines, each with the first ``reason`` that applies."""
-        return self.judge(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+def rejected(*parsed: DataFrame) -> DataFrame:
+    """The bad lines of one or more sources, each with its text and its reason."""
+    lines = union_all(rows.select(*SCHEMAS["export_lines"], "reason") for rows in parsed)
+    return lines.where(F.col("reason").isNotNull())
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -147,11 +155,6 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The bad lines of all five sources. Lines of other sources are ignored."""
-    return union_all(source.rejected(lines) for source in SOURCES)
-
-
 def as_text_table(lines: DataFrame, default_names: Sequence[str]) -> DataFrame:
     """One source's lines as they are: names from the header, every value text, nothing inferred.
 

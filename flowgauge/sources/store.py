@@ -14,13 +14,14 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgauge.operators.frames import local_frame, union_all
+from flowgauge.operators.frames import local_frame
 from flowgauge.sources.files import Location
 from flowgauge.sources.tables import ddl
 
@@ -38,7 +39,7 @@ class Table:
     Attributes:
         columns: names and types.
         key: if given, the rows added for a key replace those stored for it earlier.
-        partition: a column by which files are laid out, so that filters on it skip them.
+        partition: the last column, if files are laid out by it so that filters can skip them.
     """
 
     name: str
@@ -86,27 +87,31 @@ class Snapshot:
     def _path(self, segment: Segment) -> str:
         return f"{self.store.folder}/{segment.folder}"
 
-    def _scan(self, table: Table, segment: Segment) -> DataFrame:
-        reader = self.store.spark.read.schema(ddl(table.columns))
-        return reader.parquet(self._path(segment)).select(*table.columns)
-
     def _resolve(
         self, table: Table, segments: Sequence[Segment], wanted: DataFrame | None = None
     ) -> DataFrame:
-        scans = [self._scan(table, segment) for segment in segments]
-        scans = scans or [local_frame(self.store.spark, [], ddl(table.columns))]
-        rows = union_all(scan.withColumn("segment_no", F.lit(n)) for n, scan in enumerate(scans))
+        spark, schema = self.store.spark, ddl({**table.columns, "segment": "string"})
+        if segments:
+            reader = spark.read.option("basePath", f"{self.store.folder}/{table.name}")
+            rows = reader.schema(schema).parquet(*map(self._path, segments))
+        else:
+            rows = local_frame(spark, [], schema)
         if wanted is not None:
             rows = rows.join(wanted, list(table.key))
         if table.key and len(segments) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("segment_no"))
-            rows = rows.withColumn("recency", F.rank().over(newest_first)).where("recency = 1")
-        return rows.drop("segment_no", "recency")
+            newest = F.max("segment").over(Window.partitionBy(*table.key))
+            rows = rows.withColumn("newest", newest).where("segment = newest")
+        return rows.drop("segment", "newest")
 
 
 class Batch(Snapshot):
     """A snapshot in the making. It sees its own writes; nobody else does before it commits."""
 
+    def __init__(self, previous: Snapshot) -> None:
+        super().__init__(previous.store, previous.number + 1, previous.segments)
+        self.previous = previous
+        self._writes = count()
+
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows, or upsert them if the table has a key. Returns them as stored."""
         added = self._write(table, rows)
@@ -116,7 +121,7 @@ class Batch(Snapshot):
             merged = self._write(table, self._resolve(table, full_tier), full_tier[0].tier + 1)
             segments = [*older, merged]
         self.segments[table.name] = segments
-        return self._scan(table, added)
+        return self._resolve(table, [added])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows. Returns them as stored."""
@@ -129,12 +134,14 @@ class Batch(Snapshot):
         return self.folder_of(name)
 
     def _new_segment(self, name: str, tier: int = 0) -> Segment:
-        return Segment(f"{name}/{self.number:09d}-{uuid4().hex[:8]}", tier)
+        # Names sort in the order of writing. The random part tells attempts at one batch apart.
+        serial = f"{self.number:09d}-{next(self._writes):03d}"
+        return Segment(f"{name}/segment={serial}-{uuid4().hex[:8]}", tier)
 
     def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> Segment:
         segment = self._new_segment(table.name, tier)
-        declared = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
-        declared.write.parquet(self._path(segment), partitionBy=table.partition)
+        declared = (f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items())
+        rows.selectExpr(*declared).write.parquet(self._path(segment), partitionBy=table.partition)
         return segment
 
 
@@ -173,8 +180,7 @@ class Store:
     @contextmanager
     def batch(self, label: str) -> Iterator[Batch]:
         """Commit what the block writes, unless it raises."""
-        start = self.current()
-        batch = Batch(self, start.number + 1, start.segments)
+        batch = Batch(self.current())
         commit = self._commit(f"{batch.number:09d}.{_checked(label)}")
         yield batch
         if self._commit(f"{batch.number:09d}.*").last_match():
@@ -188,8 +194,8 @@ class Store:
         return [
             f"{self.folder}/{table}/{name}"
             for table in current.segments
-            for name in Location(self.spark, f"{self.folder}/{table}/[0-9]*-*").matches()
-            if f"{table}/{name}" not in used and name < f"{current.number + 1:09d}"
+            for name in Location(self.spark, f"{self.folder}/{table}/segment=*").matches()
+            if f"{table}/{name}" not in used and name < f"segment={current.number + 1:09d}"
         ]
 
     def _commit(self, name: str) -> Location:

@@ -67,8 +67,9 @@ def escaped_defects(
     )
 
     def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        matched = join_within(earlier.drop("month"), "done_at", later, "opened_at", "issue_key", span)
-        return matched.withColumn("hours_to_incident", exact_hours("done_at", "opened_at"))
+        matched = join_within(earlier, "done_at", later, "opened_at", "issue_key", span)
+        hours = exact_hours("done_at", "opened_at")
+        return matched.withColumn("hours_to_incident", hours).select(*ESCAPED_DEFECTS.columns)
 
     def step(batch: Batch, rows: DataFrame) -> None:
         def land(log: Table, row_id: str) -> DataFrame:

@@ -9,7 +9,7 @@ from flowgauge.operators.frames import union_all
 from flowgauge.plans.catalog import QUARANTINE
 from flowgauge.session import side_by_side
 from flowgauge.sources.exports import number_lines, watch
-from flowgauge.sources.records import CHANGELOG
+from flowgauge.sources.records import CHANGELOG, accepted, rejected
 from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.store import Batch, Snapshot, Table
 from flowgauge.streaming.runner import StreamJob
@@ -24,10 +24,9 @@ def csv_drop(spark: SparkSession, drop_folder: str) -> StreamJob:
 
 def _load(batch: Batch, raw_lines: DataFrame) -> None:
     spark = batch.store.spark
-    is_good = F.col("reason").isNull()
     with Scratch(spark) as scratch:
-        judged = CHANGELOG.judge(number_lines(raw_lines, scratch))
-        contents = [(CHANGES, judged.where(is_good)), (QUARANTINE, judged.where(~is_good))]
+        parsed = CHANGELOG.parse(number_lines(raw_lines, scratch))
+        contents = [(CHANGES, accepted(parsed)), (QUARANTINE, rejected(parsed))]
         side_by_side(spark, lambda content: batch.add(*content), contents)
 
 

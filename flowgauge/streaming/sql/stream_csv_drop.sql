@@ -3,6 +3,6 @@ SELECT file_name,
        count(reason) AS n_rejected,
        min(times[1]) FILTER (reason IS NULL) AS first_change,
        max(times[1]) FILTER (reason IS NULL) AS last_change
-FROM {{judged_lines}}
+FROM {{validated_lines}}
 WHERE source_name = 'changelog'
 GROUP BY file_name

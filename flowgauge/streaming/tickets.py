@@ -59,7 +59,7 @@ class LiveTotals:
 
     def adjust(self, batch: Batch, changed: DataFrame) -> None:
         """Take out what the changed tickets counted before this batch, and add what they do now."""
-        before = batch.store.current().lookup(self.tickets, changed.select("issue_key").distinct())
+        before = batch.previous.lookup(self.tickets, changed.select("issue_key").distinct())
         taken_out = self.count(before).withColumns({name: -F.col(name) for name in self.amounts})
         totals = (
             union_all([batch.read(self.table), taken_out, self.count(changed)])

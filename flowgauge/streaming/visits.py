@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.durations import HOUR, plus_micros
 from flowgauge.model.changes import LOG_ORDER, SIDES, status_changes
-from flowgauge.model.visits import is_closed, ticket_histories, visits_of
+from flowgauge.model.visits import is_closed, visits_of
 from flowgauge.operators.frames import union_all
+from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import splittable
 from flowgauge.operators.ranking import latest_per_key
 from flowgauge.reports.reviews import REVIEW_TARGET_HOURS
@@ -42,28 +43,25 @@ def merge_visits(batch: Batch, changes: DataFrame) -> DataFrame:
     Of a ticket's past only the part from its earliest new change on is sorted again, so the work
     follows the size and lateness of the batch and not the length of a history.
     """
-    arrived = changes.select("issue_key", *LOG_ORDER, "to_status").withColumns(
-        {"slot": F.col("change_id"), "is_known": F.lit(False)}
-    )
-    entries = latest_per_key(
-        union_all([arrived, _known_entries(batch, changes)]),
-        ["issue_key", "slot"],
-        [*LOG_ORDER, "is_known"],
-    )
+    entries = changes.select("issue_key", *LOG_ORDER, "to_status", F.lit(False).alias("is_known"))
     with Scratch(batch.store.spark) as scratch:
-        histories = ticket_histories(scratch.keep(entries.drop("slot")), "is_known")
-        visits = visits_of(histories, "is_known")
-        return batch.add(VISITS, visits.where(~F.col("is_known") | ~F.col("next_is_known")))
+        if batch.holds(VISITS):
+            entries = entries.unionByName(scratch.keep(_known_entries(batch, changes)))
+        # A change delivered again sorts just before its known copy, and opens no visit.
+        histories = Histories.of(entries, "issue_key", [*LOG_ORDER, "is_known"])
+        is_repeat = F.col("next_change_id").eqNullSafe(F.col("change_id"))
+        is_unchanged = F.col("is_known") & F.coalesce("next_is_known", F.lit(True))
+        return batch.add(VISITS, visits_of(histories).where(~is_repeat & ~is_unchanged))
 
 
 def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
-    """The changes that opened the stored visits into which the new ones may fall.
+    """Per ticket, the stored changes from the last one before its earliest new change on.
 
     Replaced versions of a visit are read too, which saves weeding them out of the whole table.
-    All that precede a ticket's new changes share the null ``slot``, where only the last survives.
+    They can only bring up changes from further back, of which the grouping keeps just the last.
     """
     earliest = changes.groupBy("issue_key").agg(F.min("changed_at").alias("since"))
-    return (
+    candidates = (
         stored.read(replace(VISITS, key=()))
         .join(splittable(earliest), "issue_key")
         .where(~is_closed() | (F.col("left_at") >= F.col("since")))
@@ -73,9 +71,10 @@ def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
             "change_id",
             F.col("status").alias("to_status"),
             F.when(F.col("entered_at") >= F.col("since"), F.col("change_id")).alias("slot"),
-            F.lit(True).alias("is_known"),
         )
     )
+    known = latest_per_key(candidates, ["issue_key", "slot"], LOG_ORDER)
+    return known.drop("slot").withColumn("is_known", F.lit(True))
 
 
 def time_in_status(changelog: DataFrame, workflow: Workflow = STANDARD) -> StreamJob:

@@ -11,30 +11,34 @@ import io
 import random
 from datetime import datetime, timedelta
 
-from flowgauge.sources.records import SOURCES
+from flowgauge.sources.records import BYTE_ORDER_MARK, SOURCES
 from flowgauge.sources.tables import SCHEMAS, TICKET_RECORD
 
 ORIGIN = datetime(2024, 2, 26)
 BUSY_TICKET = "OPS-7"
 
 PREFIXES = ["PAY", "PAY", "WEB", "WEB", "OPS", "pay", "LOST", "É", "A-B"]
-SQUADS = [
-    *["Payments", "payments ", "Web", "Web", "Ops", "Équipe", "éQUIPE", 'Risk, "Trust"'],
-    *["Q_ Guild", "9% Up", "%", "I\\O", "配送", "🚚 Fleet", "ｗide", "#1", "two\nlines", "", None],
-]
-LABELS = [
-    *["Staging"] * 6,
-    *["In Review", "Code Review"] * 3,
-    *["Done", "Accepted"] * 2,
-    *["To Do", "Backlog", "In Test", "Blocked", "Dismissed", "Cancelled", "In Progress"],
-    *["done", " Staging", "In\xa0Review", "LIVRÉ", "a > b", "", None],
-]
-TEXTS = ['say "hi", \\n\\"', " padded ", "line\nfeed", "cr\rlf\r\n", "#hash", '"', "界" * 40_000, "", None]
+COMMON_SQUADS = ["Payments", "payments ", "Web", "Web"]
+SQUADS = COMMON_SQUADS + ["Ops", "Équipe", "éQUIPE", 'Risk, "Trust"', "Q_ Guild", "9% Up", "%"]
+SQUADS += ["I\\O", "配送", "🚚 Fleet", "ｗide", "#1", "two\nlines", "", None]
+
+LABELS = ["Staging"] * 6 + ["In Review", "Code Review"] * 3 + ["Done", "Accepted"] * 2
+LABELS += ["To Do", "Backlog", "In Test", "Blocked", "Dismissed", "Cancelled", "In Progress"]
+LABELS += ["done", " Staging", "In\xa0Review", "LIVRÉ", "a > b", "", None]
+
+TEXTS = ['say "hi", \\n\\"', " padded ", "line\nfeed", "cr\rlf\r\n", "#hash", '"']
+TEXTS += ["界" * 40_000, "", None]
 
 # Name, and days from the origin to its start and end: gaps, overlaps, no length and less.
 SPRINTS = [
-    *[("Sprint 8", 0, 14), ("Sprint 9", 14, 21), ("Sprint 10", 20, 35.5), ("Sprint 11", 38.25, 45)],
-    *[("Sprint 11b", 38.25, 41), ("Sprint 12", 45, 45), ("Sprint 13", 50, 47), ("Sprint 14", 90, 104)],
+    ("Sprint 8", 0, 14),
+    ("Sprint 9", 14, 21),
+    ("Sprint 10", 20, 35.5),
+    ("Sprint 11", 38.25, 45),
+    ("Sprint 11b", 38.25, 41),
+    ("Sprint 12", 45, 45),
+    ("Sprint 13", 50, 47),
+    ("Sprint 14", 90, 104),
 ]
 SPRINT_NAMES = [*(name for name, _, _ in SPRINTS), "Sprint 8", "Sprint 9", "Sprint 1", None]
 
@@ -49,13 +53,23 @@ PROJECTS = [
     ("P8", "", None, None, None),
 ]
 SQUAD_PROJECTS = [
-    *[("Payments", "PAY"), ("Payments", "PAY"), ("Payments", "OLD"), ("Web", "WEB")],
-    *[("Web", "PAY"), ("Ops", "LOST"), ("Nobody", "OPS")],
+    ("Payments", "PAY"),
+    ("Payments", "PAY"),
+    ("Payments", "OLD"),
+    ("Web", "WEB"),
+    ("Web", "PAY"),
+    ("Ops", "LOST"),
+    ("Nobody", "OPS"),
 ]
 STATUS_LABELS = [
-    *[("Code Review", "In Review"), ("In Review", "In Review"), ("Accepted", "Done")],
-    *[("In Progress", "Staging"), ("done", "Accepted"), ("staging", "Work"), ("STAGING", "Staging")],
-    *[("Livré", "Done")],
+    ("Code Review", "In Review"),
+    ("In Review", "In Review"),
+    ("Accepted", "Done"),
+    ("In Progress", "Staging"),
+    ("done", "Accepted"),
+    ("staging", "Work"),
+    ("STAGING", "Staging"),
+    ("Livré", "Done"),
 ]
 
 
@@ -107,7 +121,7 @@ class _Tracker:
             self.pick([self.moment(), None]),
             self.person(),
             self.pick(SPRINT_NAMES),
-            self.pick(SQUADS[: self.pick([4, len(SQUADS)])]),
+            self.pick(self.pick([COMMON_SQUADS, SQUADS])),
         )
 
     def delivered(self, rows: list[tuple]) -> list[tuple]:
@@ -158,7 +172,7 @@ class _Tracker:
             names = [f"z {source.name}+50%.csv", f"_a/é={source.name}.csv", "shared.csv"]
             sizes = dict.fromkeys([*names, f"{source.name}-empty.csv"], 1)
             for name in sizes:
-                header = self.pick(["", "﻿"]) + ",".join(source.fields)
+                header = self.pick(["", BYTE_ORDER_MARK]) + ",".join(source.fields)
                 lines.append((source.name, name, 1, header))
             skipped = int("change_id" in SCHEMAS[source.name])
             rows = [row[skipped : skipped + len(source.fields)] for row in tables[source.name]]

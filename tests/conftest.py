@@ -13,6 +13,9 @@ from flowgauge import build_session
 from tests.awkward import awkward_tables
 from tests.support import land, land_all
 
+# Hundreds of tiny queries gain nothing from a large nursery or the optimising compiler.
+SHORT_RUN_JVM = "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -68,8 +68,11 @@ def land(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     for name, rows in tables.items():
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        draft = folder / f"{name}.parquet" / ".draft"
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, draft)
+        draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
     return str(folder)
 
 
@@ -119,5 +122,22 @@ def _is_close(got: object, wanted: object) -> bool:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; once the result has been fetched, the plan as it really ran."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("+- == Initial Plan ==")[0] if "Subquery" not in plan else plan
+    plan = result._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with views of its own and some settings changed."""
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    return session
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Take the place of any function, to stop a job there."""
+    raise Stop("stopped for the test")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from flowgauge.definitions import has_definition
 from flowgauge.operators.histories import MIN_SLICE_ROWS_SETTING
 from flowgauge.registry import all_queries
-from tests.support import assert_same_rows, defined_result, plan_of
+from tests.support import assert_same_rows, defined_result, plan_of, session_with
 
 QUERIES = {name: query for name, query in all_queries().items() if has_definition(name)}
 
@@ -36,10 +36,7 @@ def outcomes(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[di
     settings = AS_IF_LARGE if request.param == "awkward_dir" else {}
 
     def run(name: str) -> Outcome:
-        session = spark.newSession()
-        for setting, value in settings.items():
-            session.conf.set(setting, value)
-        result = QUERIES[name](session, data_dir)
+        result = QUERIES[name](session_with(spark, settings), data_dir)
         return Outcome(result.toArrow(), defined_result(name, data_dir), plan_of(result))
 
     tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
