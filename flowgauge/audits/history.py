@@ -107,7 +107,7 @@ def late_row_restatement(
         stands_now | (F.col("displaced_at") > F.col("ends_at"))
     )
     candidates = (
-        ticket_histories(completions(changelog, workflow), "loaded_at")
+        ticket_histories(completions(changelog, workflow), "loaded_at", few=True)
         .accumulate({"displaced_at": (F.min, F.col("loaded_at"))}, inclusive=False)
         .rows
     )

@@ -18,6 +18,7 @@ from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upser
 from flowgauge.registry import all_queries
 from flowgauge.session import build_session
 from flowgauge.sources.csv_output import write_csv
+from flowgauge.sources.exports import restore_files
 from flowgauge.sources.store import Snapshot, Store
 from flowgauge.sources.tables import Tables, read_landed
 from flowgauge.streaming import defects, drop_folder, status_log, tickets, visits
@@ -66,6 +67,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _show(catalog.account(catalog.load_sources(spark, args.csv_dir, args.output_dir)))
 
 
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Write the archived export lines back into a new folder of CSV files, to load them again."""
+    restore_files(Tables(spark, args.data_dir).export_lines, args.csv_dir)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the reconciliation gate. Exits with 1 if a blocking check fails."""
     results = reconciliation_gate(spark, args.data_dir, args.workflow).collect()
@@ -192,6 +198,7 @@ def _parser() -> ArgumentParser:
 
     add(_run, "csv_dir", "output_dir")
     add(_load, "csv_dir", "output_dir")
+    add(_restore, "data_dir", "csv_dir")
     add(_check, "data_dir")
     add(_publish, "data_dir", "output_dir")
     add(_export, "data_dir", "output_dir", names=["changelog", "delivery", "versions"])

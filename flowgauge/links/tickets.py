@@ -68,7 +68,7 @@ def duplicate_clusters(changelog: DataFrame, workflow: Workflow = STANDARD) -> D
     Where ``cluster_done`` exceeds one, throughput counts the same work more than once.
     """
     components = connected_components(_links(changelog, "duplicate_of"))
-    members = materialize(components.withColumnRenamed("node", "issue_key"))
+    members = components.withColumnRenamed("node", "issue_key")
     clusters = (
         members.join(finishes(changelog, workflow), "issue_key", "left")
         .groupBy("component")

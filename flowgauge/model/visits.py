@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from flowgauge.functions.durations import HOUR, micros_between
 from flowgauge.model.changes import LOG_ORDER, status_changes
 from flowgauge.operators.histories import Histories
+from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
 
-def ticket_histories(changes: DataFrame, *columns: Column | str) -> Histories:
-    """Change-log rows in order per ticket, carrying ``to_status`` and the given columns."""
+def ticket_histories(changes: DataFrame, *columns: Column | str, few: bool = False) -> Histories:
+    """Change-log rows in order per ticket, carrying ``to_status`` and the given columns.
+
+    Slicing reads the rows several times. If they are ``few`` among those that must be scanned to
+    find them, they are written aside first.
+    """
     rows = changes.select("issue_key", *LOG_ORDER, "to_status", *columns)
-    return Histories.of(rows, "issue_key", LOG_ORDER)
+    return Histories.of(materialize(rows) if few else rows, "issue_key", LOG_ORDER)
 
 
 def visits_of(histories: Histories, *, keep_copies: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ Links are rows of ``node`` and ``target``, neither null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.operators.frames import union_all
 from flowgauge.operators.joins import splittable
-from flowgauge.sources.scratch import Scratch
+from flowgauge.sources.scratch import Scratch, materialize
 
 # However small the graph, a pass of ``longest_paths`` may make this many shortcuts.
 MIN_SHORTCUT_BUDGET = 1_000_000
@@ -65,7 +66,9 @@ def longest_paths(links: DataFrame) -> DataFrame:
     while now.nodes not in (0, before):
         fan_out = max(max(2 * n_links, MIN_SHORTCUT_BUDGET) // now.paths, 1)
         onward = paths if now.widest <= fan_out else _without_wide_nodes(paths, fan_out)
-        paths = scratch.keep(_extend(paths, onward, longest=n_links))
+        outdated, scratch = scratch, Scratch(scratch.spark)
+        with outdated:
+            paths = scratch.keep(_extend(paths, onward, longest=n_links))
         before, now = now.nodes, _Backlog.of(paths)
     looping = paths.where("is_open").select("node").distinct()
     settled = paths.where(~F.col("is_open")).join(looping, "node", "left_anti")
@@ -78,23 +81,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into the one of least hash within two links, which shrinks a chain
     to a third and a star to a point. The merges are then traced back from the last pass.
     """
-    scratch = Scratch(links.sparkSession)
-    remaining = scratch.keep(_undirected(links))
-    merges = []
-    for pass_no in count():
-        labels = scratch.keep(_least_nearby(remaining, seed=pass_no))
-        merges.append(labels)
-        for end in ("node", "target"):
-            merged = remaining.join(labels.toDF(end, "component"), end)
-            remaining = merged.drop(end).withColumnRenamed("component", end)
-        remaining = scratch.keep(_undirected(remaining.where(F.col("node") != F.col("target"))))
-        if remaining.isEmpty():
-            break
-    components = merges.pop()
-    for labels in reversed(merges):
-        traced = labels.join(components.toDF("component", "later"), "component", "left")
-        components = traced.select("node", F.coalesce("later", "component").alias("component"))
-    return components
+    with Scratch(links.sparkSession) as scratch:
+        *merges, components = _merges(links, scratch)
+        for labels in reversed(merges):
+            traced = labels.join(components.toDF("component", "later"), "component", "left")
+            components = traced.select("node", F.coalesce("later", "component").alias("component"))
+        return materialize(components)
 
 
 def _as_next(paths: DataFrame) -> DataFrame:
@@ -153,6 +145,20 @@ def _extend(paths: DataFrame, onward: DataFrame, longest: int) -> DataFrame:
     )
 
 
+def _merges(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """Pass by pass, the ``component`` into which each ``node`` that still has a link is merged."""
+    remaining = scratch.keep(_undirected(links))
+    for pass_no in count():
+        labels = scratch.keep(_least_nearby(remaining, seed=pass_no))
+        yield labels
+        for end in ("node", "target"):
+            merged = remaining.join(labels.toDF(end, "component"), end)
+            remaining = merged.drop(end).withColumnRenamed("component", end)
+        remaining = scratch.keep(_undirected(remaining.where(F.col("node") != F.col("target"))))
+        if remaining.isEmpty():
+            return
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     ends = F.least("node", "target").alias("node"), F.greatest("node", "target").alias("target")
     return links.select(*ends).distinct()

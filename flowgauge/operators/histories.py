@@ -95,10 +95,8 @@ class Cuts:
 
     def slices(self, key: str) -> DataFrame:
         """One row per slice of a long history, with the ``next_cut`` that ends it, if any."""
-        numbers = F.explode(F.sequence(F.lit(1), F.array_size("cuts") + 1))
-        numbered = self.table.withColumn(SLICE, numbers)
-        next_cut = F.get("cuts", F.col(SLICE) - 1).alias("next_cut")
-        return F.broadcast(numbered.select(key, SLICE, next_cut))
+        ends = F.posexplode(F.array_append("cuts", F.lit(None))).alias(SLICE, "next_cut")
+        return F.broadcast(self.table.select(key, ends).withColumn(SLICE, F.col(SLICE) + 1))
 
 
 @dataclass(frozen=True)

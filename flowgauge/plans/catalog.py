@@ -11,6 +11,7 @@ from flowgauge.operators.frames import sums, union_all
 from flowgauge.session import side_by_side
 from flowgauge.sources.exports import read_lines
 from flowgauge.sources.records import SOURCES, Source, accepted, headers, rejected
+from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.store import Snapshot, Store, Table
 from flowgauge.sources.tables import SCHEMAS
 
@@ -32,12 +33,12 @@ def load_sources(spark: SparkSession, input_folder: str, output_folder: str) ->
     A bad line is set aside with its reason, and never stops the load. Fields are taken by
     position, so a file whose header differs from the declared one is loaded, but reported.
     """
-    lines = read_lines(spark, input_folder)
-    parsed = {source.name: source.parse(lines) for source in SOURCES}
-    contents = [(LOADED[name], accepted(rows)) for name, rows in parsed.items()]
-    contents += [(QUARANTINE, rejected(*parsed.values())), (HEADERS, headers(lines))]
     store = Store(spark, output_folder)
-    with store.batch("load") as batch:
+    with Scratch(spark) as scratch, store.batch("load") as batch:
+        lines = read_lines(input_folder, scratch)
+        parsed = {source.name: source.parse(lines) for source in SOURCES}
+        contents = [(LOADED[name], accepted(rows)) for name, rows in parsed.items()]
+        contents += [(QUARANTINE, rejected(*parsed.values())), (HEADERS, headers(lines))]
         side_by_side(spark, lambda content: batch.replace(*content), contents)
     odd = batch.read(HEADERS).where(~F.col("as_declared")).first()
     if odd:

@@ -85,7 +85,7 @@ def slowest_tickets(
     slowest = materialize(top_per_group(finished, ["squad"], slowest_first, count, "slow_rank"))
     changes = status_changes(changelog, workflow).join(slowest, "issue_key", "left_semi")
     longest = (
-        visits_of(ticket_histories(changes))
+        visits_of(ticket_histories(changes, few=True))
         .where(is_closed() & F.col("status").isNotNull())
         .groupBy("issue_key", "status")
         .agg(*sums("micros"))

@@ -96,7 +96,7 @@ def sprint_scope_change(changelog: DataFrame, sprints: DataFrame) -> DataFrame:
 
     during = (F.col("starts_at") <= F.col("changed_at")) & (F.col("changed_at") < F.col("ends_at"))
     memberships = (
-        ticket_histories(field_changes(changelog, "sprint"))
+        ticket_histories(field_changes(changelog, "sprint"), few=True)
         .with_next()
         .rows.join(sprints, F.col("to_status") == F.col("sprint"))
         .groupBy("sprint", "issue_key")

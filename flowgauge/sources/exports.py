@@ -18,13 +18,19 @@ from flowgauge.sources.files import Location
 from flowgauge.sources.positions import in_file_order, with_origin
 from flowgauge.sources.records import SOURCES, Source, declared_names, is_header
 from flowgauge.sources.scratch import Scratch, scratch_folder
-from flowgauge.sources.tables import SCHEMAS, STREAM_OPTIONS, ddl
+from flowgauge.sources.tables import SCHEMAS, ddl, stream_options
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# What Spark calls the folder of an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def read_lines(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """Every line of the sources' files, shaped like the ``export_lines`` table."""
+
+def read_lines(folder: str, scratch: Scratch, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """Every line of the sources' files, shaped like ``export_lines`` and kept in ``scratch``."""
+    spark = scratch.spark
+    if not Location(spark, folder).last_match():
+        raise FileNotFoundError(f"there is no folder of exports at {folder}")
     scans = [
         _raw_lines(spark.read.options(**TEXT_OPTIONS).text(_pattern(folder, source)), source)
         for source in sources
@@ -32,12 +38,12 @@ def read_lines(spark: SparkSession, folder: str, sources: Sequence[Source] = SOU
     ]
     if not scans:
         return local_frame(spark, [], ddl(SCHEMAS["export_lines"]))
-    return number_lines(union_all(scans), Scratch(spark))
+    return number_lines(union_all(scans), scratch)
 
 
 def watch(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The source's files as a stream, each taken once. Pass its batches to ``number_lines``."""
-    reader = spark.readStream.options(**TEXT_OPTIONS, **STREAM_OPTIONS)
+    reader = spark.readStream.options(**TEXT_OPTIONS, **stream_options(spark))
     return _raw_lines(reader.text(_pattern(folder, source)), source)
 
 
@@ -99,7 +105,8 @@ def _file_name(path: str) -> Column:
     """The name that a restored part's folder bears, or else the file's own."""
     restored = F.regexp_extract(path, f"/file_name=([^/]*)/{SLICE}=[0-9]+/[^/]*$", 1)
     own = F.substring_index(path, "/", -1)
-    return _unescape(F.when(restored != "", _unescape(restored)).otherwise(own))
+    name = F.when(restored == EMPTY_PARTITION, "").when(restored != "", _unescape(restored))
+    return _unescape(name.otherwise(own))
 
 
 def _unescape(text: Column) -> Column:

@@ -32,7 +32,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
         self.path = self._folder.path
 
@@ -49,7 +49,7 @@ class Scratch:
         """
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=partition_by or None)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowgauge.session import shuffle_partitions
 from flowgauge.sources.files import Location
 
 TICKET_RECORD = {
@@ -68,8 +69,15 @@ SCHEMAS = {
     },
 }
 
-# File streams take batches of bounded size, and skip no file for the age of its time stamp.
-STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
+MAX_BATCH_BYTES_SETTING = "spark.flowgauge.maxBatchBytes"
+BATCH_BYTES_PER_PARTITION = 256 * 2**20
+
+
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a file stream: batches sized to the cluster, and no file skipped for its age."""
+    fitting = shuffle_partitions(spark) * BATCH_BYTES_PER_PARTITION
+    most = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(fitting))
+    return {"maxBytesPerTrigger": most, "maxFileAge": "36500d"}
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -108,7 +116,7 @@ class Tables:
             # A file stream needs a folder or a pattern; this pattern matches only the one file.
             path = f"{self.folder}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
-        return reader.options(**STREAM_OPTIONS).parquet(path)
+        return reader.options(**stream_options(self.spark)).parquet(path)
 
     def register(self, *names: str) -> None:
         """Make the tables queryable by name from SQL."""

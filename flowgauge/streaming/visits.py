@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.calendar import month_of
 from flowgauge.functions.durations import HOUR, plus_micros
 from flowgauge.model.changes import LOG_ORDER, SIDES, status_changes
 from flowgauge.model.visits import is_closed, visits_of
@@ -25,8 +26,9 @@ TIME = "timestamp_ntz"
 
 VISITS = Table(
     "visits",
-    {**OPENED_BY, "status": "string", "entered_at": TIME, "left_at": TIME},
+    {**OPENED_BY, "status": "string", "entered_at": TIME, "left_at": TIME, "left_month": "string"},
     key=["change_id"],
+    partition="left_month",
 )
 ALERTS = Table(
     "alerts",
@@ -36,12 +38,15 @@ ALERTS = Table(
 NOT_YET_DUE = Table("not_yet_due", {**OPENED_BY, "entered_at": TIME})
 CLOCK = Table("clock", {"changed_at": TIME})
 
+# The ``left_month`` of a visit that has not ended. It sorts after every real month.
+STILL_OPEN = "open"
+
 
 def merge_visits(batch: Batch, changes: DataFrame) -> DataFrame:
     """Work status changes into the stored visits, and return the visits that are new or cut short.
 
-    Of a ticket's past only the part from its earliest new change on is sorted again, so the work
-    follows the size and lateness of the batch and not the length of a history.
+    Only the months that the batch reaches back to are read, and of a ticket's past only the part
+    from its earliest new change on is sorted again.
     """
     entries = changes.select("issue_key", *LOG_ORDER, "to_status", F.lit(False).alias("is_known"))
     with Scratch(batch.store.spark) as scratch:
@@ -51,7 +56,9 @@ def merge_visits(batch: Batch, changes: DataFrame) -> DataFrame:
         histories = Histories.of(entries, "issue_key", [*LOG_ORDER, "is_known"])
         is_repeat = F.col("next_change_id").eqNullSafe(F.col("change_id"))
         is_unchanged = F.col("is_known") & F.coalesce("next_is_known", F.lit(True))
-        return batch.add(VISITS, visits_of(histories).where(~is_repeat & ~is_unchanged))
+        changed = visits_of(histories).where(~is_repeat & ~is_unchanged)
+        left_month = F.coalesce(month_of("left_at"), F.lit(STILL_OPEN))
+        return batch.add(VISITS, changed.withColumn("left_month", left_month))
 
 
 def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
@@ -63,6 +70,7 @@ def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
     earliest = changes.groupBy("issue_key").agg(F.min("changed_at").alias("since"))
     candidates = (
         stored.read(replace(VISITS, key=()))
+        .where(F.col("left_month") >= changes.agg(month_of(F.min("changed_at"))).first()[0])
         .join(splittable(earliest), "issue_key")
         .where(~is_closed() | (F.col("left_at") >= F.col("since")))
         .select(
@@ -82,7 +90,8 @@ def time_in_status(changelog: DataFrame, workflow: Workflow = STANDARD) -> Strea
 
     def closed_visits(stored: Snapshot) -> DataFrame:
         hours = workflow.hours("entered_at", "left_at")
-        return stored.read(VISITS).where(is_closed()).withColumn("hours_in_status", hours)
+        closed = stored.read(VISITS).where(is_closed()).drop("left_month")
+        return closed.withColumn("hours_in_status", hours)
 
     feed = status_changes(changelog, workflow).select("issue_key", *LOG_ORDER, "to_status")
     return StreamJob(feed, merge_visits, closed_visits)

@@ -169,7 +169,7 @@ class _Tracker:
         """The tables as CSV lines, some damaged, dealt in turn to files with difficult names."""
         lines = [("notes", "notes.csv", 1, "note"), ("notes", "notes.csv", 2, '"')]
         for source in SOURCES:
-            names = [f"z {source.name}+50%.csv", f"_a/é={source.name}.csv", "shared.csv"]
+            names = [f"z {source.name}+50%.csv", f"_a/é={source.name}.csv", ""]
             sizes = dict.fromkeys([*names, f"{source.name}-empty.csv"], 1)
             for name in sizes:
                 header = self.pick(["", BYTE_ORDER_MARK]) + ",".join(source.fields)

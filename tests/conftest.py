@@ -14,7 +14,7 @@ from tests.awkward import awkward_tables
 from tests.support import land, land_all
 
 # Hundreds of tiny queries gain nothing from a large nursery or the optimising compiler.
-SHORT_RUN_JVM = "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+SHORT_RUN_JVM = "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

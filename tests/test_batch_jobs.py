@@ -138,6 +138,12 @@ def test_a_reload_replaces_the_named_tables(spark, export_dir, tmp_path, caplog)
     assert rows_of(catalog.account(reloaded)) == [("incidents", 1, 1, 0, 3, None, None)]
 
 
+def test_a_mistyped_input_folder_replaces_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder of exports"):
+        csv_run.run(spark, str(tmp_path / "exprots"), str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_publication_outlives_a_failed_gate_and_a_stop(spark, awkward_dir, doubled_dir, tmp_path):
     first = publish(spark, awkward_dir, tmp_path)
     with pytest.raises(ReconciliationError, match="modeled_rows"):

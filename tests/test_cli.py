@@ -19,6 +19,7 @@ def data(tmp_path):
         changelog=log_of(A_1=[("Staging", 0.9), ("Done", 2.1)]),
         projects=[("P1", "Alpha", "A", None, "Yes")],
         issue_updates=[(1, *ticket("A-2"), False, at(1), at(1))],
+        export_lines=[(7, "incidents", "may.csv", 2, "I1,A,,P1")],
     )
 
 
@@ -65,10 +66,10 @@ def test_check_and_publish_fail_once_a_project_is_listed_twice(run, data, out, t
     assert run("status", out).startswith("applied publication\n")
 
 
-def test_load_and_run_take_a_folder_of_csv_files(run, out, tmp_path):
-    (tmp_path / "incidents.csv").write_text("incident_id,project_key,sprint,priority\nI1,A,,P1\n")
-    assert "|incidents " in run("load", tmp_path, f"{out}/tables")
-    assert f"bottleneck {out}/run/extracts/" in run("run", tmp_path, f"{out}/run")
+def test_restored_files_can_be_loaded_and_run(run, data, out):
+    run("restore", data, f"{out}/files")
+    assert "|incidents  |1      |1 " in run("load", f"{out}/files", f"{out}/tables")
+    assert f"bottleneck {out}/run/extracts/" in run("run", f"{out}/files", f"{out}/run")
 
 
 def test_refresh_and_upsert_skip_a_load_they_have_seen(spark, run, data, out):

@@ -88,7 +88,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "incidents" / "may" / "b.csv").write_text("id,key\nI,x,y,z\n")
     (tmp_path / "readme.txt").write_text("no export")
     small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
-    lines = read_lines(small_splits, str(tmp_path))
+    lines = read_lines(str(tmp_path), Scratch(small_splits))
     expected = [("a incidents+1%.csv", *line) for line in enumerate([header, *body], 1)]
     expected += [("b.csv", 1, "id,key"), ("b.csv", 2, "I,x,y,z")]
     assert rows_of(lines) == [(n, "incidents", *line) for n, line in enumerate(expected, 1)]
@@ -99,7 +99,7 @@ def test_a_large_archived_file_is_restored_in_ordered_parts_with_a_header_each(s
     session = session_with(spark, {MIN_SLICE_ROWS_SETTING: "50"})
     body = [f"I{n},,,\r" if n % 7 else "" for n in range(900)]
     restore_files(as_lines(session, INCIDENTS, ["own header", *body]), str(tmp_path / "out"))
-    lines = read_lines(session, str(tmp_path / "out")).orderBy("line_id").collect()
+    lines = read_lines(str(tmp_path / "out"), Scratch(session)).orderBy("line_id").collect()
     assert [line.line_text for line in lines if line.line_no > 1] == body
     assert {line.file_name for line in lines} == {"export.csv"}
     first, *others = [line.line_text for line in lines if line.line_no == 1]

@@ -14,7 +14,7 @@ from flowgauge.cli import STREAMS
 from flowgauge.operators.histories import MIN_SLICE_ROWS_SETTING
 from flowgauge.plans.catalog import QUARANTINE
 from flowgauge.sources.store import Store
-from flowgauge.sources.tables import SCHEMAS
+from flowgauge.sources.tables import MAX_BATCH_BYTES_SETTING, SCHEMAS
 from flowgauge.streaming import drop_folder, status_log, visits
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -103,6 +103,16 @@ def test_a_late_change_rewrites_only_the_visit_it_splits(spark, tmp_path):
     assert every_version.count() == len(rows) + 2
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    tables = awkward_tables(seed=2, tickets=40)
+    for delivery in deliveries(tables, 10):
+        data_dir = land(tmp_path / "in", delivery)
+    feed = Tables(session_with(spark, {MAX_BATCH_BYTES_SETTING: "1"}), data_dir).stream("changelog")
+    result = visits.time_in_status(feed).catch_up(str(tmp_path / "out"))
+    assert len(Store(spark, str(tmp_path / "out")).applied()) == 10
+    assert_same_rows(result, defined_result("stream_time_in_status", data_dir))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     job = status_log.changelog_ingest(Tables(spark, land_all(tmp_path)).stream("changelog"))
     rows = history("A-1", ("Staging", 0), ("Accepted", 2000))
