@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from flowgauge.model.layers import Layers
 from flowgauge.operators.frames import union_all
 
+RESULT_COLUMNS = {
+    "check_name": "string",
+    "expected": "bigint",
+    "actual": "bigint",
+    "is_match": "boolean",
+    "is_blocking": "boolean",
+}
+
 
 class Check(NamedTuple):
     """Two counts that must be equal, and whether a difference stops publication."""

@@ -27,6 +27,9 @@ from flowgauge.workflow import STANDARD, Workflow
 
 SHOWN_ROWS = 50
 
+# The extracts that are short enough to print after a run.
+SUMMARIES = ("squad_summary", "bottleneck", "priority_comparison")
+
 STREAMS: dict[str, Callable[[Tables, Workflow], StreamJob]] = {
     "csv_drop": lambda t, rules: drop_folder.csv_drop(t.spark, t.folder),
     "changelog_ingest": lambda t, rules: status_log.changelog_ingest(t.stream("changelog"), rules),
@@ -166,9 +169,12 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def _show_publication(publication: Snapshot) -> None:
-    _show(extracts.read_manifest(publication))
+    for name in extracts.NOTES:
+        _show(extracts.read_note(publication, name))
     for extract in extracts.EXTRACTS:
         print(extract.name, publication.folder_of(extract.name))
+        if extract.name in SUMMARIES:
+            _show(extract.read(publication))
 
 
 def _workflow_file(path: str) -> Workflow:

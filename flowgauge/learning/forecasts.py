@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.durations import moment
-from flowgauge.functions.text import project_key
+from flowgauge.functions.text import strict_project_key
 from flowgauge.operators.frames import local_frame
 from flowgauge.sources.scratch import Scratch
 
@@ -30,8 +30,8 @@ TRAIN_BEFORE = datetime(2024, 10, 1)
 # With the key prefix, all that a prediction may know about a ticket.
 TRAITS = ("squad", "issue_type", "priority", "story_points")
 
-# The most that Spark's exact solvers take. Any rarer category is treated like an unseen one.
-MAX_CATEGORIES = 4096
+# The size of a model. Categories beyond the commonest so many are treated like unseen ones.
+MAX_CATEGORIES = 1024
 
 # How many tickets' worth of evidence pulls each category's effect towards zero.
 SHRINKAGE = 30.0
@@ -82,8 +82,11 @@ def created_since(tickets: DataFrame, since: datetime = TRAIN_BEFORE) -> DataFra
 
 
 def _traits() -> Column:
-    """A ticket's categories, such as ``squad=Ops``; a null value gives the bare name."""
-    values = {name: F.col(name) for name in TRAITS} | {"project_key": project_key()}
+    """A ticket's categories, such as ``squad=Ops``; a null value gives the bare name.
+
+    Keys without a hyphen share one prefix, or each would be a category of its own.
+    """
+    values = {name: F.col(name) for name in TRAITS} | {"prefix": strict_project_key()}
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 

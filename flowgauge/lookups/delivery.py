@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.rounding import mean_of_tenths
-from flowgauge.functions.text import project_key
+from flowgauge.functions.text import strict_project_key
 from flowgauge.model.delivery import is_completed, priority_bucket, with_assignee_names
 from flowgauge.model.queries import priority_crosswalk, ticket_facts
 from flowgauge.operators.ranking import numbered
@@ -57,7 +57,8 @@ def hours_per_point(spark: SparkSession, data_dir: str, workflow: Workflow = STA
 def slowest_projects(
     spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
 ) -> DataFrame:
-    """All key prefixes ranked by mean cycle time, slowest first."""
-    prefixes = tally(ticket_facts(spark, data_dir, workflow), project_key().alias("project_key"))
+    """Key prefixes ranked by mean cycle time, slowest first; malformed keys share an empty one."""
+    prefix = strict_project_key().alias("project_key")
+    prefixes = tally(ticket_facts(spark, data_dir, workflow), prefix)
     report = prefixes.select("project_key", "completed", avg_cycle_hours())
     return numbered(report, F.desc_nulls_last("avg_cycle_hours"), "project_key")

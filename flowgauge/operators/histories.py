@@ -11,23 +11,28 @@ Looking one row ahead therefore takes the single shuffle that a plain window tak
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowgauge.functions import evaluated_once
-from flowgauge.operators.running import Fold, accumulate
+from flowgauge.operators.frames import union_all
 from flowgauge.session import shuffle_partitions
 
+# An aggregate that can be applied again to its own partial results: F.sum, F.min or F.max.
+Fold = Callable[[str], Column]
+
 SLICE = "slice_no"
 
-MIN_SLICE_ROWS_SETTING = "spark.flowgauge.minSliceRows"
-MIN_SLICE_ROWS = 10_000
+# Slices are a small part of a shuffle partition, so that hashing spreads them evenly.
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 32_768
+MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS_SETTING = "spark.flowgauge.minSliceRows"
+
 DRAWS_PER_SLICE = 8
 COPIES_PER_TASK = 100_000
 
@@ -112,9 +117,9 @@ class Histories:
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Histories:
         """Slice the rows. This counts and samples them, so pass a scan or a materialized result.
 
-        The key and the ``order`` columns must not be null, and rows that agree in them must be
-        copies. No cut can divide the copies of one row; where they alone would fill a slice, all
-        copies are first collapsed by a partial aggregate.
+        The key and the ``order`` columns must not be null (wrap such a key in a struct), and rows
+        that agree in them must be copies. No cut can divide the copies of one row; where they
+        alone would fill a slice, all copies are first collapsed by a partial aggregate.
         """
         cuts = Cuts.pick(rows, key, order)
         if cuts is None:
@@ -140,14 +145,26 @@ class Histories:
     ) -> Histories:
         """Add running aggregates, each given as ``name: (F.sum | F.min | F.max, value)``.
 
+        What came before a slice is folded into one opening row for it, so only one row per slice
+        is ever gathered by key. ``inclusive`` says whether a row counts towards its own aggregate.
         Remove copies beforehand, as ``with_next`` does, if they would change a total.
         """
+
+        def running(frame: WindowSpec, end: int) -> dict[str, Column]:
+            so_far = frame.rowsBetween(Window.unboundedPreceding, end)
+            return {name: fold(name).over(so_far) for name, (fold, _) in totals.items()}
+
         rows = self.sliced.withColumns({name: value for name, (_, value) in totals.items()})
-        folds = {name: fold for name, (fold, _) in totals.items()}
-        running = accumulate(
-            rows, self.key, SLICE, self.order, folds, inclusive=inclusive, is_split=F.col(SLICE) > 0
+        openings = (
+            rows.where(F.col(SLICE) > 0)
+            .groupBy(self.key, SLICE)
+            .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
+            .withColumns(running(Window.partitionBy(self.key).orderBy(SLICE), -1))
         )
-        return replace(self, sliced=running)
+        # An opening row has no place in the order, and nulls sort first.
+        opened = union_all([rows, openings])
+        summed = opened.withColumns(running(self._in_slice(), 0 if inclusive else -1))
+        return replace(self, sliced=summed.where(F.isnotnull(self.order[0])))
 
     def with_next(self, *columns: str, keep_copies: bool = False) -> Histories:
         """Add ``next_<name>`` for the order columns and ``columns``; null on a key's last row.
@@ -156,8 +173,7 @@ class Histories:
         unless ``keep_copies`` lets each be followed by the next copy.
         """
         names = {f"next_{name}": name for name in (*self.order, *columns)}
-        window = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
-        leads = {new: F.lead(old).over(window) for new, old in names.items()}
+        leads = {new: F.lead(old).over(self._in_slice()) for new, old in names.items()}
         linked = self.sliced.withColumns(leads)
         if self.cuts is not None:
             cut = F.when(F.isnull(f"next_{self.order[0]}"), F.col("next_cut"))
@@ -177,6 +193,9 @@ class Histories:
             linked = linked.unionByName(surplus.withColumns(own_values))
         return replace(self, sliced=linked)
 
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
+
 
 def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Only add ``SLICE``, which cuts each key's rows into consecutive runs of bounded size."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.audits.reconciliation import require_match, run_checks
+from flowgauge.audits.reconciliation import RESULT_COLUMNS, require_match, run_checks
 from flowgauge.functions.rounding import tenths
 from flowgauge.model.delivery import MODEL_COLUMNS
 from flowgauge.model.layers import Layers
@@ -27,6 +27,9 @@ MANIFEST_COLUMNS = {
     "control_total": "double",
 }
 
+# What is written beside the extracts: their sizes as read back, and the gate's results.
+NOTES = {"manifest": MANIFEST_COLUMNS, "checks": RESULT_COLUMNS}
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -121,8 +124,7 @@ def publish(layers: Layers, incidents: DataFrame, output_folder: str) -> Snapsho
     store = Store(spark, output_folder)
     with Scratch(spark) as scratch, store.batch("publication") as batch:
         layers = layers.built(scratch)
-        checks = run_checks(layers)
-        results = checks.collect()
+        results = run_checks(layers).collect()
         require_match(results)
 
         def write(extract: Extract) -> tuple:
@@ -130,16 +132,16 @@ def publish(layers: Layers, incidents: DataFrame, output_folder: str) -> Snapsho
             total = F.coalesce(F.sum(tenths(extract.control)), F.lit(0)) / 10
             return extract.name, True, *extract.read(batch).agg(F.count("*"), total).first()
 
-        manifest = local_frame(spark, side_by_side(spark, write, EXTRACTS), ddl(MANIFEST_COLUMNS))
-        notes = {"manifest": manifest, "checks": local_frame(spark, results, checks.schema)}
+        notes = {"manifest": side_by_side(spark, write, EXTRACTS), "checks": results}
         for name, few_rows in notes.items():
-            write_csv(few_rows.coalesce(1), batch.new_folder(name))
+            one_file = local_frame(spark, few_rows, ddl(NOTES[name])).coalesce(1)
+            write_csv(one_file, batch.new_folder(name))
     return store.current()
 
 
-def read_manifest(publication: Snapshot) -> DataFrame:
-    """Each extract's number of rows and control total, as read back before it was published."""
-    return read_csv(publication.store.spark, publication.folder_of("manifest"), MANIFEST_COLUMNS)
+def read_note(publication: Snapshot, name: str) -> DataFrame:
+    """The publication's ``manifest`` or its ``checks``."""
+    return read_csv(publication.store.spark, publication.folder_of(name), NOTES[name])
 
 
 def read_as_text(publication: Snapshot) -> DataFrame:

@@ -81,7 +81,7 @@ def publish_extracts(
     if publication is None:
         withheld = [(extract.name, False, None, None) for extract in extracts.EXTRACTS]
         return local_frame(spark, withheld, ddl(extracts.MANIFEST_COLUMNS))
-    return extracts.read_manifest(publication)
+    return extracts.read_note(publication, "manifest")
 
 
 def published_rows(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:

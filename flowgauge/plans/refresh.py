@@ -2,6 +2,9 @@
 
 Beside its metrics a ticket keeps its first start and completion. These only ever move earlier,
 and rework is never undone, so a run needs no history and loads may come in any order.
+
+The table holds the tickets it was seeded with. Changes to other keys are left out, as they are in
+the delivery model; to take in new tickets, seed a new folder.
 """
 
 from __future__ import annotations

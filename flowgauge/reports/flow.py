@@ -13,7 +13,7 @@ from flowgauge.model.visits import is_closed, visits
 from flowgauge.operators.frames import sums
 from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import splittable
-from flowgauge.operators.running import levels_from_steps
+from flowgauge.operators.series import levels_from_steps
 from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 

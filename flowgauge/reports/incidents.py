@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.calendar import period_of
 from flowgauge.functions.durations import HOUR, exact_hours, plus_micros
 from flowgauge.functions.text import project_key
 from flowgauge.model.changes import finishes
 from flowgauge.operators.frames import sums, union_all
+from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import for_every_sprint
-from flowgauge.operators.running import accumulate
+from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
 
@@ -82,35 +82,34 @@ def incident_last_release(
     Releases and incidents go on one timeline per project, so they are never paired up. A release
     raises the count of recent ones and lowers it again ``recent_hours`` later.
     """
-    opened = incidents.select("incident_id", "project_key", F.col("opened_at").alias("at"))
-    is_new = F.col("recent") == 1
+    is_release = F.col("step") == 1
     expires_at = plus_micros("done_at", round(recent_hours * HOUR))
     releases = (
         finishes(changelog, workflow)
-        .withColumn("recent", F.explode(F.lit([1, -1])))
+        .withColumn("step", F.explode(F.lit([1, -1])))
         .select(
             project_key().alias("project_key"),
-            F.when(is_new, F.col("done_at")).otherwise(expires_at).alias("at"),
-            F.when(is_new, F.struct("done_at", "issue_key")).alias("release"),
-            "recent",
+            F.when(is_release, F.col("done_at")).otherwise(expires_at).alias("at"),
+            F.col("issue_key").alias("id"),
+            "step",
         )
     )
-    instants = (
-        union_all([releases, opened.drop("incident_id")])
-        .groupBy("project_key", "at")
-        .agg(*sums("recent"), F.max("release").alias("release"))
-        .withColumn("hour", period_of("at", HOUR))
-    )
-    folds = {"recent": F.sum, "release": F.max}
-    timeline = accumulate(instants, "project_key", "hour", ["at"], folds)
+    opened = incidents.select("project_key", "opened_at", "incident_id", F.lit(0)).distinct()
+    events = materialize(releases.union(opened)).withColumn("is_incident", F.col("step") == 0)
+    so_far = {
+        "recent": (F.sum, F.col("step")),
+        "release": (F.max, F.when(is_release, F.struct("at", "id"))),
+    }
+    has_project = F.isnotnull("project_key")
+    timelines = Histories.of(events.where(has_project), "project_key", ["at", "is_incident", "id"])
     return (
-        opened.distinct()
-        .join(timeline, ["project_key", "at"], "left")
+        union_all([timelines.accumulate(so_far).rows, events.where(~has_project)])
+        .where("is_incident")
         .select(
-            "incident_id",
-            F.col("release.issue_key").alias("released_key"),
-            F.col("release.done_at").alias("released_at"),
-            exact_hours("release.done_at", "at").alias("hours_since"),
+            F.col("id").alias("incident_id"),
+            F.col("release.id").alias("released_key"),
+            F.col("release.at").alias("released_at"),
+            exact_hours("release.at", "at").alias("hours_since"),
             F.coalesce("recent", F.lit(0)).alias("recent_releases"),
         )
     )

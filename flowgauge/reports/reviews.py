@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.calendar import period_of
 from flowgauge.functions.durations import HOUR, micros_between, total_hours
 from flowgauge.model.changes import LOG_ORDER, log_clock, milestones, status_changes
 from flowgauge.model.delivery import with_assignee_names
 from flowgauge.model.visits import is_closed, ticket_histories, visits_of
 from flowgauge.operators.frames import sums
+from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import for_every_sprint, join_running_sprints
-from flowgauge.operators.running import accumulate
+from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
 REVIEW_TARGET_HOURS = 48
@@ -53,8 +53,8 @@ def review_queue_depth(
 ) -> DataFrame:
     """The peak and the time-weighted mean number of a squad's tickets in review, per sprint.
 
-    The queue is a running sum of arrivals and departures, netted per instant and summed hour by
-    hour. A step of zero at each sprint's start reads off the depth that the sprint inherits.
+    The queue is a running sum of arrivals and departures, netted per instant. A step of zero at
+    each sprint's start reads off the depth that the sprint inherits.
     """
 
     def step(time: str, size: int) -> Column:
@@ -68,16 +68,17 @@ def review_queue_depth(
         .unionByName(starts.select("squad", F.inline(F.array(step("starts_at", 0)))))
         .groupBy("squad", "at")
         .agg(*sums("step"))
-        .withColumns({"depth": F.col("step"), "hour": period_of("at", HOUR)})
+        .select(F.struct("squad").alias("queue"), "at", "step")
     )
-    queue = accumulate(steps, "squad", "hour", ["at"], {"depth": F.sum})
+    queues = Histories.of(materialize(steps), "queue", ["at"])
+    depths = queues.accumulate({"depth": (F.sum, F.col("step"))}).rows
 
     # Each step holds until the sprint ends, as does the depth at its start.
     rise = F.when(F.col("at") == F.col("starts_at"), F.col("depth")).otherwise(F.col("step"))
     ticket_hours = total_hours(rise.cast("decimal(18,0)") * micros_between("at", "ends_at"))
     return (
-        join_running_sprints(queue, "at", sprints)
-        .groupBy("squad", "sprint", "starts_at", "ends_at")
+        join_running_sprints(depths, "at", sprints)
+        .groupBy("queue.squad", "sprint", "starts_at", "ends_at")
         .agg(
             F.max("depth").alias("peak_wip"),
             F.min_by("at", F.struct(-F.col("depth"), "at")).alias("peak_at"),

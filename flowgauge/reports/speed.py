@@ -17,7 +17,7 @@ from flowgauge.model.delivery import is_completed
 from flowgauge.model.visits import is_closed, ticket_histories, visits_of
 from flowgauge.operators.frames import sums
 from flowgauge.operators.ranking import percentiles_of_counts, top_per_group
-from flowgauge.operators.running import levels_from_steps
+from flowgauge.operators.series import levels_from_steps
 from flowgauge.reports.tallies import TALLIES, rework_share, tally, unrounded_cycle_hours
 from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow

@@ -14,7 +14,7 @@ from flowgauge.model.changes import field_changes, finishes, first_entry
 from flowgauge.model.delivery import is_completed, ticket_facts
 from flowgauge.model.visits import ticket_histories
 from flowgauge.operators.joins import with_running_sprint
-from flowgauge.operators.running import levels_from_steps
+from flowgauge.operators.series import levels_from_steps
 from flowgauge.workflow import STANDARD, Workflow
 
 

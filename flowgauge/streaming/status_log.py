@@ -29,7 +29,7 @@ STATUS_LOG = Table(
 
 WINDOW = {"project_key": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 COUNTS = dict.fromkeys(["done_entries", "review_exits", "bounces"], "bigint")
-REWORK_WINDOWS = Table("rework_windows", {**WINDOW, **COUNTS, "is_alert": "boolean"})
+REWORK_WINDOWS = Table("rework_windows", {**WINDOW, **COUNTS, "is_alert": "boolean"}, key=[*WINDOW])
 
 # Spark counts windows from 1970-01-01, a Thursday.
 TO_MONDAY = "4 days"
@@ -68,9 +68,10 @@ def rework_windows(
             )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        totals = union_all([batch.read(REWORK_WINDOWS), added]).groupBy(*WINDOW).agg(*sums(*COUNTS))
+        so_far = batch.lookup(REWORK_WINDOWS, added.select(*WINDOW))
+        totals = union_all([so_far, added]).groupBy(*WINDOW).agg(*sums(*COUNTS))
         is_alert = F.col("bounces") > F.col("review_exits") * alert_share
-        batch.replace(REWORK_WINDOWS, totals.withColumn("is_alert", is_alert))
+        batch.add(REWORK_WINDOWS, totals.withColumn("is_alert", is_alert))
 
     feed = canonical_changelog(changelog, workflow)
     return StreamJob(feed, step, lambda stored: stored.read(REWORK_WINDOWS))
