@@ -6,14 +6,16 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.audits.queries import reconciliation_gate
 from flowgauge.audits.reconciliation import ReconciliationError, require_match
+from flowgauge.learning import forecasts
 from flowgauge.model.layers import Layers
-from flowgauge.model.queries import delivery_model
+from flowgauge.model.queries import delivery_model, ticket_facts
 from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upsert, warehouse
 from flowgauge.registry import all_queries
 from flowgauge.session import build_session
@@ -55,6 +57,8 @@ ARGUMENTS = {
     "output_dir": "folder in which the job keeps its output",
     "load": "Parquet file or folder with the newly arrived rows",
     "label": "name of this load; one that was already applied is skipped",
+    "model_dir": "folder of the saved model",
+    "date": "the UTC day that divides older tickets from newer ones, such as 2024-10-01",
     "statement": "a query over the landed tables and the six views",
     "--save": "write the result to this new folder instead of showing its first rows",
 }
@@ -128,6 +132,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         _show(job.catch_up(args.output_dir))
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on the tickets from before a date, and save it in a new folder."""
+    train, _ = forecasts.MODELS[args.name]
+    facts = ticket_facts(spark, args.data_dir, args.workflow)
+    train(facts, args.model_dir, datetime.fromisoformat(args.date))
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to the tickets created from a date on. It needs no change log."""
+    _, score = forecasts.MODELS[args.name]
+    issues = Tables(spark, args.data_dir).issues
+    newer = forecasts.created_since(issues, datetime.fromisoformat(args.date))
+    _deliver(score(newer, args.model_dir), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the queries that 'list' names."""
     query = all_queries()[args.name]
@@ -212,6 +231,8 @@ def _parser() -> ArgumentParser:
     add(_upsert, "data_dir", "output_dir", "load", "label")
     stream = add(_stream, "input_dir", "output_dir", names=list(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch so often, as in '5 minutes'")
+    add(_train, "data_dir", "model_dir", "date", names=list(forecasts.MODELS))
+    add(_score, "data_dir", "model_dir", "date", "--save", names=list(forecasts.MODELS))
     add(_query, "data_dir", "--save", names=list(all_queries()))
     add(_sql, "data_dir", "statement", "--save")
     add(_status, "output_dir")

@@ -71,12 +71,13 @@ def noisy_tickets(changelog: DataFrame, share: float = 0.002) -> DataFrame:
     """The tickets that hold at least a ``share`` of the log's rows.
 
     A frequent-items sketch of ``2 / share`` counters names candidates and, in any row order,
-    misses none. A second scan counts those few and lumps all other tickets together.
+    misses none. Those few are broadcast to a second scan, which lumps all other tickets together.
     """
-    candidates = changelog.stat.freqItems(["issue_key"], support=share / 2).first()[0]
-    candidate = F.when(F.col("issue_key").isin(candidates), F.col("issue_key"))
+    sketch = changelog.stat.freqItems(["issue_key"], support=share / 2)
+    candidates = F.broadcast(sketch.select(F.explode(sketch[0]).alias("candidate")))
     return (
-        changelog.groupBy(candidate.alias("issue_key"))
+        changelog.join(candidates, F.col("issue_key") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("issue_key"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
         .where(F.col("approx_rows") / F.col("total_rows") >= share)

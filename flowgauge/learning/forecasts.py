@@ -4,7 +4,7 @@ Both models add up one effect per category of the ticket; an unseen category has
 look alike are merged into one weighted row before training, so the solver's passes never touch
 ticket-level data.
 
-``tickets`` are rows of ``ticket_facts``.
+Training takes rows of ``ticket_facts``; for scoring, plain ticket records will do.
 """
 
 from __future__ import annotations
@@ -76,6 +76,13 @@ def score_cycle_time(tickets: DataFrame, model_folder: str) -> DataFrame:
     return _score(tickets, model_folder, "predicted_hours", F.exp("prediction"))
 
 
+# Each model's training and scoring function.
+MODELS = {
+    "rework_risk": (train_rework_risk, score_rework_risk),
+    "cycle_time": (train_cycle_time, score_cycle_time),
+}
+
+
 def created_since(tickets: DataFrame, since: datetime = TRAIN_BEFORE) -> DataFrame:
     """The tickets that a model trained up to then has not seen."""
     return tickets.where(F.col("created") >= moment(since))

@@ -92,10 +92,11 @@ class Cuts:
         """
         located = rows.join(F.broadcast(self.table), key, "left")
         located = located.withColumn(SLICE, F.isnotnull("cuts").cast("int"))
+        further = F.col(SLICE) + F.col("stride")
+        reached = _is_at_or_before(F.get("cuts", further - 2), order)
+        advanced = F.when(reached, further).otherwise(F.col(SLICE))
         for bit in reversed(range(self.most.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = _is_at_or_before(F.get("cuts", further - 2), order)
-            located = located.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+            located = located.withColumn("stride", F.lit(1 << bit)).withColumn(SLICE, advanced)
         return located.select(*rows.columns, evaluated_once(F.col(SLICE)).alias(SLICE))
 
     def slices(self, key: str) -> DataFrame:

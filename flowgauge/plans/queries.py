@@ -47,7 +47,7 @@ def csv_to_extracts(spark: SparkSession, data_dir: str, workflow: Workflow = STA
 
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived CSV exports as the tables ``exported_...`` and account for every line."""
+    """Load the archived CSV exports as exported_issues and so on, and account for every line."""
     exports = unpack(Tables(spark, data_dir).export_lines)
     loaded = catalog.load_sources(spark, exports, scratch_folder(spark))
     catalog.register(loaded, prefix="exported_")

@@ -9,7 +9,7 @@ from flowgauge.functions.calendar import day_of
 from flowgauge.functions.durations import HOUR, micros_between, total_hours
 from flowgauge.functions.rounding import mean_of_tenths, percentage, tenths
 from flowgauge.model.changes import LOG_ORDER, SIDES, log_clock, status_changes
-from flowgauge.model.visits import is_closed, visits
+from flowgauge.model.visits import is_closed, ticket_histories, visits, visits_of
 from flowgauge.operators.frames import sums
 from flowgauge.operators.histories import Histories
 from flowgauge.operators.joins import splittable
@@ -18,10 +18,10 @@ from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
 
-def _time_per_status(time_in_status: DataFrame) -> DataFrame:
+def _time_per_status(time_in_status: DataFrame, *within: str) -> DataFrame:
     hours = F.col("hours_in_status")
     return (
-        time_in_status.groupBy("status")
+        time_in_status.groupBy(*within, "status")
         .agg(F.sum(tenths(hours)).alias("tenths"), F.count(hours).alias("n"))
         .where(F.col("n") > 0)
         .withColumn("avg_hours_in_status", mean_of_tenths("tenths", "n"))
@@ -51,6 +51,24 @@ def bottleneck_share(time_in_status: DataFrame) -> DataFrame:
     )
 
 
+def squad_bottleneck(
+    issues: DataFrame, changelog: DataFrame, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """``bottleneck`` for each squad, with the ``extra_hours`` over all squads' mean in that status.
+
+    It tells a queue that holds up everyone from one squad's own. Only recorded tickets count.
+    """
+    histories = ticket_histories(status_changes(changelog, workflow))
+    every_visit = visits_of(histories.join(issues.select("issue_key", "squad")), keep_copies=True)
+    timed = every_visit.withColumn("hours_in_status", workflow.hours("entered_at", "left_at"))
+    all_squads = Window.partitionBy("status")
+    usual = mean_of_tenths(F.sum("tenths").over(all_squads), F.sum("n").over(all_squads))
+    extra = (tenths("avg_hours_in_status") - tenths(usual)) / 10
+    return _time_per_status(timed, "squad").select(
+        "squad", "status", "avg_hours_in_status", "n", extra.alias("extra_hours")
+    )
+
+
 def aging_work(issues: DataFrame, changelog: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
     """Unfinished tickets with the age of their open visit, as of the log's latest change.
 

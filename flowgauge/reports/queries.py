@@ -56,6 +56,14 @@ def bottleneck_share(
     return flow.bottleneck_share(time_in_status(spark, data_dir, workflow))
 
 
+def squad_bottleneck(
+    spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """Where each squad's work stalls: its mean closed visit per status against everyone's."""
+    tables = Tables(spark, data_dir)
+    return flow.squad_bottleneck(tables.issues, tables.changelog, workflow)
+
+
 def aging_work(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:
     """Unfinished tickets, how long they have stood still, and how unusual that is."""
     tables = Tables(spark, data_dir)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from flowgauge import cli
@@ -43,6 +46,12 @@ def test_list_describes_every_query_in_one_line(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_query_guide_describes_every_query_as_the_code_does():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 def test_query_shows_or_saves_under_the_given_rules(spark, run, data, out, tmp_path):
     assert "|Alpha|1      |1.2 " in run("query", "squad_summary", data)
     assert "|A-1 " in run("query", "key_prefixes", data)
@@ -88,6 +97,11 @@ def test_exports_share_an_output_folder(run, data, out):
     assert current == {"changelog", "delivery_model", "issue_versions"}
 
 
+def test_a_trained_model_is_saved_and_scores_ticket_records(run, data, out):
+    run("train", "cycle_time", data, out, "2024-04-01")
+    assert "|Alpha|1.2 " in run("score", "cycle_time", data, out, "2024-03-01")
+
+
 def test_stream_catches_up_and_resumes(run, data, out):
     assert run("stream", "cycle_time", data, out) == run("stream", "cycle_time", data, out)
     assert run("status", out).startswith("applied batch-0\n")

@@ -22,11 +22,6 @@ from tests.support import (
     ticket,
 )
 
-MODELS = {
-    "risk": (forecasts.train_rework_risk, forecasts.score_rework_risk),
-    "predicted_hours": (forecasts.train_cycle_time, forecasts.score_cycle_time),
-}
-
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.58), ("sf0.1", 0.65)])
 def test_rework_risk_ranks_newer_tickets(spark, samples, scale, least_area):
@@ -48,11 +43,11 @@ def test_the_forecast_beats_the_median_on_newer_tickets(spark, sample_dir):
     assert error <= 0.96 * (scored.cycle_time_hours - older.cycle_time_hours.median()).abs().mean()
 
 
-@pytest.mark.parametrize("name", MODELS)
+@pytest.mark.parametrize("name", forecasts.MODELS)
 def test_a_model_scores_odd_tickets_and_sees_nothing_of_newer_ones(
     spark, awkward_dir, tmp_path, name
 ):
-    train, score = MODELS[name]
+    train, score = forecasts.MODELS[name]
     tickets, cutoff = ticket_facts(spark, awkward_dir), datetime(2024, 4, 5)
     is_older = F.col("created") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     false_outcomes = {"is_rework": 1, "cycle_time_hours": 9999.0, "current_status": "Lost"}
@@ -62,12 +57,12 @@ def test_a_model_scores_odd_tickets_and_sees_nothing_of_newer_ones(
     predictions = []
     for folder, rows in {"true": tickets, "tampered": tampered.repartition(3)}.items():
         train(rows, str(tmp_path / folder), cutoff)
-        newer = forecasts.created_since(rows, cutoff)
-        predictions.append(rows_of(score(newer, str(tmp_path / folder)).select("issue_key", name)))
+        scored = score(forecasts.created_since(rows, cutoff), str(tmp_path / folder))
+        predictions.append(rows_of(scored.select("issue_key", scored.columns[-1])))
     assert predictions[0] == predictions[1]
     values = np.array([value for _, value in predictions[0]])
     assert len(set(values)) > 1
-    assert ((0 < values) & (values < (1 if name == "risk" else np.inf))).all()
+    assert ((0 < values) & (values < (1 if name == "rework_risk" else np.inf))).all()
 
 
 @pytest.mark.parametrize("older", [0, 1])
