@@ -11,6 +11,7 @@ from flowgauge.sources.tables import ddl
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "ignoreLeadingWhiteSpace": False,

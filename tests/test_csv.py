@@ -43,7 +43,7 @@ def test_whatever_the_csv_module_writes_is_read_as_it_was(spark, rows):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(tables_of('a ,"\\\n\r\t#é🚚'))
+@given(tables_of('a ,"\\\n\r\0\t#é🚚'))
 def test_written_csv_reads_back_unharmed_in_spark_and_elsewhere(spark, rows):
     folder, columns = scratch_folder(spark), dict.fromkeys("xyz", "string")
     write_csv(local_frame(spark, rows, "x string, y string, z string").coalesce(1), folder)
