@@ -115,6 +115,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _tell(args.label, refresh.refresh(store, load, args.label, args.workflow))
 
 
+def _enrol(spark: SparkSession, args: Namespace) -> None:
+    """Add to the stored delivery table the tickets that it lacks, with their history so far."""
+    tables, store = Tables(spark, args.data_dir), Store(spark, args.output_dir)
+    added = refresh.enrol(store, tables.issues, tables.changelog, tables.projects, args.workflow)
+    print(f"rows added: {added}")
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one batch of ticket records into the stored ticket table."""
     store = Store(spark, args.output_dir)
@@ -228,6 +235,7 @@ def _parser() -> ArgumentParser:
     add(_publish, "data_dir", "output_dir")
     add(_export, "data_dir", "output_dir", names=["changelog", "delivery", "versions"])
     add(_refresh, "data_dir", "output_dir", "load", "label")
+    add(_enrol, "data_dir", "output_dir")
     add(_upsert, "data_dir", "output_dir", "load", "label")
     stream = add(_stream, "input_dir", "output_dir", names=list(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch so often, as in '5 minutes'")

@@ -3,8 +3,8 @@
 Beside its metrics a ticket keeps its first start and completion. These only ever move earlier,
 and rework is never undone, so a run needs no history and loads may come in any order.
 
-The table holds the tickets it was seeded with. Changes to other keys are left out, as they are in
-the delivery model; to take in new tickets, seed a new folder.
+Changes to keys that the table lacks are left out, as they are in the delivery model. ``enrol``
+takes in the tickets that were created after the table was seeded.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.model.changes import milestones
-from flowgauge.model.delivery import MODEL_COLUMNS, with_priority
+from flowgauge.model.delivery import MODEL_COLUMNS, with_milestones, with_priority
 from flowgauge.plans.loads import arrival_period
 from flowgauge.sources.store import Batch, Store, Table
 from flowgauge.workflow import STANDARD, Workflow
@@ -38,6 +38,8 @@ def without_history(issues: DataFrame, projects: DataFrame) -> DataFrame:
 
 def seed(store: Store, issues: DataFrame, projects: DataFrame) -> bool:
     """Create the table if it does not exist yet. Says whether anything was written."""
+    if store.current().holds(DELIVERY):
+        return False
     rows = without_history(issues, projects)
     return store.apply_once("seed", lambda batch: batch.replace(DELIVERY, rows))
 
@@ -47,10 +49,23 @@ def refresh(store: Store, load: DataFrame, label: str, workflow: Workflow = STAN
     return store.apply_once(label, lambda batch: merge(batch, load, workflow))
 
 
+def enrol(
+    store: Store,
+    issues: DataFrame,
+    changelog: DataFrame,
+    projects: DataFrame,
+    workflow: Workflow = STANDARD,
+) -> int:
+    """Add the tickets that the table lacks, each with its history so far. Counts the new rows."""
+    with store.batch("enrolment") as batch:
+        new = issues.join(batch.read(DELIVERY), "issue_key", "left_anti")
+        tickets = with_milestones(new, _found_in(changelog, workflow))
+        return batch.add(DELIVERY, with_priority(tickets, projects)).count()
+
+
 def merge(batch: Batch, load: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
     """Write anew only the tickets whose status the load changes, and return their rows."""
-    found = milestones(load, workflow, refreshed_in=F.max(arrival_period("quarter")))
-    news = found.select("issue_key", F.struct(*COMBINE).alias("new"))
+    news = _found_in(load, workflow).select("issue_key", F.struct(*COMBINE).alias("new"))
     combined = {name: combine(name, f"new.{name}") for name, combine in COMBINE.items()}
     hours = workflow.hours("started_at", "done_at")
     tickets = batch.lookup(DELIVERY, news).withColumns(combined)
@@ -60,3 +75,7 @@ def merge(batch: Batch, load: DataFrame, workflow: Workflow = STANDARD) -> DataF
 def read(store: Store) -> DataFrame:
     """The delivery model, with the quarter in which each ticket's last status row arrived."""
     return store.read(DELIVERY).select(*MODEL_COLUMNS, "refreshed_in")
+
+
+def _found_in(changelog: DataFrame, workflow: Workflow) -> DataFrame:
+    return milestones(changelog, workflow, refreshed_in=F.max(arrival_period("quarter")))

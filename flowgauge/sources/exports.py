@@ -72,7 +72,7 @@ def restore_files(lines: DataFrame, folder: str, sources: Sequence[Source] = SOU
     missing_header = F.when(lacks_header, F.array_join(declared_names(), ","))
     (
         in_slices(wanted, "source_name", ["line_id"])
-        .withColumns({SLICE: F.format_string("%06d", SLICE), "is_data": ~is_header()})
+        .withColumns({SLICE: F.lpad(F.col(SLICE).cast("string"), 6, "0"), "is_data": ~is_header()})
         .withColumn("is_first", is_first)
         .where(F.col("is_first") | F.col("is_data"))
         .sortWithinPartitions(*part, *header_first)

@@ -10,6 +10,7 @@ are never disturbed. A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from flowgauge.operators.frames import local_frame
 from flowgauge.sources.files import Location
 from flowgauge.sources.tables import ddl
 
+log = logging.getLogger(__name__)
+
 LABEL_PATTERN = r"[A-Za-z0-9_-]+"
 
 # This many segments of one tier are merged into one of the next. A row is thus rewritten once
@@ -186,6 +189,7 @@ class Store:
         if self._commit(f"{batch.number:09d}.*").last_match():
             raise RuntimeError(f"another job wrote to {self.folder} during batch {label!r}")
         commit.create_text(json.dumps(batch.segments))
+        log.info("committed batch %d (%s) to %s", batch.number, label, self.folder)
 
     def superseded(self) -> list[str]:
         """Folders that the current tables no longer use, for a retention job to expire."""

@@ -204,6 +204,16 @@ def test_the_refreshed_table_survives_mishaps(spark, awkward_dir, tmp_path):
     assert_same_rows(refresh.read(store), defined_result("scheduled_refresh", awkward_dir))
 
 
+def test_tickets_enrolled_after_their_changes_were_loaded_miss_none(spark, awkward_dir, tmp_path):
+    tables, store = Tables(spark, awkward_dir), Store(spark, str(tmp_path))
+    refresh.seed(store, tables.issues.where("issue_type <> 'Bug'"), tables.projects)
+    refresh.refresh(store, tables.changelog, "backfill")
+    sources = tables.issues, tables.changelog, tables.projects
+    assert refresh.enrol(store, *sources) == tables.issues.where("issue_type = 'Bug'").count()
+    assert refresh.enrol(store, *sources) == 0
+    assert_same_rows(refresh.read(store), defined_result("scheduled_refresh", awkward_dir))
+
+
 def test_the_upserted_table_survives_mishaps(spark, awkward_dir, tmp_path):
     tables, store = Tables(spark, awkward_dir), Store(spark, str(tmp_path))
     assert upsert.seed(store, tables.issues)

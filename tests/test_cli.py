@@ -90,6 +90,12 @@ def test_refresh_and_upsert_skip_a_load_they_have_seen(spark, run, data, out):
     assert upsert.read(Store(spark, f"{out}/upsert")).count() == 2
 
 
+def test_a_refresh_keeps_what_enrolment_stored(spark, run, data, out, empty_dir):
+    assert run("enrol", data, out) == "rows added: 1\n"
+    run("refresh", data, out, f"{empty_dir}/changelog.parquet", "quiet-day")
+    assert refresh.read(Store(spark, out)).first().cycle_time_hours == 1.2
+
+
 def test_exports_share_an_output_folder(run, data, out):
     for name in ("changelog", "delivery", "versions"):
         printed = run("export", name, data, out)
