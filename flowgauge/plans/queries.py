@@ -16,7 +16,7 @@ from flowgauge.model.queries import cycle_time, delivery_model
 from flowgauge.operators.frames import local_frame
 from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upsert, warehouse
 from flowgauge.plans.loads import loads_by
-from flowgauge.sources.exports import unpack
+from flowgauge.sources.exports import unpacked
 from flowgauge.sources.positions import in_file_order, with_origin
 from flowgauge.sources.records import SOURCES, rejected
 from flowgauge.sources.scratch import Scratch, scratch_folder
@@ -42,14 +42,15 @@ def csv_to_extracts(spark: SparkSession, data_dir: str, workflow: Workflow = STA
     """The whole batch run on the archived CSV exports: every row of the five extracts, as text."""
     # One name per source leaves the files in export order, whatever they were once called.
     one_name = F.concat("source_name", F.lit(".csv"))
-    exports = unpack(Tables(spark, data_dir).export_lines.withColumn("file_name", one_name))
-    return extracts.read_as_text(csv_run.run(spark, exports, scratch_folder(spark), workflow))
+    with unpacked(Tables(spark, data_dir).export_lines.withColumn("file_name", one_name)) as folder:
+        publication = csv_run.run(spark, folder, scratch_folder(spark), workflow)
+    return extracts.read_as_text(publication)
 
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV exports as exported_issues and so on, and account for every line."""
-    exports = unpack(Tables(spark, data_dir).export_lines)
-    loaded = catalog.load_sources(spark, exports, scratch_folder(spark))
+    with unpacked(Tables(spark, data_dir).export_lines) as folder:
+        loaded = catalog.load_sources(spark, folder, scratch_folder(spark))
     catalog.register(loaded, prefix="exported_")
     return catalog.account(loaded)
 

@@ -7,7 +7,8 @@ exports, so ``line_id`` rises through a source's files in path order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from flowgauge.operators.histories import SLICE, in_slices
 from flowgauge.sources.files import Location
 from flowgauge.sources.positions import in_file_order, with_origin
 from flowgauge.sources.records import SOURCES, Source, declared_names, is_header
-from flowgauge.sources.scratch import Scratch, scratch_folder
+from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.tables import SCHEMAS, ddl, stream_options
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -82,11 +83,13 @@ def restore_files(lines: DataFrame, folder: str, sources: Sequence[Source] = SOU
     )
 
 
-def unpack(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> str:
-    """``restore_files`` into a scratch folder, whose path is returned."""
-    folder = scratch_folder(lines.sparkSession)
-    restore_files(lines, folder, sources)
-    return folder
+@contextmanager
+def unpacked(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> Iterator[str]:
+    """``restore_files`` into a scratch folder that lasts to the end of the block."""
+    with Scratch(lines.sparkSession) as scratch:
+        folder = f"{scratch.path}/exports"
+        restore_files(lines, folder, sources)
+        yield folder
 
 
 def _pattern(folder: str, source: Source) -> str:

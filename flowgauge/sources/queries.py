@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.sources.exports import read_lines, unpack
+from flowgauge.sources.exports import read_lines, unpacked
 from flowgauge.sources.records import CHANGELOG, ISSUES, Source, as_text_table
 from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.tables import Tables
 
 
 def _scan(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    folder = unpack(Tables(spark, data_dir).export_lines, [source])
-    return as_text_table(read_lines(folder, Scratch(spark), [source]), list(source.fields))
+    with unpacked(Tables(spark, data_dir).export_lines, [source]) as folder:
+        lines = read_lines(folder, Scratch(spark), [source])
+    return as_text_table(lines, list(source.fields))
 
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:

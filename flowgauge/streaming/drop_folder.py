@@ -18,7 +18,10 @@ CHANGES = Table("changelog", {"file_name": "string", "line_no": "bigint", **CHAN
 
 
 def csv_drop(spark: SparkSession, drop_folder: str) -> StreamJob:
-    """Append the good lines of each new file to a typed table, and quarantine the bad ones."""
+    """Append the good lines of each new file to a typed table, and quarantine the bad ones.
+
+    A file is read once, as it is when first seen, so move it into the folder only when complete.
+    """
     return StreamJob(watch(spark, drop_folder, CHANGELOG), _load, _account)
 
 

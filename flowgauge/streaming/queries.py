@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.sources.exports import unpack
+from flowgauge.sources.exports import unpacked
 from flowgauge.sources.records import CHANGELOG
 from flowgauge.sources.scratch import scratch_folder
 from flowgauge.sources.tables import Tables
@@ -18,8 +18,8 @@ from flowgauge.workflow import STANDARD, Workflow
 
 def stream_csv_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived change-log files from a drop folder, and account for each file."""
-    job = drop_folder.csv_drop(spark, unpack(Tables(spark, data_dir).export_lines, [CHANGELOG]))
-    return job.catch_up(scratch_folder(spark))
+    with unpacked(Tables(spark, data_dir).export_lines, [CHANGELOG]) as folder:
+        return drop_folder.csv_drop(spark, folder).catch_up(scratch_folder(spark))
 
 
 def stream_changelog_ingest(

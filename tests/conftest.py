@@ -13,8 +13,15 @@ from flowgauge import build_session
 from tests.awkward import awkward_tables
 from tests.support import land, land_all
 
-# Hundreds of tiny queries gain nothing from a large nursery or the optimising compiler.
-SHORT_RUN_JVM = "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# These only make hundreds of tiny queries start faster.
+SMALL_AND_MANY = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -25,14 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
-        "spark.buffer.pageSize": "2m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_AND_MANY | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -92,9 +92,9 @@ def landed_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def defined_result(name: str, data_dir: str) -> pa.Table:
-    """What the SQL definition of this name gives on a folder."""
-    return landed_database(data_dir).sql(definition(name)).to_arrow_table()
+def defined_result(name: str, data_dir: str, edit: Callable[[str], str] = str) -> pa.Table:
+    """What the SQL definition of this name gives on a folder, after an optional ``edit``."""
+    return landed_database(data_dir).sql(edit(definition(name))).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

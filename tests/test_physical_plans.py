@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from flowgauge.operators.joins import splittable
+from flowgauge.operators.ranking import top_per_group
 from flowgauge.registry import all_queries
 from tests.support import plan_of, session_with
 
@@ -68,3 +70,26 @@ def test_completions_are_picked_by_the_scan(plan):
 def test_no_table_is_broadcast_unless_spark_finds_it_small(spark, sample_dir, plan, name):
     assert "Broadcast" not in plan(name)
     assert "BroadcastHashJoin" in plan_of(QUERIES[name](spark, sample_dir))
+
+
+def test_the_top_rows_of_a_group_are_picked_in_every_task_before_the_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS squad", "id")
+    top = top_per_group(rows, ["squad"], ["id"], 10, "place")
+    assert re.search("WindowGroupLimit.*Partial", plan_of(top))
+
+
+def test_spark_splits_a_hub_only_if_its_summary_is_made_splittable(spark):
+    any_skew_counts = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    numbers = session_with(spark, NOTHING_IS_SMALL | any_skew_counts).range(0, 80_000, 1, 8)
+    rows = numbers.selectExpr("id", "if(id % 4 = 0, id, -1) AS node")
+
+    def is_split(summary):
+        joined = rows.join(summary, "node")
+        joined.toArrow()
+        return "skew=true" in plan_of(joined)
+
+    assert not is_split(rows.groupBy("node").count())
+    assert is_split(splittable(rows.groupBy("node").count()))
