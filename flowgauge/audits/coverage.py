@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.durations import clock_hours, elapsed_hours
 from flowgauge.functions.rounding import rounded_mean
 from flowgauge.functions.text import project_key, strict_project_key
-from flowgauge.model.changes import LOG_ORDER, first_entry, milestones, status_changes
+from flowgauge.model.changes import first_entry, milestones, status_changes
 from flowgauge.model.visits import ticket_histories
 from flowgauge.operators.ranking import top_per_group
 from flowgauge.sources.scratch import materialize
@@ -87,11 +87,10 @@ def trace_sample(
     )
     picked = top_per_group(fates, ["squad", "fate"], [F.sha2("issue_key", 256)], per_group, "pick")
     changes = status_changes(changelog, workflow).join(materialize(picked), "issue_key")
-    steps = changes.select("squad", "fate", "issue_key", "to_status", *LOG_ORDER).distinct()
     return (
-        ticket_histories(materialize(steps), "squad", "fate")
-        .accumulate({"step_no": (F.sum, F.lit(1))})
+        ticket_histories(changes, "squad", "fate", few=True)
         .with_next()
+        .accumulate({"step_no": (F.sum, F.lit(1))})
         .rows.select(
             "squad",
             "fate",

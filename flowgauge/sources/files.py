@@ -21,6 +21,10 @@ class Location:
         """Whether a regular file lies here."""
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def matches(self) -> list[str]:
         """The names that the pattern matches, in order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._path) or ()]

@@ -34,6 +34,12 @@ LABEL_PATTERN = r"[A-Za-z0-9_-]+"
 # for each eightfold growth in the number of batches, and a table keeps few segments.
 SEGMENTS_PER_TIER = 8
 
+# A table below this size is shuffled in less time than it takes to count a batch's keys.
+LARGE_TABLE_BYTES = 256 * 2**20
+
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS_SETTING = "spark.flowgauge.maxBroadcastKeys"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -52,10 +58,11 @@ class Table:
 
 
 class Segment(NamedTuple):
-    """A folder, relative to the store, and how many times its rows have been merged."""
+    """A folder in the store, how often its rows have been merged, and a table's bytes in it."""
 
     folder: str
     tier: int = 0
+    size: int = 0
 
 
 class Snapshot:
@@ -72,14 +79,27 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._resolve(table, self.segments.get(table.name, []))
+        return self._current_rows(table, self.segments.get(table.name, []))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """Inner-join a keyed table with rows that hold each key once.
+        """Inner-join a keyed table with narrow rows that hold each key once.
+
+        The join comes before replaced rows are weeded out, so a few keys cost only one scan.
+        """
+        segments = self.segments.get(table.name, [])
+        found = self._scan(table, segments).join(self.probe(table, wanted), list(table.key))
+        return _newest(found, table, segments)
 
-        The join comes before replaced rows are weeded out, so a few keys cost one scan.
+    def probe(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A batch's narrow rows, ready to join the table: broadcast if it is large and they few.
+
+        Spark would guess their size from the files they came from, and a high guess makes it
+        shuffle the whole table to find a handful of keys. So they are counted.
         """
-        return self._resolve(table, self.segments.get(table.name, []), wanted)
+        if sum(segment.size for segment in self.segments.get(table.name, [])) <= LARGE_TABLE_BYTES:
+            return keys
+        most = int(self.store.spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(MAX_BROADCAST_KEYS)))
+        return F.broadcast(keys) if keys.count() <= most else keys
 
     def folder_of(self, name: str) -> str:
         """Where the files written through ``Batch.new_folder`` lie."""
@@ -90,21 +110,15 @@ class Snapshot:
     def _path(self, segment: Segment) -> str:
         return f"{self.store.folder}/{segment.folder}"
 
-    def _resolve(
-        self, table: Table, segments: Sequence[Segment], wanted: DataFrame | None = None
-    ) -> DataFrame:
+    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         spark, schema = self.store.spark, ddl({**table.columns, "segment": "string"})
-        if segments:
-            reader = spark.read.option("basePath", f"{self.store.folder}/{table.name}")
-            rows = reader.schema(schema).parquet(*map(self._path, segments))
-        else:
-            rows = local_frame(spark, [], schema)
-        if wanted is not None:
-            rows = rows.join(wanted, list(table.key))
-        if table.key and len(segments) > 1:
-            newest = F.max("segment").over(Window.partitionBy(*table.key))
-            rows = rows.withColumn("newest", newest).where("segment = newest")
-        return rows.drop("segment", "newest")
+        if not segments:
+            return local_frame(spark, [], schema)
+        reader = spark.read.option("basePath", f"{self.store.folder}/{table.name}")
+        return reader.schema(schema).parquet(*map(self._path, segments))
+
+    def _current_rows(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+        return _newest(self._scan(table, segments), table, segments)
 
 
 class Batch(Snapshot):
@@ -121,10 +135,10 @@ class Batch(Snapshot):
         segments = [*self.segments.get(table.name, []), added]
         while sum(s.tier == segments[-1].tier for s in segments) == SEGMENTS_PER_TIER:
             older, full_tier = segments[:-SEGMENTS_PER_TIER], segments[-SEGMENTS_PER_TIER:]
-            merged = self._write(table, self._resolve(table, full_tier), full_tier[0].tier + 1)
+            merged = self._write(table, self._current_rows(table, full_tier), full_tier[0].tier + 1)
             segments = [*older, merged]
         self.segments[table.name] = segments
-        return self._resolve(table, [added])
+        return self._current_rows(table, [added])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows. Returns them as stored."""
@@ -145,7 +159,7 @@ class Batch(Snapshot):
         segment = self._new_segment(table.name, tier)
         declared = (f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items())
         rows.selectExpr(*declared).write.parquet(self._path(segment), partitionBy=table.partition)
-        return segment
+        return segment._replace(size=Location(self.store.spark, self._path(segment)).size())
 
 
 @dataclass(frozen=True)
@@ -206,6 +220,14 @@ class Store:
         return Location(self.spark, f"{self.folder}/_commits/{name}.json")
 
 
+def _newest(rows: DataFrame, table: Table, segments: Sequence[Segment]) -> DataFrame:
+    """Of rows scanned from these segments, those that no later segment replaces."""
+    if table.key and len(segments) > 1:
+        newest = F.max("segment").over(Window.partitionBy(*table.key))
+        rows = rows.withColumn("newest", newest).where("segment = newest")
+    return rows.drop("segment", "newest")
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(LABEL_PATTERN, label):
         raise ValueError(f"a batch label takes letters, digits, '_' and '-': {label!r}")

@@ -81,8 +81,9 @@ def escaped_defects(
         old_blames = read_months(batch, BLAMES, _months(new_done, "done_at", 0, span))
         new_blames = land(BLAMES, "incident_id")
         all_done = read_months(batch, COMPLETIONS, _months(new_blames, "opened_at", -span, 0))
-        found = union_all([pairs(new_done, old_blames), pairs(all_done, new_blames)])
-        batch.add(ESCAPED_DEFECTS, found)
+        by_completion = pairs(batch.probe(BLAMES, new_done), old_blames)
+        by_incident = pairs(all_done, batch.probe(COMPLETIONS, new_blames))
+        batch.add(ESCAPED_DEFECTS, union_all([by_completion, by_incident]))
 
     feed = union_all([done.select(*COMPLETIONS.columns), blamed.select(*BLAMES.columns)])
     return StreamJob(feed, step, lambda stored: stored.read(ESCAPED_DEFECTS))

@@ -22,5 +22,6 @@ def append_unseen(batch: Batch, log: Table, rows: DataFrame, row_id: str) -> Dat
     A row delivered again equals its first copy and so falls in the same month. Looking there
     recognises it after any delay, with no state held in memory.
     """
-    seen = read_months(batch, log, rows.select(log.partition))
-    return batch.add(log, rows.distinct().join(seen, row_id, "left_anti"))
+    stored = read_months(batch, log, rows.select(log.partition))
+    repeats = stored.join(batch.probe(log, rows.select(row_id).distinct()), row_id, "left_semi")
+    return batch.add(log, rows.distinct().join(repeats, row_id, "left_anti"))

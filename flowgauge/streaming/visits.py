@@ -68,20 +68,22 @@ def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
     They can only bring up changes from further back, of which the grouping keeps just the last.
     """
     earliest = changes.groupBy("issue_key").agg(F.min("changed_at").alias("since"))
+    # As one grouping column, these do not tie Spark to the join's partitions, so it may split them.
+    slot = F.struct("issue_key", F.when(F.col("entered_at") >= F.col("since"), F.col("change_id")))
     candidates = (
         stored.read(replace(VISITS, key=()))
         .where(F.col("left_month") >= changes.agg(month_of(F.min("changed_at"))).first()[0])
-        .join(splittable(earliest), "issue_key")
+        .join(stored.probe(VISITS, splittable(earliest)), "issue_key")
         .where(~is_closed() | (F.col("left_at") >= F.col("since")))
         .select(
             "issue_key",
             F.col("entered_at").alias("changed_at"),
             "change_id",
             F.col("status").alias("to_status"),
-            F.when(F.col("entered_at") >= F.col("since"), F.col("change_id")).alias("slot"),
+            slot.alias("slot"),
         )
     )
-    known = latest_per_key(candidates, ["issue_key", "slot"], LOG_ORDER)
+    known = latest_per_key(candidates, ["slot"], LOG_ORDER)
     return known.drop("slot").withColumn("is_known", F.lit(True))
 
 

@@ -10,9 +10,9 @@ import pytest
 from flowgauge.operators.frames import local_frame
 from flowgauge.sources import store as stores
 from flowgauge.sources.scratch import Scratch, shared_folder
-from flowgauge.sources.store import Store, Table
+from flowgauge.sources.store import MAX_BROADCAST_KEYS_SETTING, Store, Table
 from flowgauge.sources.tables import ddl
-from tests.support import Stop, rows_of, stop
+from tests.support import Stop, plan_of, rows_of, session_with, stop
 
 COLUMNS = {"key": "string", "value": "int"}
 KEYED = Table("keyed", COLUMNS, key=["key"])
@@ -42,6 +42,17 @@ def test_added_rows_replace_all_earlier_rows_of_their_key(spark, store):
     assert rows_of(store.current().lookup(KEYED, wanted)) == [("a", 4), ("a", 5)]
 
 
+@pytest.mark.parametrize(("most", "is_shuffled"), [("2", False), ("1", True)])
+def test_only_many_keys_shuffle_a_large_table(spark, tmp_path, monkeypatch, most, is_shuffled):
+    monkeypatch.setattr(stores, "LARGE_TABLE_BYTES", 100)
+    settings = {MAX_BROADCAST_KEYS_SETTING: most, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    store = Store(session_with(spark, settings), str(tmp_path))
+    store.apply_once("one", lambda batch: add(batch, KEYED, ("a", 1), ("b", 2)))
+    found = store.current().lookup(KEYED, local_frame(store.spark, [("a",), ("z",)], "key string"))
+    assert rows_of(found) == [("a", 1)]
+    assert ("hashpartitioning" in plan_of(found)) == is_shuffled
+
+
 def test_a_label_is_applied_once(store):
     def write(batch):
         add(batch, LOG, ("a", 1))

@@ -60,7 +60,8 @@ def stop_after_commit(job, folder):
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "csv_drop"])
-def test_a_troubled_stream_ends_like_the_batch_definition(spark, tmp_path, name):
+def test_a_troubled_stream_ends_like_the_batch_definition(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("flowgauge.sources.store.LARGE_TABLE_BYTES", 0)
     tables = awkward_tables(seed=1)
     data_dir = land_all(tmp_path / "in", issues=tables["issues"], projects=tables["projects"])
     session = session_with(spark, {MIN_SLICE_ROWS_SETTING: "32"})
