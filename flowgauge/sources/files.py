@@ -42,12 +42,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._hadoop_path(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):

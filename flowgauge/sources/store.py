@@ -202,7 +202,7 @@ class Store:
         yield batch
         if self._commit(f"{batch.number:09d}.*").last_match():
             raise RuntimeError(f"another job wrote to {self.folder} during batch {label!r}")
-        commit.create_text(json.dumps(batch.segments))
+        commit.create(json.dumps(batch.segments).encode())
         log.info("committed batch %d (%s) to %s", batch.number, label, self.folder)
 
     def superseded(self) -> list[str]:

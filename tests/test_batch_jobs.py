@@ -188,7 +188,7 @@ def apply_with_mishaps(store, loads, apply):
     """Newest first, one stopped just before it commits, one repeated and one sent again."""
     (last, last_label), *earlier = reversed(list(loads))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Location, "create_text", stop)
+        patch.setattr(Location, "create", stop)
         apply(store, last, last_label)
     assert store.applied() == ["seed"]
     assert all(apply(store, load, label) for load, label in [(last, last_label), *earlier])
