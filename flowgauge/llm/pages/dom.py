@@ -33,6 +33,8 @@ _RIVALS_AND_FENCES = {
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+
 # On a training page this attribute, "1" or "0", says whether an element holds main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -45,6 +47,7 @@ class Node:
     parent: int
     names: str = ""
     label: int | None = None
+    is_hidden: bool = False
     end: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -84,7 +87,7 @@ class _Builder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
-        if self._unseen or tag in NOT_PROSE or _is_hidden(values):
+        if self._unseen or tag in NOT_PROSE or (tag not in BLOCKS and _is_hidden(values)):
             self._current.controls += tag in CONTROLS
             if tag not in VOID:
                 self._unseen.append(tag)
@@ -110,7 +113,7 @@ class _Builder(HTMLParser):
             self._end_run()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._unseen and not self._current.is_hidden:
             self._run.append(data)
             if self._in_link:
                 self._current.link_chars += len(data.strip())
@@ -138,9 +141,10 @@ class _Builder(HTMLParser):
             rival, fence = map(self._innermost, _RIVALS_AND_FENCES[tag])
             if rival > fence:
                 self._close_from(rival)
-        names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
+        names = " ".join(values[key] for key in NAMING_ATTRIBUTES if key in values)
         label = {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE), self._current.label)
-        self.page.nodes.append(Node(tag, self._path[-1], names, label))
+        is_hidden = self._current.is_hidden or (tag != "body" and _is_hidden(values))
+        self.page.nodes.append(Node(tag, self._path[-1], names, label, is_hidden))
         self._path.append(len(self.page.nodes) - 1)
         self._open[tag].append(self._path[-1])
 

@@ -131,7 +131,8 @@ def node_features(forest: Forest) -> np.ndarray:
     mass = _ratio(body, forest.greatest(body, root))
     holds_body = forest.subtree(mass == 1) > 0
     holds_title = forest.subtree(forest.is_in("<title>")) > 0
-    depth = forest.lineage(ones)
+    # An element that only wraps another adds no depth.
+    depth = forest.lineage(chars < chars[parent])
     before = np.cumsum(own) - own
     titles = np.cumsum(forest.is_in("<title>"))
     place = [
@@ -139,6 +140,8 @@ def node_features(forest: Forest) -> np.ndarray:
         mass,
         mass[parent],
         mass[parent][parent],
+        forest.children(forest.is_in("<title>")),
+        forest.children(forest.is_in("<title>"))[parent],
         holds_body,
         holds_title,
         forest.lineage(mass == 1),
@@ -176,7 +179,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.lineage(against & ~holds_title & (share < 1)),
         forest.subtree(against),
         _ratio(forest.children(against)[parent], n_siblings),
-        depth[favoured] - depth[opposed],
+        np.sign(favoured - opposed),
         share[favoured],
         share[opposed],
         holds_title[favoured] & (favoured != root),

@@ -22,21 +22,29 @@ class _Layout(Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self._semantic = self.choice([0, 0, 0.5, 1])
-        self._named = self.choice([0, 0.6, 0.9, 1, 1])
+        self._named = self.choice([0, 0, 0.6, 0.9, 1, 1])
         self._paragraph_words = self.choice([8, 25, 50, 90])
+        self._clutter = self.choice([0.1, 0.6, 1, 1, 1, 1.4])
+        self._is_boxed = self._chance(0.85)
+        self._beside_article = True
 
     def page(self) -> str:
-        column = self._article() + self._some(0.35, self._related, self._comments, self._prompt)
+        column = self._article()
+        self._beside_article = not self._is_boxed
+        column += self._some(0.35, self._related, self._comments, self._prompt)
+        top = self._some(0.55, self._banner, self._menu, self._notice, self._advert)
+        bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice, self._advert)
+        if not self._is_boxed:
+            body = top + column + self._some(0.4, self._sidebar) + bottom
+            return f'<body {LABEL_ATTRIBUTE}="1">{self._wrapped(body)}</body>'
         if self._chance(0.5):
             column = self._box("main", "content", self._some(0.2, self._menu, self._advert) + column)
         columns = self.sample([column, self._some(0.55, self._sidebar)], 2)
         middle = "".join(columns)
         if self._chance(0.12):
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
-        top = self._some(0.55, self._banner, self._menu, self._notice, self._advert)
-        bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice, self._advert)
         body = self._wrapped(top + self._wrapped(middle) + bottom)
-        return f'<html><body {LABEL_ATTRIBUTE}="0">{body}</body></html>'
+        return f'<body {LABEL_ATTRIBUTE}="0">{body}</body>'
 
     def _article(self) -> str:
         level = self.choice(["h1"] * 6 + ["h2"])
@@ -52,6 +60,8 @@ class _Layout(Random):
         for insert in (self._advert, self._prompt, self._related, self._notice):
             parts.insert(self.randint(1, len(parts)), self._some(0.15, insert))
         text = "".join(parts)
+        if not self._is_boxed:
+            return lead + text
         if self._chance(0.35):
             text = self._box("div", "content", text, label=1)
             if self._chance(0.3):
@@ -119,9 +129,10 @@ class _Layout(Random):
 
     def _comments(self) -> str:
         tag, signed = self.choice(["div", "div", "li", "article"]), self._chance(0.7)
+        signature = self.choice(["<div>{link} {name}</div>", "<b>{name}</b>", "<h4>{name}</h4>"])
 
         def comment() -> str:
-            author = f"<div>{self._link(2)} {self._words(0, 3)}</div>" * signed
+            author = signature.format(link=self._link(2), name=self._words(1, 3)) * signed
             text = "".join(f"<p>{self._prose(30)}</p>" for _ in range(self._size(1)))
             return self._box(tag, self.choice(["comment", "comment", None]), author + text)
 
@@ -134,8 +145,8 @@ class _Layout(Random):
         return self._furniture("footer", "margin", text, plain=self._chance(0.7))
 
     def _furniture(self, tag: str, group: str, inner: str, plain: bool = False) -> str:
-        """What is not main text. If it looks like ``plain`` prose, its name gives it away."""
-        return self._box(tag, group, inner, label=0, named=plain)
+        """What is not main text. ``plain`` prose among the article's own has a telling name."""
+        return self._box(tag, group, inner, label=0, named=plain and self._beside_article)
 
     def _box(
         self, tag: str, group: str | None, inner: str, label: int | None = None, named: bool = False

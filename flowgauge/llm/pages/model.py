@@ -31,9 +31,9 @@ class Training:
     """
 
     sample_pages: int = 300
-    layout_pages: int = 1200
+    layout_pages: int = 2500
     trees: int = 24
-    depth: int = 6
+    depth: int = 8
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,8 @@ def _examples(rows: Iterator[tuple]) -> Iterator[tuple]:
         page = parse(html)
         if all(node.label is None for node in page.nodes):
             _label_by_landmarks(page)
+        elif page.nodes[1].tag == "body":
+            page.nodes[0].label = page.nodes[1].label
         forest = Forest([page])
         has_text = forest.subtree(forest.column("chars")) > 0
         for number, features in enumerate(node_features(forest)):
