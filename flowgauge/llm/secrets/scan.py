@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -49,7 +49,15 @@ _BASE64 = re.compile(
     rf"(?:(?:{_WRAP.pattern})(?!-----){_DIGIT}+)?={{0,2}}"
 )
 _HEX = re.compile(r"[0-9A-Fa-f]{2}(?::?[0-9A-Fa-f]{2}){19,}(?::?\s+(?::?[0-9A-Fa-f]{2})+)*")
-_TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})))", re.ASCII)
+_TOKEN = re.compile(
+    r"(?:(?<![\w-])|(?<=\\n))(?=((e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})))", re.ASCII
+)
+
+# How a DER sequence and an OpenSSH key begin in base64 and in hex, at the start of any line.
+_KEY_OPENING = re.compile(r"(?<!\S)(?:M[A-I]|b3BlbnNzaC|30|6[fF]:?70)")
+
+# Room for a key of 16,384 bits in the wordiest encoding, twice over.
+MAX_KEY_CHARACTERS = 2**16
 
 # A key file inside a base64 setting inside a base64 dump is as deep as encodings are followed.
 MAX_ENCODINGS = 3
@@ -96,31 +104,39 @@ def _confirmed_spans(text: str, encodings: int) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(_from_base64(match[2]), _from_base64(match[3])):
             yield Span("signed_token", *match.span(1))
-    for pattern in (_BASE64, _HEX):
-        position = 0
-        while match := pattern.search(text, position):
-            span = _decoded_span(match, encodings)
-            if span:
-                yield span
-            position = span.end if span else match.end()
-
-
-def _decoded_span(match: re.Match, encodings: int) -> Span | None:
-    """The secret with which a candidate begins. A key ends where its own lengths say it does."""
-    is_hex = match.re is _HEX
-    # Blanking the wrapping, without changing its length, keeps positions true.
-    spaced = _WRAP.sub(lambda wrap: " " * len(wrap[0]), match[0]).replace(":", " ")
-    digits = "".join(spaced.split())
-    data = bytes.fromhex(digits) if is_hex else _from_base64(digits)
-    if key := private_key(data):
-        used = 2 * key.size if is_hex else ceil(4 * key.size / 3)
-        used += len(digits[used:]) - len(digits[used:].lstrip("="))
-        places = [place for place, digit in enumerate(spaced) if not digit.isspace()]
-        return Span(key.kind, match.start(), match.start() + places[used - 1] + 1)
-    if encodings > 1:
-        for inner in _confirmed_spans(data.decode("latin-1"), encodings - 1):
-            return Span(f"encoded_{inner.kind.removeprefix('encoded_')}", *match.span())
-    return None
+    for pattern, decode, bits in ((_BASE64, _from_base64, 6), (_HEX, _from_hex, 4)):
+        for match in pattern.finditer(text):
+            # Blanking the wrapping, without changing its length, keeps positions true.
+            run = _WRAP.sub(lambda wrap: " " * len(wrap[0]), match[0])
+            found = list(_keys_in(run, decode, bits))
+            if not found and encodings > 1:
+                inner = _confirmed_spans(decode(_digits(run)).decode("latin-1"), encodings - 1)
+                kinds = {span.kind.removeprefix("encoded_") for span in inner}
+                found = [Span(f"encoded_{kind}", 0, len(run)) for kind in sorted(kinds)]
+            for kind, start, end in found:
+                yield Span(kind, match.start() + start, match.start() + end)
+
+
+def _keys_in(run: str, decode: Callable[[str], bytes], bits_per_digit: int) -> Iterator[Span]:
+    """The keys in a run of encoded lines. A key ends where its own lengths say it does."""
+    position = 0
+    while opening := _KEY_OPENING.search(run, position):
+        start, position = opening.span()
+        ahead = run[start : start + MAX_KEY_CHARACTERS]
+        digits = _digits(ahead)
+        if key := private_key(decode(digits)):
+            rest = digits[ceil(8 * key.size / bits_per_digit) :].lstrip("=")
+            places = [place for place, character in enumerate(ahead, 1) if _digits(character)]
+            position = start + places[-len(rest) - 1]
+            yield Span(key.kind, start, position)
+
+
+def _digits(encoded: str) -> str:
+    return "".join(encoded.replace(":", "").split())
+
+
+def _from_hex(digits: str) -> bytes:
+    return bytes.fromhex(digits[: len(digits) // 2 * 2])
 
 
 def _from_base64(digits: str) -> bytes:
