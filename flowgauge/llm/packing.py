@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from flowgauge.llm.corpus import identified
 from flowgauge.llm.differencing import fill_windows
 from flowgauge.llm.tasks import map_rows
-from flowgauge.llm.tokens import ID_BYTES, ID_TYPE, Vocabulary
+from flowgauge.llm.tokens import ID_BYTES, Vocabulary
 
 CAPACITY = 2048
 BATCH_PIECES = 1024
@@ -83,8 +82,7 @@ def _expected_pieces(texts: DataFrame, capacity: int) -> int:
 
 
 def _cut_pieces(vocabulary: Vocabulary, capacity: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text in rows:
-        ids = np.frombuffer(vocabulary.encode(text), ID_TYPE)
+    for doc_id, ids in vocabulary.encode(rows):
         for start in range(0, len(ids), capacity):
             yield doc_id, start, len(ids), ids[start : start + capacity].tobytes()
 

@@ -107,16 +107,15 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode_shard(vocabulary: Vocabulary, rows: Iterator[tuple]) -> Iterator[tuple]:
     shard, offset = TaskContext.get().partitionId(), 0
-    for doc_id, text in rows:
-        ids = np.frombuffer(vocabulary.encode(text), ID_TYPE).astype(np.int32)
-        yield doc_id, shard, offset, len(ids), ids
+    for doc_id, ids in vocabulary.encode(rows):
+        yield doc_id, shard, offset, len(ids), ids.astype(np.int32)
         offset += len(ids)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, bounds = batch["ids"].values.to_numpy().astype(ID_TYPE), batch["ids"].offsets.to_numpy()
-        sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]
+        ids, bounds = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_numpy()
+        sums = [zlib.crc32(ids[start:end].astype(ID_TYPE)) for start, end in pairwise(bounds)]
         counted = batch.drop_columns("ids").append_column("n_tokens", _longs(np.diff(bounds)))
         yield counted.append_column("ids_crc32", _longs(sums))
 

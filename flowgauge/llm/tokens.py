@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
-import struct
-from collections.abc import Callable
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -16,11 +20,16 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# A worker remembers the ids of this many words of up to this length: under 100 MB.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_WORD_BYTES = 32
+# A worker encodes about this much text at a time, and remembers this much of words and their ids.
+BYTES_AT_ONCE = 16 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
 
-_SPACING_PROBE = "One  two,\tit's\n\n3 4 - - café ́x\r\nend. \x0b\x0c".encode()
+# The Latin, Greek and Cyrillic letters. None of them combines with its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
+_PROBE = f"A  b,\tit's\n\n3 4 - - {_LETTERS}. \u0301x\r\nend{string.punctuation} \x0b\x0c".encode()
+
+_IDS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -35,43 +44,95 @@ class Vocabulary:
         """A file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         return cls(os.path.join(folder or os.environ[FOLDER_VARIABLE], file_name), end_id)
 
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a whole UTF-8 text and the end id. A null or empty text has only the latter."""
-        return _encoder(self.path)(text or b"") + _packed([self.end_id])
-
-
-@cache
-def _encoder(path: str) -> Callable[[bytes], bytes]:
-    """Encoding as the tokenizer does. One that drops white space is asked only about new words."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    known = _KnownWords(whole)
-    return word_by_word if word_by_word(_SPACING_PROBE) == whole(_SPACING_PROBE) else whole
-
-
-class _KnownWords(dict):
-    """Ids by word. When it is full the later half goes, because common words come early."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= REMEMBERED_WORD_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                for _ in range(REMEMBERED_WORDS // 2):
-                    self.popitem()
-            self[word] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def encode(self, rows: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each ``doc_id`` and whole UTF-8 text, its ids and the end id. Null is empty."""
+        end = np.array([self.end_id], ID_TYPE)
+        for doc_ids, texts in _portions(rows):
+            for doc_id, ids in zip(doc_ids, _encoder(self.path).encode(texts)):
+                yield doc_id, np.concatenate((ids, end), dtype=ID_TYPE)
+
+
+def _portions(rows: Iterable[tuple]) -> Iterator[tuple[list, list]]:
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        doc_ids.append(doc_id)
+        texts.append(text or b"")
+        size += len(texts[-1]) + ID_BYTES
+        if size >= BYTES_AT_ONCE:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
+class _Encoder:
+    """Gives what a tokenizer gives. One that drops white space is asked only about new words."""
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spellings = _letter_spellings(self._tokenizer)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._goes_by_words = self._by_words([_PROBE])[0].tolist() == self._whole(_PROBE)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._goes_by_words:
+            return self._by_words(texts)
+        return [np.array(self._whole(text), ID_TYPE) for text in texts]
+
+    def _whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _by_words(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        encoded = self._ids_of(words.dictionary).take(words.indices)
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_pylist()
+        return [ids[start:end] for start, end in pairwise(bounds)]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those not yet known are encoded, and remembered."""
+        sought = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[sought.drop_null().to_numpy()] = pc.indices_nonzero(sought.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        new = words.filter(is_new)
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._new_ids(new.to_pylist()), _IDS)])
+        self._words = pa.concat_arrays([self._words, new])
+        found = self._ids.take(places)
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            # Common words were met early, so the later ones are forgotten.
+            staying = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:staying], self._ids[:staying]
+        return found
+
+    def _new_ids(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Preparing a word costs three times as much as merging it, and plain ones need none."""
+        letters, merge = frozenset(map(chr, self._spellings)), self._tokenizer.model.tokenize
+        ending = cache(lambda marks: self._whole(marks.encode()))
+        for word in words:
+            text = word.decode(errors="replace")
+            stem = text.rstrip(string.punctuation)
+            if stem and letters.issuperset(stem):
+                tokens = merge(stem.translate(self._spellings))
+                yield [token.id for token in tokens] + ending(text[len(stem) :])
+            else:
+                yield self._whole(word)
+
+
+_encoder = cache(_Encoder)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands each letter to its model, for those that do not split a word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    spellings = {}
+    for letter in _LETTERS:
+        normalised = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+        if len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][1:-1]
+    return spellings

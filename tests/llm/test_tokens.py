@@ -33,21 +33,25 @@ def plain_ids(text, vocabulary=WORDS):
     return np.array([*ids, vocabulary.end_id], "<u4")
 
 
-TRICKY = [*" \n\t\x0b\x1c\x85 ́'sΣİ1.😀aA", "<|endoftext|>"]
+TRICKY = [*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİ1.,😀aA", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.characters(max_codepoint=0x530) | st.text(max_size=2)
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join))
-def test_remembering_words_changes_no_id_under_either_kind_of_tokenizer(text):
+@given(st.lists(st.lists(FRAGMENTS).map("".join), max_size=4))
+def test_remembering_words_changes_no_id_under_either_kind_of_tokenizer(texts):
     for vocabulary in (WORDS, Vocabulary.named("byte_bpe_50k.json", 0)):
-        assert vocabulary.encode(text.encode()) == plain_ids(text, vocabulary).tobytes()
+        encoded = vocabulary.encode(enumerate(map(str.encode, texts)))
+        assert [list(ids) for _, ids in encoded] == [list(plain_ids(t, vocabulary)) for t in texts]
 
 
 def test_the_memory_of_words_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 10)
-    known = tokens._KnownWords(bytes.upper)
-    assert all(known[b"w%d" % n] == b"W%d" % n for n in range(100))
-    assert len(known) <= 10 and b"w0" in known
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 900)
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 100)
+    texts = [prose(n % 5, 20) for n in range(20)]
+    for n, ids in WORDS.encode(enumerate(map(str.encode, texts))):
+        assert list(ids) == list(plain_ids(texts[n]))
+    assert len(tokens._encoder(WORDS.path)._words) < 50
 
 
 @pytest.fixture(scope="module")
