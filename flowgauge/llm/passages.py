@@ -20,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
+from math import ceil
 from typing import NamedTuple
 
 import ahocorasick
@@ -35,17 +36,27 @@ from flowgauge.llm.steps import Steps, lasting
 from flowgauge.llm.tasks import map_rows
 from flowgauge.llm.text import SPACE, WORD, covered_by, matches_of, or_empty, without
 
+# The length of a phrase, as a share of the window. Longer ones make more and shorter stretches,
+# and shorter ones recur more often by chance.
+PHRASE_SHARE = 0.4
+
 # An anchor with more stretches than this is split, unless they are nearly all the same one.
-CROWD = 256
+CROWD = 4096
 
 # One distinct stretch in this many is a witness, so many different stretches surely include one.
-WITNESS_ODDS = 64
+WITNESS_ODDS = 1024
 
 # An automaton scans a node's children one by one, which makes small shards the fastest.
 SHARD_STRETCHES = 128
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_LISTED = """doc_id bigint, version bigint, first array<int>, last array<int>, anchor array<bigint>,
+    is_witness array<boolean>"""
+_CUT = "doc_id bigint, version bigint, start int, route bigint, words binary"
+_HITS = """route bigint, digest binary, salts bigint, offsets array<int>, originals array<int>,
+    earliest struct<doc_id: bigint, version: bigint, start: int>"""
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = CROWD) -> DataFrame:
     """Every document less the words covered by a window whose words also start earlier.
@@ -84,28 +95,24 @@ def recurring_windows(docs: DataFrame, window: int = 20, crowd: int = CROWD) ->
     """
     with Steps(docs.sparkSession) as steps:
         located = _located(identified(docs), window, crowd, steps)
+        is_first = F.array_contains("first", F.col("start")).alias("is_first")
         placed = located.withColumn("start", F.explode(F.concat("first", "later")))
-        return lasting(
-            placed.select(*KEY, "start", F.array_contains("first", placed.start).alias("is_first"))
-        )
+        return lasting(placed.select(*KEY, "start", is_first).distinct())
 
 
 def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFrame:
-    """Per stretch of a document, where recurring windows start: the ``first`` and ``later`` ones."""
+    """Per stretch of a document, where recurring windows start: ``first`` and ``later`` ones."""
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     texts = corpus.select(*KEY, F.col("text").cast("binary")).where(F.col("text").isNotNull())
-    anchors = steps.keep(_recurring_anchors(texts, window, crowd))
-    stretches = steps.keep(
-        map_rows(
-            texts.join(anchors, "doc_id"),
-            partial(_cut_stretches, window),
-            "doc_id bigint, version bigint, start int, route bigint, words binary",
-        )
-    )
+    with Steps(steps.spark) as counting:
+        listed = counting.keep(map_rows(texts, partial(_list_stretches, window), _LISTED))
+        nominated = steps.keep(_under_recurring_anchors(listed, crowd))
+    cut = map_rows(texts.join(nominated, KEY), partial(_cut_stretches, window), _CUT)
+    stretches = salted(steps.keep(cut), "doc_id")
+
     digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("digest")
     place = F.struct(*KEY, "start")
-    stretches = salted(stretches, "doc_id")
     distinct = (
         stretches.groupBy("route", "words")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), salts_seen())
@@ -114,95 +121,65 @@ def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFr
         .sortWithinPartitions("route")
         .select("route", "words", "recurs", digest, "salts", "first.*")
     )
-    hits = map_rows(
-        distinct,
-        partial(_match_shards, window),
-        "route bigint, digest binary, salts bigint, offsets array<int>, originals array<int>, "
-        "earliest struct<doc_id: bigint, version: bigint, start: int>",
-    )
+    hits = steps.keep(map_rows(distinct, partial(_match_shards, window), _HITS))
+
     originals = or_empty(F.when(place == F.col("earliest"), F.col("originals")))
     offsets = {"first": originals, "later": F.array_except("offsets", originals)}
     starts = [
         F.transform(found, lambda offset: F.col("start") + offset).alias(name)
         for name, found in offsets.items()
     ]
-    return (
-        stretches.select(*KEY, "start", "route", digest, "salt")
-        .join(per_salt(hits), ["route", "digest", "salt"])
-        .select(*KEY, *starts)
-        .distinct()
-    )
+    holders = stretches.select(*KEY, "start", "route", digest, "salt")
+    return holders.join(per_salt(hits), ["route", "digest", "salt"]).select(*KEY, *starts)
 
 
-def _recurring_anchors(texts: DataFrame, window: int, crowd: int) -> DataFrame:
-    """Per ``doc_id``, its anchors that occur again, and those of them that are ``crowded``."""
-    listed = map_rows(
-        texts.select("doc_id", "text"),
-        partial(_list_anchors, window),
-        "doc_id bigint, anchor array<bigint>, is_witness array<boolean>",
-    )
-    anchors = salted(listed.select("doc_id", F.inline(F.arrays_zip("anchor", "is_witness"))), "doc_id")
+def _under_recurring_anchors(listed: DataFrame, crowd: int) -> DataFrame:
+    """Per document, arrays that describe the stretches whose anchor occurs again."""
+    each = F.inline(F.arrays_zip("first", "last", "anchor", "is_witness"))
+    stretches = salted(listed.select(*KEY, each), "doc_id")
     recurring = (
-        anchors.groupBy("anchor")
+        stretches.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.bool_or("is_witness").alias("varies"), salts_seen())
         .where("n > 1")
         .select("anchor", "salts", (F.col("varies") & (F.col("n") > crowd)).alias("is_crowded"))
     )
-    return (
-        anchors.join(per_salt(recurring), ["anchor", "salt"])
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set("anchor").alias("recurring"),
-            F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
-        )
-    )
-
-
-class _Stretches(NamedTuple):
-    """A text's stretches: where each one's first and last window start, and its hashes."""
-
-    first: np.ndarray
-    last: np.ndarray
-    anchor: np.ndarray
-    content: np.ndarray
-
-    @classmethod
-    def of(cls, words: list[bytes], window: int) -> _Stretches:
-        phrase_words = (2 * window + 4) // 5
-        per_window = window - phrase_words + 1
+    fields = ["first", "last", "anchor", "is_crowded"]
+    wanted = F.collect_set(F.struct(*fields)).alias("wanted")
+    grouped = stretches.join(per_salt(recurring), ["anchor", "salt"]).groupBy(*KEY).agg(wanted)
+    return grouped.select(*KEY, *(f"wanted.{name}" for name in fields))
+
+
+def _list_stretches(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Per text, where the first and last window of each stretch start, and its anchor."""
+    phrase_words = ceil(PHRASE_SHARE * window)
+    per_window = window - phrase_words + 1
+    weights = np.cumprod(np.full(phrase_words, _MULTIPLIER))
+    for doc_id, version, text in rows:
+        if len(words := text.split()) < window:
+            continue
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        phrases = np.zeros(len(words) - phrase_words + 1, np.uint64)
-        for offset in range(phrase_words):
-            phrases = phrases * _MULTIPLIER + hashes[offset : offset + len(phrases)]
+        phrases = np.correlate(hashes, weights)
         least = sliding_window_view(phrases, per_window).argmin(axis=1)
         least += np.arange(len(least))
-        first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        last = np.append(first[1:], len(least)) - 1
-        running = np.cumsum(phrases)
+        changes = np.nonzero(least[1:] != least[:-1])[0]
+        first, last = np.concatenate(([0], changes + 1)), np.concatenate((changes, [len(least) - 1]))
+        running = phrases.cumsum()
         content = running[last + per_window - 1] - running[first] + phrases[first]
-        return cls(first, last, phrases[least[first]].astype(np.int64), content)
-
-
-def _list_anchors(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text in rows:
-        if len(words := text.split()) >= window:
-            stretches = _Stretches.of(words, window)
-            yield doc_id, stretches.anchor, stretches.content < 2**64 // WITNESS_ODDS
+        anchors = phrases[least[first]].view(np.int64)
+        bounds = first.astype(np.int32), last.astype(np.int32)
+        yield doc_id, version, *bounds, anchors, content < 2**64 // WITNESS_ODDS
 
 
 def _cut_stretches(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The stretches under recurring anchors. Those of a crowded one go window by window."""
-    for doc_id, version, text, recurring, crowded in rows:
-        if len(words := text.split()) < window:
-            continue
-        recurring, crowded = set(recurring), set(crowded)
-        stretches = (values.tolist() for values in _Stretches.of(words, window))
-        for first, last, anchor, _ in zip(*stretches):
-            if anchor in crowded:
+    """The words of the given stretches. Those of a crowded anchor are routed window by window."""
+    for doc_id, version, text, firsts, lasts, anchors, crowded in rows:
+        words = text.split()
+        for first, last, anchor, is_crowded in sorted(zip(firsts, lasts, anchors, crowded)):
+            if is_crowded:
                 for start in range(first, last + 1):
                     alone = b" ".join(words[start : start + window])
                     yield doc_id, version, start, xxh3_64_intdigest(alone) >> 1, alone
-            elif anchor in recurring:
+            else:
                 yield doc_id, version, first, anchor, b" ".join(words[first : last + window])
 
 
