@@ -1,8 +1,8 @@
 """Predictions for new tickets, from what is known about them on the day they are created.
 
-Both models add up one effect per category of the ticket; an unseen category has none. Tickets that
-look alike are merged into one weighted row before training, so the solver's passes never touch
-ticket-level data.
+Both models add up one effect per category of the ticket. Every category seen in training has one,
+and an unseen category has none. Tickets that look alike are merged into one weighted row before
+training, so the solver's passes never touch ticket-level data.
 
 Training takes rows of ``ticket_facts``; for scoring, plain ticket records will do.
 """
@@ -13,14 +13,15 @@ import logging
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.durations import moment
 from flowgauge.functions.text import strict_project_key
-from flowgauge.operators.frames import local_frame
 from flowgauge.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,11 @@ TRAIN_BEFORE = datetime(2024, 10, 1)
 # With the key prefix, all that a prediction may know about a ticket.
 TRAITS = ("squad", "issue_type", "priority", "story_points")
 
-# The size of a model. Categories beyond the commonest so many are treated like unseen ones.
-MAX_CATEGORIES = 1024
+# The solver stops when a step improves the fit by less than this share.
+SOLVER = {"tol": 1e-10, "maxIter": 1000, "standardization": False}
+
+# Merged rows are dealt to tasks by their number alone, so that every cluster adds the same sums.
+EXAMPLES_PER_TASK = 1_000_000
 
 # How many tickets' worth of evidence pulls each category's effect towards zero.
 SHRINKAGE = 30.0
@@ -46,7 +50,7 @@ def train_rework_risk(
     """Fit a logistic regression on the tickets created ``before``, and save it in a new folder."""
     older = tickets.where(F.col("created") < moment(before))
     examples = older.groupBy(_traits().alias("traits"), F.col("is_rework").alias("label")).count()
-    _train(GeneralizedLinearRegression(family="binomial"), examples, model_folder)
+    _train(LogisticRegression(family="binomial", **SOLVER), examples, model_folder, unknown=0.5)
 
 
 def score_rework_risk(tickets: DataFrame, model_folder: str) -> DataFrame:
@@ -65,10 +69,11 @@ def train_cycle_time(
     finished = tickets.where(
         (F.col("cycle_time_hours") > 0) & (F.greatest("created", "done_at") < moment(before))
     )
+    log_hours = F.ln("cycle_time_hours").cast("decimal(14,12)")
     examples = finished.groupBy(_traits().alias("traits")).agg(
-        F.avg(F.ln("cycle_time_hours")).alias("label"), F.count("*").alias("count")
+        F.avg(log_hours).cast("double").alias("label"), F.count("*").alias("count")
     )
-    _train(LinearRegression(solver="normal", standardization=False), examples, model_folder)
+    _train(LinearRegression(solver="l-bfgs", **SOLVER), examples, model_folder, unknown=0.0)
 
 
 def score_cycle_time(tickets: DataFrame, model_folder: str) -> DataFrame:
@@ -97,20 +102,29 @@ def _traits() -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def _train(learner: Estimator, examples: DataFrame, model_folder: str) -> None:
-    spark = examples.sparkSession
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_CATEGORIES)
-    with Scratch(spark) as scratch:
+def _train(learner: Estimator, examples: DataFrame, model_folder: str, unknown: float) -> None:
+    """Save a fitted model, or a constant one: the only label seen, or else ``unknown``."""
+    with Scratch(examples.sparkSession) as scratch:
         examples = scratch.keep(examples)
-        n_tickets = examples.agg(F.sum("count")).first()[0]
-        if not n_tickets:
-            log.warning("no tickets to learn from: the model gives every ticket the same answer")
-            blank = [(["none"], 0, 1), (["none"], 1, 1)]
-            examples, n_tickets = local_frame(spark, blank, examples.schema), len(blank)
-        learner.setParams(weightCol="count", regParam=SHRINKAGE / n_tickets)
-        Pipeline(stages=[encoder, learner]).fit(examples).save(model_folder)
+        summary = examples.agg(F.count("*"), F.sum("count"), F.min("label"), F.max("label"))
+        n_examples, n_tickets, least, greatest = summary.first()
+        if least == greatest:
+            log.warning("the tickets teach nothing: the model gives every ticket the same answer")
+            constant = float(unknown if least is None else least)
+            statement = f"SELECT *, {constant!r}D AS prediction FROM __THIS__"
+            PipelineModel([SQLTransformer(statement=statement)]).save(model_folder)
+            return
+        # One name per coefficient, so this is no larger than the model itself.
+        categories = examples.select(F.explode("traits")).distinct().toArrow()[0].to_pylist()
+        encoder = CountVectorizerModel.from_vocabulary(sorted(categories), "traits", "features")
+        learner.setWeightCol("count").setRegParam(SHRINKAGE / n_tickets)
+        dealt = examples.repartition(1 + n_examples // EXAMPLES_PER_TASK, "traits")
+        ordered = dealt.sortWithinPartitions("traits", "label")
+        Pipeline(stages=[encoder, learner]).fit(ordered).save(model_folder)
 
 
 def _score(tickets: DataFrame, model_folder: str, name: str, value: Column) -> DataFrame:
     scored = PipelineModel.load(model_folder).transform(tickets.withColumn("traits", _traits()))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
     return scored.select(*tickets.columns, F.round(value, STABLE_DIGITS).alias(name))

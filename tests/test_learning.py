@@ -15,6 +15,7 @@ from flowgauge.model.queries import ticket_facts
 from tests.support import (
     assert_same_rows,
     defined_result,
+    frame,
     land_all,
     log_of,
     rows_of,
@@ -65,6 +66,26 @@ def test_a_model_scores_odd_tickets_and_sees_nothing_of_newer_ones(
     assert ((0 < values) & (values < (1 if name == "rework_risk" else np.inf))).all()
 
 
+@pytest.mark.parametrize("name", forecasts.MODELS)
+def test_each_of_thousands_of_categories_has_its_effect_in_any_layout(spark, tmp_path, name):
+    train, score = forecasts.MODELS[name]
+    issues = [ticket(f"A-{n}", squad=str(n % 5000)) for n in range(20_000)]
+    is_odd = F.col("squad").cast("int") % 2
+    hours = 1.0 + 9 * is_odd
+    outcomes = {"is_rework": is_odd, "cycle_time_hours": hours, "done_at": F.col("created")}
+    predictions = []
+    for partitions in ("3", "8"):
+        session = session_with(spark, {"spark.sql.shuffle.partitions": partitions})
+        train(frame(session, "issues", issues).withColumns(outcomes), str(tmp_path / partitions))
+        asked = frame(session, "issues", [*issues[:5000], ticket("A-0", squad="unseen")])
+        scored = score(asked, str(tmp_path / partitions))
+        predictions.append(dict(scored.select("squad", scored.columns[-1]).collect()))
+    assert predictions[0] == predictions[1]
+    neutral = predictions[0].pop("unseen")
+    signs = {(int(squad) % 2, np.sign(value - neutral)) for squad, value in predictions[0].items()}
+    assert signs == {(0, -1), (1, 1)}
+
+
 @pytest.mark.parametrize("older", [0, 1])
 def test_models_answer_with_next_to_nothing_to_learn_from(spark, tmp_path, older):
     issues = [ticket("A-1")] * older + [ticket("B-1", created=forecasts.TRAIN_BEFORE)]
