@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from flowgauge.operators.frames import union_all
 from flowgauge.operators.joins import splittable
-from flowgauge.sources.scratch import Scratch, materialize
+from flowgauge.sources.scratch import Scratch, materialize, scratch_folder
 
-# However small the graph, a pass of ``longest_paths`` may make this many shortcuts.
+# A pass of ``longest_paths`` may try this many shortcuts per link, and this many in any graph.
+SHORTCUTS_PER_LINK = 32
 MIN_SHORTCUT_BUDGET = 1_000_000
 
 
@@ -55,24 +56,33 @@ def longest_paths(links: DataFrame) -> DataFrame:
     """The ``length`` of each ``node``'s longest path, and the least ``end`` of such a path.
 
     Nodes that can reach a loop have no row. A node holds its best complete path so far and one
-    open path per target it has yet to look past; it is settled when none is open. The unsettled
-    node nearest an end always settles, so once a pass settles none, the rest lead into loops.
+    open path per target it has yet to look past. When none is open it is settled: it is written to
+    the result, hands its best path to those that wait for it, and takes no further part. The
+    unsettled node nearest an end always settles, so once a pass settles none, the rest lead into
+    loops.
     """
-    scratch = Scratch(links.sparkSession)
+    spark = links.sparkSession
+    scratch, results = Scratch(spark), scratch_folder(spark)
     start = {"length": F.lit(1).cast("long"), "is_open": F.lit(True)}
     paths = links.select("node", "target").withColumns(start)
+    n_links = paths.count()
+    budget = max(SHORTCUTS_PER_LINK * n_links, MIN_SHORTCUT_BUDGET)
+    paths = scratch.keep(_without_detoured(paths, fan_out=budget // max(n_links, 1)))
     before, now = None, _Backlog.of(paths)
-    n_links = now.paths
-    while now.nodes not in (0, before):
-        fan_out = max(max(2 * n_links, MIN_SHORTCUT_BUDGET) // now.paths, 1)
-        onward = paths if now.widest <= fan_out else _without_wide_nodes(paths, fan_out)
-        outdated, scratch = scratch, Scratch(scratch.spark)
+    while True:
+        waiting = splittable(_widths(paths))
+        settled = paths.where(~F.col("is_open")).join(waiting, "node", "left_anti")
+        found = settled.select("node", "length", F.col("target").alias("end"))
+        found.write.parquet(results, mode="append")
+        if now.nodes in (0, before):
+            return spark.read.schema(found.schema).parquet(results)
+        outdated, scratch = scratch, Scratch(spark)
         with outdated:
-            paths = scratch.keep(_extend(paths, onward, longest=n_links))
+            unsettled = _handed_down(paths.join(waiting, "node", "left_semi"), settled)
+            fan_out = max(budget // now.paths, 1)
+            onward = unsettled if now.widest <= fan_out else _without_wide_nodes(unsettled, fan_out)
+            paths = scratch.keep(_extend(unsettled, onward, longest=n_links))
         before, now = now.nodes, _Backlog.of(paths)
-    looping = paths.where("is_open").select("node").distinct()
-    settled = paths.where(~F.col("is_open")).join(looping, "node", "left_anti")
-    return settled.select("node", "length", F.col("target").alias("end"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -110,6 +120,35 @@ class _Backlog(NamedTuple):
         return cls(*_widths(paths).agg(F.count("*"), F.sum("width"), F.max("width")).first())
 
 
+def _without_detoured(links: DataFrame, fan_out: int) -> DataFrame:
+    """The links, less some that lie on no longest path because two others lead the same way.
+
+    A link goes only for a detour whose first link stays, so that no loop is lost. Detours are not
+    sought through nodes with over ``fan_out`` links.
+    """
+    narrow = links.join(splittable(_widths(links).where(F.col("width") <= fan_out)), "node")
+    first, second = links.select("node", "target"), narrow.select("node", "target")
+    detours = (
+        first.toDF("node", "via")
+        .join(second.toDF("via", "target"), "via")
+        .join(links, ["node", "target"], "left_semi")
+    )
+    doubtful = detours.select("node", F.col("target").alias("via"))
+    sure = detours.join(doubtful, ["node", "via"], "left_anti")
+    return links.join(sure, ["node", "target"], "left_anti")
+
+
+def _handed_down(paths: DataFrame, settled: DataFrame) -> DataFrame:
+    """The paths, with those that were open at a ``settled`` node completed by its best one."""
+    ends = _as_next(settled).withColumn("is_open", F.lit(True))
+    return paths.join(ends, ["target", "is_open"], "left").select(
+        "node",
+        F.coalesce("next_target", "target").alias("target"),
+        (F.col("length") + F.zeroifnull("next_length")).alias("length"),
+        F.coalesce("next_is_open", "is_open").alias("is_open"),
+    )
+
+
 def _without_wide_nodes(paths: DataFrame, fan_out: int) -> DataFrame:
     """The paths, except that a node with over ``fan_out`` open ones offers only one to itself.
 

@@ -96,11 +96,31 @@ def test_longest_paths_are_found_in_few_passes(spark, writes):
 
 def test_longest_paths_stay_exact_with_hardly_any_room_for_shortcuts(spark, monkeypatch):
     monkeypatch.setattr(graphs, "MIN_SHORTCUT_BUDGET", 1)
+    monkeypatch.setattr(graphs, "SHORTCUTS_PER_LINK", 1)
     dense = named("dense", [(high, low) for high in range(9) for low in range(high)])
     links = dense + ladder(12) + LOOPS[:2]
     assert rows_of(graphs.longest_paths(as_frame(spark, links))) == walked_longest_paths(links)
 
 
+def test_densely_linked_chains_of_a_large_graph_take_few_and_shrinking_passes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MIN_SHORTCUT_BUDGET", 1)
+    sizes, keep = [], Scratch.keep
+
+    def measured(*arguments):
+        kept = keep(*arguments)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", measured)
+    band = named("band", [(n + gap, n) for n in range(48) for gap in (1, 2, 3)])
+    layers = named("layer", [(n + 3, n - n % 3 + k) for n in range(3 * 48) for k in range(3)])
+    knot = named("knot", [(0, 1), (0, 2), (1, 2), (2, 1), (1, 3), (2, 3), (4, 4), (4, 5), (6, 4)])
+    links = band + layers + knot + HUB
+    assert rows_of(graphs.longest_paths(as_frame(spark, links))) == walked_longest_paths(links)
+    assert len(sizes) <= 8
+    assert max(sizes[2:]) < len(HUB)
+
+
 def test_components_are_found_in_few_passes(spark, writes):
     links = CHAIN + HUB + LOOPS + random_links(400, 300) + CHAIN[:5] + [("alone", "alone")]
     members = defaultdict(list)
