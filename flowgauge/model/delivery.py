@@ -77,7 +77,11 @@ def delivery_model(tickets: DataFrame, projects: DataFrame) -> DataFrame:
 
 def with_assignee_names(rows: DataFrame, assignees: DataFrame) -> DataFrame:
     """Append ``assignee_name``, null for a missing or unknown id."""
-    return rows.join(assignees, "assignee_id", "left").select(*rows.columns, "assignee_name")
+    # Unassigned rows match nobody. A stand-in for their id keeps them from meeting in one task.
+    spread = F.when(F.isnull("assignee_id"), F.xxhash64(*rows.columns).cast("string"))
+    named = assignees.select(F.col("assignee_id").alias("listed_id"), "assignee_name")
+    matches = F.isnotnull("assignee_id") & (F.coalesce("assignee_id", spread) == F.col("listed_id"))
+    return rows.join(named, matches, "left").drop("listed_id")
 
 
 def sprint_calendar(issues: DataFrame, cadence: Cadence = Cadence()) -> DataFrame:

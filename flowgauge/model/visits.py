@@ -15,7 +15,7 @@ from flowgauge.workflow import STANDARD, Workflow
 def ticket_histories(changes: DataFrame, *columns: Column | str, few: bool = False) -> Histories:
     """Change-log rows in order per ticket, carrying ``to_status`` and the given columns.
 
-    Slicing reads the rows several times. If they are ``few`` among those that must be scanned to
+    Slicing reads the rows twice. If they are ``few`` among those that must be scanned to
     find them, they are written aside first.
     """
     rows = changes.select("issue_key", *LOG_ORDER, "to_status", *columns)

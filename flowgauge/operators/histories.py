@@ -55,27 +55,27 @@ class Cuts:
     def pick(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
         """Cut at every eighth row of a sample; ``None`` if no history is long enough for a cut.
 
-        About ``DRAWS_PER_SLICE * MAX_SLICES`` rows are drawn at most, whatever the input's size.
+        The rows are read once, at the rate that the smallest slices need. That sample tells how
+        many rows there are, and is thinned to about ``DRAWS_PER_SLICE * MAX_SLICES`` at most.
         """
         spark = rows.sparkSession
-        total = rows.count()
         slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
         least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(total / slices, least, DRAWS_PER_SLICE)
-        if total <= slice_rows:
-            return None
-
         whole_row = F.struct(*order, *(name for name in rows.columns if name not in (key, *order)))
         cuts = F.filter("draws", lambda _, index: (index > 0) & (index % DRAWS_PER_SLICE == 0))
-        picked = (
-            rows.sample(DRAWS_PER_SLICE / slice_rows, seed=0)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(whole_row)).alias("draws"))
-            .where(F.array_size("draws") > DRAWS_PER_SLICE)
-            .select(key, cuts.alias("cuts"))
-            .withColumn("hit_copies", _has_equal_neighbours("cuts"))
-            .toArrow()
-        )
+        drawn = rows.sample(min(DRAWS_PER_SLICE / least, 1.0), seed=0).persist()
+        try:
+            picked = (
+                drawn.sample(min(DRAWS_PER_SLICE * slices / max(drawn.count(), 1), 1.0), seed=2**32)
+                .groupBy(key)
+                .agg(F.sort_array(F.collect_list(whole_row)).alias("draws"))
+                .where(F.array_size("draws") > DRAWS_PER_SLICE)
+                .select(key, cuts.alias("cuts"))
+                .withColumn("hit_copies", _has_equal_neighbours("cuts"))
+                .toArrow()
+            )
+        finally:
+            drawn.unpersist()
         if not picked.num_rows:
             return None
         schema = rows.select(key, F.array(whole_row).alias("cuts")).schema.toNullable()
@@ -116,7 +116,7 @@ class Histories:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Histories:
-        """Slice the rows. This counts and samples them, so pass a scan or a materialized result.
+        """Slice the rows. This reads them once more, so pass a scan or a materialized result.
 
         The key and the ``order`` columns must not be null (wrap such a key in a struct), and rows
         that agree in them must be copies. No cut can divide the copies of one row; where they

@@ -81,6 +81,19 @@ def test_no_slice_holds_more_than_a_few_percent(spark, copies):
     assert sizes.agg(F.max("count")).first()[0] < N_ROWS * 0.04
 
 
+def test_placing_the_cuts_reads_each_row_once(spark):
+    session = session_with(spark, {MIN_SLICE_ROWS_SETTING: "60"})
+    rows, read = skewed_rows(session), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert Histories.of(rows.mapInArrow(counting, rows.schema), "key", ORDER).cuts
+    assert read.value == rows.count()
+
+
 def test_tens_of_thousands_of_cuts_stay_bounded_and_exact(spark):
     large_cluster = {MIN_SLICE_ROWS_SETTING: "8", "spark.sql.shuffle.partitions": "4000"}
     wide = session_with(spark, large_cluster)
