@@ -16,12 +16,14 @@ from flowgauge.audits.reconciliation import ReconciliationError, require_match
 from flowgauge.learning import forecasts
 from flowgauge.model.layers import Layers
 from flowgauge.model.queries import delivery_model, ticket_facts
-from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upsert, warehouse
+from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, sync, upsert, warehouse
 from flowgauge.registry import all_queries
 from flowgauge.session import build_session
 from flowgauge.sources.csv_output import write_csv
 from flowgauge.sources.exports import restore_files
-from flowgauge.sources.store import Snapshot, Store
+from flowgauge.sources.outbox import Outbox
+from flowgauge.sources.records import RefusedExports
+from flowgauge.sources.store import Store
 from flowgauge.sources.tables import Tables, read_landed
 from flowgauge.streaming import defects, drop_folder, status_log, tickets, visits
 from flowgauge.streaming.runner import StreamJob
@@ -60,18 +62,34 @@ ARGUMENTS = {
     "model_dir": "folder of the saved model",
     "date": "the UTC day that divides older tickets from newer ones, such as 2024-10-01",
     "statement": "a query over the landed tables and the six views",
+    "database": "catalog database that holds the landed tables and the six views",
     "--save": "write the result to this new folder instead of showing its first rows",
 }
 
+SWITCHES = {
+    "--by-header": "find each file's columns by its header instead of by position",
+    "--report-changes": "also write the rows that differ from the last publication",
+}
+
+# What a run of sync may be given, and the landed table that each is shaped like.
+SYNC_FEEDS = {
+    "issues": "issues",
+    "changes": "changelog",
+    "updates": "issue_updates",
+    "portfolio": "projects",
+}
+
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load raw CSV exports, reconcile the model and publish the five extracts."""
-    _show_publication(csv_run.run(spark, args.csv_dir, args.output_dir, args.workflow))
+    how = {"optional": args.optional, "by_header": args.by_header}
+    _show_publication(csv_run.run(spark, args.csv_dir, args.output_dir, args.workflow, **how))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load raw CSV exports into typed tables, quarantining bad lines."""
-    _show(catalog.account(catalog.load_sources(spark, args.csv_dir, args.output_dir)))
+    how = {"optional": args.optional, "by_header": args.by_header}
+    _show(catalog.account(catalog.load_sources(spark, args.csv_dir, args.output_dir, **how)))
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +109,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the five extracts from landed tables, if the reconciliation gate allows it."""
     tables = Tables(spark, args.data_dir)
     layers = Layers.over(tables.issues, tables.changelog, tables.projects, args.workflow)
-    _show_publication(extracts.publish(layers, tables.incidents, args.output_dir))
+    how = {"report_changes": args.report_changes}
+    _show_publication(extracts.publish(layers, tables.incidents, args.output_dir, **how))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +141,15 @@ def _enrol(spark: SparkSession, args: Namespace) -> None:
     print(f"rows added: {added}")
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored delivery table in line with new changes, ticket records or projects."""
+    given = {name: path for name in SYNC_FEEDS if (path := getattr(args, name))}
+    feeds = {name: read_landed(spark, path, SYNC_FEEDS[name]) for name, path in given.items()}
+    store = Store(spark, args.output_dir)
+    _tell(args.label, sync.sync(store, args.label, workflow=args.workflow, **feeds))
+    print("live tickets: {}, stored rows: {}".format(*sync.balance(store)))
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one batch of ticket records into the stored ticket table."""
     store = Store(spark, args.output_dir)
@@ -167,13 +195,26 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _deploy(spark: SparkSession, args: Namespace) -> None:
+    """Create or replace the six model views in a catalog database, for other sessions to read."""
+    warehouse.deploy_views(spark, args.database, args.workflow)
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Append one load to a table beneath the deployed views."""
+    load = read_landed(spark, args.load, args.name)
+    _tell(args.label, warehouse.land(load, args.database, args.name, args.label))
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """List an output folder's applied batches, and its current and superseded subfolders."""
-    store = Store(spark, args.output_dir)
+    store, outbox = Store(spark, args.output_dir), Outbox(spark, args.output_dir)
     print("applied", *store.applied())
-    for name, segments in store.current().segments.items():
-        print("current", name, *(f"{store.folder}/{segment.folder}" for segment in segments))
-    for folder in store.superseded():
+    stored = store.current().segments
+    for name in outbox.names():
+        segments = [f"{store.folder}/{segment.folder}" for segment in stored.get(name, [])]
+        print("current", name, *(segments or [outbox.folder_of(name)]))
+    for folder in store.superseded() + outbox.superseded():
         print("superseded", folder)
 
 
@@ -194,7 +235,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.write.parquet(args.save)
 
 
-def _show_publication(publication: Snapshot) -> None:
+def _show_publication(publication: Outbox) -> None:
     for name in extracts.NOTES:
         _show(extracts.read_note(publication, name))
     for extract in extracts.EXTRACTS:
@@ -223,19 +264,27 @@ def _parser() -> ArgumentParser:
         if names:
             command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for argument in arguments:
-            command.add_argument(argument, help=ARGUMENTS[argument])
+            if argument in SWITCHES:
+                command.add_argument(argument, action="store_true", help=SWITCHES[argument])
+            else:
+                command.add_argument(argument, help=ARGUMENTS[argument])
         if "--save" in arguments:
             command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return command
 
-    add(_run, "csv_dir", "output_dir")
-    add(_load, "csv_dir", "output_dir")
+    for handler in (_run, _load):
+        add(handler, "csv_dir", "output_dir", "--by-header").add_argument(
+            "--optional", nargs="+", default=[], choices=catalog.LOADED, help="may have no file"
+        )
     add(_restore, "data_dir", "csv_dir")
     add(_check, "data_dir")
-    add(_publish, "data_dir", "output_dir")
+    add(_publish, "data_dir", "output_dir", "--report-changes")
     add(_export, "data_dir", "output_dir", names=["changelog", "delivery", "versions"])
     add(_refresh, "data_dir", "output_dir", "load", "label")
     add(_enrol, "data_dir", "output_dir")
+    syncing = add(_sync, "output_dir", "label")
+    for feed, table in SYNC_FEEDS.items():
+        syncing.add_argument(f"--{feed}", help=f"Parquet file or folder shaped like {table}")
     add(_upsert, "data_dir", "output_dir", "load", "label")
     stream = add(_stream, "input_dir", "output_dir", names=list(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch so often, as in '5 minutes'")
@@ -243,6 +292,8 @@ def _parser() -> ArgumentParser:
     add(_score, "data_dir", "model_dir", "date", "--save", names=list(forecasts.MODELS))
     add(_query, "data_dir", "--save", names=list(all_queries()))
     add(_sql, "data_dir", "statement", "--save")
+    add(_deploy, "database")
+    add(_land, "database", "load", "label", names=warehouse.LANDED_TABLES)
     add(_status, "output_dir")
     return parser
 
@@ -259,4 +310,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except ReconciliationError as error:
         print(f"reconciliation failed: {error}", file=sys.stderr)
         return 1
+    except RefusedExports as error:
+        print(f"exports refused: {error}", file=sys.stderr)
+        return 1
     return 0

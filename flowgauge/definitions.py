@@ -32,4 +32,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over the landed tables, for the query function of this name."""
-    return MENTION.sub(lambda mention: f"(\n{definition(mention[1])})", _statements()[name])
+    return expanded(_statements()[name])
+
+
+def expanded(statement: str) -> str:
+    """A statement with those that it mentions written out."""
+    return MENTION.sub(lambda mention: f"(\n{definition(mention[1])})", statement)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 KEY_SEPARATOR = "-"
 
+TICKETS_PER_BLOCK = 4096
+TICKET_BLOCKS = 4096
+
 
 def project_key(issue_key: Column | str = "issue_key") -> Column:
     """A ticket key up to its first hyphen; the whole key if it has none."""
@@ -27,6 +31,15 @@ def strict_project_key(issue_key: Column | str = "issue_key") -> Column:
     return F.when(has_prefix, project_key(issue_key)).when(~has_prefix, "")
 
 
+def ticket_block(issue_key: Column | str = "issue_key") -> Column:
+    """Which of ``TICKET_BLOCKS`` blocks holds a ticket, by the number that ends its key.
+
+    Trackers number tickets as they are created, so those that change together share a few blocks.
+    """
+    number = F.substring_index(issue_key, KEY_SEPARATOR, -1).try_cast("long")
+    return F.pmod(F.floor(F.zeroifnull(number) / TICKETS_PER_BLOCK), F.lit(TICKET_BLOCKS))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -61,3 +74,14 @@ def format_time(time: Column | str) -> Column:
     """A ``timestamp_ntz`` in the sources' text form, fractions of a second dropped."""
     whole_seconds = F.substring_index(as_column(time).cast("string"), ".", 1)
     return F.concat(F.replace(whole_seconds, F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def row_text(columns: Mapping[str, str]) -> Column:
+    """Columns of the given types joined by ``|``: null as empty, and doubles with one decimal."""
+
+    def shown(name: str, kind: str) -> Column:
+        value = F.col(name).cast("decimal(18,1)") if kind == "double" else F.col(name)
+        text = format_time(value) if kind == "timestamp_ntz" else value.cast("string")
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws("|", *(shown(name, kind) for name, kind in columns.items()))

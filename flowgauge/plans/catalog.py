@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.operators.frames import sums, union_all
+from flowgauge.functions.text import row_text
+from flowgauge.operators.frames import local_frame, sums, union_all
 from flowgauge.session import side_by_side
-from flowgauge.sources.exports import read_lines
-from flowgauge.sources.records import SOURCES, Source, accepted, headers, rejected
+from flowgauge.sources.exports import read_lines, sort_files
+from flowgauge.sources.records import SOURCES, RefusedExports, Source, accepted, headers, rejected
 from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.store import Snapshot, Store, Table
 from flowgauge.sources.tables import SCHEMAS
@@ -23,35 +25,82 @@ QUARANTINE = Table(
 )
 HEADERS = Table(
     "headers",
-    {"source_name": "string", "file_name": "string", "header": "string", "as_declared": "boolean"},
+    {
+        **dict.fromkeys(["source_name", "file_name", "header"], "string"),
+        "as_declared": "boolean",
+        "unknown": "array<string>",
+    },
 )
+UNMATCHED = Table("unmatched_files", {"file_name": "string"})
 
 
-def load_sources(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
-    """Replace the typed tables, the quarantine and the list of headers, all in one step.
+def load_sources(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    *,
+    optional: Collection[str] = (),
+    by_header: bool = False,
+) -> Snapshot:
+    """Replace the typed tables, the quarantine and the reports on the files, all in one step.
 
-    A bad line is set aside with its reason, and never stops the load. Fields are taken by
-    position, so a file whose header differs from the declared one is loaded, but reported.
+    A bad line is set aside with its reason, and never stops the load. Fields are taken by position,
+    or ``by_header`` wherever each file has them. Headers that differ from the declared ones, their
+    unknown columns, and files that fit no source are reported.
+
+    ``RefusedExports`` is raised, and nothing replaced, if a source that is not ``optional`` has no
+    file, a file fits several sources, or a header to bind by lacks or repeats a declared column.
     """
-    store = Store(spark, output_folder)
+    store, unmatched = Store(spark, output_folder), sort_files(spark, input_folder).get(None, [])
+    if unmatched:
+        log.warning("%d files fit no source, such as %s", len(unmatched), unmatched[0])
     with Scratch(spark) as scratch, store.batch("load") as batch:
         lines = read_lines(input_folder, scratch)
-        parsed = {source.name: source.parse(lines) for source in SOURCES}
-        contents = [(LOADED[name], accepted(rows)) for name, rows in parsed.items()]
-        contents += [(QUARANTINE, rejected(*parsed.values())), (HEADERS, headers(lines))]
+        layouts = scratch.keep(headers(lines))
+        _inspect(layouts, optional, by_header)
+        parsed = {s.name: s.parse(lines, layouts if by_header else None) for s in SOURCES}
+        contents = [
+            *((LOADED[name], accepted(rows)) for name, rows in parsed.items()),
+            (QUARANTINE, rejected(*parsed.values())),
+            (HEADERS, layouts),
+            (UNMATCHED, local_frame(spark, list(zip(unmatched)), "file_name string")),
+        ]
         side_by_side(spark, lambda content: batch.replace(*content), contents)
-    odd = batch.read(HEADERS).where(~F.col("as_declared")).first()
-    if odd:
-        log.warning("%s has the header %r; see the headers table", odd.file_name, odd.header)
     return store.current()
 
 
+def _inspect(layouts: DataFrame, optional: Collection[str], by_header: bool) -> None:
+    """Refuse or warn, naming per source the first file that gives cause."""
+    file = F.struct("file_name", "header", "unbound")
+    sources = layouts.groupBy("source_name").agg(
+        F.min(F.when(~F.col("as_declared"), file)), F.min(F.when(F.size("unbound") > 0, file))
+    )
+    found = {name: files for name, *files in sources.collect()}
+    if missing := [name for name in LOADED if name not in found and name not in optional]:
+        raise RefusedExports(f"there is no file of {', '.join(missing)}")
+    for odd, unfit in found.values():
+        if unfit and by_header:
+            raise RefusedExports(f"{unfit.file_name} lacks or repeats {', '.join(unfit.unbound)}")
+        if odd:
+            log.warning("%s has the header %r; see the headers table", odd.file_name, odd.header)
+
+
 def register(catalog: Snapshot, prefix: str = "") -> None:
-    """Make the loaded tables, the quarantine and the headers queryable by name from SQL."""
-    for table in (*LOADED.values(), QUARANTINE, HEADERS):
+    """Make the loaded tables, the quarantine and the reports queryable by name from SQL."""
+    for table in (*LOADED.values(), QUARANTINE, HEADERS, UNMATCHED):
         catalog.read(table).createOrReplaceTempView(prefix + table.name)
 
 
+def read_as_text(catalog: Snapshot) -> DataFrame:
+    """Every loaded row as one ``row_text``, which makes two loads easy to compare."""
+    return union_all(
+        catalog.read(LOADED[source.name]).select(
+            F.lit(source.name).alias("source_name"), row_text(source.columns).alias("row_text")
+        )
+        for source in SOURCES
+    )
+
+
 def account(catalog: Snapshot) -> DataFrame:
     """Per source with a file: its files, loaded and rejected lines, null cells and time span."""
     files = catalog.read(HEADERS).groupBy("source_name")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,19 +11,29 @@ from flowgauge.model.layers import Layers
 from flowgauge.operators.ranking import latest_per_key
 from flowgauge.plans.catalog import LOADED, load_sources
 from flowgauge.plans.extracts import publish
-from flowgauge.sources.store import Snapshot
+from flowgauge.sources.outbox import Outbox
 from flowgauge.workflow import STANDARD, Workflow
 
 
 def run(
-    spark: SparkSession, input_folder: str, output_folder: str, workflow: Workflow = STANDARD
-) -> Snapshot:
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    workflow: Workflow = STANDARD,
+    *,
+    optional: Collection[str] = (),
+    by_header: bool = False,
+) -> Outbox:
     """Load the exports into ``sources`` and publish into ``extracts``, both in the output folder.
 
     Where a ticket or a project key was exported more than once, its last line counts. The order
     of the lines also breaks ties between changes at one instant. Returns the publication.
+
+    A source that the extracts read must have a file unless it is named as ``optional``, since the
+    gate would pass on no rows at all. See ``load_sources`` for all that is refused.
     """
-    catalog = load_sources(spark, input_folder, f"{output_folder}/sources")
+    sources, optional = f"{output_folder}/sources", {*optional, "sprints"}
+    catalog = load_sources(spark, input_folder, sources, optional=optional, by_header=by_header)
     loaded = {name: catalog.read(table) for name, table in LOADED.items()}
     layers = Layers.over(
         _last_line_per(loaded["issues"], "issue_key"),

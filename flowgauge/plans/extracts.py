@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.audits.reconciliation import RESULT_COLUMNS, require_match, run_checks
 from flowgauge.functions.rounding import tenths
+from flowgauge.functions.text import row_text
 from flowgauge.model.delivery import MODEL_COLUMNS
 from flowgauge.model.layers import Layers
 from flowgauge.operators.frames import local_frame, union_all
 from flowgauge.reports import dashboard, flow, quality
 from flowgauge.session import side_by_side
 from flowgauge.sources.csv_output import read_csv, write_csv
+from flowgauge.sources.outbox import Outbox
 from flowgauge.sources.scratch import Scratch
-from flowgauge.sources.store import Snapshot, Store
 from flowgauge.sources.tables import ddl
 
 MANIFEST_COLUMNS = {
@@ -30,6 +31,9 @@ MANIFEST_COLUMNS = {
 # What is written beside the extracts: their sizes as read back, and the gate's results.
 NOTES = {"manifest": MANIFEST_COLUMNS, "checks": RESULT_COLUMNS}
 
+TEXT_COLUMNS = {"extract_name": "string", "row_text": "string"}
+CHANGES, CHANGE_COLUMNS = "changes", {**TEXT_COLUMNS, "n_before": "bigint", "n_after": "bigint"}
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -46,9 +50,9 @@ class Extract:
     columns: Mapping[str, str]
     control: str
 
-    def read(self, publication: Snapshot) -> DataFrame:
+    def read(self, publication: Outbox) -> DataFrame:
         """The rows in the published files."""
-        return read_csv(publication.store.spark, publication.folder_of(self.name), self.columns)
+        return read_csv(publication.spark, publication.folder_of(self.name), self.columns)
 
 
 def sorted_model(model: DataFrame) -> DataFrame:
@@ -114,46 +118,60 @@ EXTRACTS = (
 )
 
 
-def publish(layers: Layers, incidents: DataFrame, output_folder: str) -> Snapshot:
-    """Build the model, reconcile it, and replace the folder's publication with a new one.
+def publish(
+    layers: Layers, incidents: DataFrame, output_folder: str, *, report_changes: bool = False
+) -> Outbox:
+    """Build the model, reconcile it, and replace each extract at ``<output_folder>/<name>``.
 
-    The manifest and the check results are written beside the extracts. If the job stops, or a
-    blocking check raises ``ReconciliationError``, the earlier publication stays as it was.
+    The manifest and the check results are written beside the extracts. So is, on request and from
+    then on, a report of the rows that changed. If the job stops while writing, or a blocking check
+    raises ``ReconciliationError``, the earlier publication stays as it was.
     """
     spark = incidents.sparkSession
-    store = Store(spark, output_folder)
-    with Scratch(spark) as scratch, store.batch("publication") as batch:
+    publication = Outbox(spark, output_folder)
+    with Scratch(spark) as scratch, publication.replacing() as draft:
         layers = layers.built(scratch)
         results = run_checks(layers).collect()
         require_match(results)
 
         def write(extract: Extract) -> tuple:
-            write_csv(extract.build(layers, incidents), batch.new_folder(extract.name))
+            write_csv(extract.build(layers, incidents), draft.folder_of(extract.name))
             total = F.coalesce(F.sum(tenths(extract.control)), F.lit(0)) / 10
-            return extract.name, True, *extract.read(batch).agg(F.count("*"), total).first()
+            return extract.name, True, *extract.read(draft).agg(F.count("*"), total).first()
 
         notes = {"manifest": side_by_side(spark, write, EXTRACTS), "checks": results}
         for name, few_rows in notes.items():
             one_file = local_frame(spark, few_rows, ddl(NOTES[name])).coalesce(1)
-            write_csv(one_file, batch.new_folder(name))
-    return store.current()
-
-
-def read_note(publication: Snapshot, name: str) -> DataFrame:
-    """The publication's ``manifest`` or its ``checks``."""
-    return read_csv(publication.store.spark, publication.folder_of(name), NOTES[name])
-
-
-def read_as_text(publication: Snapshot) -> DataFrame:
-    """Every published row as one ``row_text``, which makes two publications easy to compare."""
-
-    def shown(name: str, kind: str) -> Column:
-        value = F.col(name).cast("decimal(18,1)") if kind == "double" else F.col(name)
-        return F.coalesce(value.cast("string"), F.lit(""))
-
-    def lines(extract: Extract) -> DataFrame:
-        text = F.concat_ws("|", *(shown(name, kind) for name, kind in extract.columns.items()))
-        name = F.lit(extract.name).alias("extract_name")
-        return extract.read(publication).select(name, text.alias("row_text"))
-
-    return union_all(map(lines, EXTRACTS))
+            write_csv(one_file, draft.folder_of(name))
+        if report_changes or CHANGES in publication.names():
+            write_csv(changed_rows(publication, draft), draft.folder_of(CHANGES))
+    return publication
+
+
+def read_note(publication: Outbox, name: str) -> DataFrame:
+    """The publication's ``manifest``, its ``checks`` or its ``changes``."""
+    columns = CHANGE_COLUMNS if name == CHANGES else NOTES[name]
+    return read_csv(publication.spark, publication.folder_of(name), columns)
+
+
+def read_as_text(publication: Outbox) -> DataFrame:
+    """Every published row as one ``row_text``. An extract that was never published has none."""
+    published = publication.names()
+    lines = [
+        extract.read(publication).select(F.lit(extract.name), row_text(extract.columns))
+        for extract in EXTRACTS
+        if extract.name in published
+    ]
+    nothing = local_frame(publication.spark, [], ddl(TEXT_COLUMNS))
+    return union_all(rows.toDF(*TEXT_COLUMNS) for rows in [*lines, nothing])
+
+
+def changed_rows(before: Outbox, after: Outbox) -> DataFrame:
+    """The rows of which two publications hold different numbers. An altered row shows twice."""
+    is_later = F.col("is_later").isNotNull()
+    return (
+        union_all([read_as_text(before), read_as_text(after).withColumn("is_later", F.lit(True))])
+        .groupBy(*TEXT_COLUMNS)
+        .agg(F.count_if(~is_later).alias("n_before"), F.count_if(is_later).alias("n_after"))
+        .where("n_before <> n_after")
+    )

@@ -1,4 +1,4 @@
-"""Single tables handed to other tools. Each run replaces the folder's earlier one as a whole."""
+"""Single tables handed to other tools. Each run replaces ``<output_folder>/<name>`` as a whole."""
 
 from __future__ import annotations
 
@@ -10,15 +10,15 @@ from flowgauge.model.changes import SIDES
 from flowgauge.model.versions import dated_versions
 from flowgauge.plans.extracts import sorted_model
 from flowgauge.sources.csv_output import read_csv, write_csv
-from flowgauge.sources.store import Store, Table
+from flowgauge.sources.outbox import Outbox
 
 
 def export_csv(rows: DataFrame, output_folder: str, name: str, *partition_by: str) -> DataFrame:
     """Replace the CSV files stored under ``name``. Returns the rows as read back from them."""
-    spark = rows.sparkSession
-    with Store(spark, output_folder).batch("export") as batch:
-        write_csv(rows, batch.new_folder(name), *partition_by)
-    return read_csv(spark, batch.folder_of(name), dict(rows.dtypes))
+    outbox = Outbox(rows.sparkSession, output_folder)
+    with outbox.replacing() as draft:
+        write_csv(rows, draft.folder_of(name), *partition_by)
+    return read_csv(outbox.spark, outbox.folder_of(name), dict(rows.dtypes))
 
 
 def export_delivery(model: DataFrame, output_folder: str) -> DataFrame:
@@ -44,6 +44,7 @@ def export_changelog(changelog: DataFrame, output_folder: str) -> DataFrame:
 
 def store_versions(updates: DataFrame, output_folder: str) -> DataFrame:
     """Replace the dated history of the tickets, a Parquet table. Returns it as stored."""
-    versions = dated_versions(updates)
-    with Store(updates.sparkSession, output_folder).batch("history") as batch:
-        return batch.replace(Table("issue_versions", dict(versions.dtypes)), versions)
+    outbox, name = Outbox(updates.sparkSession, output_folder), "issue_versions"
+    with outbox.replacing() as draft:
+        dated_versions(updates).write.parquet(draft.folder_of(name))
+    return outbox.spark.read.parquet(outbox.folder_of(name))

@@ -6,26 +6,36 @@ Each returns what it wrote, as read back. To keep the output, call the job with
 from __future__ import annotations
 
 import logging
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.audits.reconciliation import ReconciliationError
+from flowgauge.functions.durations import moment
+from flowgauge.functions.sql_functions import sql_text
 from flowgauge.model.layers import Layers
 from flowgauge.model.queries import cycle_time, delivery_model
 from flowgauge.operators.frames import local_frame
 from flowgauge.plans import catalog, csv_run, extracts, handoffs, refresh, upsert, warehouse
 from flowgauge.plans.loads import loads_by
 from flowgauge.sources.exports import unpacked
+from flowgauge.sources.outbox import Outbox
 from flowgauge.sources.positions import in_file_order, with_origin
 from flowgauge.sources.records import SOURCES, rejected
 from flowgauge.sources.scratch import Scratch, scratch_folder
-from flowgauge.sources.store import Snapshot, Store
+from flowgauge.sources.store import Store
 from flowgauge.sources.tables import Tables, ddl
 from flowgauge.workflow import STANDARD, Workflow
 
 log = logging.getLogger(__name__)
 
+FIRST_LOAD_BEFORE = datetime(2024, 10, 1)
+
+# An archive is replayed as it is, even if it lacks some of the sources.
+ANY_SOURCE = tuple(catalog.LOADED)
+
 DELIVERY_WITH_REVIEW_HOURS = """
     SELECT *
     FROM vw_squad_delivery
@@ -43,14 +53,15 @@ def csv_to_extracts(spark: SparkSession, data_dir: str, workflow: Workflow = STA
     # One name per source leaves the files in export order, whatever they were once called.
     one_name = F.concat("source_name", F.lit(".csv"))
     with unpacked(Tables(spark, data_dir).export_lines.withColumn("file_name", one_name)) as folder:
-        publication = csv_run.run(spark, folder, scratch_folder(spark), workflow)
+        output = scratch_folder(spark)
+        publication = csv_run.run(spark, folder, output, workflow, optional=ANY_SOURCE)
     return extracts.read_as_text(publication)
 
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV exports as exported_issues and so on, and account for every line."""
     with unpacked(Tables(spark, data_dir).export_lines) as folder:
-        loaded = catalog.load_sources(spark, folder, scratch_folder(spark))
+        loaded = catalog.load_sources(spark, folder, scratch_folder(spark), optional=ANY_SOURCE)
     catalog.register(loaded, prefix="exported_")
     return catalog.account(loaded)
 
@@ -64,11 +75,14 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("line_text").withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def _publish(spark: SparkSession, data_dir: str, workflow: Workflow) -> Snapshot | None:
-    tables = Tables(spark, data_dir)
-    layers = Layers.over(tables.issues, tables.changelog, tables.projects, workflow)
+def _publish(
+    tables: Tables, workflow: Workflow, folder: str, updated: DataFrame | None = None
+) -> Outbox | None:
+    """Publish if the gate allows it. With ``updated`` tickets, also report what they change."""
+    issues = tables.issues if updated is None else updated
+    layers = Layers.over(issues, tables.changelog, tables.projects, workflow)
     try:
-        return extracts.publish(layers, tables.incidents, scratch_folder(spark))
+        return extracts.publish(layers, tables.incidents, folder, report_changes=issues is updated)
     except ReconciliationError as error:
         log.warning("nothing was published: %s", error)
         return None
@@ -78,7 +92,7 @@ def publish_extracts(
     spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
 ) -> DataFrame:
     """Publish the five extracts if the gate allows it, and give the manifest either way."""
-    publication = _publish(spark, data_dir, workflow)
+    publication = _publish(Tables(spark, data_dir), workflow, scratch_folder(spark))
     if publication is None:
         withheld = [(extract.name, False, None, None) for extract in extracts.EXTRACTS]
         return local_frame(spark, withheld, ddl(extracts.MANIFEST_COLUMNS))
@@ -87,12 +101,27 @@ def publish_extracts(
 
 def published_rows(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:
     """Publish the five extracts and give all their rows as text; none if the gate stops them."""
-    publication = _publish(spark, data_dir, workflow)
+    publication = _publish(Tables(spark, data_dir), workflow, scratch_folder(spark))
     if publication is None:
-        return local_frame(spark, [], "extract_name string, row_text string")
+        return local_frame(spark, [], ddl(extracts.TEXT_COLUMNS))
     return extracts.read_as_text(publication)
 
 
+def publication_changes(
+    spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """Publish the extracts before and after the ticket updates, and give the rows that changed."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark)
+    _publish(tables, workflow, folder)
+    tickets = Store(spark, scratch_folder(spark))
+    upsert.seed(tickets, tables.issues)
+    upsert.upsert(tickets, tables.issue_updates, "all")
+    publication = _publish(tables, workflow, folder, upsert.read(tickets))
+    if publication is None:
+        return local_frame(spark, [], ddl(extracts.CHANGE_COLUMNS))
+    return extracts.read_note(publication, extracts.CHANGES)
+
+
 def delivery_extract(
     spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
 ) -> DataFrame:
@@ -153,3 +182,31 @@ def view_sizes(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
     warehouse.define_views(Tables(spark, data_dir), workflow)
     counts = (f"SELECT '{v}' AS view_name, count(*) AS n_rows FROM {v}" for v in warehouse.VIEWS)
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def shared_views(
+    spark: SparkSession,
+    data_dir: str,
+    workflow: Workflow = STANDARD,
+    first_load_before: datetime = FIRST_LOAD_BEFORE,
+) -> DataFrame:
+    """Deploy the views in the catalog, and total them from another session around a later load."""
+    tables, reader, database = Tables(spark, data_dir), spark.newSession(), f"trial_{uuid4().hex}"
+    is_early = F.col("loaded_at") < moment(first_load_before)
+
+    def totals_after(load: DataFrame, stage: str) -> list[tuple]:
+        warehouse.land(load, database, "changelog", stage)
+        totals = warehouse.control_totals(reader, database, workflow).collect()
+        return [(stage, *view) for view in totals]
+
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(scratch_folder(spark))}")
+    try:
+        warehouse.deploy_views(spark, database, workflow)
+        for name in ("issues", "projects"):
+            warehouse.land(tables.read(name), database, name, "all")
+        rows = totals_after(tables.changelog.where(is_early), "before")
+        rows += totals_after(tables.changelog.where(~is_early), "after")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    columns = "stage string, view_name string, n_rows bigint, control_total bigint"
+    return local_frame(spark, rows, columns)

@@ -4,7 +4,8 @@ Beside its metrics a ticket keeps its first start and completion. These only eve
 and rework is never undone, so a run needs no history and loads may come in any order.
 
 Changes to keys that the table lacks are left out, as they are in the delivery model. ``enrol``
-takes in the tickets that were created after the table was seeded.
+takes in the tickets that were created after the table was seeded. Where tickets also move or go,
+or the portfolio changes, use ``sync`` instead.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.model.changes import milestones
+from flowgauge.model.changes import milestones, status_changes
 from flowgauge.model.delivery import MODEL_COLUMNS, with_milestones, with_priority
 from flowgauge.plans.loads import arrival_period
 from flowgauge.sources.store import Batch, Store, Table
 from flowgauge.workflow import STANDARD, Workflow
 
 FROM_HISTORY = {"refreshed_in": "date", "started_at": "timestamp_ntz", "done_at": "timestamp_ntz"}
-DELIVERY = Table("delivery", {**MODEL_COLUMNS, **FROM_HISTORY}, key=["issue_key"])
+DELIVERY = Table("delivery", {**MODEL_COLUMNS, **FROM_HISTORY}, key=["issue_key"], by_ticket=True)
 
 # How a stored value and the one found in a load combine.
 COMBINE = {
@@ -46,7 +47,12 @@ def seed(store: Store, issues: DataFrame, projects: DataFrame) -> bool:
 
 def refresh(store: Store, load: DataFrame, label: str, workflow: Workflow = STANDARD) -> bool:
     """One run: merge a load of log rows, once per label. Says whether anything was written."""
-    return store.apply_once(label, lambda batch: merge(batch, load, workflow))
+    keys = status_changes(load, workflow).select("issue_key").distinct()
+
+    def write(batch: Batch) -> None:
+        batch.add(DELIVERY, merged(batch.lookup(DELIVERY, keys), load, workflow))
+
+    return store.apply_once(label, write)
 
 
 def enrol(
@@ -63,13 +69,13 @@ def enrol(
         return batch.add(DELIVERY, with_priority(tickets, projects)).count()
 
 
-def merge(batch: Batch, load: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
-    """Write anew only the tickets whose status the load changes, and return their rows."""
+def merged(stored: DataFrame, load: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
+    """The new rows of those stored tickets whose status the load changes."""
     news = _found_in(load, workflow).select("issue_key", F.struct(*COMBINE).alias("new"))
     combined = {name: combine(name, f"new.{name}") for name, combine in COMBINE.items()}
     hours = workflow.hours("started_at", "done_at")
-    tickets = batch.lookup(DELIVERY, news).withColumns(combined)
-    return batch.add(DELIVERY, tickets.withColumn("cycle_time_hours", hours))
+    tickets = stored.join(news, "issue_key").withColumns(combined)
+    return tickets.withColumn("cycle_time_hours", hours)
 
 
 def read(store: Store) -> DataFrame:

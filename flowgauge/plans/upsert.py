@@ -15,7 +15,10 @@ from flowgauge.sources.tables import SCHEMAS
 
 VISIBLE = {**SCHEMAS["issues"], "outcome": "string", "updated_at": "timestamp_ntz"}
 TICKETS = Table(
-    "tickets", {**VISIBLE, "update_id": "bigint", "is_deleted": "boolean"}, key=["issue_key"]
+    "tickets",
+    {**VISIBLE, "update_id": "bigint", "is_deleted": "boolean"},
+    key=["issue_key"],
+    by_ticket=True,
 )
 
 
@@ -32,24 +35,28 @@ def seed(store: Store, issues: DataFrame) -> bool:
 
 def upsert(store: Store, updates: DataFrame, label: str) -> bool:
     """Merge one batch of records, once per label. Says whether anything was written."""
-    return store.apply_once(label, lambda batch: merge(batch, updates))
+    keys = updates.select("issue_key").distinct()
 
+    def write(batch: Batch) -> None:
+        batch.add(TICKETS, merged(batch.lookup(TICKETS, keys), updates))
 
-def merge(batch: Batch, updates: DataFrame) -> DataFrame:
-    """Write each ticket's latest record if it beats the stored one, and return those written."""
-    stored = batch.lookup(TICKETS, updates.select("issue_key").distinct()).select(
+    return store.apply_once(label, write)
+
+
+def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The new rows: each ticket's latest update, if it beats the stored row or there is none."""
+    stored = stored.select(
         "issue_key",
         F.struct(*UPDATE_ORDER).alias("stored_version"),
         (F.col("outcome") != "inserted").alias("was_seeded"),
     )
     is_newer = F.isnull("stored_version") | (F.struct(*UPDATE_ORDER) > F.col("stored_version"))
-    winners = (
+    return (
         latest_per_key(updates, ["issue_key"], UPDATE_ORDER)
         .join(stored, "issue_key", "left")
         .where(is_newer)
         .withColumn("outcome", F.when(F.col("was_seeded"), "updated").otherwise("inserted"))
     )
-    return batch.add(TICKETS, winners)
 
 
 def live(tickets: DataFrame) -> DataFrame:

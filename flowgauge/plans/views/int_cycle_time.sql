@@ -1,8 +1,4 @@
 -- Clock hours from the first start to the first completion, for tickets that were ever done.
-SELECT issue_key,
-       min(changed_at) FILTER (WHERE to_status_canon = $start) AS started_at,
-       min(changed_at) FILTER (WHERE to_status_canon = $done) AS done_at,
-       clock_hours_between(started_at, done_at) AS cycle_time_hours
-FROM stg_changelog
-GROUP BY issue_key
-HAVING done_at IS NOT NULL
+SELECT issue_key, started_at, done_at, cycle_time_hours
+FROM ($milestones)
+WHERE done_at IS NOT NULL

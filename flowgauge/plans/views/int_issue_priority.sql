@@ -1,4 +1,4 @@
 -- The portfolio's flag for the ticket's key prefix. A project listed twice doubles its tickets.
 SELECT issue_key, project_key, is_priority
-FROM (SELECT issue_key, substring_index(issue_key, '-', 1) AS project_key FROM issues)
-LEFT JOIN projects USING (project_key)
+FROM (SELECT issue_key, $project_key AS project_key FROM ${schema}issues)
+LEFT JOIN ${schema}projects USING (project_key)

@@ -1,4 +1,2 @@
 -- 1 for a ticket that was sent back at least once, else 0.
-SELECT issue_key, CAST(count_if($is_rework_move) > 0 AS INT) AS is_rework
-FROM stg_changelog
-GROUP BY issue_key
+SELECT issue_key, is_rework FROM ($milestones)

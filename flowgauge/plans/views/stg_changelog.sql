@@ -4,5 +4,5 @@ SELECT change_id,
        $canonical_to_status AS to_status_canon,
        $canonical_from_status AS from_status_canon,
        changed_at
-FROM changelog
+FROM ${schema}changelog
 WHERE field = $status_field

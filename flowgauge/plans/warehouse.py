@@ -6,56 +6,101 @@ from collections.abc import Sequence
 from importlib.resources import files
 from string import Template
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowgauge.functions.sql_functions import register_functions, sql_text
-from flowgauge.model.changes import LOG_ORDER
-from flowgauge.operators.histories import Histories
-from flowgauge.sources.tables import Tables
+from flowgauge.functions.text import KEY_SEPARATOR
+from flowgauge.sources.tables import SCHEMAS, Tables, ddl
 from flowgauge.workflow import STANDARD, Move, Workflow
 
 LANDED_TABLES = ("issues", "changelog", "projects")
 
-# In dependency order. Each is defined in the file of its name in the views folder.
-STAGING_VIEW = "stg_changelog"
-DERIVED_VIEWS = (
-    "int_cycle_time",
-    "int_time_in_status",
-    "int_rework",
-    "int_issue_priority",
-    "vw_squad_delivery",
-)
-VIEWS = (STAGING_VIEW, *DERIVED_VIEWS)
+# The views in dependency order, each with the sum by which a reader can verify what it got. Each is
+# defined in the file of its name in the views folder.
+CONTROLS = {
+    "stg_changelog": "CAST(to_status_canon = :done AS INT)",
+    "int_cycle_time": "cycle_time_hours",
+    "int_time_in_status": "hours_in_status",
+    "int_rework": "is_rework",
+    "int_issue_priority": "CAST(is_priority = 'Yes' AS INT)",
+    "vw_squad_delivery": "cycle_time_hours",
+}
+VIEWS = tuple(CONTROLS)
 
 
 def define_views(tables: Tables, workflow: Workflow = STANDARD) -> None:
-    """Create or replace the views. They show the files landed so far; call again after a load.
+    """Register the landed tables, and create or replace the views for this session.
 
-    A seventh, ``stg_changelog_linked``, gives each status change the time of the ticket's next.
-    It takes the place of a ``LEAD`` over the ticket, which would sort a busy one in one task.
+    The views are plain SQL. Defining them reads nothing, and they follow whatever is registered
+    under the tables' names later.
     """
-    spark = tables.spark
     tables.register(*LANDED_TABLES)
-    register_functions(spark)
-    _define(spark, STAGING_VIEW, workflow)
-    entries = spark.table(STAGING_VIEW).drop("from_status_canon")
-    linked = Histories.of(entries, "issue_key", LOG_ORDER).with_next(keep_copies=True)
-    linked.rows.createOrReplaceTempView(f"{STAGING_VIEW}_linked")
-    for view in DERIVED_VIEWS:
-        _define(spark, view, workflow)
-
-
-def _define(spark: SparkSession, view: str, workflow: Workflow) -> None:
-    template = Template((files("flowgauge.plans") / "views" / f"{view}.sql").read_text("utf-8"))
-    query = template.substitute(
-        status_field=sql_text(workflow.status_field),
-        start=sql_text(workflow.start),
-        done=sql_text(workflow.done),
-        canonical_to_status=_canonical("to_status", workflow),
-        canonical_from_status=_canonical("from_status", workflow),
-        is_rework_move=_is_one_of(workflow.rework_moves),
+    register_functions(tables.spark)
+    for view in VIEWS:
+        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS\n{_query(view, workflow)}")
+
+
+def deploy_views(spark: SparkSession, database: str, workflow: Workflow = STANDARD) -> None:
+    """Create or replace the views in a database, for every session that shares the catalog.
+
+    The database and the landed tables are created empty where they do not exist; see ``land``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    schema = f"{_quoted(database)}."
+    for name in LANDED_TABLES:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {schema}{name} ({ddl(SCHEMAS[name])}) "
+            "USING parquet PARTITIONED BY (load_label string)"
+        )
+    for view in VIEWS:
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}{view} AS\n{_query(view, workflow, schema)}")
+
+
+def land(rows: DataFrame, database: str, name: str, label: str) -> bool:
+    """Append a load to a deployed table, once per label. Says whether anything was written.
+
+    Each load is a partition. Sessions ask the catalog for partitions in every query, while they
+    would go on using a list of files, so readers see the load without a refresh.
+    """
+    table = f"{_quoted(database)}.{name}"
+    if not rows.sparkSession.table(table).where(F.col("load_label") == label).isEmpty():
+        return False
+    rows.select(*SCHEMAS[name], F.lit(label)).write.insertInto(table)
+    return True
+
+
+def control_totals(spark: SparkSession, database: str, workflow: Workflow = STANDARD) -> DataFrame:
+    """The rows and the control total of each deployed view, as this session sees it."""
+    totals = (
+        f"SELECT '{view}' AS view_name, count(*) AS n_rows, "
+        f"zeroifnull(sum({control})) AS control_total FROM {_quoted(database)}.{view}"
+        for view, control in CONTROLS.items()
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS\n{query}")
+    return spark.sql(" UNION ALL ".join(totals), {"done": workflow.done})
+
+
+def _query(view: str, workflow: Workflow, schema: str = "") -> str:
+    def filled(name: str, **more: str) -> str:
+        text = (files("flowgauge.plans") / "views" / f"{name}.sql").read_text("utf-8")
+        return Template(text).substitute(
+            schema=schema,
+            status_field=sql_text(workflow.status_field),
+            start=sql_text(workflow.start),
+            done=sql_text(workflow.done),
+            canonical_to_status=_canonical("to_status", workflow),
+            canonical_from_status=_canonical("from_status", workflow),
+            is_rework_move=_is_one_of(workflow.rework_moves),
+            clock_hour="24L * unix_date(CAST(changed_at AS DATE)) + hour(changed_at)",
+            project_key=f"substring_index(issue_key, {sql_text(KEY_SEPARATOR)}, 1)",
+            **more,
+        )
+
+    return filled(view, milestones=filled("milestones"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _canonical(column: str, workflow: Workflow) -> str:

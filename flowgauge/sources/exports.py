@@ -1,12 +1,13 @@
 """Folders of raw CSV exports, read as numbered lines and restored from archived ones.
 
-A file or subfolder belongs to the source that its name mentions, as in ``issues_0001.csv``,
-``site2_changelog.csv`` or ``incidents/``. Every file starts with a header. Later paths hold later
+A file or subfolder belongs to the one source that its name mentions, as in ``issues_0001.csv``,
+``site2_Changelog.csv`` or ``incidents/``. Every file starts with a header. Later paths hold later
 exports, so ``line_id`` rises through a source's files in path order.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,7 +18,7 @@ from flowgauge.operators.frames import local_frame, union_all
 from flowgauge.operators.histories import SLICE, in_slices
 from flowgauge.sources.files import Location
 from flowgauge.sources.positions import in_file_order, with_origin
-from flowgauge.sources.records import SOURCES, Source, declared_names, is_header
+from flowgauge.sources.records import SOURCES, RefusedExports, Source, declared_names, is_header
 from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.tables import SCHEMAS, ddl, stream_options
 
@@ -27,15 +28,32 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def sort_files(spark: SparkSession, folder: str) -> dict[str | None, list[str]]:
+    """The names in a folder by their source, and under ``None`` those that mention no source.
+
+    A name that mentions several is refused. Hidden files are passed over, as Spark's readers do.
+    """
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder of exports at {folder}")
+    by_source: dict[str | None, list[str]] = {}
+    for name in Location(spark, folder).children():
+        if name[0] in "_.":
+            continue
+        mentioned = [source.name for source in SOURCES if source.name in name.lower()]
+        if len(mentioned) > 1:
+            raise RefusedExports(f"{name} could hold {' or '.join(mentioned)}; rename it")
+        by_source.setdefault(mentioned[0] if mentioned else None, []).append(name)
+    return by_source
+
+
 def read_lines(folder: str, scratch: Scratch, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Every line of the sources' files, shaped like ``export_lines`` and kept in ``scratch``."""
     spark = scratch.spark
-    if not Location(spark, folder).last_match():
-        raise FileNotFoundError(f"there is no folder of exports at {folder}")
+    names, reader = sort_files(spark, folder), spark.read.options(**TEXT_OPTIONS)
     scans = [
-        _raw_lines(spark.read.options(**TEXT_OPTIONS).text(_pattern(folder, source)), source)
+        _raw_lines(reader.text([_literally(f"{folder}/{n}") for n in names[source.name]]), source)
         for source in sources
-        if Location(spark, _pattern(folder, source)).last_match()
+        if source.name in names
     ]
     if not scans:
         return local_frame(spark, [], ddl(SCHEMAS["export_lines"]))
@@ -45,7 +63,7 @@ def read_lines(folder: str, scratch: Scratch, sources: Sequence[Source] = SOURCE
 def watch(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The source's files as a stream, each taken once. Pass its batches to ``number_lines``."""
     reader = spark.readStream.options(**TEXT_OPTIONS, **stream_options(spark))
-    return _raw_lines(reader.text(_pattern(folder, source)), source)
+    return _raw_lines(reader.text(f"{folder}/*{source.name}*"), source)
 
 
 def number_lines(raw_lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -59,18 +77,22 @@ def number_lines(raw_lines: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, sources: Sequence[Source] = SOURCES) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, sources: Sequence[Source] = SOURCES, header: Column | None = None
+) -> None:
     """Write archived lines back into a new folder of CSV files, in ``line_id`` order.
 
     Each file becomes ``source_name=.../file_name=.../``, holding parts of bounded size that each
-    start with a header. No task therefore has to write the whole of a very large file.
+    start with a header. No task therefore has to write the whole of a very large file. A part that
+    has no header line of its own gets ``header``, by default the declared one.
     """
     wanted = lines.where(F.col("source_name").isin([source.name for source in sources]))
     part = ("source_name", "file_name", SLICE)
     header_first = ("is_data", "line_id")
     is_first = F.row_number().over(Window.partitionBy(*part).orderBy(*header_first)) == 1
     lacks_header = F.col("is_first") & F.col("is_data")
-    missing_header = F.when(lacks_header, F.array_join(declared_names(), ","))
+    declared = F.array_join(declared_names(), ",")
+    missing_header = F.when(lacks_header, declared if header is None else header)
     (
         in_slices(wanted, "source_name", ["line_id"])
         .withColumns({SLICE: F.lpad(F.col(SLICE).cast("string"), 6, "0"), "is_data": ~is_header()})
@@ -92,8 +114,9 @@ def unpacked(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> Iterator[
         yield folder
 
 
-def _pattern(folder: str, source: Source) -> str:
-    return f"{folder}/*{source.name}*"
+def _literally(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _raw_lines(scan: DataFrame, source: Source) -> DataFrame:

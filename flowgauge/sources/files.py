@@ -17,6 +17,15 @@ class Location:
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether a file or folder lies here."""
+        return self._fs.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The names in the folder, in order; none if it does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def is_file(self) -> bool:
         """Whether a regular file lies here."""
         return self._fs.isFile(self._path)
@@ -29,11 +38,6 @@ class Location:
         """The names that the pattern matches, in order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._path) or ()]
 
-    def last_match(self) -> str | None:
-        """The greatest name that the pattern matches, if any."""
-        entries = self._fs.globStatus(self._path)
-        return entries[-1].getPath().getName() if entries else None
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -53,6 +57,12 @@ class Location:
         if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename the file or folder. Nothing may lie at the target yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
 
 class TemporaryFolder(Location):
     """A new folder under a random name, removed when the application ends or on request.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions import evaluated_once
-from flowgauge.functions.text import parse_integer, parse_time
+from flowgauge.functions.text import ascii_lower, parse_integer, parse_time
 from flowgauge.operators.frames import union_all
 from flowgauge.sources.tables import SCHEMAS
 
@@ -30,6 +30,10 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PARSERS = {"timestamp_ntz": (parse_time, "time"), "int": (parse_integer, "points")}
 
 
+class RefusedExports(ValueError):
+    """Loading these files would give wrong or partial tables. The message says why."""
+
+
 def _split(line: Column) -> Column:
     """A line's fields, inner quotes still doubled; null if it is no well-formed record."""
     ended = F.concat(line, F.lit(","))
@@ -51,10 +55,25 @@ def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """The lines below the headers, each with the ``fields`` that ``field_text`` reads."""
+def with_fields(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """The lines below the headers, each with the ``fields`` that ``field_text`` reads.
+
+    Given the files' ``headers`` as ``layouts``, these are the declared fields in declared order.
+    """
     fields = _split(F.col("line_text"))
-    return lines.where(~is_header()).withColumn("fields", evaluated_once(fields))
+    split = lines.where(~is_header()).withColumn("fields", evaluated_once(fields))
+    if layouts is None:
+        return split
+    own_layout = layouts.select("file_id", "places", "width")
+    declared = F.transform("places", lambda place: F.get("fields", place))
+    return split.join(own_layout, _file_id() == F.col("file_id")).withColumn(
+        "fields", evaluated_once(F.when(F.array_size("fields") == F.col("width"), declared))
+    )
+
+
+def _file_id() -> Column:
+    """What the lines of one freshly read file have in common, even among files of one name."""
+    return F.col("line_id") - F.col("line_no")
 
 
 def field_text(index: int) -> Column:
@@ -91,10 +110,11 @@ class Source:
         """This source's lines."""
         return lines.where(F.col("source_name") == self.name)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
         """Each data line with its typed columns and the first ``reason``, if any, to reject it.
 
-        An empty field, quoted or not, becomes null. Nothing is trimmed.
+        An empty field, quoted or not, becomes null. Nothing is trimmed. Fields are taken by
+        position, unless ``layouts`` say where each file has them; see ``with_fields``.
         """
         texts = {name: F.nullif(field_text(n), F.lit("")) for n, name in enumerate(self.columns)}
         typed = dict(texts)
@@ -105,7 +125,7 @@ class Source:
                 typed[name] = convert(texts[name])
                 is_needed = texts[name].isNotNull() if name in self.optional else F.lit(True)
                 reason = reason.when(F.isnull(name) & is_needed, fault)
-        parsed = with_fields(self.own(lines)).withColumns(typed)
+        parsed = with_fields(self.own(lines), layouts).withColumns(typed)
         return parsed.withColumn("reason", evaluated_once(reason)).drop("fields")
 
 
@@ -146,23 +166,44 @@ def declared_names() -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header``, and whether it names its source's fields ``as_declared``."""
+    """Each file's ``header``, and whether it names its source's fields exactly ``as_declared``.
+
+    The rest ignores ASCII case: the declared fields' ``places`` among the file's ``width`` columns,
+    the fields that are ``unbound`` for being absent or repeated, and the ``unknown`` columns.
+    """
+    written = header_names("line_text")
+    names = F.transform(written, lambda name: ascii_lower(F.translate(name, BYTE_ORDER_MARK, "")))
+
+    def is_unbound(field: Column) -> Column:
+        return ~F.array_size(F.filter(names, lambda name: name == field)).eqNullSafe(1)
+
+    def place(field: Column) -> Column:
+        return F.array_position(names, field).cast("int") - 1
+
     return lines.where(is_header()).select(
         "source_name",
         "file_name",
         F.col("line_text").alias("header"),
-        header_names("line_text").eqNullSafe(declared_names()).alias("as_declared"),
+        _file_id().alias("file_id"),
+        F.transform(declared_names(), place).alias("places"),
+        F.array_size(names).alias("width"),
+        F.filter(declared_names(), is_unbound).alias("unbound"),
+        F.array_except(names, declared_names()).alias("unknown"),
+        written.eqNullSafe(declared_names()).alias("as_declared"),
     )
 
 
 def as_text_table(lines: DataFrame, default_names: Sequence[str]) -> DataFrame:
     """One source's lines as they are: names from the header, every value text, nothing inferred.
 
-    Should the files disagree, the commonest header gives the names; without any, the defaults do.
-    Lines that are no well-formed record of that many fields give no row.
+    Files whose headers disagree are refused; without any file, the defaults give the names. Lines
+    that are no well-formed record of that many fields give no row.
     """
-    found = headers(lines).select(header_names("header").alias("names")).dropna()
-    header = found.groupBy("names").count().orderBy(F.desc("count"), "names").first()
-    names = header["names"] if header else default_names
+    kinds = headers(lines).groupBy(header_names("header").alias("names"))
+    found = kinds.agg(F.min("file_name").alias("file")).orderBy("file").take(2)
+    if len(found) > 1 or (found and found[0].names is None):
+        described = "; ".join(f"{kind.file} has {kind.names or 'a broken one'}" for kind in found)
+        raise RefusedExports(f"the files share no header: {described}")
+    names = found[0].names if found else default_names
     records = with_fields(lines).where(has_fields(len(names)))
     return records.select(*(field_text(index).alias(name) for index, name in enumerate(names)))

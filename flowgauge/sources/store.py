@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowgauge.functions.text import ticket_block
 from flowgauge.operators.frames import local_frame
 from flowgauge.sources.files import Location
 from flowgauge.sources.tables import ddl
@@ -30,6 +32,8 @@ log = logging.getLogger(__name__)
 
 LABEL_PATTERN = r"[A-Za-z0-9_-]+"
 
+BLOCK = "ticket_block"
+
 # This many segments of one tier are merged into one of the next. A row is thus rewritten once
 # for each eightfold growth in the number of batches, and a table keeps few segments.
 SEGMENTS_PER_TIER = 8
@@ -49,12 +53,15 @@ class Table:
         columns: names and types.
         key: if given, the rows added for a key replace those stored for it earlier.
         partition: the last column, if files are laid out by it so that filters can skip them.
+        by_ticket: whether files are laid out by the ``ticket_block`` of the ``issue_key``, so that
+            a batch opens only those that can hold its tickets.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     partition: str | None = None
+    by_ticket: bool = False
 
 
 class Segment(NamedTuple):
@@ -81,14 +88,19 @@ class Snapshot:
         """The table's rows; none if it was never written."""
         return self._current_rows(table, self.segments.get(table.name, []))
 
+    def read_versions(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, replaced ones included: all, or those in the blocks of some tickets."""
+        return self._scan(table, self.segments.get(table.name, []), near).drop("segment")
+
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """Inner-join a keyed table with narrow rows that hold each key once.
 
-        The join comes before replaced rows are weeded out, so a few keys cost only one scan.
+        Only the blocks of the wanted tickets are read, and replaced rows are weeded out after the
+        join. So the cost follows the batch and not the table.
         """
         segments = self.segments.get(table.name, [])
-        found = self._scan(table, segments).join(self.probe(table, wanted), list(table.key))
-        return _newest(found, table, segments)
+        nearby = self._scan(table, segments, wanted if table.by_ticket else None)
+        return _newest(nearby.join(self.probe(table, wanted), list(table.key)), table, segments)
 
     def probe(self, table: Table, keys: DataFrame) -> DataFrame:
         """A batch's narrow rows, ready to join the table: broadcast if it is large and they few.
@@ -101,21 +113,26 @@ class Snapshot:
         most = int(self.store.spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(MAX_BROADCAST_KEYS)))
         return F.broadcast(keys) if keys.count() <= most else keys
 
-    def folder_of(self, name: str) -> str:
-        """Where the files written through ``Batch.new_folder`` lie."""
-        if name not in self.segments:
-            raise FileNotFoundError(f"nothing is stored as {name!r} in {self.store.folder}")
-        return self._path(self.segments[name][-1])
-
     def _path(self, segment: Segment) -> str:
         return f"{self.store.folder}/{segment.folder}"
 
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        spark, schema = self.store.spark, ddl({**table.columns, "segment": "string"})
-        if not segments:
-            return local_frame(spark, [], schema)
+    def _scan(
+        self, table: Table, segments: Sequence[Segment], near: DataFrame | None = None
+    ) -> DataFrame:
+        spark, columns = self.store.spark, {**table.columns, "segment": "string"}
+        paths = list(map(self._path, segments))
+        if paths and near is not None:
+            blocks = {f"{BLOCK}={n}" for n in near.agg(F.collect_set(ticket_block())).first()[0]}
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in Location(spark, path).children()
+                if name in blocks
+            ]
+        if not paths:
+            return local_frame(spark, [], ddl(columns))
         reader = spark.read.option("basePath", f"{self.store.folder}/{table.name}")
-        return reader.schema(schema).parquet(*map(self._path, segments))
+        return reader.schema(ddl(columns)).parquet(*paths).select(*columns)
 
     def _current_rows(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         return _newest(self._scan(table, segments), table, segments)
@@ -145,11 +162,6 @@ class Batch(Snapshot):
         self.segments[table.name] = [self._write(table, rows)]
         return self.read(table)
 
-    def new_folder(self, name: str) -> str:
-        """A path for files of any format, which replace those stored under this name."""
-        self.segments[name] = [self._new_segment(name)]
-        return self.folder_of(name)
-
     def _new_segment(self, name: str, tier: int = 0) -> Segment:
         # Names sort in the order of writing. The random part tells attempts at one batch apart.
         serial = f"{self.number:09d}-{next(self._writes):03d}"
@@ -158,7 +170,11 @@ class Batch(Snapshot):
     def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> Segment:
         segment = self._new_segment(table.name, tier)
         declared = (f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items())
-        rows.selectExpr(*declared).write.parquet(self._path(segment), partitionBy=table.partition)
+        rows, layout = rows.selectExpr(*declared), [table.partition] if table.partition else []
+        if table.by_ticket:
+            layout = [BLOCK, *layout]
+            rows = rows.withColumn(BLOCK, ticket_block()).hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(self._path(segment))
         return segment._replace(size=Location(self.store.spark, self._path(segment)).size())
 
 
@@ -171,12 +187,10 @@ class Store:
 
     def current(self) -> Snapshot:
         """What the last complete batch left."""
-        name = self._commit("*").last_match()
-        if name is None:
-            return Snapshot(self, 0, {})
-        listed = json.loads(self._commit(name.removesuffix(".json")).read_text())
+        number = self._last_number()
+        listed = self._record(number)["segments"] if number else {}
         segments = {table: [Segment(*entry) for entry in listed[table]] for table in listed}
-        return Snapshot(self, int(name.split(".")[0]), segments)
+        return Snapshot(self, number, segments)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -184,12 +198,13 @@ class Store:
 
     def applied(self) -> list[str]:
         """The labels of the complete batches, oldest first."""
-        return [name.split(".")[1] for name in self._commit("*").matches()]
+        return [self._record(number + 1)["label"] for number in range(self._last_number())]
 
     def apply_once(self, label: str, write: Callable[[Batch], object]) -> bool:
         """Run ``write`` as a batch unless one with this label is complete. Says whether it ran."""
-        if self._commit(f"*.{_checked(label)}").last_match():
-            return False
+        for number in map(int, self._attempt(label, "[0-9]*").matches()):
+            if self._commit(number).exists() and self._record(number)["label"] == label:
+                return False
         with self.batch(label) as batch:
             write(batch)
         return True
@@ -198,11 +213,13 @@ class Store:
     def batch(self, label: str) -> Iterator[Batch]:
         """Commit what the block writes, unless it raises."""
         batch = Batch(self.current())
-        commit = self._commit(f"{batch.number:09d}.{_checked(label)}")
+        commit, attempt = self._commit(batch.number), self._attempt(label, str(batch.number))
         yield batch
-        if self._commit(f"{batch.number:09d}.*").last_match():
+        if commit.exists():
             raise RuntimeError(f"another job wrote to {self.folder} during batch {label!r}")
-        commit.create(json.dumps(batch.segments).encode())
+        if not attempt.exists():
+            attempt.create(b"")
+        commit.create(json.dumps({"label": label, "segments": batch.segments}).encode())
         log.info("committed batch %d (%s) to %s", batch.number, label, self.folder)
 
     def superseded(self) -> list[str]:
@@ -216,8 +233,23 @@ class Store:
             if f"{table}/{name}" not in used and name < f"segment={current.number + 1:09d}"
         ]
 
-    def _commit(self, name: str) -> Location:
-        return Location(self.spark, f"{self.folder}/_commits/{name}.json")
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self._commit(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda n: not self._commit(n).exists())
+
+    def _record(self, number: int) -> dict:
+        return json.loads(self._commit(number).read_text())
+
+    def _commit(self, number: int) -> Location:
+        return Location(self.spark, f"{self.folder}/_commits/{number:09d}.json")
+
+    def _attempt(self, label: str, number: str) -> Location:
+        """An empty file that says under which number a label's commit is to be looked for."""
+        return Location(self.spark, f"{self.folder}/_labels/{_checked(label)}/{number}")
 
 
 def _newest(rows: DataFrame, table: Table, segments: Sequence[Segment]) -> DataFrame:

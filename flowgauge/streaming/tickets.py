@@ -13,6 +13,7 @@ from flowgauge.operators.frames import sums, union_all
 from flowgauge.plans import refresh, upsert
 from flowgauge.reports.dashboard import squad_summary_of
 from flowgauge.reports.tallies import TALLIES, tally
+from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.store import Batch, Snapshot, Table
 from flowgauge.streaming.runner import StreamJob
 from flowgauge.workflow import STANDARD, Workflow
@@ -39,6 +40,7 @@ class LiveTotals:
         groups: the text columns to total by.
         amounts: whole numbers, the first of which counts a group's tickets.
         count: the ``groups`` and ``amounts`` of some of the table's rows.
+        merged: the table's new rows, from the stored rows of some tickets and their feed rows.
     """
 
     name: str
@@ -46,6 +48,7 @@ class LiveTotals:
     groups: Sequence[str]
     amounts: Sequence[str]
     count: Callable[[DataFrame], DataFrame]
+    merged: Callable[[DataFrame, DataFrame], DataFrame]
 
     @property
     def table(self) -> Table:
@@ -57,16 +60,19 @@ class LiveTotals:
         """Store the tickets and their totals."""
         batch.replace(self.table, self.count(batch.replace(self.tickets, tickets)))
 
-    def adjust(self, batch: Batch, changed: DataFrame) -> None:
-        """Take out what the changed tickets counted before this batch, and add what they do now."""
-        before = batch.previous.lookup(self.tickets, changed.select("issue_key").distinct())
-        taken_out = self.count(before).withColumns({name: -F.col(name) for name in self.amounts})
-        totals = (
-            union_all([batch.read(self.table), taken_out, self.count(changed)])
-            .groupBy(*self.groups)
-            .agg(*sums(*self.amounts))
-        )
-        batch.replace(self.table, totals.where(F.col(self.amounts[0]) > 0))
+    def adjust(self, batch: Batch, rows: DataFrame) -> None:
+        """Merge feed rows, take out what the changed tickets counted, and add what they do now."""
+        with Scratch(batch.store.spark) as scratch:
+            stored = scratch.keep(batch.lookup(self.tickets, rows.select("issue_key").distinct()))
+            changed = batch.add(self.tickets, self.merged(stored, rows))
+            before = self.count(stored.join(changed, "issue_key", "left_semi"))
+            taken_out = before.withColumns({name: -F.col(name) for name in self.amounts})
+            totals = (
+                union_all([batch.read(self.table), taken_out, self.count(changed)])
+                .groupBy(*self.groups)
+                .agg(*sums(*self.amounts))
+            )
+            batch.replace(self.table, totals.where(F.col(self.amounts[0]) > 0))
 
 
 def cycle_time(changelog: DataFrame, workflow: Workflow = STANDARD) -> StreamJob:
@@ -87,11 +93,16 @@ def squad_summary(
 ) -> StreamJob:
     """Keep the squad summary live from the change feed; tickets and projects stand still."""
     totals = LiveTotals(
-        "squad_tallies", refresh.DELIVERY, ["squad"], TALLIES, lambda rows: tally(rows, "squad")
+        "squad_tallies",
+        refresh.DELIVERY,
+        ["squad"],
+        TALLIES,
+        lambda rows: tally(rows, "squad"),
+        lambda stored, changes: refresh.merged(stored, changes, workflow),
     )
     return StreamJob(
         changelog.where(F.col("field") == workflow.status_field),
-        lambda batch, changes: totals.adjust(batch, refresh.merge(batch, changes, workflow)),
+        totals.adjust,
         lambda stored: squad_summary_of(stored.read(totals.table)),
         seed=lambda batch: totals.seed(batch, refresh.without_history(issues, projects)),
     )
@@ -116,11 +127,11 @@ def board_counts(updates: DataFrame, issues: DataFrame, workflow: Workflow = STA
         points = F.when(F.col("pointed") > 0, F.col("points"))
         return stored.read(totals.table).withColumn("points", points).drop("pointed")
 
-    amounts = ["tickets", "pointed", "points"]
-    totals = LiveTotals("board_counts", upsert.TICKETS, ["squad", "status"], amounts, count)
+    groups, amounts = ["squad", "status"], ["tickets", "pointed", "points"]
+    totals = LiveTotals("board_counts", upsert.TICKETS, groups, amounts, count, upsert.merged)
     return StreamJob(
         updates,
-        lambda batch, records: totals.adjust(batch, upsert.merge(batch, records)),
+        totals.adjust,
         result,
         seed=lambda batch: totals.seed(batch, upsert.before_updates(issues)),
     )

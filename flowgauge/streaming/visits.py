@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +27,13 @@ VISITS = Table(
     {**OPENED_BY, "status": "string", "entered_at": TIME, "left_at": TIME, "left_month": "string"},
     key=["change_id"],
     partition="left_month",
+    by_ticket=True,
 )
 ALERTS = Table(
     "alerts",
     {**OPENED_BY, "entered_at": TIME, "due_at": TIME, "left_at": TIME, "is_withdrawn": "boolean"},
-    key=["change_id"],
+    key=[*OPENED_BY],
+    by_ticket=True,
 )
 NOT_YET_DUE = Table("not_yet_due", {**OPENED_BY, "entered_at": TIME})
 CLOCK = Table("clock", {"changed_at": TIME})
@@ -45,8 +45,8 @@ STILL_OPEN = "open"
 def merge_visits(batch: Batch, changes: DataFrame) -> DataFrame:
     """Work status changes into the stored visits, and return the visits that are new or cut short.
 
-    Only the months that the batch reaches back to are read, and of a ticket's past only the part
-    from its earliest new change on is sorted again.
+    Only the blocks of the batch's tickets are read, in the months that it reaches back to. Of a
+    ticket's past, only the part from its earliest new change on is sorted again.
     """
     entries = changes.select("issue_key", *LOG_ORDER, "to_status", F.lit(False).alias("is_known"))
     with Scratch(batch.store.spark) as scratch:
@@ -71,7 +71,7 @@ def _known_entries(stored: Snapshot, changes: DataFrame) -> DataFrame:
     # As one grouping column, these do not tie Spark to the join's partitions, so it may split them.
     slot = F.struct("issue_key", F.when(F.col("entered_at") >= F.col("since"), F.col("change_id")))
     candidates = (
-        stored.read(replace(VISITS, key=()))
+        stored.read_versions(VISITS, near=changes)
         .where(F.col("left_month") >= changes.agg(month_of(F.min("changed_at"))).first()[0])
         .join(stored.probe(VISITS, splittable(earliest)), "issue_key")
         .where(~is_closed() | (F.col("left_at") >= F.col("since")))
@@ -119,7 +119,7 @@ def review_alerts(
             .withColumn("is_withdrawn", F.coalesce("left_at", clock) <= F.col("due_at"))
         )
         in_time = reviews.where("is_withdrawn")
-        disproved = batch.lookup(ALERTS, in_time.select("change_id"))
+        disproved = batch.lookup(ALERTS, in_time.select(*OPENED_BY))
         overdue = reviews.where(~F.col("is_withdrawn"))
         batch.add(ALERTS, union_all([overdue, disproved.withColumn("is_withdrawn", F.lit(True))]))
         batch.replace(NOT_YET_DUE, in_time.where(~is_closed()))

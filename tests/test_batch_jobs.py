@@ -21,6 +21,7 @@ from flowgauge.plans import (
 )
 from flowgauge.plans.loads import loads_by
 from flowgauge.sources.files import Location
+from flowgauge.sources.outbox import Outbox
 from flowgauge.sources.store import Store
 from flowgauge.sources.tables import Tables
 from tests.awkward import PROJECTS, awkward_tables
@@ -80,10 +81,10 @@ def test_the_csv_run_writes_sorted_extracts_even_after_a_stop(spark, export_dir,
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(extracts.flow, "bottleneck", stop)
         csv_run.run(spark, export_dir, str(tmp_path))
-    assert Store(spark, str(tmp_path / "extracts")).applied() == []
+    assert Outbox(spark, str(tmp_path / "extracts")).names() == []
 
     publication = csv_run.run(spark, export_dir, str(tmp_path))
-    assert {name: lines_in(publication, name) for name in publication.segments} == {
+    assert {name: lines_in(publication, name) for name in publication.names()} == {
         "delivery_model": [
             "issue_key,squad,sprint,issue_type,assignee_id,cycle_time_hours,is_rework,is_priority",
             "PAY-2,Payments,Sprint 10,Bug,,,0,Yes",
@@ -127,14 +128,15 @@ def test_the_csv_run_writes_sorted_extracts_even_after_a_stop(spark, export_dir,
 
 def test_a_reload_replaces_the_named_tables(spark, export_dir, tmp_path, caplog):
     output = str(tmp_path / "out")
-    catalog.register(catalog.load_sources(spark, export_dir, output), "loaded_")
+    loaded = catalog.load_sources(spark, export_dir, output, optional=["sprints"])
+    catalog.register(loaded, "loaded_")
     assert "projects.csv has the header" in caplog.text
     assert rows_of(spark.sql("SELECT project_id, status FROM loaded_projects")) == [("P1", None)]
     assert rows_of(spark.table("loaded_quarantine").drop("line_id")) == [
         ("changelog", "site_changelog.csv", 4, EXPORTS["site_changelog.csv"][3], "shape")
     ]
     (tmp_path / "incidents.csv").write_text("incident_id,project_key,sprint,priority\nI2,,,\n")
-    reloaded = catalog.load_sources(spark, str(tmp_path), output)
+    reloaded = catalog.load_sources(spark, str(tmp_path), output, optional=catalog.LOADED)
     assert rows_of(catalog.account(reloaded)) == [("incidents", 1, 1, 0, 3, None, None)]
 
 
@@ -145,17 +147,21 @@ def test_a_mistyped_input_folder_replaces_nothing(spark, tmp_path):
 
 
 def test_a_publication_outlives_a_failed_gate_and_a_stop(spark, awkward_dir, doubled_dir, tmp_path):
-    first = publish(spark, awkward_dir, tmp_path)
+    def files():
+        return {path: path.read_bytes() for path in tmp_path.glob("[!_]*/*.csv")}
+
+    first = extracts.read_as_text(publish(spark, awkward_dir, tmp_path)).toArrow()
+    first_files = files()
     with pytest.raises(ReconciliationError, match="modeled_rows"):
         publish(spark, doubled_dir, tmp_path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(extracts.flow, "bottleneck", stop)
         publish(spark, awkward_dir, tmp_path)
-    assert first.store.current().segments == first.segments
+    assert files() == first_files
 
     second = publish(spark, awkward_dir, tmp_path)
-    assert second.segments != first.segments
-    assert_same_rows(extracts.read_as_text(second), extracts.read_as_text(first))
+    assert files().keys().isdisjoint(first_files)
+    assert_same_rows(extracts.read_as_text(second), first)
 
 
 @pytest.mark.parametrize(
@@ -166,6 +172,8 @@ def test_a_publication_outlives_a_failed_gate_and_a_stop(spark, awkward_dir, dou
         "delivery_extract",
         "scheduled_refresh",
         "warehouse_views",
+        "publication_changes",
+        "shared_views",
     ],
 )
 def test_a_project_listed_twice_doubles_tickets_and_stops_publication(spark, doubled_dir, name):
@@ -176,7 +184,7 @@ def test_a_rerun_of_the_export_leaves_no_earlier_month(spark, tmp_path):
     for hours in ([0, 1000], [1000, 2000]):
         log = frame(spark, "changelog", log_of(A_1=[("Staging", hour) for hour in hours]))
         handoffs.export_changelog(log, str(tmp_path))
-    folder = Path(Store(spark, str(tmp_path)).current().folder_of("changelog"))
+    folder = tmp_path / "changelog"
     files = {file.parent.name: file.read_text().splitlines() for file in folder.glob("*/*.csv")}
     assert {month: next(csv.DictReader(lines))["changed_at"] for month, lines in files.items()} == {
         "changed_month=2024-04": "2024-04-14T16:00:00Z",

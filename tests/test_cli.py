@@ -68,17 +68,32 @@ def test_sql_sees_the_views_and_the_hour_function(spark, run, data, out):
 
 def test_check_and_publish_fail_once_a_project_is_listed_twice(run, data, out, tmp_path):
     assert "modeled_rows: expected 1, got 1" in run("check", data)
-    assert f"squad_summary {out}/" in run("publish", data, out)
+    assert f"squad_summary {out}/squad_summary\n" in run("publish", data, out, "--report-changes")
     land(tmp_path / "data", {"projects": [("P2", "Again", "A", None, "No")]})
     for arguments in (["check", data], ["publish", data, out]):
         assert "failed: modeled_rows: expected 1, got 2" in run(*arguments, status=1)
-    assert run("status", out).startswith("applied publication\n")
+    assert f"current changes {out}/changes\n" in run("status", out)
 
 
 def test_restored_files_can_be_loaded_and_run(run, data, out):
     run("restore", data, f"{out}/files")
-    assert "|incidents  |1      |1 " in run("load", f"{out}/files", f"{out}/tables")
-    assert f"bottleneck {out}/run/extracts/" in run("run", f"{out}/files", f"{out}/run")
+    assert "no file of issues" in run("run", f"{out}/files", f"{out}/run", status=1)
+    absent = ["--optional", "issues", "changelog", "sprints", "projects"]
+    assert "|incidents  |1      |1 " in run("load", f"{out}/files", f"{out}/tables", *absent)
+    printed = run("run", f"{out}/files", f"{out}/run", "--by-header", *absent)
+    assert f"bottleneck {out}/run/extracts/" in printed
+
+
+def test_sync_takes_any_of_its_feeds(run, data, out):
+    printed = run("sync", out, "monday", "--updates", f"{data}/issue_updates.parquet")
+    assert printed == "monday: applied\nlive tickets: 1, stored rows: 1\n"
+
+
+def test_deployed_views_show_a_load_once(spark, run, data):
+    run("deploy", "from_the_command_line")
+    arguments = ("land", "issues", "from_the_command_line", f"{data}/issues.parquet", "monday")
+    assert (run(*arguments), "skipped" in run(*arguments)) == ("monday: applied\n", True)
+    assert spark.table("from_the_command_line.vw_squad_delivery").count() == 1
 
 
 def test_refresh_and_upsert_skip_a_load_they_have_seen(spark, run, data, out):

@@ -9,6 +9,7 @@ import pytest
 
 from flowgauge.operators.frames import local_frame
 from flowgauge.sources import store as stores
+from flowgauge.sources.files import Location
 from flowgauge.sources.scratch import Scratch, shared_folder
 from flowgauge.sources.store import MAX_BROADCAST_KEYS_SETTING, Store, Table
 from flowgauge.sources.tables import ddl
@@ -30,8 +31,6 @@ def add(batch, table, *rows):
 
 def test_a_new_store_is_empty(store):
     assert (store.applied(), store.superseded(), rows_of(store.read(KEYED))) == ([], [], [])
-    with pytest.raises(FileNotFoundError, match="report"):
-        store.current().folder_of("report")
 
 
 def test_added_rows_replace_all_earlier_rows_of_their_key(spark, store):
@@ -63,6 +62,26 @@ def test_a_label_is_applied_once(store):
         store.apply_once("../*", stop)
 
 
+def test_a_batch_finds_its_place_without_listing_the_commits(store, monkeypatch):
+    listed, matches = [], Location.matches
+    monkeypatch.setattr(Location, "children", stop)
+    monkeypatch.setattr(Location, "matches", lambda here: listed.append(here.path) or matches(here))
+    for number in range(1, 20):
+        assert store.apply_once(f"load-{number}", lambda batch: None)
+        assert store.current().number == number
+    assert not store.apply_once("load-3", stop)
+    assert not [path for path in listed if "_commits" in path]
+
+
+def test_a_label_whose_number_went_to_another_batch_is_still_to_be_applied(store):
+    create = Location.create
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "create", lambda here, data: stop() if data else create(here, data))
+        store.apply_once("stopped", lambda batch: None)
+    assert store.apply_once("other", lambda batch: None)
+    assert store.apply_once("stopped", lambda batch: None)
+
+
 def test_a_stopped_batch_leaves_no_trace_in_any_table_and_can_be_repeated(store):
     store.apply_once("one", lambda batch: add(batch, KEYED, ("a", 1)))
     with pytest.raises(Stop), store.batch("two") as batch:
