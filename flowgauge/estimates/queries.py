@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.estimates import bootstrap, completion, regressions, sketches
+from flowgauge.estimates import backlog, bootstrap, completion, regressions, sketches
 from flowgauge.model.queries import ticket_facts
 from flowgauge.sources.scratch import scratch_folder
 from flowgauge.sources.store import Store
@@ -53,6 +53,14 @@ def completion_odds(spark: SparkSession, data_dir: str, workflow: Workflow = STA
     return completion.completion_odds(tables.issues, tables.changelog, workflow)
 
 
+def backlog_forecast(
+    spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """The weeks in which each squad clears its open tickets, with 50, 85 and 95% confidence."""
+    tables = Tables(spark, data_dir)
+    return backlog.backlog_forecast(tables.issues, tables.changelog, workflow)
+
+
 def cycle_time_drivers(
     spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
 ) -> DataFrame:

@@ -26,6 +26,9 @@ DEPENDENCE_TOLERANCE = 1e-11
 MAX_NEWTON_STEPS = 60
 SETTLED_STEP = 1e-7
 
+# Where there is none, it drives some fitted mean far below this share of the average.
+VANISHING_SHARE = 1e-12
+
 
 def cycle_time_drivers(tickets: DataFrame, projects: DataFrame) -> DataFrame:
     """Least squares for log cycle hours on priority, rework, type and size, within squads.
@@ -40,8 +43,13 @@ def cycle_time_drivers(tickets: DataFrame, projects: DataFrame) -> DataFrame:
         "log_points": F.ln("story_points"),
     }
     variables = {**terms, "log_hours": F.ln("cycle_time_hours")}
+    # Merging partial covariances leaves a residue where there should be zero, and that would pass
+    # for a real term. So a variable counts only in the squads in which it varies.
+    varies = {name: F.min(name) < F.max(name) for name in variables}
     products = {
-        f"{one}_by_{other}": F.covar_pop(one, other) * F.count("*")
+        f"{one}_by_{other}": F.when(
+            varies[one] & varies[other], F.covar_pop(one, other) * F.count("*")
+        )
         for one, other in combinations_with_replacement(variables, 2)
     }
     n_tickets, *upper = (
@@ -78,7 +86,8 @@ def incident_rate_model(tickets: DataFrame, incidents: DataFrame, sprints: DataF
 def poisson_mean(rows: DataFrame, count: str, terms: Sequence[Column]) -> Column:
     """The fitted mean of a log-linear Poisson model with an intercept, as an expression.
 
-    It is null if no unique finite fit exists. Each step of Newton's method is one aggregate.
+    It is null if no unique finite fit exists, while running out of steps is an error. Each step of
+    Newton's method is one aggregate.
     """
     terms = [F.lit(1.0), *terms]
     no_fit = F.lit(None).cast("double")
@@ -107,9 +116,12 @@ def poisson_mean(rows: DataFrame, count: str, terms: Sequence[Column]) -> Column
         best, best_likelihood = best + step, likelihood
         step = _solve(_symmetric(curvature, len(terms)), np.array(slope))
         if step is None:
-            break
+            return no_fit
         if np.abs(step).max() < SETTLED_STEP:
             return mean(best + step)
+    least = rows.agg(F.min(mean(best))).first()[0]
+    if least > VANISHING_SHARE * average:
+        raise ArithmeticError(f"the Poisson fit did not settle in {MAX_NEWTON_STEPS} steps")
     return no_fit
 
 

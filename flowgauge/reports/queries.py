@@ -104,6 +104,14 @@ def review_queue_depth(
     return reviews.review_queue_depth(tables.issues, tables.changelog, tables.sprints, workflow)
 
 
+def review_overtaking(
+    spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """Which reviews jumped their squad's queue, and which waited for priority work."""
+    tables = Tables(spark, data_dir)
+    return reviews.review_overtaking(tables.issues, tables.changelog, tables.projects, workflow)
+
+
 def reviewer_load(spark: SparkSession, data_dir: str, workflow: Workflow = STANDARD) -> DataFrame:
     """Review time per person who held the ticket meanwhile."""
     tables = Tables(spark, data_dir)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.durations import HOUR, micros_between, total_hours
+from flowgauge.functions.calendar import A_MONDAY
+from flowgauge.functions.durations import HOUR, micros_between, moment, total_hours
 from flowgauge.model.changes import LOG_ORDER, log_clock, milestones, status_changes
-from flowgauge.model.delivery import with_assignee_names
+from flowgauge.model.delivery import with_any_priority, with_assignee_names
 from flowgauge.model.visits import is_closed, ticket_histories, visits_of
 from flowgauge.operators.frames import sums
 from flowgauge.operators.histories import Histories
-from flowgauge.operators.joins import for_every_sprint, join_running_sprints
+from flowgauge.operators.joins import for_every_sprint, join_running_sprints, splittable
+from flowgauge.operators.nesting import BOUNDS, nesting_counts
 from flowgauge.sources.scratch import materialize
 from flowgauge.workflow import STANDARD, Workflow
 
@@ -88,6 +90,38 @@ def review_queue_depth(
     )
 
 
+def review_overtaking(
+    issues: DataFrame, changelog: DataFrame, projects: DataFrame, workflow: Workflow = STANDARD
+) -> DataFrame:
+    """Every closed review, with how many of its squad's it overtook and how many overtook it.
+
+    One review overtakes another if it starts strictly later and ends strictly earlier.
+    """
+    tickets = with_any_priority(issues, projects).select("issue_key", "squad", "on_priority")
+    reviews = materialize(
+        _reviews(tickets, changelog, workflow)
+        .where(is_closed())
+        .select(
+            "change_id",
+            *tickets.columns,
+            F.struct("squad").alias("queue"),
+            micros_between(moment(A_MONDAY), "entered_at").alias("start"),
+            micros_between(moment(A_MONDAY), "left_at").alias("end"),
+        )
+    )
+    weights = {"any": F.lit(1), "priority": F.col("on_priority").cast("int")}
+    counts = nesting_counts(reviews.withColumns(weights), "queue", list(weights))
+    return reviews.join(splittable(counts), ["queue", *BOUNDS]).select(
+        "change_id",
+        "issue_key",
+        "squad",
+        F.col("on_priority").alias("priority_work"),
+        F.col("any_around").alias("overtook"),
+        F.col("any_inside").alias("overtaken_by"),
+        F.col("priority_inside").alias("overtaken_by_priority"),
+    )
+
+
 def reviewer_load(
     changelog: DataFrame, assignees: DataFrame, workflow: Workflow = STANDARD
 ) -> DataFrame:

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge import Tables
-from flowgauge.estimates import queries, sketches
+from flowgauge.estimates import queries, regressions, sketches
 from flowgauge.estimates.regressions import poisson_mean
+from flowgauge.functions.text import project_key
+from flowgauge.model.delivery import ticket_facts
 from flowgauge.operators.frames import local_frame
 from flowgauge.plans.loads import loads_by
 from flowgauge.sources.store import Store
@@ -158,6 +160,52 @@ def test_no_effects_are_given_when_priority_goes_with_the_squad(spark, tmp_path)
     assert {row[1:] for row in queries.cycle_time_drivers(spark, folder).collect()} == {(None, 24)}
 
 
+@pytest.mark.parametrize("partitions", ["1", "8", "64"])
+def test_rounding_residue_is_not_taken_for_an_effect_of_priority(spark, sample_dir, partitions):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    tables = Tables(session_with(spark, settings), sample_dir)
+    tickets = ticket_facts(tables.issues.withColumn("squad", project_key()), tables.changelog)
+    effects = regressions.cycle_time_drivers(tickets.repartition("issue_key"), tables.projects)
+    assert [row.coefficient for row in effects.collect()] == [None] * 4
+
+
+def test_running_out_of_steps_is_not_reported_as_no_fit(spark, monkeypatch):
+    monkeypatch.setattr(regressions, "MAX_NEWTON_STEPS", 2)
+    rows = local_frame(spark, [(0, 1), (0, 3), (1, 0), (1, 10)], "x int, y bigint")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        poisson_mean(rows, "y", [F.col("x")])
+
+
+def exact_weeks(weekly, open_tickets, confidence):
+    one_week, still_open, weeks = np.bincount(weekly) / len(weekly), np.ones(1), 0
+    while 1 - still_open.sum() < confidence:
+        still_open, weeks = np.convolve(still_open, one_week)[:open_tickets], weeks + 1
+    return weeks
+
+
+def test_the_backlog_forecast_lies_beside_the_exact_answer(spark, tmp_path):
+    # Per squad: its open tickets, and its closings in each week before the log's last.
+    squads = {"steady": (10, [3, 3]), "rare": (40, [1, *[0] * 30]), None: (200, [9, 0, 1, 4, 0])}
+    squads |= {"clear": (0, [2]), "new": (3, [])}
+    issues, log = [ticket("new-last", squad="new")], history("new-last", ("Done", 0))
+    for squad, (n_open, weekly) in squads.items():
+        issues += [ticket(f"{squad}-open{n}", squad=squad) for n in range(n_open)]
+        for week in np.repeat(range(-len(weekly), 0), weekly).tolist():
+            issues.append(ticket(f"{squad}-{len(log)}", squad=squad))
+            log += history(issues[-1][0], ("Cancelled", 168 * week), ("Done", 0), first_id=len(log))
+    forecast = queries.backlog_forecast(spark, land_all(tmp_path, issues=issues, changelog=log))
+    found = {squad: tuple(rest) for squad, *rest in forecast.collect()}
+    assert found["clear"] == (0, 1, 0, 0, 0)
+    assert found["new"] == (3, 0, None, None, None)
+    assert found["steady"] == (10, 2, 4, 4, 4)
+    for squad in ("rare", None):
+        n_open, weekly = squads[squad]
+        assert found[squad][:2] == (n_open, len(weekly))
+        for weeks, level in zip(found[squad][2:], (0.5, 0.85, 0.95)):
+            low, high = (exact_weeks(weekly, n_open, level + slack) for slack in (-0.01, 0.01))
+            assert low <= weeks <= high
+
+
 def test_expected_incidents_meet_the_conditions_of_maximum_likelihood(spark, data_dir):
     keys = ["project_key", "sprint"]
     fit = queries.incident_rate_model(spark, data_dir).toPandas().set_index(keys).sort_index()
@@ -199,6 +247,7 @@ def test_estimates_of_empty_tables(spark, empty_dir):
         queries.approx_dwell_percentiles,
         queries.approx_active_tickets,
         queries.noisy_tickets,
+        queries.backlog_forecast,
         queries.completion_odds,
         queries.incident_rate_model,
     ):
