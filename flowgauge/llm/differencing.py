@@ -66,11 +66,12 @@ def _load(window: list[Part]) -> int:
 
 
 def _split(part: Part, length: int) -> tuple[Part, Part]:
-    return part._replace(length=length), Part(part.item, part.skipped + length, part.length - length)
+    rest = Part(part.item, part.skipped + length, part.length - length)
+    return part._replace(length=length), rest
 
 
 def _levelled(windows: list[list[Part]], capacity: int) -> list[list[Part]]:
-    """Move every window's excess into those with the most room, cutting as seldom as that allows."""
+    """Move every window's excess into those with the most room, longest part first."""
     excess: list[Part] = []
     for window in windows:
         window.sort(key=lambda part: -part.length)

@@ -41,7 +41,7 @@ def scan_licenses(
     """
     text = F.col("text").cast("string")
     keywords = F.lit(sorted({template.keyword for template in templates})).cast("array<string>")
-    may_match = let(F.lower(text), lambda lowered: F.exists(keywords, lambda k: lowered.contains(k)))
+    may_match = let(F.lower(text), lambda lower: F.exists(keywords, lambda k: lower.contains(k)))
     suspects = docs.select(F.col("doc_id").cast("long"), F.when(may_match, text).alias("text"))
     scanner = _Scanner(tuple(templates), min_coverage, min_density)
     scanned = map_rows(suspects, scanner.scan, f"doc_id bigint, matches {MATCHES}")

@@ -197,4 +197,5 @@ def _groups_of(tag: str, names: str) -> np.ndarray:
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     words |= {word.removesuffix("s") for word in words}
     by_tag = [tag in tags.split() for tags in TAG_GROUPS.values()]
-    return np.array(by_tag + [not words.isdisjoint(known.split()) for known in NAME_GROUPS.values()])
+    by_name = [not words.isdisjoint(known.split()) for known in NAME_GROUPS.values()]
+    return np.array(by_tag + by_name)

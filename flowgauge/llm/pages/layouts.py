@@ -7,6 +7,7 @@ and furniture inside the article as well as around it. The words are filler, whi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 from flowgauge.llm.pages.dom import LABEL_ATTRIBUTE
@@ -38,7 +39,8 @@ class _Layout(Random):
             body = top + column + self._some(0.4, self._sidebar) + bottom
             return f'<body {LABEL_ATTRIBUTE}="1">{self._wrapped(body)}</body>'
         if self._chance(0.5):
-            column = self._box("main", "content", self._some(0.2, self._menu, self._advert) + column)
+            opening = self._some(0.2, self._menu, self._advert)
+            column = self._box("main", "content", opening + column)
         columns = self.sample([column, self._some(0.55, self._sidebar)], 2)
         middle = "".join(columns)
         if self._chance(0.12):
@@ -48,8 +50,8 @@ class _Layout(Random):
 
     def _article(self) -> str:
         level = self.choice(["h1"] * 6 + ["h2"])
-        title = f'<{level} {LABEL_ATTRIBUTE}="1">{self._words(2, 12)}</{level}>' * self._chance(0.93)
-        lead = title + self._some(0.25, self._byline)
+        title = f'<{level} {LABEL_ATTRIBUTE}="1">{self._words(2, 12)}</{level}>'
+        lead = title * self._chance(0.93) + self._some(0.25, self._byline)
         if self._chance(0.15):
             lead = self._box("header", "banner", lead, label=1)
         tag = self.choice(["p"] * 8 + ["div", "br"])
@@ -88,7 +90,8 @@ class _Layout(Random):
     def _paragraph(self, tag: str) -> str:
         text = self._prose(self._paragraph_words)
         if self._chance(0.25):
-            text += f" {self.choice([self._link(4), f'<b>{self._words(1, 3)}</b>'])} {self._prose(9)}"
+            marked = self.choice([self._link(4), f"<b>{self._words(1, 3)}</b>"])
+            text += f" {marked} {self._prose(9)}"
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _banner(self) -> str:
@@ -189,7 +192,7 @@ class _Layout(Random):
         words = ("x" * self.randint(2, 9) for _ in range(self.randint(least, most)))
         return " ".join(words) + "." * self._chance(0.2)
 
-    def _some(self, odds: float, *makers: object) -> str:
+    def _some(self, odds: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in self.sample(makers, len(makers)) if self._chance(odds))
 
     def _size(self, usual: int) -> int:

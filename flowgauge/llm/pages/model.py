@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.llm.pages.dom import HEADINGS, Page, parse
@@ -49,18 +49,17 @@ class NodeClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NodeClassifier:
-        """Read what ``train`` saved. The rows fetched are bounded by the trees' number and depth."""
+        """Read what ``train`` saved. The trees' number and depth bound the rows fetched."""
         weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
         weight_of = dict(weights.select("treeID", "weight").collect())
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
         nodes = sorted(saved.collect(), key=lambda node: (node.treeID, node.id))
 
-        def flattened(number: int, node: object) -> tuple:
+        def flattened(number: int, node: Row) -> tuple:
             if node.leftChild < 0:
                 return 0, 0.0, number, number, node.prediction * weight_of[node.treeID]
-            root = number - node.id
-            threshold = node.split.leftCategoriesOrThreshold[0]
-            return node.split.featureIndex, threshold, root + node.leftChild, root + node.rightChild, 0.0
+            children = (number - node.id + child for child in (node.leftChild, node.rightChild))
+            return node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *children, 0.0
 
         roots = [number for number, node in enumerate(nodes) if node.id == 0]
         columns = zip(*(flattened(number, node) for number, node in enumerate(nodes)))
@@ -85,9 +84,8 @@ def train(pages: DataFrame, folder: str, training: Training = Training()) -> Nod
     landmarks leave no doubt. Without any such page the composed layouts alone are learned.
     """
     spark = pages.sparkSession
-    composed = map_rows(
-        spark.range(0, training.layout_pages, 1, TRAINING_TASKS), _compose, "page bigint, html string"
-    )
+    seeds = spark.range(training.layout_pages, numPartitions=TRAINING_TASKS)
+    composed = map_rows(seeds, _compose, "page bigint, html string")
     with Steps(spark) as steps:
         chosen = steps.keep(composed.union(_sample(pages, training.sample_pages)))
         examples = (
@@ -111,9 +109,10 @@ def train(pages: DataFrame, folder: str, training: Training = Training()) -> Nod
 
 def _sample(pages: DataFrame, size: int) -> DataFrame:
     """The pages whose ids hash lowest. The draw reads only ids, so only its pages ever move."""
-    lots = pages.select(F.xxhash64("page_id").alias("page"), F.col("html").cast("string"))
-    last = lots.select("page").orderBy("page").limit(size).agg(F.max("page")).first()[0]
-    return lots.where(F.col("page") <= last).orderBy("page", "html").limit(size)
+    lot = F.xxhash64("page_id")
+    drawn = [page_id for (page_id,) in pages.select("page_id").orderBy(lot).take(size)]
+    chosen = pages.where(F.col("page_id").isin(drawn))
+    return chosen.groupBy(lot).agg(F.min(F.col("html").cast("string")))
 
 
 def _compose(seeds: Iterator[tuple]) -> Iterator[tuple]:

@@ -70,7 +70,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents' token ids as ORC, and give each one's place and checksum as read back."""
+    """Write all documents' token ids as ORC, and read back each one's place and checksum."""
     folder = scratch_folder(spark)
     vocabulary = Vocabulary.named(TOKENIZER_FILE, TOKEN_FILE_END_ID)
     token_files.write_token_files(_documents(spark, data_dir), folder, vocabulary)

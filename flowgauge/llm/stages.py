@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every row that overlaps an item of the folder's ``benchmark``; others stay as they are."""
+    """Drop every row that overlaps an item of the folder's ``benchmark``; others stay unchanged."""
     checked = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return restored(checked.where(~F.col("is_contaminated")), docs)
 

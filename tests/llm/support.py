@@ -20,8 +20,6 @@ CLASHING = (
     *"node n_words n_removed kept overlaps spans matches ids batch shard a.b".split(),
 )
 
-PYTHON_OPERATORS = ("Python", "Pandas", "Arrow")
-
 
 def prose(seed: int, n_words: int) -> str:
     """Invented words that no other seed shares in sequence."""
@@ -59,6 +57,10 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     return {row.doc_id: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
 
 
+def runs_python(*plans: str) -> bool:
+    return any(operator in plan for plan in plans for operator in ("Python", "Pandas", "Arrow"))
+
+
 def words(text: str | None) -> list[str]:
     return regex.findall(r"[^\x20\x09-\x0D]+", text or "")
 

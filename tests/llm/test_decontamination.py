@@ -11,7 +11,7 @@ import pytest
 from flowgauge.llm import queries
 from flowgauge.llm.decontamination import MAX_BROADCAST_SEEDS, OverlapRule, find_contamination
 from flowgauge.operators.frames import local_frame
-from tests.llm.support import PYTHON_OPERATORS, by_id, documents, odd_rows, prose, replaced, terms
+from tests.llm.support import by_id, documents, odd_rows, prose, replaced, runs_python, terms
 from tests.support import session_with
 
 
@@ -27,7 +27,7 @@ def plain_overlaps(text, items):
         for shift in range(-len(item), len(found)) if len(item) >= 8 else ():
             inside = range(max(shift, 0), min(shift + len(item), len(found)))
             equal = [n for n in inside if found[n] == item[n - shift]]
-            runs = [n for n in range(len(equal) - needed + 1) if equal[n + needed - 1] - equal[n] < 16]
+            runs = [n for n, last in enumerate(equal[needed - 1 :]) if last - equal[n] < 16]
             if runs:
                 matched = equal[runs[0] : runs[-1] + needed]
                 yield item_id, matched[0], matched[-1] + 1, len(matched)
@@ -46,7 +46,7 @@ def test_seeds_find_what_all_shifts_find_with_or_without_broadcast(spark, most_s
     assert by_id(checked, "overlaps") == expected
     assert sum(map(bool, expected.values())) > 20
     assert ("BroadcastExchange" in "".join(step_plans)) == bool(most_seeds)
-    assert not [name for name in PYTHON_OPERATORS if name in "".join(step_plans)]
+    assert not runs_python(*step_plans)
 
 
 def test_any_three_of_sixteen_words_may_differ_but_not_four(spark):
@@ -68,7 +68,8 @@ def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_d
     items = [" ".join(terms(text)) for text in texts]
     normalised = {doc_id: " ".join(terms(text)) for doc_id, text, _ in sample_rows}
     quoting = {n for n, text in normalised.items() if any(item in text for item in items)}
-    flagged = set(by_id(queries.benchmark_overlaps(spark, sample_dir).where("is_contaminated"), "spans"))
+    checked = queries.benchmark_overlaps(spark, sample_dir)
+    flagged = set(by_id(checked.where("is_contaminated"), "spans"))
     assert quoting and quoting <= flagged
     assert all(any(plain_overlaps(normalised[n], enumerate(items))) for n in flagged - quoting)
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from flowgauge.llm.fuzzy_lines import are_similar, dedup_lines
 from flowgauge.operators.frames import local_frame
 from tests.llm.support import (
-    PYTHON_OPERATORS,
     by_id,
     documents,
     least_reachable,
     odd_rows,
     prose,
     replaced,
+    runs_python,
     simhash,
     terms,
 )
@@ -70,7 +70,7 @@ def test_families_split_over_many_parts_match_all_pairs_natively(spark, step_pla
     rows = [*((n, "\n".join(lines[n::60])) for n in range(60)), *odd_rows()]
     deduped = dedup_lines(documents(spark, rows), max_distance=5, min_similarity=0.9, part_size=7)
     assert by_id(deduped, "text") == dict(plainly_deduped(rows, 5, 90))
-    assert not [name for name in PYTHON_OPERATORS if name in "".join([*step_plans, plan_of(deduped)])]
+    assert not runs_python(*step_plans, plan_of(deduped))
 
 
 def test_the_first_occurrence_stays_and_wordless_lines_always_do(spark):

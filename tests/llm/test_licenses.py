@@ -39,7 +39,7 @@ def test_words_that_are_common_overall_are_aligned_within_gaps():
 
 
 def test_every_template_is_told_from_all_others_in_running_text(spark):
-    texts = [f"{prose(n, 80)} {' '.join(t.words)} {prose(-n, 80)}" for n, t in enumerate(COMMON_LICENSES)]
+    texts = [" ".join([prose(1, 80), *known.words, prose(2, 80)]) for known in COMMON_LICENSES]
     scanned = scan_licenses(documents(spark, texts))
     assert by_id(scanned, "licenses", "matches.coverage") == {
         n: ([template.license], [1.0]) for n, template in enumerate(COMMON_LICENSES)
@@ -52,7 +52,7 @@ def test_altered_repeated_and_mere_mentions(spark):
         replaced(MIT, 1, 20, 21, 60).replace("The above", "Note that the very above"): ["MIT"],
         f"{MIT}\n{MIT}\n{MIT}": ["MIT"] * 3,
         "ALL RIGHTS RESERVED, all rights reserved": ["LicenseRef-All-Rights-Reserved"] * 2,
-        "Offered under the terms of the MIT license or under CC BY-SA 4.0.": ["MIT", "CC-BY-SA-4.0"],
+        "Under the terms of the MIT license or under CC BY-SA 4.0.": ["MIT", "CC-BY-SA-4.0"],
         "under the GNU General Public License version 2": ["GPL-2.0"],
         "under the GNU General Public License, version 7": [],
         "At MIT, she lost the license under the sofa. All of her rights were never reserved.": [],

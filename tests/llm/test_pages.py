@@ -59,10 +59,12 @@ class Furniture(Random):
 
 def held_out_page(layout: str, seed: int) -> tuple[str, str]:
     random = Furniture(seed)
-    blocks = [prose(seed + n, random.choice([3, 20, 40, 90])) + "." for n in range(random.randint(2, 9))]
+    sizes = [random.choice([3, 20, 40, 90]) for _ in range(random.randint(2, 9))]
+    blocks = [prose(n, size) + "." for n, size in enumerate(sizes, seed)]
     links = "".join(f'<a href="/{n}">{prose(n, 2)}</a> ' for n in range(random.randint(2, 8)))
     body, title = "".join(f"<p>{block}</p>" for block in blocks), prose(-seed, 5)
-    return layout.format(title=title, body=body, links=links, text=random), "\n".join([title, *blocks])
+    html = layout.format(title=title, body=body, links=links, text=random)
+    return html, "\n".join([title, *blocks])
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 from flowgauge.llm.quality import QualityRules, apply_quality_rules
-from tests.llm.support import PYTHON_OPERATORS, by_id, documents, odd_rows, prose, terms, words
+from tests.llm.support import by_id, documents, odd_rows, prose, runs_python, terms, words
 from tests.support import plan_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -23,7 +23,7 @@ def plainly_judged(rows, rules=QualityRules()):
         left = text and "\n".join(x for x in lines if len(holders[host, *terms(x)]) <= limit)
         windows = [tuple(found[n : n + 5]) for n in range(len(found) - 4)]
         times = Counter(windows)
-        repeated = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+        repeated = {n + k for n, run in enumerate(windows) if times[run] > 1 for k in range(5)}
         worded = list(filter(words, lines))
         failed = len(found) < 10 or 100 * len(repeated) > 20 * len(found)
         kept = not failed and len(words(left)) >= max(10, len(found) / 4)
@@ -36,14 +36,15 @@ def test_the_sample_and_odd_rows_match_the_plain_version_natively(spark, sample_
     rows = [*sample_rows, *((*row, None) for row in odd_rows()), (9999, "a b\n" * 20_000, None)]
     judged = apply_quality_rules(documents(spark, rows))
     assert by_id(judged, *MEASURES, "kept", "text") == dict(plainly_judged(rows))
-    assert not [name for name in PYTHON_OPERATORS if name in "".join([*step_plans, plan_of(judged)])]
+    assert not runs_python(*step_plans, plan_of(judged))
 
 
 def test_measures_at_their_boundaries(spark):
     twice = "a b c d e " + "{} a b c d e"
     texts = [prose(1, 9), prose(1, 10), twice.format(prose(2, 40)), twice.format(prose(2, 39))]
     texts += ["x x x x x x", "#é😀 <>\n \n \n#é😀 <>\n#é😀 <>\r"]
-    assert list(by_id(apply_quality_rules(documents(spark, texts)).sort("doc_id"), *MEASURES).values()) == [
+    measured = by_id(apply_quality_rules(documents(spark, texts)), *MEASURES)
+    assert [measured[n] for n in range(len(texts))] == [
         (9, 54, 0, 0, 0, True),
         (10, 60, 0, 0, 0, False),
         (50, 250, 0, 0, 10, False),

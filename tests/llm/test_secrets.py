@@ -110,9 +110,9 @@ def test_no_damage_to_a_key_breaks_the_parser(key, place, damage):
 
 
 def plain_base(text):
-    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        "assign": [m.span() for m in re.finditer(assign, text) if len(m[2]) >= 8],
+        "assign": [m.span() for m in re.finditer(f"(?ia){assign}", text) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
@@ -121,7 +121,7 @@ def plain_base(text):
     return (*map(len, found.values()), sha256(listed.encode()).hexdigest(), listed)
 
 
-def test_the_query_matches_plain_patterns_on_the_sample_and_at_the_edges(spark, sample_rows, tmp_path):
+def test_the_query_matches_plain_patterns_on_the_sample_and_edges(spark, sample_rows, tmp_path):
     edges = [
         "😀 PassWord = '1234567' apikey\":\"12345678",
         "token=secret: 12345678",
@@ -133,7 +133,8 @@ def test_the_query_matches_plain_patterns_on_the_sample_and_at_the_edges(spark,
     rows = [*sample_rows, *odd_rows(), *enumerate(edges, 5000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     scanned = queries.secret_scan(spark, str(tmp_path))
-    assert by_id(scanned, *scanned.columns[1:]) == {row[0]: plain_base(row[1] or "") for row in rows}
+    expected = {doc_id: plain_base(text or "") for doc_id, text, *_ in rows}
+    assert by_id(scanned, *scanned.columns[1:]) == expected
 
 
 def test_redaction_repeated_rows_rows_without_id_and_an_empty_table(spark):

@@ -77,7 +77,8 @@ def test_files_are_in_order_and_a_lookup_reads_one_row_group(spark, tmp_path):
     rows = [(2 * n, prose(n, 30)) for n in reversed(range(6000))]
     write_token_files(documents(spark, rows), str(tmp_path), WORDS, OrcLayout(stripe_bytes=2**16))
     files = [orc.ORCFile(path) for path in sorted(tmp_path.glob("tokens/*.orc"))]
-    assert [n for file in files for n in file.read()["doc_id"].to_pylist()] == list(range(0, 12000, 2))
+    in_file_order = [n for file in files for n in file.read()["doc_id"].to_pylist()]
+    assert in_file_order == list(range(0, 12000, 2))
     assert sum(file.nstripes for file in files) > len(files)
 
     lookup = read_token_files(spark, str(tmp_path)).where("doc_id = 7000")
@@ -118,7 +119,8 @@ def test_the_count_rises_on_overflow_and_pieces_are_cut_only_to_bound_the_paddin
 @given(st.lists(st.integers(1, 16), max_size=60), st.sampled_from([0, 0.05, 0.9]))
 def test_windows_hold_every_token_once(lengths, max_padding):
     windows = fill_windows(lengths, 16, max_padding)
-    placed = [(p.item, p.skipped + n) for window in windows for p in window for n in range(p.length)]
+    parts = [part for window in windows for part in window]
+    placed = [(item, skipped + n) for item, skipped, length in parts for n in range(length)]
     assert sorted(placed) == [(item, n) for item, size in enumerate(lengths) for n in range(size)]
     assert all(0 < sum(part.length for part in window) <= 16 for window in windows)
     assert 16 * len(windows) <= max(sum(lengths) + 15, sum(lengths) / (1 - max_padding) + 1e-6)
