@@ -35,6 +35,11 @@ def identified(docs: DataFrame, *derived: Column) -> DataFrame:
     )
 
 
+def most_rows_per_id(corpus: DataFrame) -> int:
+    """How often the most repeated ``doc_id`` stands in a table; at least 1. Reads only the ids."""
+    return corpus.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+
+
 def restored(rows: DataFrame, like: DataFrame, edited: Column | None = None) -> DataFrame:
     """``identified`` rows under the columns of ``like``; ``edited`` ones get a new ``n_chars``."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -10,37 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-CELL = ["mask_no", "masked"]
+
+# The telling column comes first, since Spark sorts fastest by that one.
+CELL = ["masked", "mask_no"]
 
 # More blocks are used once unrelated fingerprints would share a cell with more others than this.
 CHANCE_NEIGHBOURS = 64
 
-_HALF = BITS // 2
-
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``fingerprint`` per key: the bits set in over half of its ``feature`` hashes.
+def simhash(texts: DataFrame, keys: Sequence[str], max_copies: int, lane_bits: int) -> DataFrame:
+    """The ``fingerprint`` per key: the bits set in over half of its ``hashes``; zero if none.
 
-    Null features do not count, so a key that has no others gets zero. One sum counts two bits, in
-    its lower and upper half, and all sums are finished inside the task that reads the text.
+    Up to ``max_copies`` equal rows may share a key. Votes on several bits are counted in one sum,
+    in lanes of ``lane_bits``, and in generated code. Narrower lanes take fewer sums. An array that
+    could overfill them is counted by a lambda in wide lanes, which is slower and gives the same.
     """
-    both_halves = 1 | 1 << _HALF
-    votes = [
-        F.sum(F.shiftrightunsigned("feature", bit).bitwiseAND(both_halves)).alias(f"votes_{bit}")
-        for bit in range(_HALF)
-    ]
-    counted = features.groupBy(*keys).agg(F.count("feature").alias("voters"), *votes)
+    hashes = F.col("hashes")
+    highest_lane_bits = BITS % lane_bits or lane_bits
+    fits = F.size(hashes) < 2 ** (highest_lane_bits - 1) / max_copies
 
-    def majority(tally: Column, bit: int) -> Column:
-        return F.when(2 * tally > F.col("voters"), F.lit(_signed(1 << bit))).otherwise(0)
+    def folded(vote: Callable[[Column], Column]) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda lanes, one: lanes + vote(one))
 
-    def decided(bit: int) -> Column:
-        tallies = F.col(f"votes_{bit}")
-        lower = majority(tallies.bitwiseAND((1 << _HALF) - 1), bit).cast("long")
-        return lower.bitwiseOR(majority(F.shiftright(tallies, _HALF), bit + _HALF))
+    def summed(vote: Callable[[Column], Column]) -> Column:
+        return F.sum(vote(F.col("hashed")))
 
-    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(decided, range(_HALF)))
-    return counted.select(*keys, fingerprint.alias("fingerprint"))
+    votes = texts.select(
+        *keys,
+        F.when(~fits, _majority(folded, F.size(hashes), 32)).otherwise(0).alias("if_long"),
+        F.when(fits, hashes).alias("hashes"),
+    ).withColumn("hashed", F.explode_outer("hashes"))
+    fingerprint = F.coalesce(_majority(summed, F.count("hashed"), lane_bits), F.max("if_long"))
+    return votes.groupBy(*keys).agg(fingerprint.alias("fingerprint"))
 
 
 def bit_distance(left: Column, right: Column) -> Column:
@@ -68,7 +69,7 @@ def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
 def in_cells(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     """Each row once per mask, with the ``CELL`` that its ``fingerprint`` falls in."""
     masked = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    return rows.select("*", F.posexplode(masked).alias(*CELL))
+    return rows.select("*", F.posexplode(masked).alias("mask_no", "masked"))
 
 
 def first_shared_mask(left: Column, right: Column, masks: Sequence[int]) -> Column:
@@ -78,5 +79,23 @@ def first_shared_mask(left: Column, right: Column, masks: Sequence[int]) -> Colu
     return F.coalesce(*(F.when(is_shared, number) for number, is_shared in enumerate(shared)))
 
 
+def _majority(total: Callable[[Callable], Column], voters: Column, lane_bits: int) -> Column:
+    """The bits for which ``total`` counts more than half of the voters.
+
+    Taking the votes from half the voters makes a majority borrow from the guard bit at the top of
+    its lane. For the highest lane the sign plays that part, so nothing overflows.
+    """
+    ones = sum(1 << lane for lane in range(0, BITS, lane_bits))
+    guards = (ones << (lane_bits - 1)) % 2 ** (BITS - 1)
+    halves = (F.shiftright(voters, 1) * F.lit(ones)).bitwiseOR(guards)
+
+    def decided(bit: int) -> Column:
+        votes = total(lambda hashed: F.shiftrightunsigned(hashed, bit).bitwiseAND(ones))
+        borrowed = (halves - votes).bitwiseXOR(guards)
+        return F.shiftleft(F.shiftright(borrowed, lane_bits - 1).bitwiseAND(ones), bit)
+
+    return reduce(lambda bits, more: bits.bitwiseOR(more), map(decided, range(lane_bits)))
+
+
 def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits

@@ -5,18 +5,19 @@ variant before anything is compared. Two variants are linked if the SimHashes of
 words are close and their edit similarity confirms it. Everything is a built-in expression.
 
 A template can have thousands of variants that are all alike. Their pairs are never listed: a first
-round links each variant to its neighbour in fingerprint order, which joins most of a family, and a
+pass links each variant to its neighbour in fingerprint order, which joins most of a family, and a
 second compares only variants that are still apart. The groups are those that all pairs would give.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.llm.corpus import KEY, identified
+from flowgauge.llm.corpus import KEY, identified, most_rows_per_id
 from flowgauge.llm.fingerprints import (
     CELL,
     bit_distance,
@@ -32,7 +33,13 @@ from flowgauge.operators.graphs import connected_components
 from flowgauge.operators.joins import splittable
 
 # A larger cell is cut into parts of about this many variants, each the work of one task.
-PART_SIZE = 256
+PART_SIZE = 128
+
+# Lanes for counting the votes of a line: these hold 2,047 distinct words.
+LINE_LANE_BITS = 13
+
+# How many words ahead the quick comparison of two lines looks after a difference.
+LOOKAHEAD = 10
 
 
 def dedup_lines(
@@ -82,46 +89,60 @@ def dedup_lines(
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, joined by spaces, have at least this edit similarity.
 
-    The full distance is quadratic in the length. Most true pairs are settled without it, by the
-    cost of replacing the words that differ; for the rest it skips the words common to either end.
+    The edit distance takes quadratic time. Nearly all true pairs are settled without it, by
+    deleting and inserting all but the words that stand at the same place in both, or else all but
+    those that one walk along both finds in common.
     """
-    longest = F.greatest(*(F.length(F.concat_ws(" ", words)) for words in (left, right)))
-    allowed = F.floor(F.round(longest * (1 - min_similarity), 6)).cast("int")
+    texts = [F.concat_ws(" ", words) for words in (left, right)]
+    lengths = [F.length(text) for text in texts]
+    allowed = F.floor(F.round(F.greatest(*lengths) * (1 - min_similarity), 6)).cast("int")
+    enough = (sum(lengths) + 2 - allowed) / 2
+    in_place = F.filter(left, lambda word, place: word == F.get(right, place))
+    return (
+        (F.length(F.concat_ws(" ", in_place, F.lit(""))) >= enough)
+        | (_common_characters(left, right) >= enough)
+        | (F.call_function("levenshtein", *texts, allowed) >= 0)
+    )
+
+
+def _common_characters(left: Column, right: Column) -> Column:
+    """The length, with a space each, of the words that a greedy walk finds in both, in order."""
+    jumps = sorted(product(range(LOOKAHEAD), repeat=2), key=sum)
+    nearest_first = F.expr(f"array({', '.join(f'array{jump}' for jump in jumps)})")
+
+    def step(walked: Column, _: Column) -> Column:
+        here, there, common = walked[0], walked[1], walked[2]
+
+        def agree(ours: Column | int, theirs: Column | int) -> Column:
+            return F.get(left, here + ours) == F.get(right, there + theirs)
 
-    def replacing(a: Column, b: Column) -> Column:
-        return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
+        def matching(ours: Column | int, theirs: Column | int) -> Column:
+            word = F.coalesce(F.length(F.get(left, here + ours)) + 1, F.lit(0))
+            return F.array(here + ours + 1, there + theirs + 1, common + word)
 
-    def common_start(a: Column, b: Column) -> Column:
-        agree = F.array_append(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-        return (F.array_position(agree, False) - 1).cast("int")
+        def after(jump: Column) -> Column:
+            passing = F.array(here + 1, there + 1, common)
+            return F.when(jump.isNull(), passing).otherwise(matching(jump[0], jump[1]))
 
-    def middles_are_close(ends: Column) -> Column:
-        head = ends[0]
-        tail = F.least(ends[1], F.size(left) - head, F.size(right) - head)
-        cut = (F.slice(words, head + 1, F.size(words) - head - tail) for words in (left, right))
-        middles = (F.concat_ws(" ", words, F.lit("")) for words in cut)
-        return F.call_function("levenshtein", *middles, allowed) >= 0
+        resuming = F.filter(nearest_first, lambda j: agree(j[0], j[1]) & agree(j[0] + 1, j[1] + 1))
+        return F.when(agree(0, 0), matching(0, 0)).otherwise(let(F.get(resuming, 0), after))
 
-    at_most = F.aggregate(F.zip_with(left, right, replacing), F.lit(0), lambda a, b: a + b)
-    ends = F.array(common_start(left, right), common_start(F.reverse(left), F.reverse(right)))
-    return F.when(at_most <= allowed, True).otherwise(let(ends, middles_are_close))
+    return F.aggregate(left, F.lit([0, 0, 0]), step)[2]
 
 
 def _variants(corpus: DataFrame) -> DataFrame:
     """Each distinct normalised line's ``fingerprint``, and its first place as its ``node``."""
-    place = [*KEY, "line_no"]
-    features = (
+    hashes = F.transform(terms_of("line"), lambda term: F.xxhash64(term))
+    lines = (
         corpus.select(*KEY, F.posexplode(lines_of("text")).alias("line_no", "line"))
         .where(F.col("line").rlike(TERM))
-        .select(*place, terms_of("line").alias("terms"))
-        .select(*place, F.xxhash64("terms").alias("digest"), F.array_distinct("terms").alias("set"))
-        .select(*place, "digest", F.explode_outer("set").alias("term"))
-        .withColumn("feature", F.xxhash64("term"))
+        .withColumn("in_order", hashes)
+        .withColumns({"digest": F.xxhash64("in_order"), "hashes": F.array_distinct("in_order")})
     )
     return (
-        simhash(features, [*place, "digest"])
+        simhash(lines, [*KEY, "line_no", "digest"], most_rows_per_id(corpus), LINE_LANE_BITS)
         .groupBy("fingerprint", "digest")
-        .agg(F.min(F.struct(*place)).alias("node"))
+        .agg(F.min(F.struct(*KEY, "line_no")).alias("node"))
         .drop("digest")
     )
 
@@ -153,10 +174,10 @@ class _Search:
     def contenders(self, variants: DataFrame) -> DataFrame:
         """The few variants that have any other within reach, and so need their text."""
         counted = variants.groupBy("fingerprint").count()
-        cells = in_cells(counted.select("fingerprint"), self.masks)
-        others = cells.toDF(*(f"other_{name}" for name in cells.columns))
-        meet = [F.col(name) == F.col(f"other_{name}") for name in CELL]
-        close = cells.join(others, [*meet, self._apart().between(1, self.max_distance)], "left_semi")
+        cells = in_cells(counted, self.masks).select("masked", "fingerprint")
+        others = cells.toDF("other_masked", "other_fingerprint")
+        meet = F.col("masked") == F.col("other_masked")
+        close = cells.join(others, meet & self._apart().between(1, self.max_distance), "left_semi")
         wanted = close.select("fingerprint").union(counted.where("count > 1").select("fingerprint"))
         return variants.join(wanted, "fingerprint", "left_semi")
 

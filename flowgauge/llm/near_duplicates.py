@@ -20,18 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.text import ascii_lower
-from flowgauge.llm.corpus import KEY, identified
+from flowgauge.llm.corpus import KEY, identified, most_rows_per_id
 from flowgauge.llm.fingerprints import CELL, block_masks, in_cells, simhash
 from flowgauge.llm.salting import per_salt, salted, salts_seen
 from flowgauge.llm.steps import Steps, lasting
 from flowgauge.llm.tasks import map_rows
-from flowgauge.llm.text import indexes, phrase_at, words_of
+from flowgauge.llm.text import indexes, let, phrase_at, words_of
 from flowgauge.operators.graphs import connected_components
 from flowgauge.operators.joins import splittable
 
 # Any pivots give the same links. These let about one unrelated pair in a million through.
 PIVOTS = np.random.default_rng(0).integers(0, 2**64, size=32, dtype=np.uint64)
 
+# Lanes for counting the votes of a document: these hold 32,767 shingles.
+DOCUMENT_LANE_BITS = 16
+
 # A larger cell is cut into parts of about this size, and each two parts make a tile of work.
 PART_SIZE = 768
 
@@ -73,16 +76,15 @@ def near_duplicate_groups(
 
 def document_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """The SimHash of each document over the XXH64 of all its shingles, with A-Z in lower case."""
-    words = F.col("words")
-    n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-    start = F.col("start")
-    feature = F.when(start.isNotNull(), F.xxhash64(phrase_at(words, start, shingle_words)))
-    shingles = (
-        identified(docs)
-        .select(*KEY, words_of(ascii_lower("text")).alias("words"))
-        .withColumn("start", F.explode_outer(indexes(n_shingles)))
-    )
-    return simhash(shingles.select(*KEY, feature.alias("feature")), KEY)
+
+    def hashes(words: Column) -> Column:
+        n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
+        return F.transform(
+            indexes(n_shingles), lambda start: F.xxhash64(phrase_at(words, start, shingle_words))
+        )
+
+    corpus = identified(docs).withColumn("hashes", let(words_of(ascii_lower("text")), hashes))
+    return simhash(corpus, KEY, most_rows_per_id(corpus), DOCUMENT_LANE_BITS)
 
 
 def close_fingerprints(

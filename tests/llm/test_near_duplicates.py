@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from flowgauge.llm import queries
+from flowgauge.llm import fingerprints, queries
 from flowgauge.llm.fingerprints import block_masks
 from flowgauge.llm.near_duplicates import (
     close_fingerprints,
@@ -60,6 +60,16 @@ def test_tiles_of_a_crowded_cell_lose_no_link_and_list_no_square(spark):
     assert len(links) < len(close)
 
 
+@pytest.mark.parametrize("lane_bits, copies", [(13, 1), (13, 2), (16, 1)])
+def test_votes_are_right_on_both_sides_of_what_a_lane_holds(spark, lane_bits, copies):
+    sizes = [0, 1, 2, 1023, 1024, 2047, 2048, 32767, 32768]
+    texts = [[str(n % kinds) for n in range(size)] for size in sizes for kinds in (1, 2, 999)]
+    table = local_frame(spark, list(enumerate(texts)) * copies, "doc_id int, words array<string>")
+    hashed = table.selectExpr("doc_id", "transform(words, word -> xxhash64(word)) AS hashes")
+    found = by_id(fingerprints.simhash(hashed, ["doc_id"], copies, lane_bits), "fingerprint")
+    assert [found[n] % 2**64 for n in range(len(texts))] == list(map(simhash, texts))
+
+
 def test_pivots_keep_every_close_pair_and_discard_unrelated_ones():
     random = np.random.default_rng(1)
     prints = random.integers(0, 2**64, 500, dtype=np.uint64)
