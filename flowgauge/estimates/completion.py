@@ -14,6 +14,9 @@ from flowgauge.model.delivery import ticket_facts
 from flowgauge.operators.frames import sums
 from flowgauge.workflow import STANDARD, Workflow
 
+# A squad with more statuses gets no matrix. Its odds are followed move by move until they settle.
+MAX_MATRIX_STATUSES = 2000
+
 
 def completion_survival(
     issues: DataFrame, changelog: DataFrame, workflow: Workflow = STANDARD
@@ -48,27 +51,37 @@ def completion_odds(
     an absorbing Markov chain, which is solved exactly, loops of any length included.
     """
 
-    def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        source, statuses = pd.factorize(moves["from_status"], sort=True)
-        n = len(statuses)
-        # Columns: the statuses that work leaves again, then done, dropped and (at -1) stranded.
-        target = statuses.get_indexer(moves["to_status"])
-        target[moves["is_done"]], target[moves["is_dropped"]] = n, n + 1
-        counts = np.zeros((n, n + 3), dtype=np.int64)
-        np.add.at(counts, (source, target), moves["moves"])
-        chances = counts / counts.sum(axis=1, keepdims=True)
-        onward, ending = chances[:, :n], chances[:, n : n + 2]
-
+    def by_matrix(source, target, chance, ending: np.ndarray) -> np.ndarray:
+        onward = np.zeros((len(ending), len(ending)))
+        onward[source, target] = chance
         # A circle with no way out would make the system singular, and has odds of zero anyway.
         can_end = ending.any(axis=1)
         while (newly := ~can_end & onward[:, can_end].any(axis=1)).any():
             can_end |= newly
-        odds = np.linalg.solve(np.eye(n) - onward * can_end, ending).clip(0, 1) + 0.0
+        return np.linalg.solve(np.eye(len(ending)) - onward * can_end, ending)
+
+    def by_steps(source, target, chance, ending: np.ndarray) -> np.ndarray:
+        odds, further = None, ending
+        while not np.array_equal(odds, further):
+            odds, further = further, ending.copy()
+            np.add.at(further, source, chance[:, None] * odds[target])
+        return odds
+
+    def solve(moves: pd.DataFrame) -> pd.DataFrame:
+        source, statuses = pd.factorize(moves["from_status"], sort=True)
+        target = statuses.get_indexer(moves["to_status"])
+        leaving = moves.groupby(source)["moves"].sum().to_numpy()
+        chance = moves["moves"].to_numpy() / leaving[source]
+        ending = np.zeros((len(statuses), 2))
+        np.add.at(ending, source, chance[:, None] * moves[["is_done", "is_dropped"]].to_numpy())
+        method = by_matrix if len(statuses) <= MAX_MATRIX_STATUSES else by_steps
+        goes_on = target >= 0
+        odds = method(source[goes_on], target[goes_on], chance[goes_on], ending).clip(0, 1) + 0.0
         return pd.DataFrame(
             {
                 "squad": moves["squad"].iloc[0],
                 "status": statuses,
-                "moves": counts.sum(axis=1),
+                "moves": leaving,
                 "p_done": odds[:, 0],
                 "p_dropped": np.minimum(odds[:, 1], 1 - odds[:, 0]),
             }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge import Tables
-from flowgauge.estimates import queries, regressions, sketches
+from flowgauge.estimates import completion, queries, regressions, sketches
 from flowgauge.estimates.regressions import poisson_mean
 from flowgauge.functions.text import project_key
 from flowgauge.model.delivery import ticket_facts
@@ -19,6 +19,7 @@ from flowgauge.operators.frames import local_frame
 from flowgauge.plans.loads import loads_by
 from flowgauge.sources.store import Store
 from tests.support import (
+    assert_same_rows,
     defined_result,
     history,
     land_all,
@@ -169,6 +170,12 @@ def test_rounding_residue_is_not_taken_for_an_effect_of_priority(spark, sample_d
     assert [row.coefficient for row in effects.collect()] == [None] * 4
 
 
+def test_odds_are_the_same_with_too_many_statuses_for_a_matrix(spark, awkward_dir, monkeypatch):
+    by_matrix = queries.completion_odds(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(completion, "MAX_MATRIX_STATUSES", 0)
+    assert_same_rows(queries.completion_odds(spark, awkward_dir), by_matrix)
+
+
 def test_running_out_of_steps_is_not_reported_as_no_fit(spark, monkeypatch):
     monkeypatch.setattr(regressions, "MAX_NEWTON_STEPS", 2)
     rows = local_frame(spark, [(0, 1), (0, 3), (1, 0), (1, 10)], "x int, y bigint")
