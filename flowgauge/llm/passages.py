@@ -9,9 +9,9 @@ corpus through each of many shards would take quadratic time. So text travels to
 3. The other stretches are routed by anchor, equal ones travelling once. Each shard confirms, word
    for word, which of its windows recur, compiles those into an Aho-Corasick automaton, and streams
    its stretches through it.
-4. The hits are handed back to every document that holds the stretch.
+4. The hits are handed back, by a 128-bit digest, to every document that holds the stretch.
 
-Hashes only decide where text goes. What counts as equal is decided on the words.
+Anchors only decide where text goes. Which windows are equal is decided on their words.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
 from math import ceil
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -28,7 +29,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flowgauge.llm.corpus import KEY, identified
 from flowgauge.llm.salting import per_salt, salted, salts_seen
@@ -47,13 +48,13 @@ CROWD = 4096
 WITNESS_ODDS = 1024
 
 # An automaton scans a node's children one by one, which makes small shards the fastest.
-SHARD_STRETCHES = 128
+SHARD_STRETCHES = 24
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _LISTED = """doc_id bigint, version bigint, first array<int>, last array<int>, anchor array<bigint>,
     is_witness array<boolean>"""
-_CUT = "doc_id bigint, version bigint, start int, route bigint, words binary"
+_CUT = "doc_id bigint, version bigint, start int, route bigint, words binary, digest binary"
 _HITS = """route bigint, digest binary, salts bigint, offsets array<int>, originals array<int>,
     earliest struct<doc_id: bigint, version: bigint, start: int>"""
 
@@ -74,15 +75,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = CRO
         later = _located(corpus, window, crowd, steps).where(F.size("later") > 0)
         starts = lasting(later.groupBy(*KEY).agg(F.flatten(F.collect_list("later")).alias("later")))
     text, removed = F.col("text"), F.col("removed")
-    shortened = F.array_join(without(matches_of(text, f"{WORD}{SPACE}*"), removed), "")
+    shortened = F.concat_ws("", without(F.col("spaced_words"), removed))
     return (
         corpus.join(starts, KEY, "left")
+        .withColumn("spaced_words", matches_of(text, f"{WORD}{SPACE}*"))
         .withColumn("removed", covered_by(or_empty("later"), window))
         .select(
             *KEY,
             F.when(F.size(removed) > 0, shortened).otherwise(text).alias("text"),
             "attributes",
-            F.size(matches_of(text, WORD)).cast("long").alias("n_words"),
+            F.size("spaced_words").cast("long").alias("n_words"),
             F.size(removed).cast("long").alias("n_removed"),
         )
     )
@@ -111,15 +113,14 @@ def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFr
     cut = map_rows(texts.join(nominated, KEY), partial(_cut_stretches, window), _CUT)
     stretches = salted(steps.keep(cut), "doc_id")
 
-    digest = F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("digest")
     place = F.struct(*KEY, "start")
     distinct = (
-        stretches.groupBy("route", "words")
+        stretches.groupBy("route", "digest", "words")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), salts_seen())
         .withColumn("recurs", F.col("first") < F.col("last"))
         .repartition("route")
         .sortWithinPartitions("route")
-        .select("route", "words", "recurs", digest, "salts", "first.*")
+        .select("route", "words", "recurs", "digest", "salts", "first.*")
     )
     hits = steps.keep(map_rows(distinct, partial(_match_shards, window), _HITS))
 
@@ -129,8 +130,7 @@ def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFr
         F.transform(found, lambda offset: F.col("start") + offset).alias(name)
         for name, found in offsets.items()
     ]
-    holders = stretches.select(*KEY, "start", "route", digest, "salt")
-    return holders.join(per_salt(hits), ["route", "digest", "salt"]).select(*KEY, *starts)
+    return stretches.join(per_salt(hits), ["route", "digest", "salt"]).select(*KEY, *starts)
 
 
 def _under_recurring_anchors(listed: DataFrame, crowd: int) -> DataFrame:
@@ -162,7 +162,8 @@ def _list_stretches(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         least = sliding_window_view(phrases, per_window).argmin(axis=1)
         least += np.arange(len(least))
         changes = np.nonzero(least[1:] != least[:-1])[0]
-        first, last = np.concatenate(([0], changes + 1)), np.concatenate((changes, [len(least) - 1]))
+        first = np.concatenate(([0], changes + 1))
+        last = np.concatenate((changes, [len(least) - 1]))
         running = phrases.cumsum()
         content = running[last + per_window - 1] - running[first] + phrases[first]
         anchors = phrases[least[first]].view(np.int64)
@@ -175,12 +176,10 @@ def _cut_stretches(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, version, text, firsts, lasts, anchors, crowded in rows:
         words = text.split()
         for first, last, anchor, is_crowded in sorted(zip(firsts, lasts, anchors, crowded)):
-            if is_crowded:
-                for start in range(first, last + 1):
-                    alone = b" ".join(words[start : start + window])
-                    yield doc_id, version, start, xxh3_64_intdigest(alone) >> 1, alone
-            else:
-                yield doc_id, version, first, anchor, b" ".join(words[first : last + window])
+            for start in range(first, last + 1) if is_crowded else (first,):
+                piece = b" ".join(words[start : (start if is_crowded else last) + window])
+                route = xxh3_64_intdigest(piece) >> 1 if is_crowded else anchor
+                yield doc_id, version, start, route, piece, xxh3_128_digest(piece)
 
 
 class _Routed(NamedTuple):
@@ -208,37 +207,32 @@ def _match_shards(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _match(shard: list[_Routed], window: int) -> Iterator[tuple]:
     """Per stretch, the offsets of recurring windows, and of those whose first occurrence it has."""
+    shard.sort(key=attrgetter("doc_id", "version", "start"))
     letter_of = defaultdict(map(chr, count(1)).__next__)
     spelled = ["".join(map(letter_of.__getitem__, stretch.words.split())) for stretch in shard]
-    automaton = _compile(spelled, [stretch.recurs for stretch in shard], window)
+    again = [letters for stretch, letters in zip(shard, spelled) if stretch.recurs]
+    automaton = _compile(spelled + again, window)
     if not len(automaton):
         return
 
-    offsets = defaultdict(list)
-    earliest: dict[int, tuple] = {}
-    for n, (stretch, letters) in enumerate(zip(shard, spelled)):
+    seen: set[int] = set()
+    for stretch, letters in zip(shard, spelled):
+        offsets, originals = [], []
         for end, passage in automaton.iter(letters):
-            offset = end - window + 1
-            offsets[n].append(offset)
-            found = stretch.doc_id, stretch.version, stretch.start + offset, n, offset
-            earliest[passage] = min(earliest.get(passage, found), found)
-    originals = defaultdict(list)
-    for *_, n, offset in earliest.values():
-        originals[n].append(offset)
-    for n, found in offsets.items():
-        stretch = shard[n]
-        place = stretch.doc_id, stretch.version, stretch.start
-        yield stretch.route, stretch.digest, stretch.salts, found, originals[n], place
-
-
-def _compile(spelled: list[str], recurs: list[bool], window: int) -> ahocorasick.Automaton:
+            offsets.append(end - window + 1)
+            if passage not in seen:
+                seen.add(passage)
+                originals.append(offsets[-1])
+        if offsets:
+            place = stretch.doc_id, stretch.version, stretch.start
+            yield stretch.route, stretch.digest, stretch.salts, offsets, originals, place
+
+
+def _compile(spelled: list[str], window: int) -> ahocorasick.Automaton:
     """An automaton of the windows that stand twice or more, in an alphabet of whole words."""
-    sightings: Counter[str] = Counter()
-    for letters, again in zip(spelled, recurs):
-        windows = [letters[start : start + window] for start in range(len(letters) - window + 1)]
-        sightings.update(windows * (1 + again))
+    windows = [text[n : n + window] for text in spelled for n in range(len(text) - window + 1)]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, (passage, times) in enumerate(sightings.items()):
+    for number, (passage, times) in enumerate(Counter(windows).items()):
         if times > 1:
             automaton.add_word(passage, number)
     automaton.make_automaton()

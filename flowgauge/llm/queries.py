@@ -17,7 +17,7 @@ from flowgauge.llm.passages import remove_repeated_passages
 from flowgauge.llm.quality import apply_quality_rules
 from flowgauge.llm.secrets.scan import PATTERN_RULES, Span, scan_secrets
 from flowgauge.llm.stages import TOKENIZER_FILE, pack_sequences
-from flowgauge.llm.text import words_of
+from flowgauge.llm.text import single_spaced
 from flowgauge.llm.tokens import Vocabulary
 from flowgauge.sources.scratch import scratch_folder
 
@@ -37,7 +37,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every 20-word run that stood earlier has been cut."""
-    digest = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     shortened = remove_repeated_passages(_documents(spark, data_dir))
     return shortened.select("doc_id", "n_words", "n_removed", digest)
 

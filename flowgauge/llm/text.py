@@ -31,6 +31,12 @@ def words_of(text: Column | str) -> Column:
     return matches_of(text, WORD)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The ``words_of`` a text joined by one space, without taking it apart."""
+    irregular_space = rf"{SPACE}(?:{SPACE}+|(?<! ))"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular_space, " "))
+
+
 def terms_of(text: Column | str) -> Column:
     """The normalised words: runs of letters and digits, in lower case."""
     return matches_of(F.lower(text), TERM)
