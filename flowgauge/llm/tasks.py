@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from importlib.resources import files
 from itertools import islice
 from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ LIBRARY = "flowgauge"
 ROWS_AT_ONCE = 256
 
 _shipping = Lock()
+_shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def map_batches(
@@ -63,11 +64,14 @@ def chunks(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library, whether or not it is installed on their machines."""
     with _shipping:
-        _ship(spark.sparkContext)
+        if spark.sparkContext not in _shipped:
+            path = f"{Scratch(spark).path}/{LIBRARY}-modules.zip"
+            Location(spark, path).create(_zipped_modules())
+            spark.sparkContext.addPyFile(path)
+            _shipped.add(spark.sparkContext)
 
 
-@cache
-def _ship(context: SparkContext) -> None:
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         pending = [(LIBRARY, files(LIBRARY))]
@@ -77,10 +81,7 @@ def _ship(context: SparkContext) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    spark = SparkSession.builder.getOrCreate()
-    path = f"{Scratch(spark).path}/{LIBRARY}-modules.zip"
-    Location(spark, path).create(content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
