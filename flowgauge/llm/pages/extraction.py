@@ -16,8 +16,9 @@ from flowgauge.llm.tasks import chunks, map_rows
 
 PAGES_AT_ONCE = 128
 
-# The log odds that a region of main text must earn before it is opened.
-REGION_COST = 1.0
+# The log odds that it takes to open a region of main text, and to cut something out of one.
+REGION_COST = 0.25
+CUT_COST = 1.0
 
 
 def extract_main_text(pages: DataFrame, classifier: NodeClassifier) -> DataFrame:
@@ -25,7 +26,8 @@ def extract_main_text(pages: DataFrame, classifier: NodeClassifier) -> DataFrame
 
     Blocks are joined in page order by line feeds, and a line break element ends a block. Rows are
     independent, so repeated ones and null ids or addresses pass through. A null or empty page, or
-    one that is all furniture, has an empty text. An empty table gives no rows.
+    one that is all furniture, has an empty text, and one without block elements is all main text.
+    An empty table gives no rows.
     """
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
@@ -43,7 +45,7 @@ def decode(parents: Sequence[int], log_odds: Sequence[float]) -> list[bool]:
     """
     as_main, as_wrapper = list(log_odds), [0.0] * len(parents)
     for node in range(len(parents) - 1, 0, -1):
-        as_main[parents[node]] += max(as_main[node], 0)
+        as_main[parents[node]] += max(as_main[node], -CUT_COST)
         as_wrapper[parents[node]] += max(as_main[node] - REGION_COST, as_wrapper[node])
 
     kept, wraps = [False] * len(parents), [False] * len(parents)
@@ -52,7 +54,7 @@ def decode(parents: Sequence[int], log_odds: Sequence[float]) -> list[bool]:
             kept[node] = as_main[node] - REGION_COST > as_wrapper[node]
             wraps[node] = not kept[node]
         else:
-            kept[node] = kept[parent] and as_main[node] > 0
+            kept[node] = kept[parent] and as_main[node] > -CUT_COST
     return kept
 
 
@@ -65,4 +67,6 @@ def _extract(classifier: NodeClassifier, rows: Iterator[tuple]) -> Iterator[tupl
         for (page_id, url, _), page in zip(batch, pages):
             parents = [node.parent for node in page.nodes]
             kept = decode(parents, list(islice(scores, len(parents))))
-            yield page_id, url, "\n".join(text for node, text in page.blocks if kept[node])
+            is_plain_text = all(node.tag in ("html", "body") for node in page.nodes)
+            blocks = (text for node, text in page.blocks if kept[node] or is_plain_text)
+            yield page_id, url, "\n".join(blocks)

@@ -52,6 +52,9 @@ GROUPS = [*(f"<{name}>" for name in TAG_GROUPS), *NAME_GROUPS]
 FOR = [GROUPS.index(name) for name in ("<article>", "<main>", "content")]
 AGAINST = [n for n in range(GROUPS.index("<header>"), len(GROUPS)) if n not in FOR]
 
+# What prose counts for inside an element that speaks against it.
+DISCOUNT = 0.05
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -125,15 +128,19 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(forest.subtree(forest.column("stops")), chars),
     ]
 
-    # The main text is usually the largest body of prose that lies side by side.
-    prose = np.maximum(own - forest.column("link_chars"), 0)
-    body = forest.children(prose) + prose * ~forest.is_in("<paragraph>")
+    # The main text is usually the largest body of prose that lies side by side, wrapped or not.
+    against = forest.groups[:, AGAINST].any(axis=1)
+    prose = np.maximum(own - forest.column("link_chars"), 0) * DISCOUNT ** forest.lineage(against)
+    gathers = (n_texts > 1) | (own > 0) & ~forest.is_in("<paragraph>") & (n_nodes > 1)
+    body = np.bincount(forest.nearest(gathers), prose, len(own))
     mass = _ratio(body, forest.greatest(body, root))
     holds_body = forest.subtree(mass == 1) > 0
     holds_title = forest.subtree(forest.is_in("<title>")) > 0
     # An element that only wraps another adds no depth.
     depth = forest.lineage(chars < chars[parent])
-    before = np.cumsum(own) - own
+    titled = holds_title & (n_texts > 1)
+    title_scope = titled & (forest.children(titled) == 0)
+    texts = np.cumsum(own > 0)
     titles = np.cumsum(forest.is_in("<title>"))
     place = [
         depth,
@@ -149,16 +156,21 @@ def node_features(forest: Forest) -> np.ndarray:
         depth - depth[forest.nearest(holds_title)],
         link_density[forest.nearest(holds_body)],
         share[forest.nearest(holds_body)],
-        _ratio(before - before[root], chars[root]),
+        forest.lineage(title_scope),
+        forest.greatest(title_scope * forest.subtree(prose), root),
+        forest.greatest(title_scope & forest.is_in("<article>"), root),
+        _few(texts - texts[root]),
+        _few(texts[forest.end[root] - 1] - texts),
         titles - titles[root],
         titles[forest.end[root] - 1] - titles,
     ]
 
     n_siblings = forest.children(ones)[parent]
     siblings = [
-        n_siblings,
+        _few(n_siblings),
         _ratio(forest.children(forest.is_in("<paragraph>"))[parent], n_siblings),
-        _ratio(forest.number - parent, n_nodes[parent]),
+        _few(forest.number - parent),
+        _few(forest.end[parent] - forest.end),
         _ratio(chars, chars[parent]),
         _ratio(chars, forest.greatest(chars * (forest.number != root), parent)),
         _ratio(chars[parent], n_siblings),
@@ -168,7 +180,6 @@ def node_features(forest: Forest) -> np.ndarray:
     ]
 
     # A wrapper of the whole page may be called "has-sidebar", so it matters what a name encloses.
-    against = forest.groups[:, AGAINST].any(axis=1)
     favoured, opposed = forest.nearest(forest.groups[:, FOR].any(axis=1)), forest.nearest(against)
     sets_apart = ~(holds_body & holds_title) & (share < 1)
     tokens = [
@@ -181,6 +192,8 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(forest.children(against)[parent], n_siblings),
         np.sign(favoured - opposed),
         share[favoured],
+        depth - depth[favoured],
+        _ratio(forest.subtree(prose), forest.subtree(prose)[root]),
         share[opposed],
         holds_title[favoured] & (favoured != root),
         holds_body[favoured] & (favoured != root),
@@ -188,8 +201,13 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.column_stack([*tokens, *densities, *place, *siblings]).astype(np.float32)
 
 
+def _few(counts: np.ndarray) -> np.ndarray:
+    """Counts up to "many", so that the middle of a very long page looks like that of any other."""
+    return np.minimum(counts, 6)
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return part / np.maximum(whole, 1)
+    return part / np.where(whole > 0, whole, 1)
 
 
 @lru_cache(maxsize=50_000)

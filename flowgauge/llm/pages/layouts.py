@@ -8,6 +8,7 @@ and furniture inside the article as well as around it. The words are filler, whi
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from random import Random
 
 from flowgauge.llm.pages.dom import LABEL_ATTRIBUTE
@@ -25,11 +26,15 @@ class _Layout(Random):
         self._semantic = self.choice([0, 0, 0.5, 1])
         self._named = self.choice([0, 0, 0.6, 0.9, 1, 1])
         self._paragraph_words = self.choice([8, 25, 50, 90])
-        self._clutter = self.choice([0.1, 0.6, 1, 1, 1, 1.4])
+        self._words_per_stop = self.choice([8, 15, 30, 1000])
+        self._clutter = self.choice([0.1, 0.5, 1, 1, 1.4])
         self._is_boxed = self._chance(0.85)
+        self._title_tag = self.choice(["h1", "h1", "h1", "h2", None])
         self._beside_article = True
 
     def page(self) -> str:
+        if self._chance(0.06):
+            return self._page_of_cells()
         column = self._article()
         self._beside_article = not self._is_boxed
         column += self._some(0.35, self._related, self._comments, self._prompt)
@@ -48,17 +53,27 @@ class _Layout(Random):
         body = self._wrapped(top + self._wrapped(middle) + bottom)
         return f'<body {LABEL_ATTRIBUTE}="0">{body}</body>'
 
+    def _page_of_cells(self) -> str:
+        """The old way: the whole article lies in one cell, broken into lines."""
+        text = "".join(self._paragraph("br") for _ in range(1 + self._size(3)))
+        sides = [self.choice([self._links(3), self._sidebar(), ""]) for _ in range(2)]
+        row = f'<td>{sides[0]}<td {LABEL_ATTRIBUTE}="1">{text}<td>{sides[1]}'
+        top, bottom = self._some(0.4, self._banner, self._menu), self._some(0.8, self._footer)
+        return f'<body {LABEL_ATTRIBUTE}="0">{top}<table><tr>{row}</table>{bottom}</body>'
+
     def _article(self) -> str:
-        level = self.choice(["h1"] * 6 + ["h2"])
+        level = self._title_tag
         title = f'<{level} {LABEL_ATTRIBUTE}="1">{self._words(2, 12)}</{level}>'
-        lead = title * self._chance(0.93) + self._some(0.25, self._byline)
+        lead = title * bool(level) + self._some(0.25, self._byline)
         if self._chance(0.15):
             lead = self._box("header", "banner", lead, label=1)
         tag = self.choice(["p"] * 8 + ["div", "br"])
-        parts = [self._paragraph(tag), *(self._passage(tag) for _ in range(self._size(5) - 1))]
-        if self._chance(0.12):
-            half = len(parts) // 2
-            parts = [self._box("section", None, "".join(p)) for p in (parts[:half], parts[half:])]
+        n_parts = self._size(40 if self._chance(0.1) else 4)
+        parts = [self._paragraph(tag), *(self._passage(tag) for _ in range(n_parts - 1))]
+        if self._chance(0.35):
+            box = self.choice(["section", "div"]), self.choice([None, None, "content"])
+            cuts = sorted({0, len(parts), *self.choices(range(len(parts)), k=self._size(3))})
+            parts = [self._box(*box, "".join(parts[start:end])) for start, end in pairwise(cuts)]
         for insert in (self._advert, self._prompt, self._related, self._notice):
             parts.insert(self.randint(1, len(parts)), self._some(0.15, insert))
         text = "".join(parts)
@@ -95,7 +110,7 @@ class _Layout(Random):
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _banner(self) -> str:
-        level = self.choice(["h1", "div", "div", "p"])
+        level = self.choice(["h1", "h1", "div", "p"])
         name = f"<{level}>{self.choice([self._link(3), self._words(1, 4)])}</{level}>"
         return self._furniture("header", "banner", name + self._some(0.4, self._remark, self._menu))
 
@@ -127,26 +142,34 @@ class _Layout(Random):
         def teaser() -> str:
             return self._box("article", "related", f"<h3>{self._link(7)}</h3>{self._remark()}")
 
-        about = self._heading() + "".join(self._remark() for _ in range(self._size(1)))
-        return self._furniture("aside", "margin", about + self._some(0.4, self._related, teaser))
+        write = self.choice([self._remark, self._remark, lambda: self._paragraph("p")])
+        about = self._heading() + "".join(write() for _ in range(self._size(2)))
+        return self._rival("aside", "margin", about + self._some(0.4, self._related, teaser))
 
     def _comments(self) -> str:
-        tag, signed = self.choice(["div", "div", "li", "article"]), self._chance(0.7)
+        tag, signed = self.choice(["div", "div", "li", "article", None]), self._chance(0.7)
+        usual_words = self.choice([15, 30, 70])
         signature = self.choice(["<div>{link} {name}</div>", "<b>{name}</b>", "<h4>{name}</h4>"])
 
         def comment() -> str:
             author = signature.format(link=self._link(2), name=self._words(1, 3)) * signed
-            text = "".join(f"<p>{self._prose(30)}</p>" for _ in range(self._size(1)))
-            return self._box(tag, self.choice(["comment", "comment", None]), author + text)
+            text = "".join(f"<p>{self._prose(usual_words)}</p>" for _ in range(self._size(1)))
+            group = self.choice(["comment", "comment", None])
+            return self._box(tag, group, author + text) if tag else text
 
         thread = self._heading() + "".join(comment() for _ in range(self._size(3)))
         thread += self._some(0.3, self._prompt)
-        return self._furniture("section", "comment", thread, plain=not signed)
+        return self._rival("section", "comment", thread)
 
     def _footer(self) -> str:
         text = self._remark() + self._links(2) * self._chance(0.5)
         return self._furniture("footer", "margin", text, plain=self._chance(0.7))
 
+    def _rival(self, tag: str, group: str, inner: str) -> str:
+        """Furniture that could pass for the article. It is named unless a title tells which is."""
+        is_settled = self._is_boxed and self._title_tag == "h1" and not self._beside_article
+        return self._box(tag, group, inner, label=0, named=not is_settled)
+
     def _furniture(self, tag: str, group: str, inner: str, plain: bool = False) -> str:
         """What is not main text. ``plain`` prose among the article's own has a telling name."""
         return self._box(tag, group, inner, label=0, named=plain and self._beside_article)
@@ -185,7 +208,7 @@ class _Layout(Random):
         return self.choice(["{}", "<p>{}</p>"]).format(self._prose(self.choice([8, 15, 40])))
 
     def _prose(self, usual_words: int) -> str:
-        ends = self.choices(["", ",", "."], [12, 1, 1], k=self._size(usual_words))
+        ends = self.choices(["", ",", "."], [self._words_per_stop, 1, 1], k=self._size(usual_words))
         return " ".join("x" * self.randint(2, 9) + end for end in ends) + "." * self._chance(0.9)
 
     def _words(self, least: int, most: int) -> str:
@@ -193,7 +216,8 @@ class _Layout(Random):
         return " ".join(words) + "." * self._chance(0.2)
 
     def _some(self, odds: float, *makers: Callable[[], str]) -> str:
-        return "".join(make() for make in self.sample(makers, len(makers)) if self._chance(odds))
+        shuffled = self.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self._chance(odds * self._clutter))
 
     def _size(self, usual: int) -> int:
         return max(round(usual * self.lognormvariate(0, 0.8)), 1)

@@ -16,7 +16,7 @@ from pyspark.ml.linalg import Vectors
 
 from flowgauge.llm.corpus import read_table
 from flowgauge.llm.pages.dom import parse
-from flowgauge.llm.pages.extraction import REGION_COST, decode, extract_main_text
+from flowgauge.llm.pages.extraction import CUT_COST, REGION_COST, decode, extract_main_text
 from flowgauge.llm.pages.features import Forest, node_features
 from flowgauge.llm.pages.layouts import labelled_layout
 from flowgauge.llm.pages.model import Training, train
@@ -26,7 +26,7 @@ from tests.support import plan_of, rows_of
 
 PAGES = "page_id bigint, url string, html string, text string"
 
-# Written by hand. {title} and {body} are the article, {text} and {links} are furniture.
+# Written by hand. {title}, {body} and {sections} are the article; the rest is furniture.
 HELD_OUT = [
     """<header><p>{text}</p><nav>{links}</nav></header><main><article><h1>{title}</h1>{body}
     </article><section id="comments"><h2>Comments</h2><p>{text}</p><p>{text}</p></section></main>
@@ -49,6 +49,10 @@ HELD_OUT = [
     class="z1"><div class="m4"><h1>{title}</h1>{body}</div><div class="u7"><h3>3 replies</h3><div>
     <b>Kim</b><p>{text}</p></div><div><b>Sam</b><p>{text}</p></div></div></div><div>{text}</div>""",
     "<h1>{title}</h1>{body}",
+    """<nav>{links}</nav><main><h1>{title}</h1><div class="ad">{text}</div>{sections}</main>
+    <aside><article><h2>Also</h2><p>{text}</p></article><article>{text}</article></aside>""",
+    """<div class="header"><h1>Site</h1>{links}</div><div class="sidebar"><p>{text} {text}<p>{text}
+    {text}<p>{text} {text}<p>{text} {text}</div><div class="post"><h2>{title}</h2>{body}</div>""",
 ]
 
 
@@ -63,7 +67,8 @@ def held_out_page(layout: str, seed: int) -> tuple[str, str]:
     blocks = [prose(n, size) + "." for n, size in enumerate(sizes, seed)]
     links = "".join(f'<a href="/{n}">{prose(n, 2)}</a> ' for n in range(random.randint(2, 8)))
     body, title = "".join(f"<p>{block}</p>" for block in blocks), prose(-seed, 5)
-    html = layout.format(title=title, body=body, links=links, text=random)
+    sections = "".join(f"<section><p>{block}</p></section>" for block in blocks)
+    html = layout.format(title=title, body=body, sections=sections, links=links, text=random)
     return html, "\n".join([title, *blocks])
 
 
@@ -114,7 +119,8 @@ def test_decoding_finds_the_best_choice_without_contradiction(nodes):
         regions = {n for n, parent in enumerate(parents) if kept[n] and not (n and kept[parent])}
         if any(len(regions.intersection(lineage(n))) > 1 for n in regions):
             return -np.inf
-        return np.dot(kept, odds) - REGION_COST * len(regions)
+        cuts = sum(kept[parent] and not kept[n] for n, parent in enumerate(parents) if n)
+        return np.dot(kept, odds) - REGION_COST * len(regions) - CUT_COST * cuts
 
     assert worth(decode(parents, odds)) == max(map(worth, product([0, 1], repeat=len(nodes))))
 
