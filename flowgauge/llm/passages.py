@@ -72,8 +72,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = CRO
     """
     corpus = identified(docs)
     with Steps(docs.sparkSession) as steps:
-        later = _located(corpus, window, crowd, steps).where(F.size("later") > 0)
-        starts = lasting(later.groupBy(*KEY).agg(F.flatten(F.collect_list("later")).alias("later")))
+        # The windows of one stretch all overlap, so its outermost cover what the others do.
+        outermost = F.array_distinct(F.array(F.array_min("later"), F.array_max("later")))
+        starts = lasting(
+            _located(corpus, window, crowd, steps)
+            .withColumn("offset", F.explode(outermost))
+            .where(F.col("offset").isNotNull())
+            .groupBy(*KEY)
+            .agg(F.collect_list(F.col("start") + F.col("offset")).alias("later"))
+        )
     text, removed = F.col("text"), F.col("removed")
     shortened = F.concat_ws("", without(F.col("spaced_words"), removed))
     return (
@@ -97,13 +104,14 @@ def recurring_windows(docs: DataFrame, window: int = 20, crowd: int = CROWD) ->
     """
     with Steps(docs.sparkSession) as steps:
         located = _located(identified(docs), window, crowd, steps)
-        is_first = F.array_contains("first", F.col("start")).alias("is_first")
-        placed = located.withColumn("start", F.explode(F.concat("first", "later")))
-        return lasting(placed.select(*KEY, "start", is_first).distinct())
+        start = (F.col("start") + F.col("offset")).alias("start")
+        is_first = (~F.array_contains("later", F.col("offset"))).alias("is_first")
+        each = located.withColumn("offset", F.explode("offsets"))
+        return lasting(each.select(*KEY, start, is_first).distinct())
 
 
 def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFrame:
-    """Per stretch of a document, where recurring windows start: ``first`` and ``later`` ones."""
+    """Each stretch's ``start``, the ``offsets`` of its recurring windows and of ``later`` ones."""
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     texts = corpus.select(*KEY, F.col("text").cast("binary")).where(F.col("text").isNotNull())
@@ -125,12 +133,10 @@ def _located(corpus: DataFrame, window: int, crowd: int, steps: Steps) -> DataFr
     hits = steps.keep(map_rows(distinct, partial(_match_shards, window), _HITS))
 
     originals = or_empty(F.when(place == F.col("earliest"), F.col("originals")))
-    offsets = {"first": originals, "later": F.array_except("offsets", originals)}
-    starts = [
-        F.transform(found, lambda offset: F.col("start") + offset).alias(name)
-        for name, found in offsets.items()
-    ]
-    return stretches.join(per_salt(hits), ["route", "digest", "salt"]).select(*KEY, *starts)
+    later = F.array_except("offsets", originals).alias("later")
+    held = stretches.join(per_salt(hits), ["route", "digest", "salt"])
+    # A document's stretches are scattered, so gathering them before the shuffle would gain nothing.
+    return held.select(*KEY, "start", "offsets", later).repartition(*KEY)
 
 
 def _under_recurring_anchors(listed: DataFrame, crowd: int) -> DataFrame:
@@ -145,7 +151,8 @@ def _under_recurring_anchors(listed: DataFrame, crowd: int) -> DataFrame:
     )
     fields = ["first", "last", "anchor", "is_crowded"]
     wanted = F.collect_set(F.struct(*fields)).alias("wanted")
-    grouped = stretches.join(per_salt(recurring), ["anchor", "salt"]).groupBy(*KEY).agg(wanted)
+    nominated = stretches.join(per_salt(recurring), ["anchor", "salt"])
+    grouped = nominated.repartition(*KEY).groupBy(*KEY).agg(wanted)
     return grouped.select(*KEY, *(f"wanted.{name}" for name in fields))
 
 
