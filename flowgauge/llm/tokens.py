@@ -21,8 +21,8 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 # A worker encodes about this much text at a time, and remembers this much of words and their ids.
-BYTES_AT_ONCE = 16 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
+BYTES_AT_ONCE = 8 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 
 # The Latin, Greek and Cyrillic letters. None of them combines with its neighbours.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
