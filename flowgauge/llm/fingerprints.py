@@ -44,11 +44,6 @@ def simhash(texts: DataFrame, keys: Sequence[str], max_copies: int, lane_bits: i
     return votes.groupBy(*keys).agg(fingerprint.alias("fingerprint"))
 
 
-def bit_distance(left: Column, right: Column) -> Column:
-    """The number of bits in which two fingerprints differ."""
-    return F.bit_count(left.bitwiseXOR(right))
-
-
 def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     """Masks such that fingerprints within ``max_distance`` bits are equal under at least one.
 
@@ -72,13 +67,6 @@ def in_cells(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     return rows.select("*", F.posexplode(masked).alias("mask_no", "masked"))
 
 
-def first_shared_mask(left: Column, right: Column, masks: Sequence[int]) -> Column:
-    """The least ``mask_no`` at which two fingerprints meet, so that a pair is taken only once."""
-    differing = left.bitwiseXOR(right)
-    shared = (differing.bitwiseAND(F.lit(mask).cast("long")) == 0 for mask in masks)
-    return F.coalesce(*(F.when(is_shared, number) for number, is_shared in enumerate(shared)))
-
-
 def _majority(total: Callable[[Callable], Column], voters: Column, lane_bits: int) -> Column:
     """The bits for which ``total`` counts more than half of the voters.
 

@@ -1,11 +1,11 @@
 """Line dedup across a corpus: of lines that are equal or nearly so, only the first stays.
 
 Lines are normalised to their lower-case letters and digits, and equal ones are collapsed into one
-variant before anything is compared. Two variants are linked if the SimHashes of their distinct
-words are close and their edit similarity confirms it. Everything is a built-in expression.
+variant before anything is compared. Two variants are linked if they meet in one of the
+``line_cells`` and their edit similarity confirms it. Everything is a built-in expression.
 
 A template can have thousands of variants that are all alike. Their pairs are never listed: a first
-pass links each variant to its neighbour in fingerprint order, which joins most of a family, and a
+pass links each variant to its neighbour in order of length, which joins most of a family, and a
 second compares only variants that are still apart. The groups are those that all pairs would give.
 """
 
@@ -17,43 +17,45 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.llm.corpus import KEY, identified, most_rows_per_id
-from flowgauge.llm.fingerprints import (
-    CELL,
-    bit_distance,
-    block_masks,
-    first_shared_mask,
-    in_cells,
-    simhash,
+from flowgauge.llm.corpus import KEY, identified
+from flowgauge.llm.line_cells import (
+    BANDS,
+    BRIEF_BANDS,
+    BRIEF_LINE,
+    SHORT_LINE,
+    are_close,
+    band_cells,
+    deletion_cells,
+    signatures,
 )
 from flowgauge.llm.salting import per_salt, salted, salts_seen
 from flowgauge.llm.steps import Steps, lasting
 from flowgauge.llm.text import TERM, indexes, let, lines_of, or_empty, terms_of, without_lines
+from flowgauge.operators.frames import union_all
 from flowgauge.operators.graphs import connected_components
 from flowgauge.operators.joins import splittable
 
 # A larger cell is cut into parts of about this many variants, each the work of one task.
 PART_SIZE = 128
 
-# Lanes for counting the votes of a line: these hold 2,047 distinct words.
-LINE_LANE_BITS = 13
+# A large corpus is searched a few bands at a time, which bounds the shuffle files held at once.
+CELLS_PER_STEP = 5_000_000
+MIN_BANDS_PER_STEP = 4
 
 # How many words ahead the quick comparison of two lines looks after a difference.
 LOOKAHEAD = 10
 
 
 def dedup_lines(
-    docs: DataFrame,
-    max_distance: int = 3,
-    min_similarity: float = 0.8,
-    part_size: int = PART_SIZE,
+    docs: DataFrame, *, min_similarity: float = 0.8, part_size: int = PART_SIZE
 ) -> DataFrame:
     """Every document with its ``text`` less the lines that stand, or nearly stand, earlier.
 
-    Lines link if their fingerprints differ in at most ``max_distance`` bits and one minus their
-    edit distance over the longer length is at least ``min_similarity``. Of each connected group the
-    occurrence with the least ``doc_id``, then line number, stays. ``n_lines`` counts the lines with
-    a letter or digit and ``n_removed`` those that went; other lines always stay.
+    Lines link if one minus their edit distance over the longer length is at least
+    ``min_similarity``. Every link is verified, but a pair whose edits are spread so evenly that few
+    runs of seven characters survive can be missed. Of each connected group the occurrence with the
+    least ``doc_id``, then line number, stays. ``n_lines`` counts the lines with a letter or digit
+    and ``n_removed`` those that went; other lines always stay.
 
     Null and empty texts come back unchanged. Repeated rows are one document and each get its
     result. Rows without ``doc_id`` are left out, and an empty table gives no rows. ``part_size``
@@ -62,10 +64,10 @@ def dedup_lines(
     corpus = identified(docs)
     with Steps(docs.sparkSession) as steps:
         variants = steps.keep(_variants(corpus))
-        masks = block_masks(max_distance, variants.count())
-        search = _Search(masks, max_distance, min_similarity, part_size)
-        contenders = steps.keep(_with_terms(steps.keep(search.contenders(variants)), corpus))
-        groups = search.groups(contenders, steps)
+        search = _Search(min_similarity, part_size)
+        contenders = steps.keep(search.contenders(variants, steps))
+        texts = steps.keep(_with_terms(contenders, corpus))
+        groups = search.groups(contenders, texts, steps)
         firsts = groups.groupBy("component").agg(F.min("node").alias("node")).select("node")
         staying = variants.select("node").join(contenders, "node", "left_anti").union(firsts)
         numbers = F.collect_list("line_no").alias("staying")
@@ -95,7 +97,7 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """
     texts = [F.concat_ws(" ", words) for words in (left, right)]
     lengths = [F.length(text) for text in texts]
-    allowed = F.floor(F.round(F.greatest(*lengths) * (1 - min_similarity), 6)).cast("int")
+    allowed = _allowed_edits(F.greatest(*lengths), min_similarity)
     enough = (sum(lengths) + 2 - allowed) / 2
     in_place = F.filter(left, lambda word, place: word == F.get(right, place))
     return (
@@ -105,6 +107,11 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     )
 
 
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    # The small addend makes up for a product that falls just short of a whole number.
+    return F.floor(length * (1 - min_similarity) + 5e-7).cast("int")
+
+
 def _common_characters(left: Column, right: Column) -> Column:
     """The length, with a space each, of the words that a greedy walk finds in both, in order."""
     jumps = sorted(product(range(LOOKAHEAD), repeat=2), key=sum)
@@ -131,26 +138,27 @@ def _common_characters(left: Column, right: Column) -> Column:
 
 
 def _variants(corpus: DataFrame) -> DataFrame:
-    """Each distinct normalised line's ``fingerprint``, and its first place as its ``node``."""
-    hashes = F.transform(terms_of("line"), lambda term: F.xxhash64(term))
+    """Each distinct normalised line's ``signatures``, and its first place as its ``node``.
+
+    A variant is known by ``digest`` and ``length``. Only a ``short_line`` keeps its text.
+    """
     lines = (
         corpus.select(*KEY, F.posexplode(lines_of("text")).alias("line_no", "line"))
         .where(F.col("line").rlike(TERM))
-        .withColumn("in_order", hashes)
-        .withColumns({"digest": F.xxhash64("in_order"), "hashes": F.array_distinct("in_order")})
-    )
-    return (
-        simhash(lines, [*KEY, "line_no", "digest"], most_rows_per_id(corpus), LINE_LANE_BITS)
-        .groupBy("fingerprint", "digest")
-        .agg(F.min(F.struct(*KEY, "line_no")).alias("node"))
-        .drop("digest")
+        .withColumn("line", F.concat_ws(" ", terms_of("line")))
+        .groupBy(F.xxhash64("line").alias("digest"), F.length("line").alias("length"))
+        .agg(F.min(F.struct(*KEY, "line_no", "line")).alias("first"))
+        .select("digest", "length", "first.*")
+        .withColumn("short_line", F.when(F.col("length") <= SHORT_LINE, F.col("line")))
     )
+    signed = signatures(lines, ["digest", "length", *KEY, "line_no", "short_line"])
+    return signed.withColumn("node", F.struct(*KEY, "line_no")).drop(*KEY, "line_no")
 
 
 def _with_terms(variants: DataFrame, corpus: DataFrame) -> DataFrame:
     """Fetch the ``terms`` of the given variants from the documents in which they first stand."""
     wanted = variants.groupBy("node.doc_id", "node.version").agg(
-        F.collect_list(F.struct("node", "fingerprint")).alias("wanted")
+        F.collect_list(F.struct("node")).alias("wanted")
     )
 
     def fetched(lines: Column) -> Column:
@@ -166,35 +174,50 @@ def _with_terms(variants: DataFrame, corpus: DataFrame) -> DataFrame:
 class _Search:
     """The search for groups among variants."""
 
-    masks: list[int]
-    max_distance: int
     min_similarity: float
     part_size: int
 
-    def contenders(self, variants: DataFrame) -> DataFrame:
-        """The few variants that have any other within reach, and so need their text."""
-        counted = variants.groupBy("fingerprint").count()
-        cells = in_cells(counted, self.masks).select("masked", "fingerprint")
-        others = cells.toDF("other_masked", "other_fingerprint")
-        meet = F.col("masked") == F.col("other_masked")
-        close = cells.join(others, meet & self._apart().between(1, self.max_distance), "left_semi")
-        wanted = close.select("fingerprint").union(counted.where("count > 1").select("fingerprint"))
-        return variants.join(wanted, "fingerprint", "left_semi")
-
-    def groups(self, contenders: DataFrame, steps: Steps) -> DataFrame:
+    def contenders(self, variants: DataFrame, steps: Steps) -> DataFrame:
+        """The few variants that have any other within reach, with the ``cells`` where they do."""
+        edits = _allowed_edits(F.col("length"), self.min_similarity)
+        short = variants.where(F.col("short_line").isNotNull())
+        met = [steps.keep(self._met(short, deletion_cells(F.col("short_line"), edits)))]
+        brief = variants.where(F.col("length") <= BRIEF_LINE)
+        for rows, bands in ((variants, range(BANDS)), (brief, range(BANDS, BRIEF_BANDS))):
+            per_step = max(CELLS_PER_STEP // max(rows.count(), 1), MIN_BANDS_PER_STEP)
+            for first in range(0, len(bands), per_step):
+                cells = band_cells(F.col("signature"), bands[first : first + per_step])
+                met.append(steps.keep(self._met(rows, cells)))
+        shared = union_all(met).groupBy("digest").agg(F.collect_set("cell").alias("cells"))
+        return variants.join(shared, "digest").select("node", "fingerprint", "length", "cells")
+
+    def groups(self, contenders: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
         """Every contender's ``node`` with the label of its connected ``component``."""
-        groups = contenders.select("node", "fingerprint", F.col("node").alias("component"))
+        groups = contenders.withColumn("component", F.col("node"))
         for propose in (self._neighbours, self._still_apart):
-            links = steps.keep(self._verified(propose(self._in_parts(groups)), contenders))
+            links = steps.keep(self._verified(propose(self._in_parts(groups)), texts))
             if not links.isEmpty():
                 merged = connected_components(links).toDF("component", "merged")
                 label = F.coalesce("merged", "component").alias("component")
                 joined = groups.join(merged, "component", "left")
-                groups = steps.keep(joined.select("node", "fingerprint", label))
+                groups = steps.keep(joined.select(*contenders.columns, label))
         return groups
 
-    def _apart(self) -> Column:
-        return bit_distance(F.col("fingerprint"), F.col("other_fingerprint"))
+    def _met(self, variants: DataFrame, cells: Column) -> DataFrame:
+        """A variant's ``digest`` with each ``cell`` in which another variant is within reach."""
+        members = variants.select(
+            "digest", "fingerprint", "length", F.explode_outer(cells).alias("cell")
+        )
+        others = members.toDF(*(f"other_{name}" for name in members.columns))
+        meet = (F.col("cell") == F.col("other_cell")) & (F.col("digest") != F.col("other_digest"))
+        return members.join(others, meet & self._in_reach(), "left_semi").select("digest", "cell")
+
+    def _in_reach(self) -> Column:
+        """Whether two members of a cell are worth comparing by their texts."""
+        longer = F.greatest("length", "other_length")
+        gap = F.abs(F.col("length") - F.col("other_length"))
+        alike = (longer <= SHORT_LINE) | are_close(F.col("fingerprint"), F.col("other_fingerprint"))
+        return alike & (gap <= _allowed_edits(longer, self.min_similarity))
 
     def _in_parts(self, groups: DataFrame) -> DataFrame:
         """The members of cells that hold several groups, each in one ``part`` of its cell.
@@ -203,9 +226,9 @@ class _Search:
         """
         sizes = splittable(groups.groupBy("component").count())
         ranked = groups.join(sizes, "component").withColumn("rank", F.struct("count", "component"))
-        cells = salted(in_cells(ranked.drop("count"), self.masks), "node")
+        cells = salted(ranked, "node").withColumn("cell", F.explode("cells")).drop("cells", "count")
         mixed = (
-            cells.groupBy(*CELL)
+            cells.groupBy("cell")
             .agg(
                 F.ceil(F.count("*") / self.part_size).cast("int").alias("n_parts"),
                 F.max("rank").alias("top_rank"),
@@ -214,17 +237,17 @@ class _Search:
             )
             .where("is_mixed")
         )
-        members = cells.join(per_salt(mixed), [*CELL, "salt"])
-        return members.withColumn("part", F.pmod(F.hash("node", "mask_no"), "n_parts"))
+        members = cells.join(per_salt(mixed), ["cell", "salt"])
+        return members.withColumn("part", F.pmod(F.hash("node", "cell"), "n_parts"))
 
     def _neighbours(self, members: DataFrame) -> DataFrame:
         """Each member paired with the one before it in its part, if that is within reach."""
-        in_order = Window.partitionBy(*CELL, "part").orderBy("fingerprint", "node")
+        in_order = Window.partitionBy("cell", "part").orderBy("length", "node")
         before = {
             f"other_{name}": F.lag(name).over(in_order)
-            for name in ("node", "fingerprint", "component")
+            for name in ("node", "fingerprint", "length", "component")
         }
-        return members.withColumns(before).where(self._apart() <= self.max_distance)
+        return members.withColumns(before).where(self._in_reach())
 
     def _still_apart(self, members: DataFrame) -> DataFrame:
         """All pairs within reach that lie in different groups.
@@ -233,18 +256,13 @@ class _Search:
         """
         seekers = members.where(F.col("rank") < F.col("top_rank"))
         seekers = seekers.withColumn("part", F.explode(indexes(F.col("n_parts"))))
-        names = ("node", "fingerprint", "component", "rank")
-        others = members.select(*CELL, "part", *(F.col(n).alias(f"other_{n}") for n in names))
-        first = first_shared_mask(F.col("fingerprint"), F.col("other_fingerprint"), self.masks)
-        return seekers.join(others, [*CELL, "part"]).where(
-            (self._apart() <= self.max_distance)
-            & (F.col("mask_no") == first)
-            & (F.col("rank") < F.col("other_rank"))
-        )
+        names = ("node", "fingerprint", "length", "component", "rank")
+        others = members.select("cell", "part", *(F.col(n).alias(f"other_{n}") for n in names))
+        is_larger = F.col("rank") < F.col("other_rank")
+        return seekers.join(others, ["cell", "part"]).where(self._in_reach() & is_larger)
 
-    def _verified(self, pairs: DataFrame, contenders: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between the groups of those pairs whose texts are similar."""
-        texts = contenders.select("node", "terms")
         return (
             pairs.select("node", "component", "other_node", "other_component")
             .distinct()

@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.llm.fuzzy_lines import are_similar, dedup_lines
@@ -18,7 +19,6 @@ from tests.llm.support import (
     prose,
     replaced,
     runs_python,
-    simhash,
     terms,
 )
 from tests.support import plan_of
@@ -34,21 +34,17 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def is_similar(a: str, b: str, percent: int) -> bool:
-    return 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    allowed = (100 - percent) * max(len(a), len(b)) // 100
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def plainly_deduped(rows, max_distance, percent):
+def plainly_deduped(rows, percent):
     first = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
             if terms(line):
                 first.setdefault(" ".join(terms(line)), (doc_id, number))
-    prints = {line: simhash(set(line.split(" "))) for line in first}
-    links = [
-        (first[a], first[b])
-        for a, b in combinations(first, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= max_distance and is_similar(a, b, percent)
-    ]
+    links = [(first[a], first[b]) for a, b in combinations(first, 2) if is_similar(a, b, percent)]
     assert len(links) > 50
     staying = set(least_reachable(list(first.values()), links).values())
     for doc_id, text in rows:
@@ -64,15 +60,47 @@ def test_families_split_over_many_parts_match_all_pairs_natively(spark, step_pla
         for _ in range(70):
             changes = random.sample(range(n_words), random.choice([0, 1, 1, 2, 3]))
             lines.append(replaced(original, *changes, word=random.choice(["", "new", "two more"])))
-        # The same words in another order have the same fingerprint, but are not the same line.
+        # The same words in another order share many n-grams, but are not the same line.
         lines += [" ".join(random.sample(original.split(), n_words)) for _ in range(8)]
     random.shuffle(lines)
     rows = [*((n, "\n".join(lines[n::60])) for n in range(60)), *odd_rows()]
-    deduped = dedup_lines(documents(spark, rows), max_distance=5, min_similarity=0.9, part_size=7)
-    assert by_id(deduped, "text") == dict(plainly_deduped(rows, 5, 90))
+    deduped = dedup_lines(documents(spark, rows), min_similarity=0.9, part_size=7)
+    assert by_id(deduped, "text") == dict(plainly_deduped(rows, 90))
     assert not runs_python(*step_plans, plan_of(deduped))
 
 
+def with_other_words(random: Random, line: str) -> str:
+    n_words = len(line.split())
+    for place in random.sample(range(n_words), random.randint(1, max(n_words // 5, 1))):
+        others = prose(random.getrandbits(32), random.choice([0, 1, 1, 2]))
+        line = replaced(line, place, word=others)
+    return " ".join(line.split())
+
+
+def with_typos(random: Random, line: str) -> str:
+    places = random.sample(range(len(line)), random.randint(1, len(line) // 15))
+    return "".join("x" if n in places else letter for n, letter in enumerate(line))
+
+
+@pytest.mark.parametrize("altered", [with_other_words, with_typos])
+def test_the_defaults_remove_nine_in_ten_near_copies_at_every_length(spark, altered):
+    # The lines and the damage to their copies are made up for the test.
+    random, sizes = Random(0), [4, 8, 20, 60]
+    originals = [prose(n, sizes[n % 4]) for n in range(600)]
+    pairs = [(line, altered(random, line)) for line in originals]
+    removed = by_id(dedup_lines(documents(spark, map("\n".join, pairs))), "n_removed")
+    similar = {n for n, pair in enumerate(pairs) if is_similar(*pair, 80)}
+    assert {n for n in removed if removed[n]} <= similar
+    for size in sizes:
+        assert np.mean([removed[n] for n in similar if sizes[n % 4] == size]) >= 0.9, size
+
+
+def test_very_short_lines_match_all_pairs(spark):
+    random = Random(0)
+    rows = [(n, "".join(random.choices("abé", k=random.randint(3, 14)))) for n in range(300)]
+    assert by_id(dedup_lines(documents(spark, rows)), "text") == dict(plainly_deduped(rows, 80))
+
+
 def test_the_first_occurrence_stays_and_wordless_lines_always_do(spark):
     long = prose(1, 20_000)
     rows = [(7, f"Read more!\n\n***\nread  MORE\n{long}"), (3, "***\nOnly here\nRead more")]
