@@ -31,29 +31,41 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
-    An item with too few words for that must be found whole, and one with fewer than ``min_words``
-    is too common a phrase to count. The ``masks`` must hit every such overlap, wherever the
-    substitutions fall; this is checked, so seeds never lose a case.
+    A shorter item is its own window and may differ in the same share of its words, rounded down.
+    One with fewer than ``min_words`` is too common a phrase to count. The ``masks`` must hit every
+    such overlap, wherever the substitutions fall; this is checked, so seeds never lose a case.
     """
 
     window: int = 16
     max_substitutions: int = 3
     min_words: int = 8
-    masks: tuple[str, ...] = ("11010111", "11100010011")
+    masks: tuple[str, ...] = ("11010111", "11100010011", "111111", "1101111", "11110011")
 
     def __post_init__(self) -> None:
         if any(mask.strip("0") != mask or set(mask) - {"0", "1"} for mask in self.masks):
             raise ValueError("a mask is a text of ones and zeros that starts and ends with a one")
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"no mask fits into an item of {self.min_words} words")
-        placements = [
-            {start + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.max_substitutions):
-            if not any(read.isdisjoint(replaced) for read in placements):
-                raise ValueError(f"the masks miss an overlap with words {replaced} replaced")
+        self.masks_for(self.min_words)
+
+    def masks_for(self, shortest: int) -> tuple[str, ...]:
+        """As many of the first ``masks`` as items of at least ``shortest`` words need."""
+        used = 1
+        for width in range(min(shortest, self.window), self.window + 1):
+            placements = [
+                (number, {start + offset for offset in _offsets(mask)})
+                for number, mask in enumerate(self.masks, 1)
+                for start in range(width - len(mask) + 1)
+            ]
+            allowed = width * self.max_substitutions // self.window
+            for replaced in combinations(range(width), allowed):
+                hit = next((n for n, read in placements if read.isdisjoint(replaced)), None)
+                if hit is None:
+                    raise ValueError(
+                        f"the masks miss an overlap of {width} words with {replaced} replaced"
+                    )
+                used = max(used, hit)
+        return self.masks[:used]
 
 
 def find_contamination(
@@ -75,12 +87,13 @@ def find_contamination(
     corpus = identified(docs)
     with Steps(docs.sparkSession) as steps:
         items = steps.keep(_items(benchmark, rule))
-        seeds = steps.keep(_seeds(items, ["item"], rule).withColumnRenamed("start", "item_start"))
+        masks = rule.masks_for(items.agg(F.min(F.size("terms"))).first()[0] or rule.window)
+        seeds = steps.keep(_seeds(items, ["item"], masks).withColumnRenamed("start", "item_start"))
         if seeds.count() <= max_broadcast_seeds:
             seeds = F.broadcast(seeds)
         shift = F.col("start") - F.col("item_start")
         proposed = steps.keep(
-            _seeds(corpus.withColumn("terms", terms_of("text")), KEY, rule)
+            _seeds(corpus.withColumn("terms", terms_of("text")), KEY, masks)
             .join(seeds, "seed")
             .groupBy(*KEY, "item")
             .agg(F.collect_set(shift).alias("shifts"))
@@ -103,7 +116,7 @@ def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, keys: list[str], rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, keys: list[str], masks: tuple[str, ...]) -> DataFrame:
     """The ``seed`` under every mask at every ``start`` of every text's ``terms``."""
     hashes, start = F.col("hashes"), F.col("start")
 
@@ -114,7 +127,7 @@ def _seeds(texts: DataFrame, keys: list[str], rule: OverlapRule) -> DataFrame:
     return (
         texts.select(*keys, F.transform("terms", lambda term: F.xxhash64(term)).alias("hashes"))
         .withColumn("start", F.explode_outer(indexes(F.size(hashes))))
-        .select(*keys, "start", F.explode(F.array(*map(seed, rule.masks))).alias("seed"))
+        .select(*keys, "start", F.explode(F.array(*map(seed, masks))).alias("seed"))
         .where(F.col("seed").isNotNull())
     )
 
@@ -138,7 +151,8 @@ def _verified(proposed: DataFrame, corpus: DataFrame, rule: OverlapRule) -> Data
 
 def _overlap(words: Column, item: Column, shift: Column, rule: OverlapRule) -> Column:
     """The overlap when the item's first word is laid at ``shift``; null if too few words agree."""
-    needed = F.least(F.size(item["terms"]), F.lit(rule.window - rule.max_substitutions))
+    width = F.least(F.size(item["terms"]), F.lit(rule.window))
+    needed = width - F.floor(width * rule.max_substitutions / rule.window).cast("int")
 
     def place_if_equal(term: Column, n: Column) -> Column:
         return F.when(F.get(words, shift + n) == term, shift + n)

@@ -23,7 +23,7 @@ def plain_overlaps(text, items):
     found = terms(text)
     for item_id, item in items:
         item = terms(item)
-        needed = min(len(item), 13)
+        needed = min(len(item) - (1 if len(item) < 11 else 2), 13)
         for shift in range(-len(item), len(found)) if len(item) >= 8 else ():
             inside = range(max(shift, 0), min(shift + len(item), len(found)))
             equal = [n for n in inside if found[n] == item[n - shift]]
@@ -58,6 +58,17 @@ def test_any_three_of_sixteen_words_may_differ_but_not_four(spark):
     assert clean == [len(texts) - 1]
 
 
+def test_a_short_item_may_differ_in_its_share_of_words_and_no_more(spark):
+    items, cases = [(n, prose(n, n)) for n in range(8, 16)], []
+    for n_words, item in items:
+        allowed = 1 if n_words < 11 else 2
+        cases += [(replaced(item, *at), True) for at in combinations(range(n_words), allowed)]
+        cases.append((replaced(item, *range(allowed + 1)), False))
+    texts, expected = zip(*cases)
+    checked = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert by_id(checked, "is_contaminated") == dict(enumerate(expected))
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("111111",))
