@@ -38,8 +38,9 @@ class QualityRules:
     """The limits by which lines are removed and documents rejected.
 
     A line is boilerplate on a host if more than ``max_line_documents`` of the host's documents
-    hold it, and more than ``max_line_share`` of them. A document needs ``min_words`` both before
-    and after the removal, must keep ``min_kept_percent`` of its words, and may have at most
+    hold it, and either more than ``max_line_share`` of them or more than ``share_ceiling``, so that
+    a large host cannot hide its boilerplate. A document needs ``min_words`` both before and after
+    the removal, must keep ``min_kept_percent`` of its words, and may have at most
     ``max_repeat_percent`` of them in five-word windows that it repeats.
     """
 
@@ -48,6 +49,7 @@ class QualityRules:
     min_words: int = 10
     min_kept_percent: int = 25
     max_repeat_percent: int = 20
+    share_ceiling: int = 100
 
 
 def apply_quality_rules(
@@ -104,12 +106,13 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """Per document that has any boilerplate: its ``line_numbers`` and their ``lost_words``."""
     lines = salted(lines, "doc_id")
     hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
+    limit = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.share_ceiling))
     frequent = (
         lines.groupBy("host", "line_hash")
         .agg(F.count_distinct("version").alias("documents"), salts_seen())
         .where(F.col("documents") > rules.max_line_documents)
         .join(splittable(hosts), "host")
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > limit)
     )
     return (
         lines.join(per_salt(frequent), ["host", "line_hash", "salt"], "left_semi")

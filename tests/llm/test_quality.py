@@ -18,7 +18,8 @@ def plainly_judged(rows, rules=QualityRules()):
             holders[host, *terms(line)].add(text)
             texts[host].add(text)
     for doc_id, text, host in rows:
-        limit = max(rules.max_line_documents, rules.max_line_share * len(texts[host]))
+        share = min(rules.max_line_share * len(texts[host]), rules.share_ceiling)
+        limit = max(rules.max_line_documents, share)
         lines, found = (text or "").split("\n"), words(text)
         left = text and "\n".join(x for x in lines if len(holders[host, *terms(x)]) <= limit)
         windows = [tuple(found[n : n + 5]) for n in range(len(found) - 4)]
@@ -70,6 +71,14 @@ def test_a_line_goes_only_on_the_host_that_repeats_it_too_often(spark):
     assert by_share.where("n_boilerplate_lines > 0").isEmpty()
 
 
+def test_a_line_in_over_a_hundred_documents_goes_however_large_the_host(spark):
+    footer = "CASE WHEN id < 101 THEN 'Follow us' WHEN id < 201 THEN 'At the limit' END"
+    text = f"concat_ws('\\n', string(id), {footer}) AS text"
+    docs = spark.range(120_000).selectExpr("id AS doc_id", text, "'large' AS source")
+    stripped = apply_quality_rules(docs).where("n_boilerplate_lines > 0")
+    assert by_id(stripped, "text") == {n: str(n) for n in range(101)}
+
+
 def test_repeated_rows_rows_without_id_and_an_empty_table(spark):
     rows = [(1, prose(1, 12)), (1, prose(1, 12)), (1, "other"), (None, prose(2, 12))]
     judged = apply_quality_rules(documents(spark, rows)).select("doc_id", "kept")
