@@ -99,7 +99,7 @@ class Snapshot:
         join. So the cost follows the batch and not the table.
         """
         segments = self.segments.get(table.name, [])
-        nearby = self._scan(table, segments, wanted if table.by_ticket else None)
+        nearby = self._scan(table, segments, wanted)
         return _newest(nearby.join(self.probe(table, wanted), list(table.key)), table, segments)
 
     def probe(self, table: Table, keys: DataFrame) -> DataFrame:
@@ -120,19 +120,14 @@ class Snapshot:
         self, table: Table, segments: Sequence[Segment], near: DataFrame | None = None
     ) -> DataFrame:
         spark, columns = self.store.spark, {**table.columns, "segment": "string"}
-        paths = list(map(self._path, segments))
-        if paths and near is not None:
-            blocks = {f"{BLOCK}={n}" for n in near.agg(F.collect_set(ticket_block())).first()[0]}
-            paths = [
-                f"{path}/{name}"
-                for path in paths
-                for name in Location(spark, path).children()
-                if name in blocks
-            ]
-        if not paths:
+        if not segments:
             return local_frame(spark, [], ddl(columns))
+        stored = {**columns, BLOCK: "bigint"} if table.by_ticket else columns
         reader = spark.read.option("basePath", f"{self.store.folder}/{table.name}")
-        return reader.schema(ddl(columns)).parquet(*paths).select(*columns)
+        rows = reader.schema(ddl(stored)).parquet(*map(self._path, segments))
+        if near is not None and table.by_ticket:
+            rows = rows.where(F.col(BLOCK).isin(near.agg(F.collect_set(ticket_block())).first()[0]))
+        return rows.select(*columns)
 
     def _current_rows(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         return _newest(self._scan(table, segments), table, segments)

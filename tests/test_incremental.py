@@ -43,6 +43,15 @@ def run(name, tables, store, feeds, label):
         STREAMS[name](tables, STANDARD).start(store.folder).awaitTermination()
 
 
+def files_opened(rows):
+    """The files that a scan hands to its tasks; ``inputFiles`` also names the pruned ones."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    if scan.getClass().getSimpleName() != "FileSourceScanExec":
+        return set()
+    tasks = scan.inputRDD().partitions()
+    return {file.toPath().toUri().getPath() for task in tasks for file in task.files()}
+
+
 @pytest.mark.parametrize("name", ["refresh", "upsert", "sync", *STREAMED])
 def test_a_small_load_opens_only_its_own_block_and_only_once(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(text, "TICKETS_PER_BLOCK", 10)
@@ -55,7 +64,7 @@ def test_a_small_load_opens_only_its_own_block_and_only_once(spark, tmp_path, mo
 
     def recording(*arguments):
         rows = scan(*arguments)
-        opened.update(stored & {file.removeprefix("file://") for file in rows.inputFiles()})
+        opened.update(stored & files_opened(rows))
         return rows
 
     monkeypatch.setattr(Snapshot, "_scan", recording)

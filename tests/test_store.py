@@ -52,6 +52,20 @@ def test_only_many_keys_shuffle_a_large_table(spark, tmp_path, monkeypatch, most
     assert ("hashpartitioning" in plan_of(found)) == is_shuffled
 
 
+def test_a_lookup_leaves_the_choice_of_files_to_a_partition_filter(spark, store, monkeypatch):
+    table = Table("tickets", {"issue_key": "string", "value": "int"}, ["issue_key"], by_ticket=True)
+    wanted = local_frame(spark, [("A-1",), ("A-90000",)], "issue_key string")
+    monkeypatch.setattr(Location, "children", stop)
+    for rows in ([], [("A-1", 1), ("A-5000", 2)], [("A-1", 3)]):
+        with store.batch("load") as batch:
+            batch.add(table, local_frame(spark, rows, ddl(table.columns)))
+        assert rows_of(store.current().lookup(table, wanted)) == rows[:1]
+    versions = store.current().read_versions(table, near=wanted)
+    assert rows_of(versions) == [("A-1", 1), ("A-1", 3)]
+    assert "PartitionFilters: [ticket_block" in plan_of(versions)
+    assert rows_of(store.current().lookup(table, wanted.limit(0))) == []
+
+
 def test_a_label_is_applied_once(store):
     def write(batch):
         add(batch, LOG, ("a", 1))
