@@ -6,13 +6,16 @@ variant before anything is compared. Two variants are linked if they meet in one
 
 A template can have thousands of variants that are all alike. Their pairs are never listed: a first
 pass links each variant to its neighbour in order of length, which joins most of a family, and a
-second compares only variants that are still apart. The groups are those that all pairs would give.
+second compares only variants that are still apart, inside their cells, and writes only the links it
+finds. The groups are those that all pairs would give.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +41,28 @@ from flowgauge.operators.joins import splittable
 # A larger cell is cut into parts of about this many variants, each the work of one task.
 PART_SIZE = 128
 
-# A large corpus is searched a few bands at a time, which bounds the shuffle files held at once.
-CELLS_PER_STEP = 5_000_000
-MIN_BANDS_PER_STEP = 4
+# Where a text goes to every part of a cell, parts grow instead of passing this number.
+MAX_PARTS = 16
+
+# The search goes in steps, so that the shuffle files held at once take about this many bytes per
+# character of the distinct lines. A small corpus is not worth many steps.
+STEP_BYTES_PER_CHARACTER = 0.7
+MIN_STEP_BYTES = 200_000_000
+
+# About what a member of a cell takes in a shuffle, without its text.
+MEMBER_BYTES = 60
+
+# In so many of its cells a variant tries a neighbour. The second pass covers all of them.
+NEIGHBOUR_CELLS = 3
 
 # How many words ahead the quick comparison of two lines looks after a difference.
 LOOKAHEAD = 10
 
+# The quick comparison is dear when it fails. It is tried on fingerprints that differ in no more
+# than so many minima, and on lines so long that their edit distance is dearer still.
+LIKELY_DIFFERING = 20
+LONG_LINE = 2_000
+
 
 def dedup_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, part_size: int = PART_SIZE
@@ -63,15 +81,18 @@ def dedup_lines(
     """
     corpus = identified(docs)
     with Steps(docs.sparkSession) as steps:
-        variants = steps.keep(_variants(corpus))
-        search = _Search(min_similarity, part_size)
-        contenders = steps.keep(search.contenders(variants, steps))
-        texts = steps.keep(_with_terms(contenders, corpus))
-        groups = search.groups(contenders, texts, steps)
-        firsts = groups.groupBy("component").agg(F.min("node").alias("node")).select("node")
-        staying = variants.select("node").join(contenders, "node", "left_anti").union(firsts)
+        # The signatures take nearly as much room as the text, and go before that is fetched.
+        with Steps(docs.sparkSession) as signing:
+            signed = signing.keep(_variants(corpus))
+            step_bytes = STEP_BYTES_PER_CHARACTER * _total(signed, F.col("length"))
+            search = _Search(min_similarity, part_size, max(int(step_bytes), MIN_STEP_BYTES))
+            variants = steps.keep(search.with_cells(signed, signing))
+        is_alone = F.col("cells").isNull()
+        contenders = steps.keep(_with_lines(variants.where(~is_alone), corpus))
+        firsts = search.groups(contenders, steps).groupBy("component").agg(F.min("place"))
+        staying = variants.where(is_alone).select("place").union(firsts.drop("component"))
         numbers = F.collect_list("line_no").alias("staying")
-        by_document = lasting(staying.select("node.*").groupBy(*KEY).agg(numbers))
+        by_document = lasting(staying.select("place.*").groupBy(*KEY).agg(numbers))
 
     numbered = F.transform(lines_of("text"), lambda line, n: F.when(line.rlike(TERM), n))
     return (
@@ -138,9 +159,10 @@ def _common_characters(left: Column, right: Column) -> Column:
 
 
 def _variants(corpus: DataFrame) -> DataFrame:
-    """Each distinct normalised line's ``signatures``, and its first place as its ``node``.
+    """Each distinct normalised line's ``signatures``, its first ``place`` and a ``node`` number.
 
-    A variant is known by ``digest`` and ``length``. Only a ``short_line`` keeps its text.
+    Lines are told apart by digest and ``length``. Only a ``short_line`` keeps its text. The numbers
+    hold only once they are written, and the result does not depend on them.
     """
     lines = (
         corpus.select(*KEY, F.posexplode(lines_of("text")).alias("line_no", "line"))
@@ -152,22 +174,50 @@ def _variants(corpus: DataFrame) -> DataFrame:
         .withColumn("short_line", F.when(F.col("length") <= SHORT_LINE, F.col("line")))
     )
     signed = signatures(lines, ["digest", "length", *KEY, "line_no", "short_line"])
-    return signed.withColumn("node", F.struct(*KEY, "line_no")).drop(*KEY, "line_no")
+    names = {"node": F.monotonically_increasing_id(), "place": F.struct(*KEY, "line_no")}
+    return signed.withColumns(names).drop("digest", *KEY, "line_no")
 
 
-def _with_terms(variants: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Fetch the ``terms`` of the given variants from the documents in which they first stand."""
-    wanted = variants.groupBy("node.doc_id", "node.version").agg(
-        F.collect_list(F.struct("node")).alias("wanted")
+def _with_lines(variants: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Fetch the ``line`` of the given variants from the documents in which they first stand."""
+    wanted = variants.groupBy("place.doc_id", "place.version").agg(
+        F.collect_list(F.struct("node", "place.line_no")).alias("wanted")
     )
 
     def fetched(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: one.withField("terms", terms_of(lines[one["node"]["line_no"]]))
-        )
+        def with_line(one: Column) -> Column:
+            return one.withField("line", F.concat_ws(" ", terms_of(lines[one["line_no"]])))
+
+        return F.transform("wanted", with_line)
 
     found = corpus.join(wanted, KEY).select(F.inline(let(lines_of("text"), fetched)))
-    return found.dropDuplicates(["node"])
+    return variants.join(found.select("node", "line").dropDuplicates(["node"]), "node")
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
+def _own_part() -> Column:
+    return F.pmod(F.hash("node", "cell"), "n_parts")
+
+
+def _in_slice(number: int, n_slices: int) -> Callable[[Column], Column]:
+    return lambda cell: F.pmod(cell, F.lit(n_slices)) == number
+
+
+def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
+
+
+def _merged(groups: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
+    """The groups, with one ``component`` for all that the links connect."""
+    if links.isEmpty():
+        return groups
+    merged = connected_components(links).toDF("component", "merged")
+    joined = groups.join(merged, "component", "left")
+    label = F.coalesce("merged", "component")
+    return steps.keep(joined.withColumn("component", label).drop("merged"))
 
 
 @dataclass(frozen=True)
@@ -176,59 +226,72 @@ class _Search:
 
     min_similarity: float
     part_size: int
+    step_bytes: int
 
-    def contenders(self, variants: DataFrame, steps: Steps) -> DataFrame:
-        """The few variants that have any other within reach, with the ``cells`` where they do."""
+    def with_cells(self, variants: DataFrame, steps: Steps) -> DataFrame:
+        """The variants with the ``cells`` in which another is within reach; for most, null."""
         edits = _allowed_edits(F.col("length"), self.min_similarity)
         short = variants.where(F.col("short_line").isNotNull())
         met = [steps.keep(self._met(short, deletion_cells(F.col("short_line"), edits)))]
         brief = variants.where(F.col("length") <= BRIEF_LINE)
         for rows, bands in ((variants, range(BANDS)), (brief, range(BANDS, BRIEF_BANDS))):
-            per_step = max(CELLS_PER_STEP // max(rows.count(), 1), MIN_BANDS_PER_STEP)
+            per_step = max(self.step_bytes // (MEMBER_BYTES * max(rows.count(), 1)), 1)
             for first in range(0, len(bands), per_step):
                 cells = band_cells(F.col("signature"), bands[first : first + per_step])
                 met.append(steps.keep(self._met(rows, cells)))
-        shared = union_all(met).groupBy("digest").agg(F.collect_set("cell").alias("cells"))
-        return variants.join(shared, "digest").select("node", "fingerprint", "length", "cells")
-
-    def groups(self, contenders: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-        """Every contender's ``node`` with the label of its connected ``component``."""
-        groups = contenders.withColumn("component", F.col("node"))
-        for propose in (self._neighbours, self._still_apart):
-            links = steps.keep(self._verified(propose(self._in_parts(groups)), texts))
-            if not links.isEmpty():
-                merged = connected_components(links).toDF("component", "merged")
-                label = F.coalesce("merged", "component").alias("component")
-                joined = groups.join(merged, "component", "left")
-                groups = steps.keep(joined.select(*contenders.columns, label))
-        return groups
+        in_order = F.sort_array(F.collect_set("cell")).alias("cells")
+        found = variants.join(union_all(met).groupBy("node").agg(in_order), "node", "left")
+        fingerprint = F.when(F.col("cells").isNotNull(), F.col("fingerprint")).alias("fingerprint")
+        return found.select("node", "place", "length", fingerprint, "cells")
+
+    def groups(self, contenders: DataFrame, steps: Steps) -> DataFrame:
+        """Every contender's ``place`` with the label of its connected ``component``."""
+        texts = contenders.select("node", "fingerprint", "length", "line")
+        groups = contenders.drop("line").withColumn("component", F.col("node"))
+        groups = _merged(groups, steps.keep(self._neighbours(groups, texts)), steps)
+        unsettled = steps.keep(self._unsettled(groups, steps).join(texts, "node"))
+        return _merged(groups, union_all([*map(steps.keep, self._still_apart(unsettled))]), steps)
 
     def _met(self, variants: DataFrame, cells: Column) -> DataFrame:
-        """A variant's ``digest`` with each ``cell`` in which another variant is within reach."""
+        """A variant's ``node`` with each ``cell`` in which another variant is within reach."""
         members = variants.select(
-            "digest", "fingerprint", "length", F.explode_outer(cells).alias("cell")
+            "length", "fingerprint", "node", F.explode_outer(cells).alias("cell")
         )
-        others = members.toDF(*(f"other_{name}" for name in members.columns))
-        meet = (F.col("cell") == F.col("other_cell")) & (F.col("digest") != F.col("other_digest"))
-        return members.join(others, meet & self._in_reach(), "left_semi").select("digest", "cell")
-
-    def _in_reach(self) -> Column:
-        """Whether two members of a cell are worth comparing by their texts."""
-        longer = F.greatest("length", "other_length")
-        gap = F.abs(F.col("length") - F.col("other_length"))
-        alike = (longer <= SHORT_LINE) | are_close(F.col("fingerprint"), F.col("other_fingerprint"))
+        # Both sides read one shuffle, as long as the stored columns keep their names and order.
+        own, others = members.alias("own"), members.alias("other")
+        meet = F.expr("own.cell = other.cell AND own.node != other.node")
+        reached = own.join(others, meet & self._in_reach("own.", "other."), "left_semi")
+        return reached.select("node", "cell")
+
+    def _in_reach(self, own: str = "", other: str = "other_") -> Column:
+        """Whether two members of a cell, known by their columns' prefixes, are worth comparing."""
+        lengths = F.col(f"{own}length"), F.col(f"{other}length")
+        longer, gap = F.greatest(*lengths), F.abs(lengths[0] - lengths[1])
+        fingerprints = F.col(f"{own}fingerprint"), F.col(f"{other}fingerprint")
+        alike = (longer <= SHORT_LINE) | are_close(*fingerprints)
         return alike & (gap <= _allowed_edits(longer, self.min_similarity))
 
-    def _in_parts(self, groups: DataFrame) -> DataFrame:
-        """The members of cells that hold several groups, each in one ``part`` of its cell.
-
-        A member's ``rank`` orders the groups by size, and ``top_rank`` is its cell's greatest.
-        """
-        sizes = splittable(groups.groupBy("component").count())
-        ranked = groups.join(sizes, "component").withColumn("rank", F.struct("count", "component"))
-        cells = salted(ranked, "node").withColumn("cell", F.explode("cells")).drop("cells", "count")
+    def _linked(self) -> Column:
+        """Whether the texts of two members are similar, by whichever exact test is faster."""
+        longer = F.greatest("length", "other_length")
+        likely = are_close(F.col("fingerprint"), F.col("other_fingerprint"), LIKELY_DIFFERING)
+        words = F.array(F.split("line", " "), F.split("other_line", " "))
+        by_words = let(words, lambda both: are_similar(both[0], both[1], self.min_similarity))
+        allowed = _allowed_edits(longer, self.min_similarity)
+        edits = F.call_function("levenshtein", F.col("line"), F.col("other_line"), allowed)
+        return F.when(likely | (longer > LONG_LINE), by_words).otherwise(edits >= 0)
+
+    def _slices(self, n_bytes: int) -> Iterator[Callable[[Column], Column]]:
+        """For each step that rows of so many bytes need, a test whether a cell belongs to it."""
+        n_steps = max(ceil(n_bytes / self.step_bytes), 1)
+        for step in range(n_steps):
+            yield _in_slice(step, n_steps)
+
+    def _in_mixed_cells(self, members: DataFrame) -> DataFrame:
+        """The members of cells that hold several ranks, with ``top_rank`` and ``n_parts``."""
+        members = salted(members, "node")
         mixed = (
-            cells.groupBy("cell")
+            members.groupBy("cell")
             .agg(
                 F.ceil(F.count("*") / self.part_size).cast("int").alias("n_parts"),
                 F.max("rank").alias("top_rank"),
@@ -237,37 +300,86 @@ class _Search:
             )
             .where("is_mixed")
         )
-        members = cells.join(per_salt(mixed), ["cell", "salt"])
-        return members.withColumn("part", F.pmod(F.hash("node", "cell"), "n_parts"))
-
-    def _neighbours(self, members: DataFrame) -> DataFrame:
-        """Each member paired with the one before it in its part, if that is within reach."""
-        in_order = Window.partitionBy("cell", "part").orderBy("length", "node")
-        before = {
-            f"other_{name}": F.lag(name).over(in_order)
-            for name in ("node", "fingerprint", "length", "component")
-        }
-        return members.withColumns(before).where(self._in_reach())
-
-    def _still_apart(self, members: DataFrame) -> DataFrame:
-        """All pairs within reach that lie in different groups.
-
-        A member looks only at larger groups, so the largest group of a cell looks at nothing.
-        """
-        seekers = members.where(F.col("rank") < F.col("top_rank"))
-        seekers = seekers.withColumn("part", F.explode(indexes(F.col("n_parts"))))
-        names = ("node", "fingerprint", "length", "component", "rank")
-        others = members.select("cell", "part", *(F.col(n).alias(f"other_{n}") for n in names))
-        is_larger = F.col("rank") < F.col("other_rank")
-        return seekers.join(others, ["cell", "part"]).where(self._in_reach() & is_larger)
-
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between the groups of those pairs whose texts are similar."""
+        return members.join(per_salt(mixed), ["cell", "salt"]).drop("salt", "is_mixed")
+
+    def _neighbours(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links from members to the one before them in their part, in a few cells of each."""
+        few_cells = F.explode(F.slice("cells", 1, NEIGHBOUR_CELLS)).alias("cell")
+        names = ("node", "fingerprint", "length")
+        ranked = groups.select(*names, F.col("node").alias("rank"), few_cells)
+        in_order = Window.partitionBy("cell", _own_part()).orderBy("length", "node")
+        before = {f"other_{name}": F.lag(name).over(in_order) for name in names}
         return (
-            pairs.select("node", "component", "other_node", "other_component")
+            self._in_mixed_cells(ranked)
+            .withColumns(before)
+            .where(self._in_reach())
+            .select("node", "other_node")
             .distinct()
             .join(texts, "node")
-            .join(texts.toDF("other_node", "other_terms"), "other_node")
-            .where(are_similar(F.col("terms"), F.col("other_terms"), self.min_similarity))
-            .select(F.col("component").alias("node"), F.col("other_component").alias("target"))
+            .join(_as_other(texts), "other_node")
+            .where(self._linked())
+            .select("node", F.col("other_node").alias("target"))
         )
+
+    def _unsettled(self, groups: DataFrame, steps: Steps) -> DataFrame:
+        """The variants that may yet link to another group, with the ``cells`` in which they may.
+
+        A ``rank`` orders the groups by size. A member ``seeks`` only among larger groups, so the
+        largest group of a cell seeks nothing, and stays only as far as a seeker can reach it.
+        """
+        sizes = splittable(groups.groupBy("component").count())
+        rank = F.struct("count", "component").alias("rank")
+        sized = groups.join(sizes, "component")
+        seeks = F.col("rank") < F.col("top_rank")
+        meet = (F.col("cell") == F.col("other_cell")) & self._in_reach()
+        entry = F.struct("cell", F.least("n_parts", F.lit(MAX_PARTS)).alias("n_parts"), "seeks")
+        found = []
+        for in_step in self._slices(MEMBER_BYTES * _total(groups, F.size("cells"))):
+            cells = F.explode_outer(F.filter("cells", in_step)).alias("cell")
+            members = sized.select("node", "fingerprint", "length", rank, cells)
+            with Steps(groups.sparkSession) as passing:
+                mixed = self._in_mixed_cells(members).withColumn("seeks", seeks)
+                mixed = passing.keep(mixed.drop("top_rank"))
+                seekers = mixed.where("seeks")
+                sought = mixed.where(~F.col("seeks")).join(_as_other(seekers), meet, "left_semi")
+                both = seekers.union(sought)
+                found.append(steps.keep(both.select("node", "rank", entry.alias("entry"))))
+        in_order = F.sort_array(F.collect_list("entry")).alias("cells")
+        return union_all(found).groupBy("node", "rank").agg(in_order)
+
+    def _still_apart(self, unsettled: DataFrame) -> Iterator[DataFrame]:
+        """Step by step, the links that all pairs within reach give between different groups.
+
+        A text travels to the parts of its cells, however many pairs it has there, and the join
+        compares each pair in the first cell that the two share.
+        """
+        is_due = (
+            (F.col("rank") < F.col("other_rank"))
+            & self._in_reach()
+            & ~F.arrays_overlap("earlier", "other_earlier")
+        )
+
+        def members_of(entries: Column) -> DataFrame:
+            earlier = F.filter("cells.cell", lambda cell: cell < F.col("cell"))
+            members = unsettled.select("*", F.inline_outer(entries))
+            return members.withColumn("earlier", earlier).drop("cells")
+
+        def with_copies(copies: Column, entry: Column) -> Column:
+            return copies + 1 + F.when(entry["seeks"], entry["n_parts"]).otherwise(0)
+
+        row_bytes = MEMBER_BYTES + F.octet_length("line").cast("long") + 4 * F.size("cells")
+        n_bytes = _total(unsettled, row_bytes * F.aggregate("cells", F.lit(0), with_copies))
+        for in_step in self._slices(n_bytes):
+            entries = F.filter("cells", lambda entry: in_step(entry["cell"]))
+            others = members_of(entries).withColumn("part", _own_part())
+            seekers = members_of(F.filter(entries, lambda entry: entry["seeks"]))
+            seekers = seekers.withColumn("part", F.explode(indexes(F.col("n_parts"))))
+            # A broadcast would leave all comparisons to the few tasks that read the texts.
+            yield (
+                _as_other(others, "cell", "part")
+                .join(seekers.hint("merge"), ["cell", "part"])
+                .where(F.when(is_due, self._linked()))
+                .select("rank.component", "other_rank.component")
+                .toDF("node", "target")
+                .distinct()
+            )

@@ -34,6 +34,9 @@ SHORT_LINE = 14
 FINGERPRINT_BITS = 3
 MAX_DIFFERING = 41
 
+# So many n-grams reach the aggregate in one row, since a row costs far more than a comparison.
+GRAMS_PER_ROW = 8
+
 # An ordering is that of the hashes with these bits flipped.
 _ORDERINGS = [
     int.from_bytes(shake_128(bytes([n])).digest(4), "big", signed=True) for n in range(MINIMA)
@@ -45,9 +48,16 @@ def signatures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     # In a fixed-width encoding an n-gram is found without walking the text from its start.
     margin = F.lit(" " * (GRAM - 1))
     wide = lines.withColumn("wide", F.encode(F.concat(margin, "line", margin), "UTF-32"))
-    starts = F.sequence(F.lit(1), F.length("wide") - 4 * GRAM + 1, F.lit(4))
-    hashed = F.hash(F.substr("wide", "start", F.lit(4 * GRAM)))
-    minima = (f"min(hashed ^ {flipped}) & 65535" for flipped in _ORDERINGS)
+    last = F.length("wide") - 4 * GRAM + 1
+    starts = F.sequence(F.lit(1), last, F.lit(4 * GRAMS_PER_ROW))
+
+    def hashed(n: int) -> Column:
+        start = F.least(F.col("start") + 4 * n, last)
+        return F.hash(F.substr("wide", start, F.lit(4 * GRAM))).alias(f"hash_{n}")
+
+    def minimum(flipped: int) -> Column:
+        ordered = ", ".join(f"hash_{n} ^ {flipped}" for n in range(GRAMS_PER_ROW))
+        return F.expr(f"min(least({ordered})) & 65535")
 
     def plane(bit: int) -> Column:
         def appended(bits: Column, least: Column) -> Column:
@@ -57,18 +67,18 @@ def signatures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     return (
         wide.withColumn("start", F.explode_outer(starts))
-        .select(*keys, hashed.alias("hashed"))
+        .select(*keys, *map(hashed, range(GRAMS_PER_ROW)))
         .groupBy(*keys)
-        .agg(F.array(*map(F.expr, minima)).alias("signature"))
+        .agg(F.array(*map(minimum, _ORDERINGS)).alias("signature"))
         .withColumn("fingerprint", F.struct(*map(plane, range(FINGERPRINT_BITS))))
     )
 
 
-def are_close(left: Column, right: Column) -> Column:
+def are_close(left: Column, right: Column, max_differing: int = MAX_DIFFERING) -> Column:
     """Whether two fingerprints agree on too many minima to have met by chance."""
     planes = (f"bit_{bit}" for bit in range(FINGERPRINT_BITS))
     differing = (left[plane].bitwiseXOR(right[plane]) for plane in planes)
-    return F.bit_count(reduce(lambda bits, more: bits.bitwiseOR(more), differing)) <= MAX_DIFFERING
+    return F.bit_count(reduce(lambda bits, more: bits.bitwiseOR(more), differing)) <= max_differing
 
 
 def band_cells(signature: Column, bands: Iterable[int]) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from flowgauge.llm.steps import Steps
+from flowgauge.sources.scratch import Scratch
 from tests.support import plan_of
 
 
@@ -26,3 +30,25 @@ def step_plans(monkeypatch):
 
     monkeypatch.setattr(Steps, "keep", recording)
     return plans
+
+
+@pytest.fixture
+def step_shuffles(spark, monkeypatch):
+    """The bytes of the shuffle files that each written step makes."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes = [Path(folder.getPath()) for folder in disks.localDirs()], []
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def measuring(steps, rows):
+        before = shuffle_files()
+        kept = Scratch.keep(steps, rows)
+        sizes.append(0)
+        for file in shuffle_files() - before:
+            with suppress(FileNotFoundError):
+                sizes[-1] += file.stat().st_size
+        return kept
+
+    monkeypatch.setattr(Steps, "keep", measuring)
+    return sizes

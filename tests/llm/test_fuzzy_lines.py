@@ -69,6 +69,17 @@ def test_families_split_over_many_parts_match_all_pairs_natively(spark, step_pla
     assert not runs_python(*step_plans, plan_of(deduped))
 
 
+def test_lines_that_share_a_passage_take_disk_by_their_number_not_their_pairs(spark, step_shuffles):
+    passage, peaks = prose(0, 12), []
+    for n_lines in (100, 500):
+        lines = [f"{passage} {prose(n + 1, 7)}" for n in range(n_lines)]
+        docs = documents(spark, [*lines, replaced(lines[0], 15)])
+        removed = by_id(dedup_lines(docs), "n_removed")
+        assert {n for n in removed if removed[n]} == {n_lines}
+        peaks.append(max(step_shuffles))
+    assert peaks[1] < 7 * peaks[0], peaks
+
+
 def with_other_words(random: Random, line: str) -> str:
     n_words = len(line.split())
     for place in random.sample(range(n_words), random.randint(1, max(n_words // 5, 1))):
