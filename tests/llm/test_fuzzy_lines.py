@@ -137,3 +137,13 @@ def test_repeated_rows_rows_without_id_and_an_empty_table(spark):
     deduped = dedup_lines(documents(spark, rows)).select("doc_id", "text")
     assert sorted(deduped.collect()) == [(2, "a"), (2, "a"), (3, "b")]
     assert dedup_lines(documents(spark, [])).isEmpty()
+
+
+def test_no_step_shuffles_much_more_than_the_text(spark, step_shuffles, monkeypatch):
+    monkeypatch.setattr("flowgauge.llm.fuzzy_lines.MIN_STEP_BYTES", 1)
+    originals = [prose(n, 60) for n in range(1500)]
+    copies = [replaced(line, 30) for line in originals[:250]]
+    lines = [*originals, *copies]
+    removed = by_id(dedup_lines(documents(spark, lines)), "n_removed")
+    assert removed == {n: int(n >= len(originals)) for n in range(len(lines))}
+    assert 0 < max(step_shuffles) < 1.5 * sum(map(len, lines))
