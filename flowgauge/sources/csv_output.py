@@ -21,11 +21,28 @@ DIALECT = {
 # Values may span lines, so a reader cannot split a file. Larger outputs get more files instead.
 ROWS_PER_FILE = 2_000_000
 
+# With a file open in each folder, a task need not sort its rows by folder in memory. Only past
+# this many folders, twenty years of months, does it sort the rest.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 240
+
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a new folder of CSV files. Sorted rows stay in order across the files' names."""
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(folder)
+    if not partition_by:
+        writer.csv(folder)
+        return
+    settings = rows.sparkSession.conf
+    before = settings.get(OPEN_FILES_SETTING, None)
+    settings.set(OPEN_FILES_SETTING, max(int(before or 0), OPEN_FILES_PER_TASK))
+    try:
+        writer.partitionBy(*partition_by).csv(folder)
+    finally:
+        if before is None:
+            settings.unset(OPEN_FILES_SETTING)
+        else:
+            settings.set(OPEN_FILES_SETTING, before)
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:

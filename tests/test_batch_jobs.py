@@ -192,6 +192,32 @@ def test_a_rerun_of_the_export_leaves_no_earlier_month(spark, tmp_path):
     }
 
 
+def test_the_export_streams_mixed_months_without_sorting_them(spark, tmp_path):
+    log = frame(spark, "changelog", log_of(A_1=[("Staging", 1000 * (n % 3)) for n in range(9)]))
+    context = spark.sparkContext._jsc.sc()
+    recorder = spark._jvm.org.apache.spark.scheduler.EventLoggingListener
+    settings = context.conf().clone()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder = spark._jvm.java.net.URI(tmp_path.as_uri())
+    events = recorder("events", spark._jvm.scala.Option.empty(), folder, settings)
+    before = spark.conf.getAll
+    events.start()
+    context.addSparkListener(events)
+    try:
+        exported = handoffs.export_changelog(log.coalesce(1), str(tmp_path / "out"))
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(events)
+        events.stop()
+    plans = (tmp_path / "events").read_text()
+    assert '"nodeName":"WriteFiles"' in plans
+    assert plans.count('"nodeName":"Sort"') == 0
+    assert sorted(exported.groupBy("changed_month").count().collect()) == [
+        (month, 3) for month in ("2024-03", "2024-04", "2024-05")
+    ]
+    assert spark.conf.getAll == before
+
+
 def apply_with_mishaps(store, loads, apply):
     """Newest first, one stopped just before it commits, one repeated and one sent again."""
     (last, last_label), *earlier = reversed(list(loads))
