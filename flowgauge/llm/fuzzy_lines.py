@@ -12,12 +12,13 @@ finds. The groups are those that all pairs would give.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowgauge.llm.corpus import KEY, identified
@@ -25,6 +26,7 @@ from flowgauge.llm.line_cells import (
     BANDS,
     BRIEF_BANDS,
     BRIEF_LINE,
+    PLANES,
     SHORT_LINE,
     are_close,
     band_cells,
@@ -33,10 +35,13 @@ from flowgauge.llm.line_cells import (
 )
 from flowgauge.llm.salting import per_salt, salted, salts_seen
 from flowgauge.llm.steps import Steps, lasting
-from flowgauge.llm.text import TERM, indexes, let, lines_of, or_empty, terms_of, without_lines
+from flowgauge.llm.text import TERM, joined_terms, let, lines_of, or_empty, without_lines
 from flowgauge.operators.frames import union_all
 from flowgauge.operators.graphs import connected_components
 from flowgauge.operators.joins import splittable
+from flowgauge.session import SETTINGS
+
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 # A larger cell is cut into parts of about this many variants, each the work of one task.
 PART_SIZE = 128
@@ -49,19 +54,25 @@ MAX_PARTS = 16
 STEP_BYTES_PER_CHARACTER = 0.7
 MIN_STEP_BYTES = 200_000_000
 
+# Lines are signed, and fetched again, in so many steps, so that no shuffle holds the whole text
+# while signatures or cells are on disk too.
+TEXT_STEPS = 2
+
 # About what a member of a cell takes in a shuffle, without its text.
 MEMBER_BYTES = 60
 
 # In so many of its cells a variant tries a neighbour. The second pass covers all of them.
 NEIGHBOUR_CELLS = 3
 
-# How many words ahead the quick comparison of two lines looks after a difference.
-LOOKAHEAD = 10
+# A line remembers the neighbours it is unlike if it is longer than this. For a shorter one,
+# comparing again is cheap, and the list would only swell every copy that goes to a cell.
+LONG_LINE = 200
 
-# The quick comparison is dear when it fails. It is tried on fingerprints that differ in no more
-# than so many minima, and on lines so long that their edit distance is dearer still.
-LIKELY_DIFFERING = 20
-LONG_LINE = 2_000
+# The quick comparison of two lines looks for pieces of so many characters of one in the other. It
+# looks so many bytes ahead, and so many more for each byte since the last piece that it found.
+PIECE = 16
+LOOKAHEAD = 128
+LOOKAHEAD_GROWTH = 8
 
 
 def dedup_lines(
@@ -83,12 +94,13 @@ def dedup_lines(
     with Steps(docs.sparkSession) as steps:
         # The signatures take nearly as much room as the text, and go before that is fetched.
         with Steps(docs.sparkSession) as signing:
-            signed = signing.keep(_variants(corpus))
+            signed = union_all([signing.keep(_variants(corpus, n)) for n in range(TEXT_STEPS)])
             step_bytes = STEP_BYTES_PER_CHARACTER * _total(signed, F.col("length"))
             search = _Search(min_similarity, part_size, max(int(step_bytes), MIN_STEP_BYTES))
             variants = steps.keep(search.with_cells(signed, signing))
         is_alone = F.col("cells").isNull()
-        contenders = steps.keep(_with_lines(variants.where(~is_alone), corpus))
+        fetched = (_with_lines(variants.where(~is_alone), corpus, n) for n in range(TEXT_STEPS))
+        contenders = union_all([*map(steps.keep, fetched)])
         firsts = search.groups(contenders, steps).groupBy("component").agg(F.min("place"))
         staying = variants.where(is_alone).select("place").union(firsts.drop("component"))
         numbers = F.collect_list("line_no").alias("staying")
@@ -110,22 +122,36 @@ def dedup_lines(
 
 
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether two arrays of words, joined by spaces, have at least this edit similarity.
+    """Whether two texts, or arrays of words joined by spaces, have at least this edit similarity.
 
-    The edit distance takes quadratic time. Nearly all true pairs are settled without it, by
-    deleting and inserting all but the words that stand at the same place in both, or else all but
-    those that one walk along both finds in common.
+    The edit distance takes quadratic time. Nearly all true pairs are settled without it: one walk
+    finds pieces of the left text in the right one, in order, and edits only the gaps between them.
     """
-    texts = [F.concat_ws(" ", words) for words in (left, right)]
-    lengths = [F.length(text) for text in texts]
-    allowed = _allowed_edits(F.greatest(*lengths), min_similarity)
-    enough = (sum(lengths) + 2 - allowed) / 2
-    in_place = F.filter(left, lambda word, place: word == F.get(right, place))
-    return (
-        (F.length(F.concat_ws(" ", in_place, F.lit(""))) >= enough)
-        | (_common_characters(left, right) >= enough)
-        | (F.call_function("levenshtein", *texts, allowed) >= 0)
-    )
+    ours, theirs = F.concat_ws(" ", left), F.concat_ws(" ", right)
+
+    def verdict(encoded: Column, allowed: Column) -> Column:
+        def finish(walk: Column) -> Column:
+            rest = F.substr(encoded, walk["place"]).cast("string")
+            return let(_gap_edits(walk["skipped"], rest, allowed), partial(settle, walk["edits"]))
+
+        def settle(edits: Column, last_edits: Column) -> Column:
+            # The edit distance gives up once it passes the limit, so it starts at the worse end.
+            is_backwards = last_edits > edits
+            turned = (F.when(is_backwards, F.reverse(one)).otherwise(one) for one in (ours, theirs))
+            exact = F.call_function("levenshtein", *turned, allowed)
+            return (edits + last_edits <= allowed) | (exact >= 0)
+
+        return F.aggregate(
+            F.regexp_extract_all(ours, F.lit(f"(?s).{{1,{PIECE}}}"), 0),
+            _walk(place=F.lit(1), skipped=F.lit(""), edits=F.lit(0)),
+            lambda walk, piece: _walked_on(walk, piece, encoded, allowed),
+            finish,
+        )
+
+    limit = _allowed_edits(F.greatest(F.length(ours), F.length(theirs)), min_similarity)
+    # Among bytes a place is reached without walking the text from its start.
+    given = F.struct(theirs.cast("binary").alias("encoded"), limit.alias("allowed"))
+    return let(given, lambda bound: verdict(bound["encoded"], bound["allowed"]))
 
 
 def _allowed_edits(length: Column, min_similarity: float) -> Column:
@@ -133,60 +159,70 @@ def _allowed_edits(length: Column, min_similarity: float) -> Column:
     return F.floor(length * (1 - min_similarity) + 5e-7).cast("int")
 
 
-def _common_characters(left: Column, right: Column) -> Column:
-    """The length, with a space each, of the words that a greedy walk finds in both, in order."""
-    jumps = sorted(product(range(LOOKAHEAD), repeat=2), key=sum)
-    nearest_first = F.expr(f"array({', '.join(f'array{jump}' for jump in jumps)})")
+def _walk(place: Column, skipped: Column, edits: Column) -> Column:
+    """The byte after the last piece found, the pieces not found since, and the edits before it."""
+    return F.struct(place.alias("place"), skipped.alias("skipped"), edits.alias("edits"))
 
-    def step(walked: Column, _: Column) -> Column:
-        here, there, common = walked[0], walked[1], walked[2]
 
-        def agree(ours: Column | int, theirs: Column | int) -> Column:
-            return F.get(left, here + ours) == F.get(right, there + theirs)
+def _walked_on(walk: Column, piece: Column, encoded: Column, allowed: Column) -> Column:
+    """The walk after it has looked for one more piece in the ``encoded`` text."""
+    place, skipped, edits = walk["place"], walk["skipped"], walk["edits"]
+    size = F.octet_length(piece)
+    reach = LOOKAHEAD + LOOKAHEAD_GROWTH * F.octet_length(skipped)
+    ahead = F.substr(encoded, place, reach).cast("string")
 
-        def matching(ours: Column | int, theirs: Column | int) -> Column:
-            word = F.coalesce(F.length(F.get(left, here + ours)) + 1, F.lit(0))
-            return F.array(here + ours + 1, there + theirs + 1, common + word)
+    def past(gap: Column) -> Column:
+        onward = place + F.octet_length(gap) + size
+        return _walk(onward, F.lit(""), edits + _gap_edits(skipped, gap, allowed))
 
-        def after(jump: Column) -> Column:
-            passing = F.array(here + 1, there + 1, common)
-            return F.when(jump.isNull(), passing).otherwise(matching(jump[0], jump[1]))
+    found = let(F.call_function("substring_index", ahead, piece, F.lit(1)), past)
+    missed = _walk(place, F.concat(skipped, piece), edits)
+    is_next = (skipped == "") & (F.substr(encoded, place, size) == piece.cast("binary"))
+    no_gap = _walk(place + size, skipped, edits)
+    return F.when(is_next, no_gap).when(ahead.contains(piece), found).otherwise(missed)
 
-        resuming = F.filter(nearest_first, lambda j: agree(j[0], j[1]) & agree(j[0] + 1, j[1] + 1))
-        return F.when(agree(0, 0), matching(0, 0)).otherwise(let(F.get(resuming, 0), after))
 
-    return F.aggregate(left, F.lit([0, 0, 0]), step)[2]
+def _gap_edits(ours: Column, theirs: Column, allowed: Column) -> Column:
+    """Enough edits to turn one gap into the other; the fewest, if those are cheap to count."""
+    lengths = F.length(ours), F.length(theirs)
+    is_small = 2 * F.sqrt(lengths[0].cast("double") * lengths[1]) <= allowed
+    return F.when(is_small, F.levenshtein(ours, theirs)).otherwise(F.greatest(*lengths))
 
 
-def _variants(corpus: DataFrame) -> DataFrame:
-    """Each distinct normalised line's ``signatures``, its first ``place`` and a ``node`` number.
+def _variants(corpus: DataFrame, step: int) -> DataFrame:
+    """One step's distinct normalised lines: ``signatures``, first ``place`` and a ``node`` number.
 
     Lines are told apart by digest and ``length``. Only a ``short_line`` keeps its text. The numbers
-    hold only once they are written, and the result does not depend on them.
+    hold only once they are written, and the result does not depend on them. Spellings of one line
+    that fall into different steps share all their cells, and are linked like any near copies.
     """
     lines = (
         corpus.select(*KEY, F.posexplode(lines_of("text")).alias("line_no", "line"))
-        .where(F.col("line").rlike(TERM))
-        .withColumn("line", F.concat_ws(" ", terms_of("line")))
+        .where(_in_slice(step, TEXT_STEPS)(F.xxhash64("line")) & F.col("line").rlike(TERM))
+        .withColumn("line", joined_terms("line"))
         .groupBy(F.xxhash64("line").alias("digest"), F.length("line").alias("length"))
         .agg(F.min(F.struct(*KEY, "line_no", "line")).alias("first"))
         .select("digest", "length", "first.*")
         .withColumn("short_line", F.when(F.col("length") <= SHORT_LINE, F.col("line")))
     )
     signed = signatures(lines, ["digest", "length", *KEY, "line_no", "short_line"])
-    names = {"node": F.monotonically_increasing_id(), "place": F.struct(*KEY, "line_no")}
+    node = F.monotonically_increasing_id() * TEXT_STEPS + step
+    names = {"node": node, "place": F.struct(*KEY, "line_no")}
     return signed.withColumns(names).drop("digest", *KEY, "line_no")
 
 
-def _with_lines(variants: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Fetch the ``line`` of the given variants from the documents in which they first stand."""
+def _with_lines(variants: DataFrame, corpus: DataFrame, step: int) -> DataFrame:
+    """The variants that first stand in one step's documents, each with its ``line`` from there."""
+    in_step = _in_slice(step, TEXT_STEPS)
+    corpus = corpus.where(in_step(F.xxhash64("doc_id")))
+    variants = variants.where(in_step(F.xxhash64("place.doc_id")))
     wanted = variants.groupBy("place.doc_id", "place.version").agg(
         F.collect_list(F.struct("node", "place.line_no")).alias("wanted")
     )
 
     def fetched(lines: Column) -> Column:
         def with_line(one: Column) -> Column:
-            return one.withField("line", F.concat_ws(" ", terms_of(lines[one["line_no"]])))
+            return one.withField("line", joined_terms(lines[one["line_no"]]))
 
         return F.transform("wanted", with_line)
 
@@ -194,6 +230,19 @@ def _with_lines(variants: DataFrame, corpus: DataFrame) -> DataFrame:
     return variants.join(found.select("node", "line").dropDuplicates(["node"]), "node")
 
 
+@contextmanager
+def _hashing_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let Spark join without sorting if all partitions prove small, unless the session says how."""
+    is_unset = spark.conf.get(HASH_JOIN_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(HASH_JOIN_SETTING, SETTINGS[HASH_JOIN_SETTING])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(HASH_JOIN_SETTING)
+
+
 def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
@@ -237,8 +286,9 @@ class _Search:
         for rows, bands in ((variants, range(BANDS)), (brief, range(BANDS, BRIEF_BANDS))):
             per_step = max(self.step_bytes // (MEMBER_BYTES * max(rows.count(), 1)), 1)
             for first in range(0, len(bands), per_step):
-                cells = band_cells(F.col("signature"), bands[first : first + per_step])
-                met.append(steps.keep(self._met(rows, cells)))
+                cells = band_cells(bands[first : first + per_step])
+                with _hashing_small_partitions(variants.sparkSession):
+                    met.append(steps.keep(self._met(rows, cells)))
         in_order = F.sort_array(F.collect_set("cell")).alias("cells")
         found = variants.join(union_all(met).groupBy("node").agg(in_order), "node", "left")
         fingerprint = F.when(F.col("cells").isNotNull(), F.col("fingerprint")).alias("fingerprint")
@@ -248,41 +298,43 @@ class _Search:
         """Every contender's ``place`` with the label of its connected ``component``."""
         texts = contenders.select("node", "fingerprint", "length", "line")
         groups = contenders.drop("line").withColumn("component", F.col("node"))
-        groups = _merged(groups, steps.keep(self._neighbours(groups, texts)), steps)
-        unsettled = steps.keep(self._unsettled(groups, steps).join(texts, "node"))
+        neighbours = steps.keep(self._neighbours(groups))
+        compared = union_all([*map(steps.keep, self._compared(neighbours, texts))])
+        groups = _merged(groups, compared.where("is_linked").select("node", "target"), steps)
+        refused = compared.where(~F.col("is_linked") & (F.col("length") > LONG_LINE))
+        unlike = refused.groupBy("node").agg(F.collect_list("target").alias("unlike"))
+        unsettled = self._unsettled(groups, steps).join(texts, "node").join(unlike, "node", "left")
+        unsettled = steps.keep(unsettled)
         return _merged(groups, union_all([*map(steps.keep, self._still_apart(unsettled))]), steps)
 
     def _met(self, variants: DataFrame, cells: Column) -> DataFrame:
         """A variant's ``node`` with each ``cell`` in which another variant is within reach."""
-        members = variants.select(
-            "length", "fingerprint", "node", F.explode_outer(cells).alias("cell")
-        )
-        # Both sides read one shuffle, as long as the stored columns keep their names and order.
+        planes = (f"fingerprint.{plane}" for plane in PLANES)
+        members = variants.select("length", *planes, "node", F.explode_outer(cells).alias("cell"))
+        # Both sides read one shuffle, as long as they need the same columns in the same order.
         own, others = members.alias("own"), members.alias("other")
         meet = F.expr("own.cell = other.cell AND own.node != other.node")
-        reached = own.join(others, meet & self._in_reach("own.", "other."), "left_semi")
+        lengths = F.col("own.length"), F.col("other.length")
+        prints = [F.struct(*(f"{side}.{plane}" for plane in PLANES)) for side in ("own", "other")]
+        reached = own.join(others, meet & self._reaches(lengths, prints), "left_semi")
         return reached.select("node", "cell")
 
-    def _in_reach(self, own: str = "", other: str = "other_") -> Column:
-        """Whether two members of a cell, known by their columns' prefixes, are worth comparing."""
-        lengths = F.col(f"{own}length"), F.col(f"{other}length")
+    def _reaches(self, lengths: Sequence[Column], fingerprints: Sequence[Column]) -> Column:
+        """Whether two members of a cell are worth comparing."""
         longer, gap = F.greatest(*lengths), F.abs(lengths[0] - lengths[1])
-        fingerprints = F.col(f"{own}fingerprint"), F.col(f"{other}fingerprint")
         alike = (longer <= SHORT_LINE) | are_close(*fingerprints)
         return alike & (gap <= _allowed_edits(longer, self.min_similarity))
 
+    def _in_reach(self) -> Column:
+        """Whether a member ``_reaches`` the other one in its row."""
+        lengths = F.col("length"), F.col("other_length")
+        return self._reaches(lengths, (F.col("fingerprint"), F.col("other_fingerprint")))
+
     def _linked(self) -> Column:
-        """Whether the texts of two members are similar, by whichever exact test is faster."""
-        longer = F.greatest("length", "other_length")
-        likely = are_close(F.col("fingerprint"), F.col("other_fingerprint"), LIKELY_DIFFERING)
-        words = F.array(F.split("line", " "), F.split("other_line", " "))
-        by_words = let(words, lambda both: are_similar(both[0], both[1], self.min_similarity))
-        allowed = _allowed_edits(longer, self.min_similarity)
-        edits = F.call_function("levenshtein", F.col("line"), F.col("other_line"), allowed)
-        return F.when(likely | (longer > LONG_LINE), by_words).otherwise(edits >= 0)
+        return are_similar(F.col("line"), F.col("other_line"), self.min_similarity)
 
     def _slices(self, n_bytes: int) -> Iterator[Callable[[Column], Column]]:
-        """For each step that rows of so many bytes need, a test whether a cell belongs to it."""
+        """For each step that rows of so many bytes need, a test whether a hash belongs to it."""
         n_steps = max(ceil(n_bytes / self.step_bytes), 1)
         for step in range(n_steps):
             yield _in_slice(step, n_steps)
@@ -302,8 +354,8 @@ class _Search:
         )
         return members.join(per_salt(mixed), ["cell", "salt"]).drop("salt", "is_mixed")
 
-    def _neighbours(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links from members to the one before them in their part, in a few cells of each."""
+    def _neighbours(self, groups: DataFrame) -> DataFrame:
+        """Members with the one before them in their part, in a few cells of each."""
         few_cells = F.explode(F.slice("cells", 1, NEIGHBOUR_CELLS)).alias("cell")
         names = ("node", "fingerprint", "length")
         ranked = groups.select(*names, F.col("node").alias("rank"), few_cells)
@@ -313,33 +365,45 @@ class _Search:
             self._in_mixed_cells(ranked)
             .withColumns(before)
             .where(self._in_reach())
-            .select("node", "other_node")
+            .select("node", "other_node", "length")
             .distinct()
-            .join(texts, "node")
-            .join(_as_other(texts), "other_node")
-            .where(self._linked())
-            .select("node", F.col("other_node").alias("target"))
         )
 
+    def _compared(self, pairs: DataFrame, texts: DataFrame) -> Iterator[DataFrame]:
+        """In steps, each ``node``, its ``length``, and whether it ``is_linked`` to ``target``."""
+        texts = texts.select("node", "line")
+        for in_step in self._slices(2 * _total(pairs, F.col("length"))):
+            is_due = in_step(F.xxhash64("node"))
+            yield (
+                pairs.where(is_due)
+                .join(texts.where(is_due), "node")
+                .join(_as_other(texts), "other_node")
+                .select("node", "other_node", "length", self._linked())
+                .toDF("node", "target", "length", "is_linked")
+            )
+
     def _unsettled(self, groups: DataFrame, steps: Steps) -> DataFrame:
         """The variants that may yet link to another group, with the ``cells`` in which they may.
 
         A ``rank`` orders the groups by size. A member ``seeks`` only among larger groups, so the
-        largest group of a cell seeks nothing, and stays only as far as a seeker can reach it.
+        largest group of a cell seeks nothing, and stays only as far as a seeker can reach it. A
+        cell ``is_even`` if that group fits into one part.
         """
         sizes = splittable(groups.groupBy("component").count())
         rank = F.struct("count", "component").alias("rank")
         sized = groups.join(sizes, "component")
         seeks = F.col("rank") < F.col("top_rank")
         meet = (F.col("cell") == F.col("other_cell")) & self._in_reach()
-        entry = F.struct("cell", F.least("n_parts", F.lit(MAX_PARTS)).alias("n_parts"), "seeks")
+        n_parts = F.least("n_parts", F.lit(MAX_PARTS)).alias("n_parts")
+        is_even = (F.col("top_rank.count") <= self.part_size).alias("is_even")
+        entry = F.struct("cell", n_parts, "seeks", "is_even")
         found = []
         for in_step in self._slices(MEMBER_BYTES * _total(groups, F.size("cells"))):
             cells = F.explode_outer(F.filter("cells", in_step)).alias("cell")
             members = sized.select("node", "fingerprint", "length", rank, cells)
             with Steps(groups.sparkSession) as passing:
                 mixed = self._in_mixed_cells(members).withColumn("seeks", seeks)
-                mixed = passing.keep(mixed.drop("top_rank"))
+                mixed = passing.keep(mixed.select("*", is_even).drop("top_rank"))
                 seekers = mixed.where("seeks")
                 sought = mixed.where(~F.col("seeks")).join(_as_other(seekers), meet, "left_semi")
                 both = seekers.union(sought)
@@ -351,18 +415,25 @@ class _Search:
         """Step by step, the links that all pairs within reach give between different groups.
 
         A text travels to the parts of its cells, however many pairs it has there, and the join
-        compares each pair in the first cell that the two share.
+        compares each pair in the first cell that the two share, unless it is known as ``unlike``.
+        An even cell keeps its largest group in the last part. There a seeker goes only from its
+        ``home`` part onwards, and in the later ones meets smaller groups too.
         """
+        is_last = F.col("is_even") & ~F.col("seeks")
+        home = F.when(is_last, F.col("n_parts") - 1).otherwise(_own_part())
+        visited = F.sequence(F.expr("IF(is_even, home, 0)"), F.col("n_parts") - 1)
         is_due = (
-            (F.col("rank") < F.col("other_rank"))
+            F.expr("IF(is_even AND home < other_home, rank != other_rank, rank < other_rank)")
             & self._in_reach()
             & ~F.arrays_overlap("earlier", "other_earlier")
+            & ~F.array_contains("unlike", F.col("other_node")).eqNullSafe(True)
+            & ~F.array_contains("other_unlike", F.col("node")).eqNullSafe(True)
         )
 
         def members_of(entries: Column) -> DataFrame:
             earlier = F.filter("cells.cell", lambda cell: cell < F.col("cell"))
             members = unsettled.select("*", F.inline_outer(entries))
-            return members.withColumn("earlier", earlier).drop("cells")
+            return members.withColumns({"earlier": earlier, "home": home}).drop("cells")
 
         def with_copies(copies: Column, entry: Column) -> Column:
             return copies + 1 + F.when(entry["seeks"], entry["n_parts"]).otherwise(0)
@@ -371,9 +442,9 @@ class _Search:
         n_bytes = _total(unsettled, row_bytes * F.aggregate("cells", F.lit(0), with_copies))
         for in_step in self._slices(n_bytes):
             entries = F.filter("cells", lambda entry: in_step(entry["cell"]))
-            others = members_of(entries).withColumn("part", _own_part())
+            others = members_of(entries).withColumn("part", F.col("home"))
             seekers = members_of(F.filter(entries, lambda entry: entry["seeks"]))
-            seekers = seekers.withColumn("part", F.explode(indexes(F.col("n_parts"))))
+            seekers = seekers.withColumn("part", F.explode(visited))
             # A broadcast would leave all comparisons to the few tasks that read the texts.
             yield (
                 _as_other(others, "cell", "part")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from hashlib import shake_128
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,14 @@ SHORT_LINE = 14
 # and lines with half their n-grams in common in about 28.
 FINGERPRINT_BITS = 3
 MAX_DIFFERING = 41
+PLANES = [f"bit_{bit}" for bit in range(FINGERPRINT_BITS)]
 
-# So many n-grams reach the aggregate in one row, since a row costs far more than a comparison.
-GRAMS_PER_ROW = 8
+# So many n-grams reach the aggregate in one row, since a row costs far more than a comparison. With
+# twice as many, the generated method is too long for the JVM to compile.
+GRAMS_PER_ROW = 24
+
+# A signature keeps 16 bits of each minimum, two to a column, so a band reads only what it needs.
+_SIGNATURE = [f"minima_{n}" for n in range(MINIMA // 2)]
 
 # An ordering is that of the hashes with these bits flipped.
 _ORDERINGS = [
@@ -44,7 +50,7 @@ _ORDERINGS = [
 
 
 def signatures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``signature`` of each key's ``line``, and the ``fingerprint`` that abridges it."""
+    """The signature columns of each key's ``line``, and the ``fingerprint`` that abridges them."""
     # In a fixed-width encoding an n-gram is found without walking the text from its start.
     margin = F.lit(" " * (GRAM - 1))
     wide = lines.withColumn("wide", F.encode(F.concat(margin, "line", margin), "UTF-32"))
@@ -55,40 +61,51 @@ def signatures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         start = F.least(F.col("start") + 4 * n, last)
         return F.hash(F.substr("wide", start, F.lit(4 * GRAM))).alias(f"hash_{n}")
 
-    def minimum(flipped: int) -> Column:
+    def minimum(flipped: int) -> str:
         ordered = ", ".join(f"hash_{n} ^ {flipped}" for n in range(GRAMS_PER_ROW))
-        return F.expr(f"min(least({ordered})) & 65535")
+        # Never null, and saying so spares the generated code hundreds of checks.
+        return f"coalesce(min(least({ordered})), 0)"
+
+    def packed(name: str, low: int, high: int) -> Column:
+        return F.expr(f"{minimum(low)} & 65535 | {minimum(high)} << 16 AS {name}")
 
-    def plane(bit: int) -> Column:
-        def appended(bits: Column, least: Column) -> Column:
-            return F.shiftleft(bits, 1).bitwiseOR(F.getbit(least, F.lit(bit)))
+    def plane(bit: int, name: str) -> Column:
+        def moved(place: int, column: str) -> str:
+            shift = f"<< {place - bit}" if place >= bit else f">> {bit - place}"
+            return f"({column} & {0x10001 << bit}) {shift}"
 
-        return F.aggregate("signature", F.lit(0).cast("long"), appended).alias(f"bit_{bit}")
+        halves = _SIGNATURE[:16], _SIGNATURE[16:]
+        low, high = (" | ".join(starmap(moved, enumerate(half))) for half in halves)
+        return F.expr(f"bigint({low}) & {2**32 - 1} | bigint({high}) << 32 AS {name}")
 
+    # As a generator it gets a method of its own; within the aggregate's it would be too long.
+    fingerprint = F.explode_outer(F.array(F.struct(*starmap(plane, enumerate(PLANES)))))
     return (
         wide.withColumn("start", F.explode_outer(starts))
         .select(*keys, *map(hashed, range(GRAMS_PER_ROW)))
         .groupBy(*keys)
-        .agg(F.array(*map(minimum, _ORDERINGS)).alias("signature"))
-        .withColumn("fingerprint", F.struct(*map(plane, range(FINGERPRINT_BITS))))
+        .agg(*map(packed, _SIGNATURE, _ORDERINGS[::2], _ORDERINGS[1::2]))
+        .withColumn("fingerprint", fingerprint)
     )
 
 
 def are_close(left: Column, right: Column, max_differing: int = MAX_DIFFERING) -> Column:
     """Whether two fingerprints agree on too many minima to have met by chance."""
-    planes = (f"bit_{bit}" for bit in range(FINGERPRINT_BITS))
-    differing = (left[plane].bitwiseXOR(right[plane]) for plane in planes)
+    differing = (left[plane].bitwiseXOR(right[plane]) for plane in PLANES)
     return F.bit_count(reduce(lambda bits, more: bits.bitwiseOR(more), differing)) <= max_differing
 
 
-def band_cells(signature: Column, bands: Iterable[int]) -> Column:
-    """A signature's cell in each numbered band. Each lap of ``BANDS`` has its own stride."""
+def band_cells(bands: Iterable[int]) -> Column:
+    """A signed row's cell in each numbered band. Each lap of ``BANDS`` has its own stride."""
+
+    def minimum(place: int) -> Column:
+        return F.expr(f"{_SIGNATURE[place // 2]} >> {place % 2 * 16} & 65535")
 
     def cell(band: int) -> Column:
         lap = band // BANDS
         first, stride = band * MINIMA // BANDS + lap, 2 * lap + 1
         places = ((first + n * stride) % MINIMA for n in range(BAND_WIDTH))
-        return F.xxhash64(F.lit(band), *(signature[place] for place in places))
+        return F.xxhash64(F.lit(band), *map(minimum, places))
 
     return F.array(*map(cell, bands))
 

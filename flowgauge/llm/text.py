@@ -7,6 +7,7 @@ Each takes time in proportion to its text, or to sorting it. That rules out ``sl
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ def terms_of(text: Column | str) -> Column:
     return matches_of(F.lower(text), TERM)
 
 
+def joined_terms(text: Column | str) -> Column:
+    """The ``terms_of`` a text joined by one space, taking it apart only at its punctuation."""
+    # Listed one by one, characters are found in a table, which is faster than ranges or classes.
+    clause = rf"(?! )(?:[{ascii_lowercase}{digits} ]+|{TERM})++"
+
+    def closed_up(joined: Column) -> Column:
+        return F.when(joined.contains("  "), F.regexp_replace(joined, "  +", " ")).otherwise(joined)
+
+    return F.rtrim(let(F.concat_ws(" ", matches_of(F.lower(text), clause)), closed_up))
+
+
 def lines_of(text: Column | str) -> Column:
     """The pieces between line feeds, empty ones included."""
     return F.split(F.coalesce(text, F.lit("")), "\n")
