@@ -15,13 +15,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowgauge.llm.corpus import KEY, identified
+from flowgauge.llm.edits import allowed_edits, are_similar
 from flowgauge.llm.line_cells import (
     BANDS,
     BRIEF_BANDS,
@@ -68,12 +68,6 @@ NEIGHBOUR_CELLS = 3
 # comparing again is cheap, and the list would only swell every copy that goes to a cell.
 LONG_LINE = 200
 
-# The quick comparison of two lines looks for pieces of so many characters of one in the other. It
-# looks so many bytes ahead, and so many more for each byte since the last piece that it found.
-PIECE = 16
-LOOKAHEAD = 128
-LOOKAHEAD_GROWTH = 8
-
 
 def dedup_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, part_size: int = PART_SIZE
@@ -94,7 +88,7 @@ def dedup_lines(
     with Steps(docs.sparkSession) as steps:
         # The signatures take nearly as much room as the text, and go before that is fetched.
         with Steps(docs.sparkSession) as signing:
-            signed = union_all([signing.keep(_variants(corpus, n)) for n in range(TEXT_STEPS)])
+            signed = union_all([_variants(corpus, n, signing) for n in range(TEXT_STEPS)])
             step_bytes = STEP_BYTES_PER_CHARACTER * _total(signed, F.col("length"))
             search = _Search(min_similarity, part_size, max(int(step_bytes), MIN_STEP_BYTES))
             variants = steps.keep(search.with_cells(signed, signing))
@@ -121,75 +115,7 @@ def dedup_lines(
     )
 
 
-def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether two texts, or arrays of words joined by spaces, have at least this edit similarity.
-
-    The edit distance takes quadratic time. Nearly all true pairs are settled without it: one walk
-    finds pieces of the left text in the right one, in order, and edits only the gaps between them.
-    """
-    ours, theirs = F.concat_ws(" ", left), F.concat_ws(" ", right)
-
-    def verdict(encoded: Column, allowed: Column) -> Column:
-        def finish(walk: Column) -> Column:
-            rest = F.substr(encoded, walk["place"]).cast("string")
-            return let(_gap_edits(walk["skipped"], rest, allowed), partial(settle, walk["edits"]))
-
-        def settle(edits: Column, last_edits: Column) -> Column:
-            # The edit distance gives up once it passes the limit, so it starts at the worse end.
-            is_backwards = last_edits > edits
-            turned = (F.when(is_backwards, F.reverse(one)).otherwise(one) for one in (ours, theirs))
-            exact = F.call_function("levenshtein", *turned, allowed)
-            return (edits + last_edits <= allowed) | (exact >= 0)
-
-        return F.aggregate(
-            F.regexp_extract_all(ours, F.lit(f"(?s).{{1,{PIECE}}}"), 0),
-            _walk(place=F.lit(1), skipped=F.lit(""), edits=F.lit(0)),
-            lambda walk, piece: _walked_on(walk, piece, encoded, allowed),
-            finish,
-        )
-
-    limit = _allowed_edits(F.greatest(F.length(ours), F.length(theirs)), min_similarity)
-    # Among bytes a place is reached without walking the text from its start.
-    given = F.struct(theirs.cast("binary").alias("encoded"), limit.alias("allowed"))
-    return let(given, lambda bound: verdict(bound["encoded"], bound["allowed"]))
-
-
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    # The small addend makes up for a product that falls just short of a whole number.
-    return F.floor(length * (1 - min_similarity) + 5e-7).cast("int")
-
-
-def _walk(place: Column, skipped: Column, edits: Column) -> Column:
-    """The byte after the last piece found, the pieces not found since, and the edits before it."""
-    return F.struct(place.alias("place"), skipped.alias("skipped"), edits.alias("edits"))
-
-
-def _walked_on(walk: Column, piece: Column, encoded: Column, allowed: Column) -> Column:
-    """The walk after it has looked for one more piece in the ``encoded`` text."""
-    place, skipped, edits = walk["place"], walk["skipped"], walk["edits"]
-    size = F.octet_length(piece)
-    reach = LOOKAHEAD + LOOKAHEAD_GROWTH * F.octet_length(skipped)
-    ahead = F.substr(encoded, place, reach).cast("string")
-
-    def past(gap: Column) -> Column:
-        onward = place + F.octet_length(gap) + size
-        return _walk(onward, F.lit(""), edits + _gap_edits(skipped, gap, allowed))
-
-    found = let(F.call_function("substring_index", ahead, piece, F.lit(1)), past)
-    missed = _walk(place, F.concat(skipped, piece), edits)
-    is_next = (skipped == "") & (F.substr(encoded, place, size) == piece.cast("binary"))
-    no_gap = _walk(place + size, skipped, edits)
-    return F.when(is_next, no_gap).when(ahead.contains(piece), found).otherwise(missed)
-
-
-def _gap_edits(ours: Column, theirs: Column, allowed: Column) -> Column:
-    """Enough edits to turn one gap into the other; the fewest, if those are cheap to count."""
-    lengths = F.length(ours), F.length(theirs)
-    is_small = 2 * F.sqrt(lengths[0].cast("double") * lengths[1]) <= allowed
-    return F.when(is_small, F.levenshtein(ours, theirs)).otherwise(F.greatest(*lengths))
-
-
-def _variants(corpus: DataFrame, step: int) -> DataFrame:
+def _variants(corpus: DataFrame, step: int, steps: Steps) -> DataFrame:
     """One step's distinct normalised lines: ``signatures``, first ``place`` and a ``node`` number.
 
     Lines are told apart by digest and ``length``. Only a ``short_line`` keeps its text. The numbers
@@ -206,9 +132,10 @@ def _variants(corpus: DataFrame, step: int) -> DataFrame:
         .withColumn("short_line", F.when(F.col("length") <= SHORT_LINE, F.col("line")))
     )
     signed = signatures(lines, ["digest", "length", *KEY, "line_no", "short_line"])
-    node = F.monotonically_increasing_id() * TEXT_STEPS + step
-    names = {"node": node, "place": F.struct(*KEY, "line_no")}
-    return signed.withColumns(names).drop("digest", *KEY, "line_no")
+    names = {"node": F.monotonically_increasing_id(), "place": F.struct(*KEY, "line_no")}
+    kept = steps.keep(signed.withColumns(names).drop("digest", *KEY, "line_no"))
+    # With the step left out until now, all steps sign with the same code, which is slow to compile.
+    return kept.withColumn("node", F.col("node") * TEXT_STEPS + step)
 
 
 def _with_lines(variants: DataFrame, corpus: DataFrame, step: int) -> DataFrame:
@@ -279,7 +206,7 @@ class _Search:
 
     def with_cells(self, variants: DataFrame, steps: Steps) -> DataFrame:
         """The variants with the ``cells`` in which another is within reach; for most, null."""
-        edits = _allowed_edits(F.col("length"), self.min_similarity)
+        edits = allowed_edits(F.col("length"), self.min_similarity)
         short = variants.where(F.col("short_line").isNotNull())
         met = [steps.keep(self._met(short, deletion_cells(F.col("short_line"), edits)))]
         brief = variants.where(F.col("length") <= BRIEF_LINE)
@@ -323,7 +250,7 @@ class _Search:
         """Whether two members of a cell are worth comparing."""
         longer, gap = F.greatest(*lengths), F.abs(lengths[0] - lengths[1])
         alike = (longer <= SHORT_LINE) | are_close(*fingerprints)
-        return alike & (gap <= _allowed_edits(longer, self.min_similarity))
+        return alike & (gap <= allowed_edits(longer, self.min_similarity))
 
     def _in_reach(self) -> Column:
         """Whether a member ``_reaches`` the other one in its row."""
