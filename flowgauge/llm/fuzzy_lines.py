@@ -217,7 +217,9 @@ class _Search:
                 with _hashing_small_partitions(variants.sparkSession):
                     met.append(steps.keep(self._met(rows, cells)))
         in_order = F.sort_array(F.collect_set("cell")).alias("cells")
-        found = variants.join(union_all(met).groupBy("node").agg(in_order), "node", "left")
+        # A variant's cells lie in different files, so gathering before the shuffle saves few rows.
+        by_node = union_all(met).repartition("node").groupBy("node").agg(in_order)
+        found = variants.join(by_node, "node", "left")
         fingerprint = F.when(F.col("cells").isNotNull(), F.col("fingerprint")).alias("fingerprint")
         return found.select("node", "place", "length", fingerprint, "cells")
 

@@ -40,6 +40,9 @@ PLANES = [f"bit_{bit}" for bit in range(FINGERPRINT_BITS)]
 # twice as many, the generated method is too long for the JVM to compile.
 GRAMS_PER_ROW = 24
 
+# Orderings that flip the same so many top bits mostly pick the same n-gram of a row.
+KINDRED_BITS = 3
+
 # A signature keeps 16 bits of each minimum, two to a column, so a band reads only what it needs.
 _SIGNATURE = [f"minima_{n}" for n in range(MINIMA // 2)]
 
@@ -61,10 +64,15 @@ def signatures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         start = F.least(F.col("start") + 4 * n, last)
         return F.hash(F.substr("wide", start, F.lit(4 * GRAM))).alias(f"hash_{n}")
 
+    def ordered(flipped: int) -> str:
+        return ", ".join(f"hash_{n} ^ {flipped}" for n in range(GRAMS_PER_ROW))
+
     def minimum(flipped: int) -> str:
-        ordered = ", ".join(f"hash_{n} ^ {flipped}" for n in range(GRAMS_PER_ROW))
+        # ``least`` is faster the more seldom its leader changes, so a likely winner goes first.
+        guide = _guide(flipped)
+        likely = "" if guide == flipped else f"least({ordered(guide)}) ^ {guide ^ flipped}, "
         # Never null, and saying so spares the generated code hundreds of checks.
-        return f"coalesce(min(least({ordered})), 0)"
+        return f"coalesce(min(least({likely}{ordered(flipped)})), 0)"
 
     def packed(name: str, low: int, high: int) -> Column:
         return F.expr(f"{minimum(low)} & 65535 | {minimum(high)} << 16 AS {name}")
@@ -124,3 +132,9 @@ def deletion_cells(line: Column, edits: Column) -> Column:
 
     remains = F.aggregate(indexes(edits), F.array(line), shortened)
     return F.transform(remains, lambda text: F.xxhash64(text))
+
+
+def _guide(flipped: int) -> int:
+    """The middle one of an ordering's kindred. Spark finds its pick once for all of them."""
+    kindred = sorted(one for one in _ORDERINGS if (one ^ flipped) >> (32 - KINDRED_BITS) == 0)
+    return kindred[len(kindred) // 2]

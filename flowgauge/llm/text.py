@@ -7,7 +7,6 @@ Each takes time in proportion to its text, or to sorting it. That rules out ``sl
 from __future__ import annotations
 
 from collections.abc import Callable
-from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
+# The letters and digits of Latin-1, which is as far as a regular expression's table goes.
+_TABLED = "".join(filter(str.isalnum, map(chr, range(256))))
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often a lambda in the body reads it."""
@@ -46,7 +48,7 @@ def terms_of(text: Column | str) -> Column:
 def joined_terms(text: Column | str) -> Column:
     """The ``terms_of`` a text joined by one space, taking it apart only at its punctuation."""
     # Listed one by one, characters are found in a table, which is faster than ranges or classes.
-    clause = rf"(?! )(?:[{ascii_lowercase}{digits} ]+|{TERM})++"
+    clause = rf"(?! )(?:[{_TABLED} ]+|{TERM})++"
 
     def closed_up(joined: Column) -> Column:
         return F.when(joined.contains("  "), F.regexp_replace(joined, "  +", " ")).otherwise(joined)

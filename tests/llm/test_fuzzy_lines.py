@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.llm import line_cells
 from flowgauge.llm.fuzzy_lines import are_similar, dedup_lines
 from flowgauge.llm.text import joined_terms
 from flowgauge.operators.frames import local_frame
@@ -240,3 +241,36 @@ def test_all_spellings_of_a_line_are_one_line_even_if_no_edit_is_allowed(spark):
     texts = ["\n".join(line + "!" * n for line in lines) for n in range(12)]
     removed = by_id(dedup_lines(documents(spark, texts), min_similarity=1.0), "n_removed")
     assert removed == {n: 3 if n else 0 for n in range(12)}
+
+
+def test_the_cells_of_a_line_are_gathered_only_after_their_shuffle(spark, step_plans):
+    dedup_lines(documents(spark, [prose(0, 20)]))
+    nodes = "\n".join(step_plans).splitlines()
+    readers = [above for above, node in zip(nodes, nodes[1:]) if "partial_collect_set" in node]
+    assert readers
+    assert not any("Exchange" in reader for reader in readers)
+
+
+def test_a_signature_holds_the_least_hash_under_every_ordering(spark):
+    lines = [("a",), ("é😀語",), *((prose(n, n * n),) for n in range(1, 12))]
+    frame = local_frame(spark, lines, "line string")
+    margin = F.lit(" " * (line_cells.GRAM - 1))
+
+    def hashed(start):
+        gram = F.substr(F.concat(margin, "line", margin), start, F.lit(line_cells.GRAM))
+        return F.hash(F.encode(gram, "UTF-32"))
+
+    starts = F.sequence(F.lit(1), F.length("line") + F.length(margin))
+    hashes = dict(frame.select("line", F.transform(starts, hashed)).collect())
+    signed = line_cells.signatures(frame, ["line"]).drop("fingerprint").collect()
+    assert len(signed) == len(lines)
+    for line, *packed in signed:
+        least = [min(one ^ flipped for one in hashes[line]) for flipped in line_cells._ORDERINGS]
+        unpacked = [both >> shift & 65535 for both in packed for shift in (0, 16)]
+        assert unpacked == [one & 65535 for one in least]
+
+
+def test_joined_terms_keep_the_letters_and_digits_of_latin_1_and_nothing_else(spark):
+    frame = local_frame(spark, [(f"a{chr(n)}b",) for n in range(256)], "text string")
+    for text, joined in frame.select("text", joined_terms("text")).collect():
+        assert joined == " ".join(terms(text))
