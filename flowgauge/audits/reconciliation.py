publication_changes: summarise the change log once

Symptom: Publishing twice over one change log did all the work on that log twice, although only the tickets differ.
Evidence: On 0.08 GB the log was scanned 8 times, which made up 31.9 of the 44.3 million rows read.
Fix: A LogSummary keeps the milestones, the gate's log counts and the bottleneck, and both publications use it. Each still runs the gate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1207 -> 831 s, shuffle 2.99 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.99 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3595 -> 2774 s, shuffle 18.00 -> 14.04 GB, spill 0.00 -> 0.00 GB, read 35.74 -> 24.27 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 428 -> 428 MB; with hot keys, at 1 GB of input CPU 1051 -> 830 s, shuffle 2.80 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.83 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -45,10 +45,16 @@ class ReconciliationError(Exception):
         self.failures = failures
 
 
-def run_checks(layers: Layers, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check. Only the counts that the checks name are taken."""
+def run_checks(
+    layers: Layers, checks: Sequence[Check] = CHECKS, of_log: DataFrame | None = None
+) -> DataFrame:
+    """One row per check. Only the counts that the checks name are taken.
+
+    Pass the ``log_counts`` as ``of_log`` if they have been taken already.
+    """
     wanted = {count for check in checks for count in (check.expected, check.actual)}
-    counts = union_all(row for row in _counts(layers) if wanted.intersection(row.columns))
+    available = [log_counts(layers) if of_log is None else of_log, *_counts(layers)]
+    counts = union_all(rows for rows in available if wanted.intersection(rows.columns))
     results = [
         F.struct(
             F.lit(check.name).alias("check_name"),
@@ -69,13 +75,17 @@ def require_match(results: Iterable[Row]) -> None:
         raise ReconciliationError(failures)
 
 
-def _counts(layers: Layers) -> list[DataFrame]:
-    """One-row frames of named counts, one for each table that has to be read."""
+def log_counts(layers: Layers) -> DataFrame:
+    """The two counts that depend on the change log alone, each in a row of its own."""
     done = layers.canonical_changelog.where(F.col("to_status_canon") == layers.workflow.done)
+    in_log = done.agg(F.count_distinct("issue_key").alias("done_in_log"))
+    return union_all([in_log, layers.cycle_time.agg(F.count("*").alias("cycle_rows"))])
+
+
+def _counts(layers: Layers) -> list[DataFrame]:
+    """One-row frames of the other named counts, one for each table that has to be read."""
     return [
         layers.issues.agg(F.count("*").alias("tickets")),
-        done.agg(F.count_distinct("issue_key").alias("done_in_log")),
-        layers.cycle_time.agg(F.count("*").alias("cycle_rows")),
         layers.delivery_model.agg(
             F.count("*").alias("model_rows"),
             F.count("cycle_time_hours").alias("completed_in_model"),

@@ -35,9 +35,13 @@ class Layers:
         model = delivery.delivery_model(delivery.with_milestones(issues, milestones), projects)
         return cls(issues, changelog, projects, workflow, milestones, model)
 
-    def built(self, scratch: Scratch) -> Layers:
-        """The same layers with the ticket-level ones computed once, so that all readers agree."""
-        milestones = scratch.keep(self.milestones)
+    def built(self, scratch: Scratch, milestones: DataFrame | None = None) -> Layers:
+        """The same layers with the ticket-level ones computed once, so that all readers agree.
+
+        Pass the log's ``milestones`` if they have been kept already.
+        """
+        if milestones is None:
+            milestones = scratch.keep(self.milestones)
         tickets = delivery.with_milestones(self.issues, milestones)
         model = scratch.keep(delivery.delivery_model(tickets, self.projects))
         return replace(self, milestones=milestones, delivery_model=model)

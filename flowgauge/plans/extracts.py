@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.audits.reconciliation import RESULT_COLUMNS, require_match, run_checks
+from flowgauge.audits.reconciliation import RESULT_COLUMNS, log_counts, require_match, run_checks
 from flowgauge.functions.rounding import tenths
 from flowgauge.functions.text import row_text
 from flowgauge.model.delivery import MODEL_COLUMNS
@@ -35,18 +36,46 @@ TEXT_COLUMNS = {"extract_name": "string", "row_text": "string"}
 CHANGES, CHANGE_COLUMNS = "changes", {**TEXT_COLUMNS, "n_before": "bigint", "n_after": "bigint"}
 
 
+@dataclass(frozen=True)
+class LogSummary:
+    """What a publication takes from the change log. Each part is computed once, when first needed.
+
+    Tickets and projects play no part in it, so publications over the same log and workflow can
+    share one for as long as its ``scratch`` lasts.
+    """
+
+    layers: Layers
+    scratch: Scratch
+
+    @cached_property
+    def milestones(self) -> DataFrame:
+        """One row per ticket with a history."""
+        return self.scratch.keep(self.layers.milestones)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """The gate's two ``log_counts``."""
+        counts = log_counts(replace(self.layers, milestones=self.milestones))
+        return local_frame(self.scratch.spark, counts.collect(), counts.schema)
+
+    @cached_property
+    def bottleneck(self) -> DataFrame:
+        """One row per status with a closed visit."""
+        return self.scratch.keep(flow.bottleneck(self.layers.time_in_status))
+
+
 @dataclass(frozen=True)
 class Extract:
     """One published table.
 
     Attributes:
-        build: its sorted rows, from the model's layers and the incidents.
+        build: its sorted rows, from the model's layers, the log's summary and the incidents.
         columns: the names and types that readers may rely on.
         control: the column whose sum the manifest states, for readers to verify their copy.
     """
 
     name: str
-    build: Callable[[Layers, DataFrame], DataFrame]
+    build: Callable[[Layers, LogSummary, DataFrame], DataFrame]
     columns: Mapping[str, str]
     control: str
 
@@ -60,25 +89,25 @@ def sorted_model(model: DataFrame) -> DataFrame:
     return model.orderBy("squad", "sprint", "issue_key", "is_priority")
 
 
-def _delivery_model(layers: Layers, incidents: DataFrame) -> DataFrame:
+def _delivery_model(layers: Layers, summary: LogSummary, incidents: DataFrame) -> DataFrame:
     return sorted_model(layers.delivery_model)
 
 
-def _squad_summary(layers: Layers, incidents: DataFrame) -> DataFrame:
+def _squad_summary(layers: Layers, summary: LogSummary, incidents: DataFrame) -> DataFrame:
     return dashboard.squad_summary(layers.delivery_model).orderBy(dashboard.slowest_squad_first())
 
 
-def _bottleneck(layers: Layers, incidents: DataFrame) -> DataFrame:
-    return flow.bottleneck(layers.time_in_status).orderBy(flow.longest_wait_first())
+def _bottleneck(layers: Layers, summary: LogSummary, incidents: DataFrame) -> DataFrame:
+    return summary.bottleneck.orderBy(flow.longest_wait_first())
 
 
-def _throughput_quality(layers: Layers, incidents: DataFrame) -> DataFrame:
+def _throughput_quality(layers: Layers, summary: LogSummary, incidents: DataFrame) -> DataFrame:
     throughput = dashboard.sprint_throughput(layers.delivery_model)
     report = quality.throughput_quality(throughput, incidents, layers.projects)
     return report.orderBy(quality.by_sprint_name())
 
 
-def _priority_comparison(layers: Layers, incidents: DataFrame) -> DataFrame:
+def _priority_comparison(layers: Layers, summary: LogSummary, incidents: DataFrame) -> DataFrame:
     report = dashboard.priority_comparison(layers.delivery_model)
     return report.orderBy(dashboard.fastest_bucket_first())
 
@@ -119,23 +148,31 @@ EXTRACTS = (
 
 
 def publish(
-    layers: Layers, incidents: DataFrame, output_folder: str, *, report_changes: bool = False
+    layers: Layers,
+    incidents: DataFrame,
+    output_folder: str,
+    *,
+    report_changes: bool = False,
+    summary: LogSummary | None = None,
 ) -> Outbox:
     """Build the model, reconcile it, and replace each extract at ``<output_folder>/<name>``.
 
     The manifest and the check results are written beside the extracts. So is, on request and from
     then on, a report of the rows that changed. If the job stops while writing, or a blocking check
     raises ``ReconciliationError``, the earlier publication stays as it was.
+
+    To publish several sets of tickets over one log, pass each the same ``summary`` of that log.
     """
     spark = incidents.sparkSession
     publication = Outbox(spark, output_folder)
     with Scratch(spark) as scratch, publication.replacing() as draft:
-        layers = layers.built(scratch)
-        results = run_checks(layers).collect()
+        summary = summary or LogSummary(layers, scratch)
+        layers = layers.built(scratch, summary.milestones)
+        results = run_checks(layers, of_log=summary.counts).collect()
         require_match(results)
 
         def write(extract: Extract) -> tuple:
-            write_csv(extract.build(layers, incidents), draft.folder_of(extract.name))
+            write_csv(extract.build(layers, summary, incidents), draft.folder_of(extract.name))
             total = F.coalesce(F.sum(tenths(extract.control)), F.lit(0)) / 10
             return extract.name, True, *extract.read(draft).agg(F.count("*"), total).first()
 

@@ -76,13 +76,19 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(
-    tables: Tables, workflow: Workflow, folder: str, updated: DataFrame | None = None
+    tables: Tables,
+    workflow: Workflow,
+    folder: str,
+    updated: DataFrame | None = None,
+    summary: extracts.LogSummary | None = None,
 ) -> Outbox | None:
     """Publish if the gate allows it. With ``updated`` tickets, also report what they change."""
     issues = tables.issues if updated is None else updated
     layers = Layers.over(issues, tables.changelog, tables.projects, workflow)
     try:
-        return extracts.publish(layers, tables.incidents, folder, report_changes=issues is updated)
+        return extracts.publish(
+            layers, tables.incidents, folder, report_changes=issues is updated, summary=summary
+        )
     except ReconciliationError as error:
         log.warning("nothing was published: %s", error)
         return None
@@ -112,11 +118,13 @@ def publication_changes(
 ) -> DataFrame:
     """Publish the extracts before and after the ticket updates, and give the rows that changed."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark)
-    _publish(tables, workflow, folder)
+    layers = Layers.over(tables.issues, tables.changelog, tables.projects, workflow)
+    summary = extracts.LogSummary(layers, Scratch(spark))
+    _publish(tables, workflow, folder, summary=summary)
     tickets = Store(spark, scratch_folder(spark))
     upsert.seed(tickets, tables.issues)
     upsert.upsert(tickets, tables.issue_updates, "all")
-    publication = _publish(tables, workflow, folder, upsert.read(tickets))
+    publication = _publish(tables, workflow, folder, upsert.read(tickets), summary)
     if publication is None:
         return local_frame(spark, [], ddl(extracts.CHANGE_COLUMNS))
     return extracts.read_note(publication, extracts.CHANGES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -126,6 +127,28 @@ def plan_of(result: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """How many rows the job's tasks read from files, by an event log written into the folder."""
+    context, name = spark.sparkContext._jsc.sc(), f"events-{uuid4().hex}"
+    settings = context.conf().clone()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    recorder = spark._jvm.org.apache.spark.scheduler.EventLoggingListener
+    address = spark._jvm.java.net.URI(folder.as_uri())
+    events = recorder(name, spark._jvm.scala.Option.empty(), address, settings)
+    context.listenerBus().waitUntilEmpty()
+    events.start()
+    context.addSparkListener(events)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(events)
+        events.stop()
+    logged = map(json.loads, (folder / name).read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in logged if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with views of its own and some settings changed."""
     session = spark.newSession()
