scheduled_refresh: read each load once

Symptom: Every run scanned its load three times: for the blocks to open, for the keys to look up and for the new milestones.
Evidence: On 0.08 GB the change log was scanned 17 times, which made up 23.7 of the 28.1 million rows read.
Fix: A run aggregates its load once, keeps that row per ticket in scratch and finds the stored tickets with it. A large table is still probed by key only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1388 -> 660 s, shuffle 2.53 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.41 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 299 -> 201 MB; at 6 GB of input CPU 5426 -> 3504 s, shuffle 15.72 -> 16.07 GB, spill 0.00 -> 0.00 GB, read 48.02 -> 28.36 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 445 -> 436 MB; with hot keys, at 1 GB of input CPU 1428 -> 1166 s, shuffle 2.39 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 299 -> 201 MB.

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.model.changes import milestones, status_changes
+from flowgauge.model.changes import milestones
 from flowgauge.model.delivery import MODEL_COLUMNS, with_milestones, with_priority
 from flowgauge.plans.loads import arrival_period
+from flowgauge.sources.scratch import Scratch
 from flowgauge.sources.store import Batch, Store, Table
 from flowgauge.workflow import STANDARD, Workflow
 
@@ -47,10 +48,12 @@ def seed(store: Store, issues: DataFrame, projects: DataFrame) -> bool:
 
 def refresh(store: Store, load: DataFrame, label: str, workflow: Workflow = STANDARD) -> bool:
     """One run: merge a load of log rows, once per label. Says whether anything was written."""
-    keys = status_changes(load, workflow).select("issue_key").distinct()
 
     def write(batch: Batch) -> None:
-        batch.add(DELIVERY, merged(batch.lookup(DELIVERY, keys), load, workflow))
+        with Scratch(store.spark) as scratch:
+            # Finding the stored tickets goes over their keys again, which should not read the load.
+            news = scratch.keep(news_in(load, workflow))
+            batch.add(DELIVERY, merged(batch.paired(DELIVERY, news), workflow))
 
     return store.apply_once(label, write)
 
@@ -69,13 +72,16 @@ def enrol(
         return batch.add(DELIVERY, with_priority(tickets, projects)).count()
 
 
-def merged(stored: DataFrame, load: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
-    """The new rows of those stored tickets whose status the load changes."""
-    news = _found_in(load, workflow).select("issue_key", F.struct(*COMBINE).alias("new"))
+def news_in(load: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
+    """One row per ticket whose status the load changes, with the values found there as ``new``."""
+    return _found_in(load, workflow).select("issue_key", F.struct(*COMBINE).alias("new"))
+
+
+def merged(tickets: DataFrame, workflow: Workflow = STANDARD) -> DataFrame:
+    """The new rows of stored tickets that have been joined with the ``news_in`` a load."""
     combined = {name: combine(name, f"new.{name}") for name, combine in COMBINE.items()}
     hours = workflow.hours("started_at", "done_at")
-    tickets = stored.join(news, "issue_key").withColumns(combined)
-    return tickets.withColumn("cycle_time_hours", hours)
+    return tickets.withColumns(combined).withColumn("cycle_time_hours", hours)
 
 
 def read(store: Store) -> DataFrame:

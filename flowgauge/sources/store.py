@@ -102,6 +102,12 @@ class Snapshot:
         nearby = self._scan(table, segments, wanted)
         return _newest(nearby.join(self.probe(table, wanted), list(table.key)), table, segments)
 
+    def paired(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``lookup`` for rows with values beside their key. A large table is probed by key only."""
+        if sum(segment.size for segment in self.segments.get(table.name, [])) <= LARGE_TABLE_BYTES:
+            return self.lookup(table, rows)
+        return self.lookup(table, rows.select(*table.key)).join(rows, list(table.key))
+
     def probe(self, table: Table, keys: DataFrame) -> DataFrame:
         """A batch's narrow rows, ready to join the table: broadcast if it is large and they few.
 

@@ -92,13 +92,18 @@ def squad_summary(
     changelog: DataFrame, issues: DataFrame, projects: DataFrame, workflow: Workflow = STANDARD
 ) -> StreamJob:
     """Keep the squad summary live from the change feed; tickets and projects stand still."""
+
+    def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        news = refresh.news_in(changes, workflow)
+        return refresh.merged(stored.join(news, "issue_key"), workflow)
+
     totals = LiveTotals(
         "squad_tallies",
         refresh.DELIVERY,
         ["squad"],
         TALLIES,
         lambda rows: tally(rows, "squad"),
-        lambda stored, changes: refresh.merged(stored, changes, workflow),
+        merged,
     )
     return StreamJob(
         changelog.where(F.col("field") == workflow.status_field),

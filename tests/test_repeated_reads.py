@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from flowgauge.plans import queries
+from datetime import date
+
+import pytest
+
+from flowgauge.plans import queries, refresh
+from flowgauge.sources import store as stores
+from flowgauge.sources.store import Store
+from flowgauge.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
     at,
@@ -56,3 +63,25 @@ def test_a_completion_without_a_key_stops_both_publications(spark, tmp_path, cap
     folder = land_all(tmp_path, changelog=ODD_LOG, **tables)
     assert rows_of(queries.publication_changes(spark, folder)) == []
     assert caplog.text.count("completed_tickets: expected 2, got 3") == 2
+
+
+@pytest.mark.parametrize("large_table_bytes", [stores.LARGE_TABLE_BYTES, 0])
+def test_a_refresh_reads_its_load_once(spark, tmp_path, monkeypatch, large_table_bytes):
+    monkeypatch.setattr(stores, "LARGE_TABLE_BYTES", large_table_bytes)
+    folder = land_all(
+        tmp_path / "in",
+        issues=[ticket("A-1"), ticket("B-1"), ticket("B-1"), ticket(None)],
+        changelog=[*LONG_LOG, *ODD_LOG, *history("B-1", ("Done", 1), first_id=8000)],
+        projects=[("P1", "Alpha", "A", None, "Yes"), ("P2", "Alpha again", "A", None, None)],
+    )
+    tables, store = Tables(spark, folder), Store(spark, str(tmp_path / "out"))
+    refresh.seed(store, tables.issues, tables.projects)
+    read = rows_read_by(spark, lambda: refresh.refresh(store, tables.changelog, "all"), tmp_path)
+    assert refresh.refresh(store, tables.changelog.limit(0), "empty")
+    assert rows_of(refresh.read(store).drop("squad", "sprint", "issue_type", "assignee_id")) == [
+        (None, None, 0, None, None),
+        ("A-1", 3.0, 1, None, date(2024, 7, 1)),
+        ("A-1", 3.0, 1, "Yes", date(2024, 7, 1)),
+        *[("B-1", None, 0, None, date(2024, 1, 1))] * 2,
+    ]
+    assert len(LONG_LOG) <= read < 2 * len(LONG_LOG)
