@@ -85,12 +85,17 @@ def sync(
             news.append(milestones(changes, workflow).select("issue_key", *MILESTONES))
         if portfolio is not None:
             news.append(_replace_portfolio(batch, portfolio))
+        arrived, flags = _combined(news), batch.read(PORTFOLIO)
         with Scratch(store.spark) as scratch:
-            arrived = scratch.keep(_combined(news))
-            before = scratch.keep(batch.lookup(TICKETS, arrived.select("issue_key")))
-            tickets = _combined([before, arrived])
-            after = batch.add(TICKETS, _delivered(tickets, batch.read(PORTFOLIO), workflow))
-            counts = union_all([batch.read(BALANCE), _counts(before, -1), _counts(after, 1)])
+            if batch.holds(TICKETS):
+                arrived = scratch.keep(arrived)
+                before = scratch.keep(batch.lookup(TICKETS, arrived.select("issue_key")))
+                tickets = _combined([before, arrived])
+                after = batch.add(TICKETS, _delivered(tickets, flags, workflow))
+                counts = union_all([batch.read(BALANCE), _counts(before, -1), _counts(after, 1)])
+            else:
+                # The first run brings all history so far, and has nothing to merge it with.
+                counts = _counts(batch.backfill(TICKETS, _delivered(arrived, flags, workflow)), 1)
             batch.replace(BALANCE, counts.agg(*sums(*BALANCE.columns)).fillna(0))
 
     was_applied = store.apply_once(label, write)
@@ -123,7 +128,7 @@ def _replace_portfolio(batch: Batch, portfolio: DataFrame) -> DataFrame:
     before = batch.read(PORTFOLIO)
     after = batch.replace(PORTFOLIO, portfolio.groupBy("project_key").agg(flags.alias("flags")))
     altered = before.subtract(after).union(after.subtract(before))
-    if altered.isEmpty():
+    if not batch.holds(TICKETS) or altered.isEmpty():
         return local_frame(batch.store.spark, [], "issue_key string")
     keys = batch.read_versions(TICKETS).select("issue_key")
     return keys.join(altered, project_key() == F.col("project_key"), "left_semi")

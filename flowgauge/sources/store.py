@@ -163,6 +163,14 @@ class Batch(Snapshot):
         self.segments[table.name] = [self._write(table, rows)]
         return self.read(table)
 
+    def backfill(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``replace`` with rows that stand for many batches, such as all history so far.
+
+        They start a tier up, so that merging the next few batches does not rewrite them all.
+        """
+        self.segments[table.name] = [self._write(table, rows, tier=1)]
+        return self.read(table)
+
     def _new_segment(self, name: str, tier: int = 0) -> Segment:
         # Names sort in the order of writing. The random part tells attempts at one batch apart.
         serial = f"{self.number:09d}-{next(self._writes):03d}"

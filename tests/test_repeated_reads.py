@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from flowgauge.plans import queries, refresh
+from flowgauge.plans import queries, refresh, sync
 from flowgauge.sources import store as stores
 from flowgauge.sources.store import Store
 from flowgauge.sources.tables import Tables
@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     at,
     defined_result,
+    frame,
     history,
     land_all,
     log_of,
@@ -85,3 +86,41 @@ def test_a_refresh_reads_its_load_once(spark, tmp_path, monkeypatch, large_table
         *[("B-1", None, 0, None, date(2024, 1, 1))] * 2,
     ]
     assert len(LONG_LOG) <= read < 2 * len(LONG_LOG)
+
+
+def test_a_first_sync_is_neither_merged_with_nothing_nor_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "SEGMENTS_PER_TIER", 3)
+    folder = land_all(tmp_path / "in", issues=[ticket(f"A-{n}") for n in range(1000)])
+    issues, store = Tables(spark, folder).issues, Store(spark, str(tmp_path / "out"))
+    read = rows_read_by(spark, lambda: sync.sync(store, "first", issues=issues), tmp_path)
+    [first] = store.current().segments[sync.TICKETS.name]
+    for n, squad in enumerate(["Old", None, "New"]):
+        updates = frame(spark, "issue_updates", [update(n, "A-7", squad)])
+        sync.sync(store, f"run-{n}", updates=updates)
+    moved = sync.read(store).where("revisions > 1").select("issue_key", "squad", "revisions")
+    assert (rows_of(moved), sync.balance(store)) == ([("A-7", "New", 4)], (1000, 1000))
+    # Once from the source, and once as stored to take the balance.
+    assert 2000 <= read < 3000
+    assert [first] == store.current().segments[sync.TICKETS.name][:-1]
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_odd_rows_are_synced_alike_by_a_first_and_a_later_run(spark, tmp_path, starts_empty):
+    store = Store(spark, str(tmp_path))
+    if starts_empty:
+        assert sync.sync(store, "nothing")
+        assert (rows_of(sync.read(store)), sync.balance(store)) == ([], (0, 0))
+    sync.sync(
+        store,
+        "odd",
+        issues=frame(spark, "issues", [ticket("A-1"), ticket("A-1"), ticket("B-1"), ticket(None)]),
+        changes=frame(spark, "changelog", ODD_LOG),
+        updates=frame(spark, "issue_updates", [update(1, "B-1", None)] * 2),
+        portfolio=frame(spark, "projects", [("P", "Alpha", "A", None, f) for f in ("No", None)]),
+    )
+    assert rows_of(sync.read(store).drop("squad", "sprint", "issue_type", "assignee_id")) == [
+        (None, 5.0, 0, None, 1),
+        ("A-1", 3.0, 0, None, 1),
+        ("A-1", 3.0, 0, "No", 1),
+    ]
+    assert sync.balance(store) == (2, 3)
